@@ -1,0 +1,3 @@
+SELECT icao24, max(time_position) AS time_position, max(ingest_ts) AS ingest_ts
+FROM stored_states
+GROUP BY icao24
