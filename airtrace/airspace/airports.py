@@ -1,6 +1,7 @@
 """Relating reports to a table of airports, without shuffling the reports."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +41,12 @@ def with_airport(reports: DataFrame, airports: DataFrame) -> DataFrame:
 def with_nearest_airport(reports: DataFrame, airports: DataFrame) -> DataFrame:
     """Add the nearest `airport`, however far, and `distance_km`; the smallest code wins a tie."""
     index = materialize(_contenders_per_cell(airports))
-    nearest = f"array_min(transform(sites, site -> ({_chord('site')} AS chord, site.airport)))"
+    options = f"transform(sites, site -> ({_squared_chord('site.')} AS squared, site.airport))"
     return (
         Grid(_SEARCH_LEVELS[-1])
         .look_up(reports.withColumns(earth_centred()), index, "left", weight="size(sites)")
-        .selectExpr(*reports.columns, f"{nearest} AS nearest")
-        .select("*", "nearest.airport", arc_of_chord("nearest.chord").alias("distance_km"))
+        .selectExpr(*reports.columns, f"array_min({options}) AS nearest")
+        .select("*", "nearest.airport", arc_of_chord("sqrt(nearest.squared)").alias("distance_km"))
         .drop("nearest")
     )
 
@@ -53,39 +54,51 @@ def with_nearest_airport(reports: DataFrame, airports: DataFrame) -> DataFrame:
 def _contenders_per_cell(airports: DataFrame) -> DataFrame:
     """For every cell of the globe, the `sites` that can be the nearest to some point in it.
 
-    No point of a cell is farther than half a diagonal from its centre. So an airport is out if it
-    is a whole diagonal farther from the centre than the nearest one. Each level of smaller cells
-    starts from the survivors of the level before.
+    Each level of smaller cells starts from the survivors of the level before. The cells of the
+    first level are the regions by which the work is partitioned, so there is only one shuffle.
     """
     sites = airports.withColumns(earth_centred()).selectExpr("struct(airport, x, y, z) AS site")
     globe = ["-90 AS min_lat", "90 AS max_lat", "-180 AS min_lon", "180 AS max_lon"]
-    coarsest = _SEARCH_LEVELS[0]
-    contenders = (
-        Grid(coarsest)
-        .cover(sites.selectExpr("site", *globe))
+    coarsest = Grid(_SEARCH_LEVELS[0])
+    contenders = _without_hopeless(
+        coarsest.cover(sites.selectExpr("site", *globe))
         .selectExpr("site", *CELL, "hash(_row, _column) AS region")
-        .repartition("region")
+        .repartition("region"),
+        coarsest,
     )
-    for parent, size in zip((coarsest, *_SEARCH_LEVELS), _SEARCH_LEVELS, strict=False):
-        grid, parts = Grid(size), parent // size
+    for parent, size in pairwise(_SEARCH_LEVELS):
+        parts = parent // size
         for cell, limit in zip(CELL, (90, 180), strict=True):
             children = f"explode(sequence({cell} * {parts}, ({cell} + 1) * {parts} - 1))"
-            contenders = contenders.withColumn(cell, F.expr(children)).where(
-                f"{cell} BETWEEN {-limit // size} AND {limit // size}"
-            )
-        centre = earth_centred(grid.start_of("_row + 0.5D"), grid.start_of("_column + 0.5D"))
-        diagonal = math.sqrt(2) * math.radians(size) * EARTH_RADIUS_KM
-        contenders = (
-            contenders.withColumns(centre)
-            .selectExpr("site", *CELL, "region", f"{_chord('site')} AS chord")
-            .selectExpr("*", "min(chord) OVER (PARTITION BY region, _row, _column) AS shortest")
-            .where(f"chord <= shortest + {diagonal}D")
-        )
+            on_globe = f"{cell} BETWEEN {-limit // size} AND {limit // size}"
+            contenders = contenders.withColumn(cell, F.expr(children)).where(on_globe)
+        contenders = _without_hopeless(contenders, Grid(size))
+    per_cell = contenders.groupBy("region", *CELL).agg(F.collect_list("site").alias("sites"))
+    return per_cell.drop("region")
+
+
+def _without_hopeless(contenders: DataFrame, grid: Grid) -> DataFrame:
+    """Drop the sites that lose, in all of a cell, to the site that is nearest to its centre.
+
+    That is so if the plane halfway between the two passes the centre by more than the cell's
+    radius, which is measured at its edge nearest to the equator.
+    """
+    centre_lat = grid.start_of("_row + 0.5D")
+    widest = f"cos(radians(abs({centre_lat}) - {grid.degrees / 2}D))"
+    radius = f"{math.radians(grid.degrees / 2) * EARTH_RADIUS_KM}D * hypot(1, {widest})"
+    favourite = "first(site) OVER (PARTITION BY region, _row, _column ORDER BY squared)"
     return (
-        contenders.groupBy("region", *CELL).agg(F.collect_list("site").alias("sites")).drop("region")
+        contenders.withColumns(earth_centred(centre_lat, grid.start_of("_column + 0.5D")))
+        .selectExpr("*", f"{_squared_chord('site.')} AS squared")
+        .selectExpr("*", f"{favourite} AS favourite")
+        .where(
+            f"squared - ({_squared_chord('favourite.')})"
+            f" <= 2 * {radius} * sqrt({_squared_chord('site.', 'favourite.')})"
+        )
+        .select("site", *CELL, "region")
     )
 
 
-def _chord(site: str) -> str:
-    """The straight distance from a row's x, y and z, which orders like the great-circle one."""
-    return f"sqrt({' + '.join(f'pow({site}.{axis} - {axis}, 2)' for axis in AXES)})"
+def _squared_chord(a: str, b: str = "") -> str:
+    """Between the x, y and z with two prefixes. It orders like the great-circle distance."""
+    return " + ".join(f"pow({a}{axis} - {b}{axis}, 2)" for axis in AXES)

@@ -20,15 +20,16 @@ _TOUCHED = f"""latitude BETWEEN edge.south.lat AND edge.north.lat
     AND longitude BETWEEN least(edge.south.lon, edge.north.lon)
         AND greatest(edge.south.lon, edge.north.lon)
     AND {_SIDE} = 0"""
-_IN_ZONE = f"""aggregate(zone.edges, false, (odd, edge) -> odd <> ({_CROSSED}))
-    OR exists(zone.edges, edge -> {_TOUCHED})"""
+_ENCLOSED = f"aggregate(zone.edges, false, (odd, edge) -> odd <> ({_CROSSED}))"
+_IN_ZONE = f"zone.edges IS NULL OR {_ENCLOSED} OR exists(zone.edges, edge -> {_TOUCHED})"
+_WEIGHT = "coalesce(array_size(zone.edges), 1)"
 
 
 def in_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per report and zone that contains it, with `zone_id` and `airport`."""
     index = materialize(_zones_per_cell(zones))
     return (
-        _GRID.look_up(reports, index, weight="size(zone.edges)")
+        _GRID.look_up(reports, index, weight=_WEIGHT)
         .where(_IN_ZONE)
         .selectExpr("* EXCEPT (zone)", "zone.zone_id", "zone.airport")
     )
@@ -37,17 +38,23 @@ def in_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
 def with_zone(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the `zone_id` and `airport` of the containing zone with the lowest priority, then id."""
     index = materialize(
-        _zones_per_cell(zones).groupBy(*CELL).agg(F.expr("sort_array(collect_list(zone)) AS zones"))
+        _zones_per_cell(zones)
+        .groupBy(*CELL)
+        .agg(F.expr("sort_array(collect_list(zone)) AS zones"), F.expr(f"sum({_WEIGHT}) AS _edges"))
     )
     return (
-        _GRID.look_up(reports, index, "left", weight="size(flatten(zones.edges))")
-        .selectExpr("* EXCEPT (zones)", f"get(filter(zones, zone -> {_IN_ZONE}), 0) AS strongest")
+        _GRID.look_up(reports, index, "left", weight="_edges")
+        .selectExpr(*reports.columns, f"get(filter(zones, zone -> {_IN_ZONE}), 0) AS strongest")
         .selectExpr("* EXCEPT (strongest)", "strongest.zone_id", "strongest.airport")
     )
 
 
 def _zones_per_cell(zones: DataFrame) -> DataFrame:
-    """Each zone for each cell it may reach, with just the edges that a ray from there can meet."""
+    """Each zone for each cell it may reach, with just the edges that a ray from there can meet.
+
+    A cell that no edge comes near is decided by its corner: it is dropped if that is outside, and
+    has null for its edges if that is inside.
+    """
     corners = "transform(ring, corner -> (corner.lat AS lat, corner.lon AS lon))"
     edges = """zip_with(corners, concat(slice(corners, 2, size(corners)), slice(corners, 1, 1)),
         (a, b) -> (least(a, b) AS south, greatest(a, b) AS north))"""
@@ -55,11 +62,20 @@ def _zones_per_cell(zones: DataFrame) -> DataFrame:
     outlines = zones.selectExpr("*", f"{corners} AS corners").selectExpr(
         "zone_id", "airport", "priority", f"{edges} AS edges", *bounds
     )
-    in_the_way = f"""filter(edges, edge -> edge.north.lat >= {_GRID.start_of("_row")}
-        AND edge.south.lat < {_GRID.start_of("_row + 1")}
-        AND greatest(edge.south.lon, edge.north.lon) >= {_GRID.start_of("_column")})"""
+    in_the_way = f"""filter(edges, edge -> edge.north.lat >= latitude
+        AND edge.south.lat < latitude + {_GRID.degrees}D
+        AND greatest(edge.south.lon, edge.north.lon) >= longitude)"""
+    is_border = f"""exists(zone.edges,
+        edge -> least(edge.south.lon, edge.north.lon) < longitude + {_GRID.degrees}D)"""
+    corner = [f"{_GRID.start_of('_row')} AS latitude", f"{_GRID.start_of('_column')} AS longitude"]
     return (
         _GRID.cover(outlines)
-        .selectExpr(*CELL, f"struct(priority, zone_id, airport, {in_the_way} AS edges) AS zone")
-        .where("size(zone.edges) > 0")
+        .selectExpr("*", *corner)
+        .selectExpr("*", f"struct({in_the_way} AS edges) AS zone")
+        .selectExpr("*", f"{is_border} AS is_border", f"{_ENCLOSED} AS is_inside")
+        .selectExpr(
+            *CELL,
+            """explode(IF(is_border OR is_inside, array(struct(
+                priority, zone_id, airport, IF(is_border, zone.edges, NULL) AS edges)), NULL)) AS zone""",
+        )
     )

@@ -14,6 +14,8 @@ from airtrace.session import materialize
 
 WINDOW_SECONDS = 5 * MINUTE
 
+REPORT_COLUMNS = ("icao24", "time_position", "velocity", "baro_altitude", "vertical_rate")
+
 DRIFT_BIN_WIDTHS = {"max_velocity": 25, "max_altitude": 1000, "position_count": 1}
 
 _MEASURES = {

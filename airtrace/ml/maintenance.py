@@ -3,8 +3,8 @@
 import math
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +55,14 @@ def train_maintenance_model(
     examples = materialize(maintenance_examples(labels, features))
     is_early = F.col("label_ts") < cutoff
     known = _with_label(examples)
-    counts = {(early, label): n for early, label, n in known.groupBy(is_early, "label").count().collect()}
+    classes = known.groupBy(is_early, "label").count().collect()
+    counts = {(early, label): count for early, label, count in classes}
     sound, worn = (counts.get((True, label), 0) for label in (0, 1))
 
     model = LinearModel(math.log((worn + 1) / (sound + 1)), {})
     if sound and worn:
-        estimator = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50)
+        # Logistic regression by reweighted least squares, which needs only a handful of passes.
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
         model = LinearModel.fit(estimator, known.where(is_early), _INPUTS)
 
     risks = predict_risks(model, examples.where(~is_early))

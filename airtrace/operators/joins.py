@@ -65,4 +65,7 @@ def split_crowded_keys(
     left, right = (lookup_join(side, crowded, on, "left") for side in (left, right))
     left = left.selectExpr("*", "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _part")
     right = right.selectExpr("*", "pmod(hash(*), coalesce(_parts, 1)) AS _part")
-    return left.drop("_parts"), right.drop("_parts")
+    # With the number given, Spark won't merge the parts again for being small in bytes.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("_parts").repartition(tasks, *on, "_part") for side in (left, right))
+    return left, right

@@ -21,6 +21,10 @@ _CELL = [f"_cell_{dimension}" for dimension in _DIMENSIONS]
 # Blocks per cell. Powers of two, so that rounding can't put one block into two cells.
 _BLOCKS_PER_CELL = {"x": 8, "y": 8, "z": 8, "altitude": 2}
 
+# The prefixes of the columns that hold a shape's least and greatest coordinates.
+_POINT = ("", "")
+_BOX = ("min_", "max_")
+
 
 @dataclass(frozen=True)
 class Proximity:
@@ -37,11 +41,11 @@ class Proximity:
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Each left point `a` with each right point `b` near it, as structs beside the scope."""
-        return self._candidates(_as_boxes(left), _as_boxes(right)).where(self._near("a", "b"))
+        return self._candidates(left, right, _POINT).where(self._near("a", "b"))
 
     def pairs(self, points: DataFrame, name: str) -> DataFrame:
         """Like `join` within one set, giving each pair once. Column `name` tells points apart."""
-        return self._candidate_pairs(_as_boxes(points), name).where(self._near("a", "b"))
+        return self._candidate_pairs(points, name, _POINT).where(self._near("a", "b"))
 
     def groups(self, points: DataFrame, name: str) -> DataFrame:
         """The points that are near another, with their `group_id` and `group_size`.
@@ -86,27 +90,29 @@ class Proximity:
         level = F.expr(f"abs({a}.altitude - {b}.altitude) < {self.metres}")
         return level & (chord_km(a, b) < chord_of_arc(self.km))
 
-    def _candidate_pairs(self, boxes: DataFrame, name: str) -> DataFrame:
-        in_order = f"a.min_x < b.min_x OR (a.min_x = b.min_x AND a.{name} < b.{name})"
-        return self._candidates(boxes, boxes, forward_only=True).where(in_order)
+    def _candidate_pairs(self, shapes: DataFrame, name: str, bounds: tuple[str, str]) -> DataFrame:
+        x = f"{bounds[0]}x"
+        in_order = f"a.{x} < b.{x} OR (a.{x} = b.{x} AND a.{name} < b.{name})"
+        return self._candidates(shapes, shapes, bounds, forward_only=True).where(in_order)
 
     def _candidates(
-        self, left: DataFrame, right: DataFrame, forward_only: bool = False
+        self, left: DataFrame, right: DataFrame, bounds: tuple[str, str], forward_only: bool = False
     ) -> DataFrame:
-        """Join each left box `a` to the right boxes `b` in the cells within its reach.
+        """Join each left shape `a` to the right shapes `b` in the cells within its reach.
 
-        A right box must lie in one cell. `forward_only` skips the cells towards smaller x.
+        A right shape must lie in one cell. `forward_only` skips the cells towards smaller x.
         """
+        low, high = bounds
         visitors, residents = self._packed(left, "a"), self._packed(right, "b")
         homes = []
         for dimension, reach in self._reach.items():
             size = self._block_sizes[dimension] * _BLOCKS_PER_CELL[dimension]
             back = 0.0 if forward_only and dimension == "x" else reach
-            first = f"floor((a.min_{dimension} - {back!r}D) / {size!r}D)"
-            last = f"floor((a.max_{dimension} + {reach!r}D) / {size!r}D)"
+            first = f"floor((a.{low}{dimension} - {back!r}D) / {size!r}D)"
+            last = f"floor((a.{high}{dimension} + {reach!r}D) / {size!r}D)"
             cells = f"explode(sequence({first}, {last})) AS _cell_{dimension}"
             visitors = visitors.selectExpr("*", cells)
-            homes.append(f"floor(b.min_{dimension} / {size!r}D) AS _cell_{dimension}")
+            homes.append(f"floor(b.{low}{dimension} / {size!r}D) AS _cell_{dimension}")
         on = [*self.scope, *_CELL]
         visitors, residents = split_crowded_keys(
             visitors, residents.selectExpr("*", *homes), on, self.crowd
@@ -124,7 +130,7 @@ class Proximity:
         }
         ground_gap = " + ".join(f"pow({gap[axis]}, 2)" for axis in AXES)
         possible = materialize(
-            self._candidate_pairs(blocks, "block")
+            self._candidate_pairs(blocks, "block", _BOX)
             .where(f"sqrt({ground_gap}) < {self.km} AND {gap['altitude']} < {self.metres}")
             .withColumn("certain", self._near("a.first", "b.first"))
             .selectExpr(
@@ -154,9 +160,5 @@ class Proximity:
         return certain.unionByName(found.selectExpr(*link).distinct())
 
 
-def _as_boxes(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", *(f"{d} AS {f}_{d}" for d in _DIMENSIONS for f in ("min", "max")))
-
-
 def _all_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.{column} = {right}.{column}" for column in columns))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtrace.functions.time import DAY
 from airtrace.quality.checks import CheckFailed
 from airtrace.quality.events import Origin
-from airtrace.sources.catalog import COMPACTED, Catalog
+from airtrace.sources.catalog import READ_BY, Catalog
 from airtrace.sources.loads import Load, clustered
 from airtrace.sources.tables import HOURLY_RULE_COUNTS, RAW
 from airtrace.streaming.jobs import StreamJob, drain
@@ -19,17 +19,19 @@ def compact_raw(catalog: Catalog, readers: list[StreamJob] | None = None) -> lis
     """Compact the ingest dates that consist of small files, and return those dates.
 
     The new files take the place of the old ones only if they hold the same rows, and the old ones
-    are kept. Streams ignore compacted files, so the `readers` of the raw table that have run
-    before are brought up to date first; by default the built-in ones with their default options.
-    Don't ingest into the catalog meanwhile.
+    are kept. The streams among `readers` that have run before are brought up to date first, and
+    then skip the new files. By default these are the built-in readers of the raw table, with their
+    default options. Don't ingest into the catalog meanwhile.
     """
     with Load(catalog, "compact_raw") as load:
         dates = [date for date in catalog.partitions(RAW) if _is_fragmented(catalog, date)]
         if dates:
             readers = _default_readers(catalog) if readers is None else readers
-            drain(catalog, *(job for job in readers if job.has_run(catalog)))
+            started = [job for job in readers if job.has_run(catalog)]
+            drain(catalog, *started)
+            marks = {f"{READ_BY}{job.name}": F.lit(True) for job in started}
             source = catalog.read_dates(RAW, dates)
-            load.replace_dates(RAW, clustered(source, RAW, DAY).withColumn(COMPACTED, F.lit(True)))
+            load.replace_dates(RAW, clustered(source, RAW, DAY).withColumns(marks))
             if _fingerprint(load.staged(RAW)) != _fingerprint(source):
                 raise CheckFailed("The compacted files don't hold the rows of the raw table")
     return dates
@@ -49,4 +51,5 @@ def _fingerprint(rows: DataFrame) -> tuple:
     """The number of rows and the sum of their hashes, which no order of the rows changes."""
     # Spark's hashes skip nulls, so a value in the wrong column could go unnoticed without flags.
     values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    return tuple(rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))").first())
+    hashes = f"sum(CAST(xxhash64({values}) AS DECIMAL(28)))"
+    return tuple(rows.selectExpr("count(*)", hashes).first())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.time import floor_time
-from airtrace.ml.features import WINDOW_SECONDS, flight_features
+from airtrace.ml.features import REPORT_COLUMNS, WINDOW_SECONDS, flight_features
 from airtrace.session import materialize
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.loads import Load, clustered
@@ -25,7 +25,8 @@ def upsert_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
     """
     key = list(FEATURES.key)
     with Load(catalog, "features") as load:
-        fresh = materialize(recomputed_features(catalog, materialize(reports)))
+        reports = materialize(reports.select(*REPORT_COLUMNS))
+        fresh = materialize(recomputed_features(catalog, reports))
         stored = catalog.read_period(FEATURES, fresh.select(FEATURES.dated_by))
         # Reports are only ever added, so a window with as many as before is the same.
         changed = materialize(
@@ -48,7 +49,7 @@ def recomputed_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
         catalog.read_period(SILVER, reports.select("time_position"), WINDOW_SECONDS)
         .withColumn("feature_ts", window)
         .join(touched, list(FEATURES.key), "left_semi")
-        .drop("feature_ts")
+        .select(*REPORT_COLUMNS)
     )
-    new = reports.join(stored, list(SILVER.key), "left_anti")
+    new = reports.select(*REPORT_COLUMNS).join(stored, list(SILVER.key), "left_anti")
     return flight_features(stored.unionByName(new))

@@ -52,12 +52,19 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_or_empty(tables.SILVER)
 
 
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first arrivals that a rebuild keeps out of silver, with the range rules they broke."""
+    catalog = scratch_catalog(spark, data_dir, tables.RAW)
+    silver.backfill_silver(catalog)
+    return catalog.read_or_empty(tables.REJECTED)
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, after the cleaned raw rows have been merged into the stored reports."""
     catalog = scratch_catalog(spark, data_dir)
     with Load(catalog, "import") as load:
         load.append(tables.SILVER, read_reports(spark, data_dir))
-    silver.upsert_silver(catalog, to_silver(read_raw(spark, data_dir)))
+    silver.upsert_silver(catalog, read_raw(spark, data_dir))
     return catalog.read_or_empty(tables.SILVER)
 
 

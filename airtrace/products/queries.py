@@ -8,6 +8,11 @@ from airtrace.sources.datasets import read_export, read_reports
 from airtrace.sources.tables import AIRPORTS, ZONES
 
 
+def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute congestion at the major airports, with the minutes that a stream holds back."""
+    return congestion.congestion(congestion.near_airports(read_reports(spark, data_dir)))
+
+
 def rolling_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion at the major airports over five-minute windows that slide by one minute."""
     tagged = congestion.near_airports(read_reports(spark, data_dir))

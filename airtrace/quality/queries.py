@@ -52,6 +52,16 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.reconcile_layers(read_raw(spark, data_dir))
 
 
+def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest hour and measure, how many repeated keys have copies that disagree."""
+    return monitoring.conflicting_copies(read_raw(spark, data_dir))
+
+
+def receiver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each receiver contributes to the feed per ingest hour."""
+    return monitoring.receiver_coverage(read_raw(spark, data_dir))
+
+
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, range, mean and spread of the raw measures per ingest hour."""
     return monitoring.profile_measures(read_raw(spark, data_dir))

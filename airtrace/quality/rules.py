@@ -44,9 +44,9 @@ def passes(rules: Rules) -> Column:
 
 def with_failed_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add `failed_rules`: the names of the rules that a row breaks, or null if it breaks none."""
-    names = F.array(*(F.when(~_holds(rule), name) for name, rule in rules.items()))
-    failed = F.array_compact(names.cast("array<string>"))
-    return rows.withColumn("failed_rules", F.when(~passes(rules), failed))
+    none = F.expr("CAST(array() AS ARRAY<STRING>)")
+    names = (F.when(_holds(rule), none).otherwise(F.lit([name])) for name, rule in rules.items())
+    return rows.withColumn("failed_rules", F.when(~passes(rules), F.concat(none, *names)))
 
 
 def fail_on_violation(rows: DataFrame, rules: Rules) -> DataFrame:

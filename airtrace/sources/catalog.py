@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from airtrace.functions.time import MICROS, utc_date
 from airtrace.schemas import BOOLEAN, struct
 from airtrace.sources.files import Files
-from airtrace.sources.tables import Table
+from airtrace.sources.tables import TABLES, Table
 
-# A column that only compacted files have, so that streams can tell them from new rows.
-COMPACTED = "_compacted"
+# Compacted files get one such column, followed by a job's name, per stream that has read their rows.
+READ_BY = "_read_by_"
 
 
 class MissingTable(LookupError):
@@ -100,17 +100,31 @@ class Catalog:
         folders = [f"{self.path(table)}/{table.partition_column}={date}" for date in dates]
         return self.scan(table, *folders)
 
-    def stream(self, table: Table, skip_compacted: bool = False) -> DataFrame:
-        """The rows of a dated table as a stream, which takes up files as they are appended."""
+    def stream(
+        self, table: Table, resuming: str | None = None, options: Mapping[str, object] | None = None
+    ) -> DataFrame:
+        """The rows of a dated table as a stream, which takes up files as they are appended.
+
+        A job that is `resuming` gives its name, and is spared the compacted rows that it has read.
+        """
         path = self.path(table)
         if table not in self.mounts:
             self.files.make_folder(path)
-        rows = (
-            self.spark.readStream.schema(struct(table.schema, **{COMPACTED: BOOLEAN}))
-            .option("recursiveFileLookup", True)
+        seen = f"{READ_BY}{resuming or ''}"
+        return (
+            self.spark.readStream.schema(struct(table.schema, **{seen: BOOLEAN}))
+            .options(recursiveFileLookup=True, **(options or {}))
             .parquet(as_stream_source(self.spark, path))
+            .where(f"{seen} IS NULL")
+            .drop(seen)
         )
-        return (rows.where(f"{COMPACTED} IS NULL") if skip_compacted else rows).drop(COMPACTED)
+
+    def create_views(self) -> list[str]:
+        """Make the existing tables available to SQL, `gold.last_seen` as `gold_last_seen`."""
+        views = {name.replace(".", "_"): t for name, t in TABLES.items() if self.exists(t)}
+        for view, table in views.items():
+            self.read(table).createOrReplaceTempView(view)
+        return sorted(views)
 
     def scan(self, table: Table, *paths: str) -> DataFrame:
         """Parquet files at `paths`, read with the table's declared schema."""

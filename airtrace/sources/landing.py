@@ -1,5 +1,6 @@
 """The folder in which a poller leaves the feed's responses."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -29,8 +30,9 @@ class Landing:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._snapshots(spark.read, self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return self._snapshots(spark.readStream, as_stream_source(spark, self.path))
+    def stream(self, spark: SparkSession, options: Mapping[str, object] | None = None) -> DataFrame:
+        reader = spark.readStream.options(**(options or {}))
+        return self._snapshots(reader, as_stream_source(spark, self.path))
 
     def _snapshots(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)

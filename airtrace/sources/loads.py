@@ -14,9 +14,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from airtrace.functions.time import HOUR, floor_time, utc_date
+from airtrace.functions.time import MINUTE, floor_time, utc_date
 from airtrace.session import materialize, session_defaults
-from airtrace.sources.catalog import COMPACTED, Catalog
+from airtrace.sources.catalog import READ_BY, Catalog
 from airtrace.sources.tables import Table
 
 # Spark's default timestamp encoding has no statistics, so no file could be skipped by time.
@@ -33,7 +33,7 @@ class Diversion(NamedTuple):
     condition: Column
 
 
-def clustered(rows: DataFrame, table: Table, seconds: int = HOUR) -> DataFrame:
+def clustered(rows: DataFrame, table: Table, seconds: int = 10 * MINUTE) -> DataFrame:
     """Bring rows of the same period together, before a write that spans many dates.
 
     Otherwise every task would write a small file to every date. Spark splits crowded periods.
@@ -117,8 +117,7 @@ class Load:
                 raise ValueError(f"The layout of {target.name} does not allow {mode}")
 
         columns = list(dict.fromkeys(name for target in targets for name in target.columns))
-        if COMPACTED in rows.columns:
-            columns.append(COMPACTED)
+        columns += [name for name in rows.columns if name.startswith(READ_BY)]
         folders = {"table": F.lit(table.name)}
         if divert:
             folders["table"] = F.when(divert.condition, divert.table.name).otherwise(table.name)

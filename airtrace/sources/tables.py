@@ -199,5 +199,8 @@ COUNTRIES = Table("lookup.countries", schemas.COUNTRY, ("country_code",))
 # What streams carry from one batch to the next, where Spark's state store would put all the
 # rows of a busy address into one task.
 NEWEST_POSITION = Table("state.newest_position", struct(newest=TIMESTAMP))
+RECENT_KEYS = Table("state.recent_keys", pick(REPORT, *REPORT_KEY))
 LAST_AIRPORT = Table("state.last_airport", struct(pick(REPORT, *REPORT_KEY), airport=STRING))
 RECENT_REPORTS = Table("state.recent_reports", struct(pick(REPORT, *REPORT_KEY), _MEASURES))
+
+TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

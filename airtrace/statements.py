@@ -5,6 +5,7 @@ stands for the statement of that name, as a subquery.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
@@ -12,7 +13,14 @@ _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 def statement(name: str) -> str:
     """The SQL called `name`, with everything it includes written out."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"No SQL statement is called {name}")
-    return _INCLUDE.sub(lambda found: f"({statement(found[1])})", path.read_text(encoding="utf-8"))
+    text = _files()[name].read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda found: f"({statement(found[1])})", text)
+
+
+def statement_names() -> list[str]:
+    return sorted(_files())
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -36,8 +36,14 @@ class StreamJob:
     write: Callable[[DataFrame, Load], object]
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def start(self, catalog: Catalog, every_seconds: int | None = None) -> StreamingQuery:
-        """Start the stream. Without `every_seconds`, it stops when it has caught up."""
+    def start(
+        self, catalog: Catalog, every_seconds: int | None = None, batch_files: int | None = None
+    ) -> StreamingQuery:
+        """Start the stream. Without `every_seconds`, it stops when it has caught up.
+
+        `batch_files` cuts a large backlog into batches of so many files. The files of one load are
+        not in time order, so leave it unset for jobs that depend on the order of their rows.
+        """
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             own_catalog = Catalog(batch.sparkSession, catalog.root, catalog.mounts)
@@ -53,7 +59,7 @@ class StreamJob:
             trigger = {"processingTime": f"{every_seconds} seconds"}
         with session_defaults(catalog.spark, _STREAM_SETTINGS):
             return (
-                self.transform(self._read(catalog))
+                self.transform(self._read(catalog, batch_files))
                 .writeStream.foreachBatch(publish)
                 .option("checkpointLocation", catalog.job_folder(self.name))
                 .trigger(**trigger)
@@ -64,11 +70,11 @@ class StreamJob:
         """Whether the job has completed a batch in this catalog."""
         return bool(catalog.files.children(f"{catalog.job_folder(self.name)}/commits"))
 
-    def _read(self, catalog: Catalog) -> DataFrame:
+    def _read(self, catalog: Catalog, batch_files: int | None) -> DataFrame:
+        options = {"maxFilesPerTrigger": batch_files} if batch_files else {}
         if isinstance(self.source, Landing):
-            return self.source.stream(catalog.spark)
-        # To a job that has run before, compacted files hold only rows that it has seen.
-        return catalog.stream(self.source, skip_compacted=self.has_run(catalog))
+            return self.source.stream(catalog.spark, options)
+        return catalog.stream(self.source, self.name if self.has_run(catalog) else None, options)
 
 
 def drain(catalog: Catalog, *jobs: StreamJob) -> None:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from airtrace.functions.time import MINUTE, shift_time
+from airtrace.functions.time import MICROS, MINUTE, shift_time
 from airtrace.layers.cleaning import first_arrivals, usable, with_event_time
 from airtrace.operators.joins import lookup_join
+from airtrace.operators.keyed import first_per_key
 from airtrace.operators.timeline import Timeline
 from airtrace.plans.ingestion import write_snapshots
 from airtrace.plans.validation import write_checked
@@ -70,22 +71,27 @@ def silver_stream(origin: Origin, rules: Rules = SILVER_RULES) -> StreamJob:
 def dedup_stream(lateness: int = LATENESS) -> StreamJob:
     """Emit each position once, remembering keys for only `lateness` seconds of event time.
 
-    Rows further behind are dropped. Copies are removed within each input split first, so that a
-    flood of copies of one position is thinned out by many tasks.
+    Rows that far or further behind the earlier batches are dropped. A watermarked
+    `dropDuplicates` would send all copies of a key to one task, and pass every key of a backlog
+    through the state store. Here copies are thinned before the shuffle, and only recent keys are
+    carried on.
     """
+    output, state, key = tables.DISTINCT_POSITIONS, tables.RECENT_KEYS, list(REPORT_KEY)
 
-    def transform(raw: DataFrame) -> DataFrame:
-        return (
-            usable(raw)
-            .withColumn("time_position", F.col("time_position_ts"))
-            .selectExpr(*tables.DISTINCT_POSITIONS.columns, "spark_partition_id() AS split")
-            .withWatermark("time_position", f"{lateness} seconds")
-            .dropDuplicates([*REPORT_KEY, "split"])
-            .dropDuplicates(list(REPORT_KEY))
-        )
+    def recent(rows: DataFrame, known: DataFrame) -> DataFrame:
+        cutoff = newest_micros(known) - lateness * MICROS
+        return rows.where(f"time_position > timestamp_micros({cutoff})")
 
     def write(batch: DataFrame, load: Load) -> None:
-        load.append(tables.DISTINCT_POSITIONS, batch)
+        carried = load.catalog.read_or_empty(state)
+        firsts = first_per_key(recent(batch, carried), key, ["ingest_ts"])
+        load.append(output, firsts.join(carried, key, "left_anti"))
+        known = carried.unionByName(load.staged(output).select(*key))
+        load.overwrite(state, recent(known, known))
+
+    def transform(raw: DataFrame) -> DataFrame:
+        timed = usable(raw).withColumn("time_position", F.col("time_position_ts"))
+        return timed.selectExpr(*output.columns)
 
     return StreamJob("dedup_stream", tables.RAW, write, transform)
 
@@ -122,6 +128,11 @@ def punctual_stream(lateness: int = LATENESS) -> StreamJob:
     return StreamJob("punctual_stream", tables.RAW, write, usable)
 
 
+def newest_micros(reports: DataFrame) -> int:
+    """The greatest `time_position` in epoch microseconds, or 0 if there is none."""
+    return reports.selectExpr("coalesce(unix_micros(max(time_position)), 0)").first()[0]
+
+
 def _write_and_log(
     load: Load, rows: DataFrame, rules: Rules, table: Table, rejects: Table, origin: Origin
 ) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airtrace.ml.features import flight_features
+from airtrace.ml.features import REPORT_COLUMNS, flight_features
 from airtrace.plans.features import recomputed_features
 from airtrace.plans.flights import write_current_flights
 from airtrace.products.anomalies import DEFAULT_LIMITS, Limits, anomalies
@@ -81,9 +81,11 @@ def touched_features_stream() -> StreamJob:
     """Recompute the feature windows that each batch touches, however new or late they are."""
 
     def write(batch: DataFrame, load: Load) -> None:
-        # The first batch is all of silver, so there is nothing else to look up.
+        # Whatever the first batch lacks is still to come, so there is nothing to look up.
         is_first = load.batch_id == 0
         features = flight_features(batch) if is_first else recomputed_features(load.catalog, batch)
         load.upsert(tables.FEATURES, features)
 
-    return StreamJob("touched_features_stream", tables.SILVER, write)
+    return StreamJob(
+        "touched_features_stream", tables.SILVER, write, lambda rows: rows.select(*REPORT_COLUMNS)
+    )

@@ -11,7 +11,7 @@ from airtrace.products.flights import current_flights
 from airtrace.sources import tables
 from airtrace.sources.loads import Load
 from airtrace.streaming.jobs import StreamJob
-from airtrace.streaming.layers import LATENESS
+from airtrace.streaming.layers import LATENESS, newest_micros
 from airtrace.tracks.ordering import BY_AIRCRAFT, MAX_SILENCE
 
 # In the year 2255. The session clock below would overflow not long after.
@@ -101,11 +101,8 @@ def anomaly_context_stream(
     def write(batch: DataFrame, load: Load) -> None:
         carried = load.catalog.read_or_empty(state)
         reports = carried.unionByName(batch)
-        settled_before, settled = (
-            rows.selectExpr("coalesce(max(unix_micros(time_position)), 0)").first()[0]
-            - lateness * MICROS
-            for rows in (carried, reports)
-        )
+        settled_before = newest_micros(carried) - lateness * MICROS
+        settled = newest_micros(reports) - lateness * MICROS
         clock = F.unix_micros("time_position")
         due = anomalies_in_context(reports, limits, look_back).where(
             (clock >= settled_before) & (clock < settled)

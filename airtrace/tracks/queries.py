@@ -53,6 +53,14 @@ def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.assign(trips, profiles, corridors.learn(profiles))
 
 
+def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre lines of each route's usual corridors, as offsets from the direct line."""
+    reports, airports = _reports_and_airports(spark, data_dir)
+    corridors = Corridors()
+    trips = movements.flights(reports, airports)
+    return corridors.learn(corridors.profiles(reports, trips, airports))
+
+
 def emergency_squawks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each switch to an emergency transponder code."""
     return alerts.emergency_squawks(read_reports(spark, data_dir))

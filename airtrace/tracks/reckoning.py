@@ -31,32 +31,36 @@ class Motion:
         fields = ", ".join(["unix_micros(time_position) AS clock", *parts, *more_fields])
         return reports.withColumns(parts).selectExpr(*reports.columns, f"struct({fields}) AS fix")
 
-    def reckon(self, source: str, target: str) -> str:
-        """SQL for where fix `source` puts the aircraft at fix `target`: x, y, z and `variance`.
+    def miss(self, source: str, target: str) -> str:
+        """SQL for how far fix `source` puts the aircraft from fix `target`: x, y, z, `variance`.
 
         The aircraft is taken to move at the mean of the two velocities. The more they differ, the
-        less is known about the path between them.
+        less is known about the path between them. Swapping the fixes only reverses the direction.
         """
-        seconds = f"(({target}.clock - {source}.clock) / {MICROS})"
-        position, change = [], []
+        seconds = f"(({target}.clock - {source}.clock) * {1 / MICROS}D)"
+        offsets, changes = [], []
         for axis in AXES:
             a, b = f"{source}.v{axis}", f"{target}.v{axis}"
-            velocity = f"coalesce(({a} + {b}) / 2, {a}, {b}, 0)"
-            position.append(f"{source}.{axis} + {velocity} * {seconds} AS {axis}")
-            change.append(f"pow({a} - {b}, 2)")
-        speed_variance = f"""coalesce({_km2(self.speed_error)} + ({" + ".join(change)}) / 12,
+            velocity = f"coalesce(({a} + {b}) * 0.5D, {a}, {b}, 0)"
+            offsets.append(f"{source}.{axis} + {velocity} * {seconds} - {target}.{axis} AS {axis}")
+            changes.append(f"pow({a} - {b}, 2)")
+        speed_variance = f"""coalesce({_km2(self.speed_error)} + ({" + ".join(changes)}) / 12,
             nvl2(coalesce({source}.vx, {target}.vx),
                 {_km2(self.speed_error_from_one_end)}, {_km2(self.speed_error_blind)}))"""
         variance = (
-            f"{_km2(self.position_metres)} + pow({seconds}, 2)"
+            f"{self.position_variance} + pow({seconds}, 2)"
             f" * ({speed_variance} + {_km2(self.unseen_acceleration / 2)} * pow({seconds}, 2))"
         )
-        return f"struct({', '.join(position)}, {variance} AS variance)"
+        return f"struct({', '.join(offsets)}, {variance} AS variance)"
 
-    def surprise(self, reckoned: str, fix: str) -> str:
-        """SQL for how many standard deviations a fix lies from a reckoned position."""
-        squared_miss = " + ".join(f"pow({reckoned}.{axis} - {fix}.{axis}, 2)" for axis in AXES)
-        return f"sqrt(({squared_miss}) / ({reckoned}.variance + {_km2(self.position_metres)}))"
+    def surprise(self, miss: str) -> str:
+        """SQL for the length of a miss in standard deviations."""
+        squared = " + ".join(f"pow({miss}.{axis}, 2)" for axis in AXES)
+        return f"sqrt(({squared}) / ({miss}.variance + {self.position_variance}))"
+
+    @property
+    def position_variance(self) -> str:
+        return _km2(self.position_metres)
 
 
 DEFAULT_MOTION = Motion()

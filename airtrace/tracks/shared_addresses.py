@@ -30,6 +30,9 @@ _NEARBY = Proximity(km=3, metres=2000, scope=("icao24", "instant"))
 # Reports closer in time than this belong to the same poll, and so to different airframes.
 _MIN_STEP_SECONDS = 5
 
+# A step needs no search if dead reckoning bears it out with at most this standard deviation.
+_EVIDENT_KM = 0.5
+
 
 def shared_addresses(reports: DataFrame, jumps: int = 8, within: int = 20 * MINUTE) -> DataFrame:
     """The addresses that jump at least `jumps` times in one window; a glitch gives only two."""
@@ -74,22 +77,44 @@ def split_shared_addresses(reports: DataFrame, motion: Motion = DEFAULT_MOTION)
 
 
 def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
-    """Links between the clocks `a` and `b` of equally named reports, at most one in and one out."""
+    """Links between the clocks `a` and `b` of equally named reports, at most one in and one out.
+
+    Most reports evidently continue the one before them. Only the loose ends are searched for.
+    """
     sequence = Timeline(("icao24", "name"), "clock")
-    earlier = ", ".join(f"lag(fix, {back}) OVER ({sequence.in_slice})" for back in (1, 2, 3))
-    successive = (
-        sequence.overlapping(fixes, before=MAX_SILENCE)
-        .selectExpr("*", f"array({earlier}) AS earlier")
+    window = sequence.in_slice
+    is_evident = (
+        f"{_can_follow('previous', 'fix', motion)} AND miss.variance <= {_EVIDENT_KM**2}"
+        " AND coalesce(previous.squawk = fix.squawk, true)"
+    )
+    steps = materialize(
+        sequence.overlapping(fixes, before=MAX_SILENCE, after=MAX_SILENCE)
+        .selectExpr("*", f"lag(fix) OVER ({window}) AS previous")
+        .selectExpr("*", f"{motion.miss('previous', 'fix')} AS miss")
+        .selectExpr("*", f"IF({is_evident}, previous.clock, NULL) AS continues")
+        .selectExpr("*", f"lead(continues) OVER ({window}) IS NULL AS is_tail")
         .where("_own")
-        .selectExpr("icao24", "explode(earlier) AS a", "fix AS b")
+        .selectExpr(*fixes.columns, "continues", "continues IS NULL AS is_head", "is_tail")
+    )
+
+    tails = (f"lag(IF(is_tail, fix, NULL), {back}) OVER ({window})" for back in (1, 2, 3))
+    successive = (
+        sequence.overlapping(steps.where("is_head OR is_tail"), before=MAX_SILENCE)
+        .selectExpr("*", f"array({', '.join(tails)}) AS tails")
+        .where("_own AND is_head")
+        .selectExpr("icao24", "explode(tails) AS a", "fix AS b")
     )
-    namesakes = replace(_NEARBY, scope=(*_NEARBY.scope, "name"))
-    nearby = namesakes.pairs(_projections(fixes), "clock").selectExpr(
-        "icao24", "least(a.fix, b.fix) AS a", "greatest(a.fix, b.fix) AS b"
+    nearby = (
+        replace(_NEARBY, scope=(*_NEARBY.scope, "name"))
+        .join(_projections(steps.where("is_tail")), _projections(steps.where("is_head")))
+        .selectExpr("icao24", "a.fix AS a", "b.fix AS b")
+        .where("a.clock < b.clock")
     )
     candidates = _plausible(successive.unionByName(nearby), motion)
     proposals = first_per_key(candidates, ["icao24", "a"], ["cost", "b"])
-    return first_per_key(proposals, ["icao24", "b"], ["cost", "a"])
+    accepted = first_per_key(proposals, ["icao24", "b"], ["cost", "a"]).drop("cost")
+    evident = steps.where("NOT is_head").selectExpr("icao24", "continues AS a", "clock AS b")
+    return evident.unionByName(accepted)
 
 
 def _adoptions(fixes: DataFrame, chains: DataFrame, motion: Motion) -> DataFrame:
@@ -104,7 +129,8 @@ def _adoptions(fixes: DataFrame, chains: DataFrame, motion: Motion) -> DataFrame
         .selectExpr("icao24", "a.fix AS a", "b.fix AS b")
         .where("coalesce(a.squawk = b.squawk, true)")
     )
-    return first_per_key(_plausible(candidates, motion), ["icao24", "a"], ["cost", "b"])
+    likeliest = first_per_key(_plausible(candidates, motion), ["icao24", "a"], ["cost", "b"])
+    return likeliest.drop("cost")
 
 
 def _projections(fixes: DataFrame) -> DataFrame:
@@ -122,17 +148,16 @@ def _projections(fixes: DataFrame) -> DataFrame:
 
 def _plausible(pairs: DataFrame, motion: Motion) -> DataFrame:
     """The pairs of fixes that one airframe can have sent, by clock, with their unlikelihood."""
-    steps = f"BETWEEN {_MIN_STEP_SECONDS * MICROS} AND {MAX_SILENCE * MICROS}"
     squawk_change = f"IF(a.squawk <> b.squawk, {motion.gate**2 / 2}, 0)"
+    cost = f"pow({motion.surprise('miss')}, 2) / 2 + ln(miss.variance) + {squawk_change}"
     return (
-        pairs.where(f"abs(b.clock - a.clock) {steps}")
-        .selectExpr("*", f"{motion.reckon('a', 'b')} AS reckoned")
-        .selectExpr("*", f"{motion.surprise('reckoned', 'b')} AS surprise")
-        .where(f"surprise <= {motion.gate}")
-        .selectExpr(
-            "icao24",
-            "a.clock AS a",
-            "b.clock AS b",
-            f"pow(surprise, 2) / 2 + ln(reckoned.variance) + {squawk_change} AS cost",
-        )
+        pairs.selectExpr("*", f"{motion.miss('a', 'b')} AS miss")
+        .where(_can_follow("a", "b", motion))
+        .selectExpr("icao24", "a.clock AS a", "b.clock AS b", f"{cost} AS cost")
     )
+
+
+def _can_follow(a: str, b: str, motion: Motion) -> str:
+    """Whether two fixes, whose `miss` has been computed, can be successive ones of one airframe."""
+    pause = f"BETWEEN {_MIN_STEP_SECONDS * MICROS} AND {MAX_SILENCE * MICROS}"
+    return f"abs({b}.clock - {a}.clock) {pause} AND {motion.surprise('miss')} <= {motion.gate}"

@@ -18,7 +18,10 @@ from airtrace.tracks.reckoning import DEFAULT_MOTION, Motion
 
 
 def smooth(
-    reports: DataFrame, neighbours: int = 2, reach: int = 5 * MINUTE, motion: Motion = DEFAULT_MOTION
+    reports: DataFrame,
+    neighbours: int = 2,
+    reach: int = 5 * MINUTE,
+    motion: Motion = DEFAULT_MOTION,
 ) -> DataFrame:
     """Every report with its estimated position, the reported one, and whether it is a glitch.
 
@@ -26,36 +29,55 @@ def smooth(
     without any keeps its position.
     """
     timeline = replace(BY_TRACK, slice_seconds=HOUR)
-    around = f"{timeline.in_slice} ROWS BETWEEN {neighbours} PRECEDING AND {neighbours} FOLLOWING"
+    distances = range(1, neighbours + 1)
+    # Each vote's column, with the function and the distance that lead to its voter.
+    votes = {f"{way}_{n}": (way, n) for way in ("lag", "lead") for n in distances}
+
+    def of_voter(vote: str, column: str) -> str:
+        way, distance = votes[vote]
+        return f"{way}({column}, {distance}) OVER ({timeline.in_slice})"
+
+    def total(term: str) -> str:
+        return " + ".join(f"coalesce({term.format(vote=vote)}, 0)" for vote in votes)
+
     # Twice the reach, because a neighbour's own neighbours decide whether it is trusted.
-    fixes = motion.with_fix(timeline.overlapping(reports, before=2 * reach, after=2 * reach))
+    rows = motion.with_fix(timeline.overlapping(reports, before=2 * reach, after=2 * reach))
+    rows = rows.selectExpr("*", *(f"{of_voter(f'lag_{n}', 'fix')} AS fix_{n}" for n in distances))
+    for n in distances:
+        in_reach = f"fix.clock - fix_{n}.clock <= {reach * MICROS}"
+        rows = rows.selectExpr("*", f"IF({in_reach}, {motion.miss(f'fix_{n}', 'fix')}, NULL) AS lag_{n}")
 
-    # A report is among its own voters. Voters that are out of reach leave a null.
-    in_reach = f"abs(voter.clock - fix.clock) <= {reach * MICROS}"
-    votes = f"transform(voters, voter -> IF({in_reach}, {motion.reckon('voter', 'fix')}, NULL))"
-    agreements = f"transform(votes, vote -> {motion.surprise('vote', 'fix')} <= {motion.gate})"
-    voted = (
-        fixes.selectExpr("*", f"collect_list(fix) OVER ({around}) AS voters")
-        .selectExpr("*", f"{votes} AS votes")
-        .selectExpr("*", f"{agreements} AS agreements")
-        .selectExpr("*", f"{_margin('agreements')} >= 1 AS is_trusted")
+    verdict = f"2 * int({motion.surprise('{vote}')} <= {motion.gate}) - 1"
+    judged = (
+        # A later report's vote is the reverse of this report's vote on it.
+        rows.selectExpr("*", *(f"{of_voter(f'lead_{n}', f'lag_{n}')} AS lead_{n}" for n in distances))
+        .selectExpr("*", *(f"{verdict.format(vote=vote)} AS {vote}_verdict" for vote in votes))
+        .selectExpr("*", f"{total('{vote}_verdict')} >= 0 AS is_trusted")
+        .selectExpr("*", *(f"{of_voter(vote, 'is_trusted')} AS {vote}_trusted" for vote in votes))
+        .where("_own")
+        .selectExpr("*", f"{total('{vote}_verdict * int({vote}_trusted)')} AS backing")
+        .selectExpr("*", "NOT is_trusted AND backing <= -2 AS is_glitch")
     )
 
-    trusted = "zip_with(agreements, trust, (agrees, trusted) -> IF(trusted, agrees, NULL))"
-    counted = "zip_with(votes, IF(is_glitch, trust, agreements), (v, counts) -> IF(counts, v, NULL))"
-    # Only the direction from the Earth's centre matters, so the weights need not add up to 1.
-    zero = ", ".join(f"0D AS {axis}" for axis in AXES)
-    added = ", ".join(f"total.{a} + coalesce(vote.{a} / vote.variance, 0) AS {a}" for a in AXES)
+    weight = "int(IF(is_glitch, {vote}_trusted, {vote}_verdict > 0)) / {vote}.variance"
+    all_weights = f"int(NOT is_glitch) / {motion.position_variance} + {total('{vote}_weight')}"
+
+    def estimate(axis: str) -> str:
+        pulls = (
+            f"{'+' if way == 'lag' else '-'} coalesce({vote}_weight * {vote}.{axis}, 0)"
+            for vote, (way, _) in votes.items()
+        )
+        return f"fix.{axis} + (0 {' '.join(pulls)}) / all_weights AS {axis}"
+
     return (
-        voted.selectExpr("*", f"collect_list(is_trusted) OVER ({around}) AS trust")
-        .where("_own")
-        .selectExpr("*", f"NOT is_trusted AND {_margin(trusted)} <= -2 AS is_glitch")
-        .selectExpr("*", f"aggregate({counted}, ({zero}), (total, vote) -> ({added})) AS estimate")
+        judged.selectExpr("*", *(f"{weight.format(vote=vote)} AS {vote}_weight" for vote in votes))
+        .selectExpr("*", f"{all_weights} AS all_weights")
+        .selectExpr("*", *map(estimate, AXES))
         .selectExpr(
             *TRACK_KEY,
             "time_position",
-            "degrees(atan2(estimate.y, estimate.x)) AS smoothed_longitude",
-            "degrees(atan2(estimate.z, hypot(estimate.x, estimate.y))) AS smoothed_latitude",
+            "degrees(atan2(y, x)) AS smoothed_longitude",
+            "degrees(atan2(z, hypot(x, y))) AS smoothed_latitude",
             "longitude",
             "latitude",
             "is_glitch",
@@ -65,8 +87,3 @@ def smooth(
             great_circle_km("latitude", "longitude", "smoothed_latitude", "smoothed_longitude"),
         )
     )
-
-
-def _margin(verdicts: str) -> str:
-    """How many more of an array's verdicts are true than false."""
-    return f"aggregate({verdicts}, 0, (margin, yes) -> margin + coalesce(2 * int(yes) - 1, 0))"
