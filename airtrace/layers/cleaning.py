@@ -45,7 +45,8 @@ def first_arrivals(bronze: DataFrame) -> DataFrame:
     timed = bronze.where("time_position_ts IS NOT NULL").selectExpr(
         "time_position_ts AS time_position", "icao24", *_ARRIVAL_ORDER
     )
-    firsts = first_per_key(timed, REPORT_KEY, _ARRIVAL_ORDER)
+    # With time leading the key, rows come out in time order, and readers can skip by time.
+    firsts = first_per_key(timed, ["time_position", "icao24"], _ARRIVAL_ORDER)
     return firsts.withColumn("last_contact", from_epoch("last_contact")).selectExpr(
         *REPORT.fieldNames()
     )

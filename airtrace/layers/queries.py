@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtrace.layers.cleaning import drop_exact_repeats
+from airtrace.layers.cleaning import drop_exact_repeats, first_arrivals, to_bronze
 from airtrace.sources.datasets import read_raw
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows without the identical vectors that a load holds more than once."""
     return drop_exact_repeats(read_raw(spark, data_dir))
+
+
+def dedup_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first arrival of each aircraft and event time, typed but not yet range-checked."""
+    return first_arrivals(to_bronze(read_raw(spark, data_dir)))

@@ -1,13 +1,12 @@
-"""Joins that check a side's size before they broadcast it, and that split busy keys."""
+"""Joins that check a side's size before they broadcast it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_SETTING = "spark.airtrace.broadcastRows"
-_BROADCAST_ROWS = 1_000_000
-_SALTS = 64
+from airtrace.operators.skew import split_crowded_keys
+from airtrace.session import broadcast_rows, materialize, task_rows
 
 
 def fits_broadcast(rows: DataFrame, weight: str = "1") -> bool:
@@ -15,8 +14,8 @@ def fits_broadcast(rows: DataFrame, weight: str = "1") -> bool:
 
     For rows that hold lists, `weight` says how many plain rows each one counts for.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    return rows.selectExpr(f"coalesce(sum({weight}), 0)").first()[0] <= limit
+    size = rows.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+    return size <= broadcast_rows(rows.sparkSession)
 
 
 def lookup_join(
@@ -25,47 +24,22 @@ def lookup_join(
     """Join many rows to a much smaller table; `how` is an inner join or one of the left joins.
 
     A lookup that passes the size check is broadcast. A larger one is shuffled, with the rows of
-    each key dealt out over many tasks.
+    each crowded key dealt out over several tasks.
     """
     if fits_broadcast(lookup, weight):
         return rows.join(F.broadcast(lookup), list(on), how)
-    # A retried task may see its rows in another order, so the salt must not depend on that.
-    salted = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {_SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    rows, lookup = split_crowded_keys(rows, lookup, on, task_rows(rows.sparkSession))
+    return rows.join(lookup.hint("merge"), [*on, "_part"], how).drop("_part")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop rows whose keys are not in `wanted`, if that can be done without a shuffle.
 
-    This only saves work: the caller's result must be the same if all rows come back.
+    This only saves work: the caller's result must be the same if other rows come back too. Keys
+    are compared by their hashes, so that the broadcast takes eight bytes for each.
     """
-    keys = wanted.distinct()
-    if not fits_broadcast(keys):
+    key = F.xxhash64(*wanted.columns)
+    hashes = materialize(wanted.select(key.alias("_hash")).distinct())
+    if not fits_broadcast(hashes):
         return rows
-    return rows.join(F.broadcast(keys), wanted.columns, "left_semi")
-
-
-def split_crowded_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_part: int
-) -> tuple[DataFrame, DataFrame]:
-    """Prepare a many-to-many join by adding a `_part` to both sides, to be joined on as well.
-
-    The work for a key grows with the product of its sides, which Spark's own skew handling
-    doesn't see. A key with more than `rows_per_part` right rows is cut into parts of about that
-    size, and its left rows are sent to every part.
-    """
-    crowded = (
-        right.groupBy(*on)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_part})) AS _parts"))
-        .where("_parts > 1")
-    )
-    if crowded.isEmpty():
-        return left.withColumn("_part", F.lit(0)), right.withColumn("_part", F.lit(0))
-    left, right = (lookup_join(side, crowded, on, "left") for side in (left, right))
-    left = left.selectExpr("*", "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _part")
-    right = right.selectExpr("*", "pmod(hash(*), coalesce(_parts, 1)) AS _part")
-    # With the number given, Spark won't merge the parts again for being small in bytes.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.drop("_parts").repartition(tasks, *on, "_part") for side in (left, right))
-    return left, right
+    return rows.join(F.broadcast(hashes), key == hashes["_hash"], "left_semi")

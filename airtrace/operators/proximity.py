@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtrace.functions.geo import AXES, chord_km, chord_of_arc
 from airtrace.operators.components import connected_components
-from airtrace.operators.joins import split_crowded_keys
+from airtrace.operators.skew import split_crowded_keys
 from airtrace.session import materialize
 
 _DIMENSIONS = (*AXES, "altitude")
@@ -114,8 +114,8 @@ class Proximity:
             visitors = visitors.selectExpr("*", cells)
             homes.append(f"floor(b.{low}{dimension} / {size!r}D) AS _cell_{dimension}")
         on = [*self.scope, *_CELL]
-        visitors, residents = split_crowded_keys(
-            visitors, residents.selectExpr("*", *homes), on, self.crowd
+        residents, visitors = split_crowded_keys(
+            residents.selectExpr("*", *homes), visitors, on, self.crowd
         )
         return visitors.join(residents, [*on, "_part"]).select(*self.scope, "a", "b")
 

@@ -1,105 +1,82 @@
-"""Operations on each key's rows in time order, without sorting a whole key in one task.
+"""Windows over each key's rows in time order, without sorting a crowded key in one task.
 
 A plain window per aircraft fails on real feeds, where a factory-default address can hold a large
-share of all reports. A `Timeline` cuts every key's history into slices of time, works on the
-slices in parallel, and repairs the seams between them. Results don't depend on the slice length.
+share of all reports. A `Timeline` counts the keys first. Ordinary ones get the plain window, and
+crowded ones are cut into slices of time that each fit a task. What a slice needs to know about the
+others reaches it as a few extra rows, so no result depends on where the cuts fall.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.functions.time import MICROS, MINUTE
+from airtrace.functions.time import MICROS
+from airtrace.operators.keyed import ranked_per_key
+from airtrace.operators.skew import find_crowds
+from airtrace.session import task_rows
+
+Direction = Literal["ASC", "DESC"]
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class Timeline:
     """The order of rows within `keys`: by `clock`, an integer SQL expression, then by `ties`.
 
-    Methods leave the columns `_clock` and `_slice` on their result, which lets a following `runs`
-    or window over `in_slice` do without a shuffle of its own.
+    That order must have no ties left. Arguments in seconds take the clock to count microseconds.
+    Rows that are known to be sparse, such as one per poll, need no counting: a `slice_length` in
+    clock ticks cuts all keys evenly instead.
+
+    Results keep the columns `_clock` and `_slice`, which is null for a key that is not cut.
     """
 
     keys: tuple[str, ...]
     clock: str = "unix_micros(time_position)"
-    ticks_per_second: int = MICROS
     ties: tuple[str, ...] = ()
-    slice_seconds: int = 30 * MINUTE
+    slice_length: int | None = None
 
     @property
     def in_slice(self) -> str:
         """The SQL window over one slice of one key."""
         return self._window("_slice")
 
-    def overlapping(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """Slice `rows`, and lend each slice the rows up to so many seconds before and after it.
+    def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+        """Slice `rows`, and lend each slice so many of the rows before and after it.
 
         Compute windows over `in_slice`, then keep the rows for which `_own` is true.
         """
-        first = self._slice_of(f"_clock - {after * self.ticks_per_second}")
-        last = self._slice_of(f"_clock + {before * self.ticks_per_second}")
-        return (
-            rows.withColumn("_clock", F.expr(self.clock))
-            .withColumn("_slice", F.expr(f"explode(sequence({first}, {last}))"))
-            .withColumn("_own", F.expr(f"_slice = {self._slice_of('_clock')}"))
-        )
+        own, is_cut = self._cut(rows)
+        result = own.withColumn("_own", F.lit(True))
+        for count, direction in ((before, "DESC"), (after, "ASC")):
+            if is_cut and count:
+                lent = self._lent(own, count, direction)
+                result = result.unionByName(lent.withColumn("_own", F.lit(False)))
+        return result
 
     def with_previous(
         self, rows: DataFrame, columns: Sequence[str], within: int | None = None
     ) -> DataFrame:
         """Add `previous_NAME` from the row before; null if there is none `within` seconds."""
-        if within is not None:
-            return self._with_neighbour(rows, columns, "previous", before=within)
-        return self.look_back(
-            rows, lambda window: [f"lag({c}) OVER ({window}) AS previous_{c}" for c in columns]
-        )
-
-    def with_next(self, rows: DataFrame, columns: Sequence[str], within: int) -> DataFrame:
-        """Add `next_NAME` from the row after; null if there is none `within` seconds."""
-        return self._with_neighbour(rows, columns, "next", after=within)
+        return self._with_neighbour(self.sliced(rows, before=1), columns, "lag", "previous", within)
 
-    def look_back(
-        self, rows: DataFrame, columns: Callable[[str], list[str]], depth: int = 1
+    def with_next(
+        self, rows: DataFrame, columns: Sequence[str], within: int | None = None
     ) -> DataFrame:
-        """Add window columns that read up to `depth` earlier rows, however old those are.
-
-        `columns` takes a SQL window and returns aliased SQL expressions over it. They are
-        computed per slice. For a slice's first rows they are computed again, over just the first
-        and last rows of all the key's slices.
-        """
-        sliced = self._sliced(rows)
-        local = sliced.selectExpr(
-            "*",
-            *columns(self.in_slice),
-            f"lag(_clock, {depth}) OVER ({self.in_slice}) IS NULL AS _head",
-            f"lead(_clock, {depth}) OVER ({self.in_slice}) IS NULL AS _tail",
-        )
-        seams = local.where("_head OR _tail").selectExpr(
-            *sliced.columns, *columns(self._window()), "_head", "_tail"
-        )
-        return local.where("NOT _head").unionByName(seams.where("_head")).drop("_head", "_tail")
+        """Add `next_NAME` from the row after; null if there is none `within` seconds."""
+        return self._with_neighbour(self.sliced(rows, after=1), columns, "lead", "next", within)
 
     def with_earlier_max(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the greatest value of `column` among all earlier rows."""
-        sliced = self._sliced(rows)
-        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        carried = (
-            sliced.groupBy(*self.keys, "_slice")
-            .agg(F.max(column).alias(column))
-            .selectExpr(
-                *self.keys,
-                "_slice",
-                f"max({column}) OVER ({self._window(order='_slice')} {earlier}) AS {column}",
-            )
-        )
-        # The carried row has no clock, so it sorts to the front of its slice.
-        return (
-            sliced.unionByName(carried, allowMissingColumns=True)
-            .selectExpr("*", f"max({column}) OVER ({self.in_slice} {earlier}) AS {name}")
-            .where("_clock IS NOT NULL")
-        )
+        sliced, is_cut = self._cut(rows)
+        if is_cut:
+            carried = self._carried(sliced, "max", [column], "ASC")
+            sliced = sliced.unionByName(carried, allowMissingColumns=True)
+        earlier_max = f"max({column}) OVER ({self.in_slice} {_EARLIER_ROWS}) AS {name}"
+        return sliced.selectExpr("*", earlier_max).where("_clock IS NOT NULL")
 
     def with_trailing_sums(
         self, rows: DataFrame, values: Mapping[str, str], seconds: int
@@ -107,22 +84,40 @@ class Timeline:
         """Add sums of `values` over the rows that are earlier by at most `seconds`; 0 if none.
 
         A sliding frame would add up every window anew, which is quadratic for a busy key. Here
-        slices are as long as the window, so each window is an end of the slice before plus a
-        beginning of its own, and both are running sums.
+        time is cut into blocks as long as the window. Each window then is an end of the block
+        before plus a beginning of its own, and both are running sums.
         """
-        blocks = Timeline(self.keys, self.clock, self.ticks_per_second, slice_seconds=seconds)
-        lent = blocks.overlapping(rows, before=seconds).selectExpr(
-            "*", f"pmod(_clock, {seconds * self.ticks_per_second}) AS _offset"
+        length = seconds * MICROS
+        offset = f"pmod({self.clock}, {length})"
+        blocks = Timeline((*self.keys, "_block"), clock=offset)
+        beginnings, ends = ([f"_{part}_{name}" for name in values] for part in ("beginning", "end"))
+        sliced, is_cut = blocks._cut(
+            rows.selectExpr("*", "explode(array(true, false)) AS _own").selectExpr(
+                "*",
+                f"({self.clock} - {offset}) DIV {length} + IF(_own, 0, 1) AS _block",
+                *(f"IF(_own, {value}, NULL) AS _beginning_{n}" for n, value in values.items()),
+                *(f"IF(_own, NULL, {value}) AS _end_{n}" for n, value in values.items()),
+            )
+        )
+        if is_cut:
+            forwards = blocks._carried(sliced, "sum", beginnings, "ASC")
+            backwards = blocks._carried(sliced, "sum", ends, "DESC")
+            for carried in (forwards, backwards):
+                sliced = sliced.unionByName(carried, allowMissingColumns=True)
+
+        from_here_on = blocks._window("_slice", order="_clock DESC NULLS FIRST")
+        up_to_here = f"{blocks.in_slice} {_EARLIER_ROWS}"
+        sums = (
+            f"coalesce(_end_{n}, 0) + coalesce(sum(_beginning_{n}) OVER ({up_to_here}), 0) AS {n}"
+            for n in values
+        )
+        return (
+            sliced.withColumns({end: F.expr(f"sum({end}) OVER ({from_here_on})") for end in ends})
+            .where("_own IS NOT FALSE")
+            .selectExpr("*", *sums)
+            .where("_own")
+            .select(*rows.drop("_clock", "_slice").columns, *values)
         )
-        beginning = self._window("_slice", order="_offset")
-        end = self._window("_slice", order="_offset DESC")
-        sums = [
-            f"""coalesce(sum(IF(_own, {value}, NULL))
-                    OVER ({beginning} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-                + coalesce(sum(IF(_own, NULL, {value})) OVER ({end}), 0) AS {name}"""
-            for name, value in values.items()
-        ]
-        return lent.selectExpr("*", *sums).where("_own").drop("_own", "_offset")
 
     def runs(
         self,
@@ -135,36 +130,36 @@ class Timeline:
 
         A row with a null label is in no run and ends the one before it, as does a pause of more
         than `max_gap` seconds. `measures` maps names to an aggregate (`sum`, `min` or `max`) and
-        its argument. The result has the keys, `label` and the measures.
+        its argument. The result has the keys, `label` and the measures. Rows that this timeline
+        has sliced already are not shuffled again.
         """
         window = self.in_slice
+        is_outermost = f"lag(_clock) OVER ({window}) IS NULL OR lead(_clock) OVER ({window}) IS NULL"
         pieces = (
-            (rows if "_slice" in rows.columns else self._sliced(rows))
+            (rows if "_slice" in rows.columns else self._cut(rows)[0])
             .selectExpr("*", f"{label} AS label")
             .selectExpr(
                 "*",
-                f"{self._continues(window, '_clock', '_clock', max_gap)} AS _continues",
-                f"lag(_clock) OVER ({window}) IS NULL OR lead(_clock) OVER ({window}) IS NULL"
-                " AS _at_seam",
+                f"{_continues(window, '_clock', '_clock', max_gap)} AS _continues",
+                f"_slice IS NOT NULL AND ({is_outermost}) AS _at_cut",
             )
-            .where("label IS NOT NULL OR _at_seam")
+            .where("label IS NOT NULL OR _at_cut")
             .selectExpr("*", f"{_count_starts(window)} AS _piece")
             .groupBy(*self.keys, "_slice", "_piece", "label")
             .agg(
                 F.expr("min(_clock) AS _first"),
                 F.expr("max(_clock) AS _last"),
-                F.expr("IF(bool_or(_at_seam), NULL, _slice) AS _lane"),
+                F.expr("IF(bool_or(_at_cut), NULL, _slice) AS _lane"),
                 *(F.expr(f"{merge}({of}) AS {name}") for name, (merge, of) in measures.items()),
             )
         )
-        # Pieces at a seam share the null lane, at most two per slice. Only there can one piece
+        # Pieces at a cut share the null lane, at most two per slice. Only there can one piece
         # continue another, which then is the last piece of the slice before.
         window = self._window("_lane", order="_first")
-        continues = self._continues(window, "_first", "_last", max_gap)
+        bridges_cut = f"lag(_slice) OVER ({window}) < _slice"
+        continues = _continues(window, "_first", "_last", max_gap)
         return (
-            pieces.selectExpr(
-                "*", f"lag(_slice) OVER ({window}) < _slice AND {continues} AS _continues"
-            )
+            pieces.selectExpr("*", f"{bridges_cut} AND {continues} AS _continues")
             .where("label IS NOT NULL")
             .selectExpr("*", f"{_count_starts(window)} AS _run")
             .groupBy(*self.keys, "_lane", "_run", "label")
@@ -172,36 +167,79 @@ class Timeline:
             .drop("_lane", "_run")
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        columns = {"_clock": F.expr(self.clock), "_slice": F.expr(self._slice_of(self.clock))}
-        return rows.withColumns(columns)
+    def _cut(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """Add `_clock` and `_slice`, the slice's first tick. Also says whether any key was cut.
 
-    def _slice_of(self, clock: str) -> str:
-        length = self.slice_seconds * self.ticks_per_second
-        return f"(({clock}) - pmod({clock}, {length})) DIV {length}"
+        A crowded slice is cut into equal periods. Those that are still crowded, because the key's
+        rows come in bursts, are cut again.
+        """
+        rows = rows.withColumns({"_clock": F.expr(self.clock), "_slice": F.expr("bigint(NULL)")})
+        if self.slice_length:
+            start = F.expr(f"_clock - pmod(_clock, {self.slice_length})")
+            return rows.withColumn("_slice", start), True
+
+        span = (F.min("_clock").alias("_low"), F.max("_clock").alias("_high"))
+        key, limit = (*self.keys, "_slice"), task_rows(rows.sparkSession)
+        uncounted, is_cut = rows, False
+        while crowds := find_crowds(uncounted, key, limit, *span, having="_low < _high"):
+            limit = crowds.limit
+            # Periods that hold half the limit on average seldom need another cut.
+            period = f"(_high - _low) DIV ceil(2 * _size / {limit}) + 1"
+            start = f"greatest(_slice, _clock - pmod(_clock - _low, {period}))"
+            rows = crowds.mark(rows, "_slice", start)
+            uncounted, is_cut = rows.where("_slice IS NOT NULL"), True
+        return rows, is_cut
+
+    def _lent(self, sliced: DataFrame, count: int, direction: Direction) -> DataFrame:
+        """Copy the first `count` rows of each slice into the slices that end that near to them."""
+        order = [f"{term} {direction}" for term in ("_clock", *self.ties)]
+        cut = sliced.where("_slice IS NOT NULL")
+        nearby = f"{self._window(order=', '.join(order))} ROWS {count} PRECEDING"
+        return (
+            ranked_per_key(cut, [*self.keys, "_slice"], order, count, "_rank")
+            .selectExpr("*", f"collect_set(_slice) OVER ({nearby}) AS _borrowers")
+            .withColumn("_slice", F.expr("explode(array_remove(_borrowers, _slice))"))
+            .drop("_rank", "_borrowers")
+        )
 
-    def _window(self, *parts: str, order: str | None = None) -> str:
-        partition = ", ".join((*self.keys, *parts))
-        ordering = f"ORDER BY {order or ', '.join(('_clock', *self.ties))}"
-        return f"PARTITION BY {partition} {ordering}" if partition else ordering
+    def _carried(
+        self, sliced: DataFrame, merge: str, columns: Sequence[str], direction: Direction
+    ) -> DataFrame:
+        """One row per slice, with an aggregate of the key's slices before it.
 
-    def _continues(self, window: str, start: str, end: str, max_gap: int | None) -> str:
-        same_label = f"lag(label) OVER ({window}) = label"
-        if max_gap is None:
-            return same_label
-        pause = f"{start} - lag({end}) OVER ({window})"
-        return f"{same_label} AND {pause} <= {max_gap * self.ticks_per_second}"
+        The row has no clock, so it sorts to the front of its slice.
+        """
+        before = f"{self._window(order=f'_slice {direction}')} {_EARLIER_ROWS}"
+        return (
+            sliced.where("_slice IS NOT NULL")
+            .groupBy(*self.keys, "_slice")
+            .agg(*(F.expr(f"{merge}({name}) AS {name}") for name in columns))
+            .withColumns({name: F.expr(f"{merge}({name}) OVER ({before})") for name in columns})
+        )
 
     def _with_neighbour(
-        self, rows: DataFrame, columns: Sequence[str], prefix: str, before: int = 0, after: int = 0
+        self, sliced: DataFrame, columns: Sequence[str], step: str, prefix: str, within: int | None
     ) -> DataFrame:
         def neighbour(column: str) -> str:
-            return f"{'lag' if before else 'lead'}({column}) OVER ({self.in_slice})"
+            return f"{step}({column}) OVER ({self.in_slice})"
+
+        is_near = "true"
+        if within is not None:
+            is_near = f"abs(_clock - {neighbour('_clock')}) <= {within * MICROS}"
+        added = (f"IF({is_near}, {neighbour(name)}, NULL) AS {prefix}_{name}" for name in columns)
+        return sliced.selectExpr("*", *added).where("_own").drop("_own")
+
+    def _window(self, *parts: str, order: str | None = None) -> str:
+        partition = ", ".join((*self.keys, *parts))
+        ordering = f"ORDER BY {order or ', '.join(('_clock', *self.ties))}"
+        return f"PARTITION BY {partition} {ordering}" if partition else ordering
+
 
-        near = f"abs(_clock - {neighbour('_clock')}) <= {(before + after) * self.ticks_per_second}"
-        added = [f"IF({near}, {neighbour(name)}, NULL) AS {prefix}_{name}" for name in columns]
-        lent = self.overlapping(rows, before, after)
-        return lent.selectExpr("*", *added).where("_own").drop("_own")
+def _continues(window: str, start: str, end: str, max_gap: int | None) -> str:
+    same_label = f"lag(label) OVER ({window}) = label"
+    if max_gap is None:
+        return same_label
+    return f"{same_label} AND {start} - lag({end}) OVER ({window}) <= {max_gap * MICROS}"
 
 
 def _count_starts(window: str) -> str:

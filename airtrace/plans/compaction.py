@@ -1,52 +1,74 @@
 """Rewriting the raw table's many small appends into few large files."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.functions.time import DAY
 from airtrace.quality.checks import CheckFailed
 from airtrace.quality.events import Origin
 from airtrace.sources.catalog import READ_BY, Catalog
-from airtrace.sources.loads import Load, clustered
+from airtrace.sources.loads import Load
 from airtrace.sources.tables import HOURLY_RULE_COUNTS, RAW
 from airtrace.streaming.jobs import StreamJob, drain
 from airtrace.streaming.layers import bronze_stream, dedup_stream, punctual_stream
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+MIN_FILE_BYTES = 16 * 1024 * 1024
+MAX_FILE_BYTES = 256 * 1024 * 1024
+
+# A long history is published in several loads, so that a stop loses little work.
+_DATES_PER_LOAD = 31
 
 
 def compact_raw(catalog: Catalog, readers: list[StreamJob] | None = None) -> list[str]:
-    """Compact the ingest dates that consist of small files, and return those dates.
+    """Compact the ingest dates that would do with half their files, and return those dates.
 
     The new files take the place of the old ones only if they hold the same rows, and the old ones
     are kept. The streams among `readers` that have run before are brought up to date first, and
     then skip the new files. By default these are the built-in readers of the raw table, with their
     default options. Don't ingest into the catalog meanwhile.
     """
-    with Load(catalog, "compact_raw") as load:
-        dates = [date for date in catalog.partitions(RAW) if _is_fragmented(catalog, date)]
-        if dates:
-            readers = _default_readers(catalog) if readers is None else readers
-            started = [job for job in readers if job.has_run(catalog)]
-            drain(catalog, *started)
-            marks = {f"{READ_BY}{job.name}": F.lit(True) for job in started}
-            source = catalog.read_dates(RAW, dates)
-            load.replace_dates(RAW, clustered(source, RAW, DAY).withColumns(marks))
-            if _fingerprint(load.staged(RAW)) != _fingerprint(source):
+    # A run that stopped halfway is completed before the files are counted.
+    Load(catalog, "compact_raw").publish_sealed()
+    targets = _target_file_counts(catalog)
+    if not targets:
+        return []
+
+    readers = _default_readers(catalog) if readers is None else readers
+    started = [job for job in readers if job.has_run(catalog)]
+    drain(catalog, *started)
+    marks = {f"{READ_BY}{job.name}": F.lit(True) for job in started}
+
+    dates = list(targets)
+    for first in range(0, len(dates), _DATES_PER_LOAD):
+        some_dates = dates[first : first + _DATES_PER_LOAD]
+        # Each task reads files of one date and writes one file, so no row is shuffled.
+        packed = (catalog.read_dates(RAW, [date]).coalesce(targets[date]) for date in some_dates)
+        with Load(catalog, "compact_raw") as load:
+            load.replace_dates(RAW, reduce(DataFrame.unionByName, packed).withColumns(marks))
+            if _fingerprint(load.staged(RAW)) != _fingerprint(catalog.read_dates(RAW, some_dates)):
                 raise CheckFailed("The compacted files don't hold the rows of the raw table")
     return dates
 
 
+def _target_file_counts(catalog: Catalog) -> dict[str, int]:
+    """For each fragmented date, one file per core, as far as the limits on file size allow."""
+    cores = catalog.spark.sparkContext.defaultParallelism
+    targets = {}
+    for date in catalog.partitions(RAW):
+        files, size = catalog.files.usage(catalog.partition_folder(RAW, date))
+        target = max(1, math.ceil(size / MAX_FILE_BYTES), min(cores, size // MIN_FILE_BYTES))
+        if files >= 2 * target and size < files * MIN_FILE_BYTES:
+            targets[date] = target
+    return targets
+
+
 def _default_readers(catalog: Catalog) -> list[StreamJob]:
     bronze = bronze_stream(Origin(catalog.root), hourly_counts=catalog.exists(HOURLY_RULE_COUNTS))
     return [bronze, dedup_stream(), punctual_stream()]
 
 
-def _is_fragmented(catalog: Catalog, date: str) -> bool:
-    files, size = catalog.files.usage(f"{catalog.path(RAW)}/{RAW.partition_column}={date}")
-    return files > 1 and size / files < SMALL_FILE_BYTES
-
-
 def _fingerprint(rows: DataFrame) -> tuple:
     """The number of rows and the sum of their hashes, which no order of the rows changes."""
     # Spark's hashes skip nulls, so a value in the wrong column could go unnoticed without flags.

@@ -26,8 +26,8 @@ def upsert_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
     key = list(FEATURES.key)
     with Load(catalog, "features") as load:
         reports = materialize(reports.select(*REPORT_COLUMNS))
-        fresh = materialize(recomputed_features(catalog, reports))
-        stored = catalog.read_period(FEATURES, fresh.select(FEATURES.dated_by))
+        fresh = recomputed_features(catalog, reports)
+        stored = catalog.read_period(FEATURES, reports.select("time_position"), WINDOW_SECONDS)
         # Reports are only ever added, so a window with as many as before is the same.
         changed = materialize(
             fresh.join(stored.selectExpr(*key, "position_count AS stored_count"), key, "left")

@@ -1,23 +1,48 @@
-"""Batch jobs that fit the models on a catalog's tables, and save them there."""
+"""Batch jobs that fit the models on a catalog's tables, save them there, and score with them."""
 
 from datetime import datetime
 
-from airtrace.ml import outliers, phases
-from airtrace.ml.delay import train_delay_model
+from airtrace.ml import delay, maintenance, outliers, phases
 from airtrace.ml.forecast import train_congestion_forecast
-from airtrace.ml.maintenance import train_maintenance_model
-from airtrace.ml.store import save_model
+from airtrace.ml.linear import LinearModel
+from airtrace.ml.store import load_model, save_model
+from airtrace.sources import tables
 from airtrace.sources.catalog import Catalog
-from airtrace.sources.tables import AIRPORTS, FEATURES, LABELS, SILVER
+from airtrace.sources.loads import Load
 
 
 def train_models(catalog: Catalog, cutoff: datetime) -> None:
     """Fit every model whose input tables exist. Predictive ones are judged from `cutoff` on."""
-    reports, features = catalog.read(SILVER), catalog.read(FEATURES)
+    reports, features = catalog.read(tables.SILVER), catalog.read(tables.FEATURES)
     save_model(catalog, outliers.MODEL_NAME, outliers.OutlierModel.fit(features))
     save_model(catalog, phases.MODEL_NAME, phases.PhaseModel.fit(reports))
-    if catalog.exists(LABELS):
-        train_delay_model(catalog, catalog.read(LABELS), features, cutoff)
-        train_maintenance_model(catalog, catalog.read(LABELS), features, cutoff)
-    if catalog.exists(AIRPORTS):
-        train_congestion_forecast(catalog, reports, catalog.read(AIRPORTS), cutoff)
+    if catalog.exists(tables.LABELS):
+        labels = catalog.read(tables.LABELS)
+        delay.train_delay_model(catalog, labels, features, cutoff)
+        maintenance.train_maintenance_model(catalog, labels, features, cutoff)
+    if catalog.exists(tables.AIRPORTS):
+        train_congestion_forecast(catalog, reports, catalog.read(tables.AIRPORTS), cutoff)
+
+
+def score_features(catalog: Catalog) -> int:
+    """Score every complete feature row with the saved outlier model. Returns their number."""
+    model = load_model(catalog, outliers.MODEL_NAME, outliers.OutlierModel)
+    with Load(catalog, "score_features") as load:
+        return load.replace_dates(tables.OUTLIER_SCORES, model.score(catalog.read(tables.FEATURES)))
+
+
+def score_fleet(catalog: Catalog) -> int:
+    """Predict each aircraft's delay and maintenance risk as of its newest report.
+
+    Uses the saved models, and returns the number of aircraft.
+    """
+    features = catalog.read(tables.FEATURES)
+    moments = catalog.read(tables.CURRENT_FLIGHTS).selectExpr("icao24", "time_position AS label_ts")
+    delays = delay.delay_examples(moments, features).withColumn(
+        "predicted_delay", load_model(catalog, delay.MODEL_NAME, LinearModel).value()
+    )
+    outlook = maintenance.maintenance_examples(delays, features).withColumn(
+        "risk", load_model(catalog, maintenance.MODEL_NAME, LinearModel).probability()
+    )
+    with Load(catalog, "score_fleet") as load:
+        return load.overwrite(tables.FLEET_OUTLOOK, outlook.withColumnRenamed("label_ts", "as_of"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.time import HOUR, MINUTE, floor_time
-from airtrace.operators.joins import lookup_join
+from airtrace.operators.joins import lookup_join, narrow_to
 from airtrace.operators.medians import histogram_medians
 from airtrace.session import materialize
 from airtrace.sources.tables import ANOMALY_FEED
@@ -90,8 +90,13 @@ def anomalies_in_context(
         "velocity_count": "nvl2(velocity, 1, 0)",
     }
     own = ["icao24", "time_position", "baro_altitude", "velocity", "vertical_rate"]
+    # Anomalies are rare, so most reports are in no context and need not be shuffled.
+    timed = reports.selectExpr(*own, f"floor(unix_seconds(time_position) / {look_back}) AS period")
+    in_reach = timed.where(limits.exceeded).selectExpr(
+        "icao24", "explode(array(period - 1, period)) AS period"
+    )
     return (
-        BY_AIRCRAFT.with_trailing_sums(reports.select(*own), sums, look_back)
+        BY_AIRCRAFT.with_trailing_sums(narrow_to(timed, in_reach), sums, look_back)
         .where(limits.exceeded)
         .selectExpr(
             *own,

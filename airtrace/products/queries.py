@@ -8,6 +8,21 @@ from airtrace.sources.datasets import read_export, read_reports
 from airtrace.sources.tables import AIRPORTS, ZONES
 
 
+def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each aircraft was last located and last ingested."""
+    return flights.last_seen(read_reports(spark, data_dir))
+
+
+def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports with an extreme altitude, speed or vertical rate."""
+    return anomalies.anomalies(read_reports(spark, data_dir))
+
+
+def near_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports inside the box of a major airport, tagged with its code."""
+    return congestion.near_airports(read_reports(spark, data_dir))
+
+
 def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute congestion at the major airports, with the minutes that a stream holds back."""
     return congestion.congestion(congestion.near_airports(read_reports(spark, data_dir)))

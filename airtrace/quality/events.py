@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.functions.time import DAY, HOUR, floor_time
+from airtrace.functions.time import HOUR, floor_time
 from airtrace.operators.keyed import first_per_key
 from airtrace.operators.timeline import Timeline
 from airtrace.schemas import RULE_OUTCOMES
+from airtrace.session import materialize
 
 _HAS_OUTCOMES = "event_type = 'flow_progress' AND expectations IS NOT NULL"
 
@@ -89,15 +90,16 @@ def rule_regressions(log: DataFrame, baseline_runs: int = 12, factor: int = 3) -
             F.expr("sum(passed + failed) AS seen"),
         )
     )
-    earlier = f"ROWS BETWEEN {baseline_runs} PRECEDING AND 1 PRECEDING"
-    history = Timeline(rule, "unix_micros(run_ts)", ties=("update_id",), slice_seconds=DAY)
-    compared = history.look_back(
-        runs,
-        lambda window: [
-            f"sum({count}) OVER ({window} {earlier}) AS baseline_{count}"
-            for count in ("failed", "seen")
-        ],
-        depth=baseline_runs,
+    history = Timeline(rule, "unix_micros(run_ts)", ties=("update_id",))
+    baseline = f"{history.in_slice} ROWS BETWEEN {baseline_runs} PRECEDING AND 1 PRECEDING"
+    compared = (
+        history.sliced(materialize(runs), before=baseline_runs)
+        .selectExpr(
+            "*",
+            f"sum(failed) OVER ({baseline}) AS baseline_failed",
+            f"sum(seen) OVER ({baseline}) AS baseline_seen",
+        )
+        .where("_own")
     )
     # Cross-multiplied in decimals: as doubles, a rate of exactly `factor` times could pass.
     excess = (

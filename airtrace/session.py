@@ -8,6 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS_SETTING = "spark.airtrace.broadcastRows"
+TASK_ROWS_SETTING = "spark.airtrace.taskRows"
+
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Otherwise a stream that keeps running would pile up the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def build_session(
@@ -17,8 +26,21 @@ def build_session(
     builder = SparkSession.builder.appName("airtrace")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a join may broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a window or a join always leaves a key in one task."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "100000"))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from airtrace.schemas import BOOLEAN, struct
 from airtrace.sources.files import Files
 from airtrace.sources.tables import TABLES, Table
 
-# Compacted files get one such column, followed by a job's name, per stream that has read their rows.
+# Compacted files get one such column, followed by a job's name, per stream that has read them.
 READ_BY = "_read_by_"
 
 
@@ -36,6 +36,9 @@ class Catalog:
     def folder(self, table_name: str) -> str:
         return f"{self.root}/{table_name.replace('.', '/')}"
 
+    def partition_folder(self, table: Table, date_or_version: str | int) -> str:
+        return f"{self.path(table)}/{table.partition_column}={date_or_version}"
+
     def job_folder(self, job: str) -> str:
         """Where a job keeps its stream checkpoint and its loads."""
         return f"{self.root}/_jobs/{job}"
@@ -60,10 +63,9 @@ class Catalog:
         """The table's rows; of a table that is written whole, the newest or the given version."""
         if not self.exists(table):
             raise MissingTable(f"{table.name} does not exist at {self.path(table)}")
-        path = self.path(table)
-        if table.dated_by is None and table not in self.mounts:
-            path = f"{path}/version={version or self.versions(table)[-1]}"
-        return self.scan(table, path)
+        if table.dated_by or table in self.mounts:
+            return self.scan(table, self.path(table))
+        return self.scan(table, self.partition_folder(table, version or self.versions(table)[-1]))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self.empty(table)
@@ -82,8 +84,9 @@ class Catalog:
             return self.empty(table)
         touched = (
             times.toDF("time")
+            .withColumn("micros", F.unix_micros("time"))
             .groupBy(utc_date("time").cast("string").alias("date"))
-            .agg(F.expr("unix_micros(min(time)) AS first"), F.expr("unix_micros(max(time)) AS last"))
+            .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
             .where(F.col("date").isin(stored_dates))
             .collect()
         )
@@ -97,8 +100,7 @@ class Catalog:
 
     def read_dates(self, table: Table, dates: list[str]) -> DataFrame:
         """The rows of a dated table on the given stored dates, written as YYYY-MM-DD."""
-        folders = [f"{self.path(table)}/{table.partition_column}={date}" for date in dates]
-        return self.scan(table, *folders)
+        return self.scan(table, *(self.partition_folder(table, date) for date in dates))
 
     def stream(
         self, table: Table, resuming: str | None = None, options: Mapping[str, object] | None = None

@@ -15,12 +15,17 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airtrace.functions.time import MINUTE, floor_time, utc_date
+from airtrace.operators.joins import lookup_join
 from airtrace.session import materialize, session_defaults
 from airtrace.sources.catalog import READ_BY, Catalog
 from airtrace.sources.tables import Table
 
-# Spark's default timestamp encoding has no statistics, so no file could be skipped by time.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Spark's default timestamp encoding has no statistics, so no file could be skipped by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to only a few folders keeps them all open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 
 class Diversion(NamedTuple):
@@ -59,13 +64,13 @@ class Load:
         self._has_output = False
 
     def __enter__(self) -> Self:
-        self._publish_sealed()
+        self.publish_sealed()
         return self
 
     def __exit__(self, error_type, *_) -> None:
         if error_type is None and self._has_output:
             self._files.move(self._staging, f"{self._folder}/sealed/{self._name}")
-            self._publish_sealed()
+            self.publish_sealed()
 
     @property
     def is_published(self) -> bool:
@@ -91,9 +96,9 @@ class Load:
             rows, key = materialize(rows), list(table.key)
             date = utc_date(table.dated_by).cast("string")
             nearby = self.catalog.read_period(table, rows.select(table.dated_by))
-            hits = nearby.join(rows, key, "left_semi").select(date).distinct().collect()
+            hits = lookup_join(nearby, rows, key, "left_semi").select(date).distinct().collect()
             if dates := [hit[0] for hit in hits]:
-                kept = self.catalog.read_dates(table, dates).join(rows, key, "left_anti")
+                kept = lookup_join(self.catalog.read_dates(table, dates), rows, key, "left_anti")
                 self.replace_dates(table, kept.unionByName(rows.where(date.isin(dates))))
                 rows = rows.where(~date.isin(dates))
         self.append(table, rows)
@@ -108,6 +113,20 @@ class Load:
         folders = [f"{self._staging}/{mode}/table={table.name}" for mode in modes]
         return self.catalog.scan(table, *filter(self._files.exists, folders))
 
+    def publish_sealed(self) -> None:
+        """Move the files of sealed loads into their tables. Safe to repeat after any stop."""
+        publishers = {
+            "append": self._add_files,
+            "replace": self._swap_dates,
+            "overwrite": self._add_version,
+        }
+        for load in self._files.children(f"{self._folder}/sealed"):
+            sealed = f"{self._folder}/sealed/{load}"
+            for mode in self._files.children(sealed):
+                for part in self._files.children(f"{sealed}/{mode}", "table="):
+                    publishers[mode](f"{sealed}/{mode}/{part}", part.removeprefix("table="))
+            self._files.move(sealed, f"{self._folder}/published/{load}")
+
     def _write(self, mode: str, table: Table, rows: DataFrame, divert: Diversion | None) -> int:
         targets = [table, divert.table] if divert else [table]
         for target in targets:
@@ -135,20 +154,6 @@ class Load:
         self._has_output = True
         return written.get["rows"]
 
-    def _publish_sealed(self) -> None:
-        """Move the files of sealed loads into their tables. Safe to repeat after any stop."""
-        publishers = {
-            "append": self._add_files,
-            "replace": self._swap_dates,
-            "overwrite": self._add_version,
-        }
-        for load in self._files.children(f"{self._folder}/sealed"):
-            sealed = f"{self._folder}/sealed/{load}"
-            for mode in self._files.children(sealed):
-                for part in self._files.children(f"{sealed}/{mode}", "table="):
-                    publishers[mode](f"{sealed}/{mode}/{part}", part.removeprefix("table="))
-            self._files.move(sealed, f"{self._folder}/published/{load}")
-
     def _add_files(self, source: str, table_name: str) -> None:
         target = self.catalog.folder(table_name)
         for date in self._files.children(source):

@@ -158,6 +158,17 @@ FEATURES = Table(
     "feature_ts",
 )
 LABELS = Table("ml_features.flight_labels", schemas.LABEL, ("label_id",), "label_ts")
+OUTLIER_SCORES = Table(
+    "ml_features.outlier_scores",
+    struct(icao24=STRING, feature_ts=TIMESTAMP, score=DOUBLE, is_outlier=schemas.BOOLEAN),
+    ("icao24", "feature_ts"),
+    "feature_ts",
+)
+FLEET_OUTLOOK = Table(
+    "ml_features.fleet_outlook",
+    struct(icao24=STRING, as_of=TIMESTAMP, predicted_delay=DOUBLE, risk=DOUBLE),
+    _AIRCRAFT,
+)
 
 EVENT_LOG = Table("governance.event_log", schemas.EVENT, ("event_id",), "event_time")
 DQ_RESULTS = Table(

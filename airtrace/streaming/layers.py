@@ -107,7 +107,7 @@ def punctual_stream(lateness: int = LATENESS) -> StreamJob:
         carried = load.catalog.read_or_empty(tables.NEWEST_POSITION).agg(F.max("newest")).scalar()
         arrivals = batch.groupBy("ingest_ts").agg(F.max("time_position_ts").alias("newest"))
         arrivals = materialize(
-            Timeline((), "unix_micros(ingest_ts)")
+            Timeline((), "unix_micros(ingest_ts)", slice_length=10 * MINUTE * MICROS)
             .with_earlier_max(arrivals, "newest", "newest_before")
             .withColumn("newest_before", F.greatest("newest_before", carried))
         )

@@ -1,13 +1,12 @@
 """Events that show only from one report to the next: emergencies, jumps and circling."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.geo import great_circle_km, wrap_degrees
-from airtrace.functions.time import HOUR, MICROS, MINUTE, seconds_between
+from airtrace.functions.time import MINUTE, seconds_between
 from airtrace.operators.joins import narrow_to
+from airtrace.session import materialize
 from airtrace.tracks.ordering import BY_AIRCRAFT, BY_TRACK, MAX_SILENCE, TRACK_KEY, on_tracks
 
 # The transponder codes for unlawful interference, radio failure and general emergency.
@@ -63,20 +62,19 @@ def holding_patterns(
     counted, because its direction can't be told.
     """
     headed = on_tracks(reports).where("NOT on_ground AND true_track IS NOT NULL")
-    timeline = replace(BY_TRACK, slice_seconds=HOUR)
-    window = timeline.in_slice
-    turn = F.when(
-        F.expr(f"_clock - lag(_clock) OVER ({window}) <= {max_step * MICROS}"),
-        wrap_degrees(f"true_track - lag(true_track) OVER ({window})"),
+    all_turns = f"sum(abs(turn)) OVER (PARTITION BY {', '.join(TRACK_KEY)}, _slice)"
+    # Most tracks turn less than a circle in all. Of one that is cut into slices, that isn't known.
+    winding = (
+        BY_TRACK.with_previous(headed, ["true_track"], max_step)
+        .withColumn("turn", wrap_degrees("true_track - previous_true_track"))
+        .selectExpr("*", f"{all_turns} > 359 OR _slice IS NOT NULL AS may_circle")
+        .where("may_circle")
+        .select(*TRACK_KEY, "time_position", "turn")
     )
-    # The difference of two running sums; a sliding frame would be quadratic on a busy track.
-    too_old = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {within * MICROS + 1} PRECEDING"
-    net_turn = f"sum(turn) OVER ({window}) - coalesce(sum(turn) OVER ({window} {too_old}), 0)"
     return (
-        timeline.overlapping(headed, before=within + max_step)
-        .withColumn("turn", turn)
-        .selectExpr("*", f"abs({net_turn}) AS net_turn")
-        .where("_own AND net_turn > 359 AND round(net_turn, 3) >= 360")
+        BY_TRACK.with_trailing_sums(materialize(winding), {"earlier_turns": "turn"}, within)
+        .selectExpr("*", "abs(earlier_turns + coalesce(turn, 0)) AS net_turn")
+        .where("net_turn > 359 AND round(net_turn, 3) >= 360")
         .groupBy(*TRACK_KEY)
         .agg(
             F.min("time_position").alias("first_ts"),

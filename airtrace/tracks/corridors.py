@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.geo import EARTH_RADIUS_KM, bearing, great_circle_km
-from airtrace.functions.time import HOUR
 from airtrace.operators.joins import lookup_join
 from airtrace.operators.keyed import first_per_key
 from airtrace.session import materialize
-from airtrace.tracks.ordering import TRACK_KEY
+from airtrace.tracks.ordering import BY_TRACK, TRACK_KEY, on_tracks
 
 _ROUTE = ["origin", "destination"]
 _FLIGHT = [*TRACK_KEY, "departure_ts"]
@@ -39,31 +38,13 @@ class Corridors:
 
     def profiles(self, reports: DataFrame, trips: DataFrame, airports: DataFrame) -> DataFrame:
         """Each flight's median `offset_km` to the right of the direct line, per `station`."""
-        for end in _ROUTE:
-            places = airports.selectExpr(
-                f"airport AS {end}", f"latitude AS {end}_lat", f"longitude AS {end}_lon"
-            )
-            trips = lookup_join(trips, places, [end])
-        direct = ("origin_lat", "origin_lon", "destination_lat", "destination_lon")
         outward = ("origin_lat", "origin_lon", "latitude", "longitude")
-
-        # Joined by the hour too, so that a track with many flights doesn't meet them all at once.
-        def hour(time: str) -> str:
-            return f"unix_seconds({time}) DIV {HOUR}"
-
-        hours = (
-            trips.withColumns({"length_km": great_circle_km(*direct), "course": bearing(*direct)})
-            .where("length_km > 0")
-            .selectExpr("*", f"explode(sequence({hour('departure_ts')}, {hour('arrival_ts')})) AS hour")
-        )
         along = f"{EARTH_RADIUS_KM} * atan2(sin(arc) * cos(veer), cos(arc)) / length_km"
         station = f"int(least(greatest({self.stations} * {along}, 0), {self.stations - 1}))"
         half_width = f"greatest({self.half_width_share} * length_km, {self.min_half_width_km})"
         offset = f"{EARTH_RADIUS_KM} * asin(sin(arc) * sin(veer))"
         return (
-            reports.selectExpr("*", f"{hour('time_position')} AS hour")
-            .join(hours, [*TRACK_KEY, "hour"])
-            .where("time_position > departure_ts AND time_position < arrival_ts")
+            _in_flight(reports, _with_direct_line(trips, airports))
             .withColumn("arc", great_circle_km(*outward) / EARTH_RADIUS_KM)
             .withColumn("veer", bearing(*outward) - F.col("course"))
             .selectExpr("*", f"{half_width} AS half_width_km", f"{station} AS station")
@@ -81,17 +62,17 @@ class Corridors:
             "struct(count, bow, bend) AS cell",
         )
         busiest_first = "PARTITION BY origin, destination ORDER BY corridor_flights DESC, bow, bend"
+        enough = f"greatest({self.min_flights}, {self.min_share} * route_flights)"
         peaks = (
             _to_adjacent_shapes(totals)
             .groupBy(*_SHAPE, "route_flights")
             .agg(F.sum("count").alias("corridor_flights"), F.max("cell").alias("fullest"))
-            .where("fullest.bow = bow AND fullest.bend = bend")
-            .where(f"corridor_flights >= greatest({self.min_flights}, {self.min_share} * route_flights)")
-            .selectExpr(*_SHAPE, "corridor_flights", f"row_number() OVER ({busiest_first}) AS corridor")
+            .where(f"fullest.bow = bow AND fullest.bend = bend AND corridor_flights >= {enough}")
+            .select(*_SHAPE, "corridor_flights")
+            .selectExpr("*", f"row_number() OVER ({busiest_first}) AS corridor")
         )
         return (
-            _to_adjacent_shapes(shapes)
-            .join(peaks, _SHAPE)
+            lookup_join(shapes, materialize(_to_adjacent_shapes(peaks)), _SHAPE)
             .selectExpr("*", "inline(profile)")
             .groupBy(*_ROUTE, "corridor", "corridor_flights", "station")
             .agg(F.percentile_approx("offset_km", 0.5).alias("centre_km"))
@@ -103,7 +84,7 @@ class Corridors:
         These are null for a flight that can't be judged, as its route has no corridor.
         """
         deviations = (
-            profiles.join(corridors, [*_ROUTE, "station"])
+            lookup_join(profiles, materialize(corridors), [*_ROUTE, "station"])
             .groupBy(*_FLIGHT, "half_width_km", "corridor", "corridor_flights")
             .agg(F.expr("max(abs(offset_km - centre_km)) AS deviation_km"))
         )
@@ -147,6 +128,38 @@ class Corridors:
         )
 
 
+def _with_direct_line(trips: DataFrame, airports: DataFrame) -> DataFrame:
+    """The trips between two different places, with where their direct line starts and runs."""
+    for end in _ROUTE:
+        places = airports.selectExpr(
+            f"airport AS {end}", f"latitude AS {end}_lat", f"longitude AS {end}_lon"
+        )
+        trips = lookup_join(trips, places, [end])
+    ends = ("origin_lat", "origin_lon", "destination_lat", "destination_lon")
+    line = {"length_km": great_circle_km(*ends), "course": bearing(*ends)}
+    return trips.withColumns(line).where("length_km > 0")
+
+
+def _in_flight(reports: DataFrame, trips: DataFrame) -> DataFrame:
+    """The reports between a trip's departure and arrival, with the columns of that trip.
+
+    A range join would pair all of a track's reports with all of its trips. Here the trips are put
+    among the reports in time order, and each report takes the latest one before it.
+    """
+    details = "departure_ts, arrival_ts, origin, destination, origin_lat, origin_lon"
+    departures = trips.selectExpr(
+        *TRACK_KEY, "departure_ts AS time_position", f"struct({details}, length_km, course) AS trip"
+    )
+    fixes = on_tracks(reports).select(*TRACK_KEY, "time_position", "latitude", "longitude")
+    both = fixes.unionByName(departures, allowMissingColumns=True)
+    return (
+        BY_TRACK.with_earlier_max(both, "trip", "latest")
+        .where("trip IS NULL")
+        .select(*fixes.columns, "latest.*")
+        .where("time_position > departure_ts AND time_position < arrival_ts")
+    )
+
+
 def _to_adjacent_shapes(rows: DataFrame) -> DataFrame:
     """Copy each row to its own cell of shapes and to the eight around it."""
     for axis in ("bow", "bend"):

@@ -88,7 +88,7 @@ def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
         " AND coalesce(previous.squawk = fix.squawk, true)"
     )
     steps = materialize(
-        sequence.overlapping(fixes, before=MAX_SILENCE, after=MAX_SILENCE)
+        sequence.sliced(fixes, before=1, after=1)
         .selectExpr("*", f"lag(fix) OVER ({window}) AS previous")
         .selectExpr("*", f"{motion.miss('previous', 'fix')} AS miss")
         .selectExpr("*", f"IF({is_evident}, previous.clock, NULL) AS continues")
@@ -99,7 +99,7 @@ def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
 
     tails = (f"lag(IF(is_tail, fix, NULL), {back}) OVER ({window})" for back in (1, 2, 3))
     successive = (
-        sequence.overlapping(steps.where("is_head OR is_tail"), before=MAX_SILENCE)
+        sequence.sliced(steps.where("is_head OR is_tail"), before=3)
         .selectExpr("*", f"array({', '.join(tails)}) AS tails")
         .where("_own AND is_head")
         .selectExpr("icao24", "explode(tails) AS a", "fix AS b")

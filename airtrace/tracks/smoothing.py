@@ -7,16 +7,37 @@ precision. Unlike a Kalman filter, this needs only a few rows around each report
 length can be cut into slices without changing the result.
 """
 
-from dataclasses import replace
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from airtrace.functions.geo import AXES, great_circle_km
-from airtrace.functions.time import HOUR, MICROS, MINUTE
+from airtrace.functions.time import MICROS, MINUTE
 from airtrace.tracks.ordering import BY_TRACK, TRACK_KEY
 from airtrace.tracks.reckoning import DEFAULT_MOTION, Motion
 
 
+class _Voter(NamedTuple):
+    """The report that lies `distance` rows away, by the window function `lag` or `lead`."""
+
+    function: str
+    distance: int
+
+    @property
+    def vote(self) -> str:
+        """The column that holds how far this voter puts the aircraft from the report."""
+        return f"{self.function}_{self.distance}"
+
+    @property
+    def sign(self) -> int:
+        """Votes are reckoned forwards in time, so that of a later voter points the other way."""
+        return 1 if self.function == "lag" else -1
+
+    def its(self, column: str) -> str:
+        return f"{self.function}({column}, {self.distance}) OVER ({BY_TRACK.in_slice})"
+
+
 def smooth(
     reports: DataFrame,
     neighbours: int = 2,
@@ -28,51 +49,14 @@ def smooth(
     Up to `neighbours` reports on either side vote, if they are within `reach` seconds. A report
     without any keeps its position.
     """
-    timeline = replace(BY_TRACK, slice_seconds=HOUR)
-    distances = range(1, neighbours + 1)
-    # Each vote's column, with the function and the distance that lead to its voter.
-    votes = {f"{way}_{n}": (way, n) for way in ("lag", "lead") for n in distances}
-
-    def of_voter(vote: str, column: str) -> str:
-        way, distance = votes[vote]
-        return f"{way}({column}, {distance}) OVER ({timeline.in_slice})"
-
-    def total(term: str) -> str:
-        return " + ".join(f"coalesce({term.format(vote=vote)}, 0)" for vote in votes)
-
-    # Twice the reach, because a neighbour's own neighbours decide whether it is trusted.
-    rows = motion.with_fix(timeline.overlapping(reports, before=2 * reach, after=2 * reach))
-    rows = rows.selectExpr("*", *(f"{of_voter(f'lag_{n}', 'fix')} AS fix_{n}" for n in distances))
-    for n in distances:
-        in_reach = f"fix.clock - fix_{n}.clock <= {reach * MICROS}"
-        rows = rows.selectExpr("*", f"IF({in_reach}, {motion.miss(f'fix_{n}', 'fix')}, NULL) AS lag_{n}")
-
-    verdict = f"2 * int({motion.surprise('{vote}')} <= {motion.gate}) - 1"
-    judged = (
-        # A later report's vote is the reverse of this report's vote on it.
-        rows.selectExpr("*", *(f"{of_voter(f'lead_{n}', f'lag_{n}')} AS lead_{n}" for n in distances))
-        .selectExpr("*", *(f"{verdict.format(vote=vote)} AS {vote}_verdict" for vote in votes))
-        .selectExpr("*", f"{total('{vote}_verdict')} >= 0 AS is_trusted")
-        .selectExpr("*", *(f"{of_voter(vote, 'is_trusted')} AS {vote}_trusted" for vote in votes))
-        .where("_own")
-        .selectExpr("*", f"{total('{vote}_verdict * int({vote}_trusted)')} AS backing")
-        .selectExpr("*", "NOT is_trusted AND backing <= -2 AS is_glitch")
-    )
-
-    weight = "int(IF(is_glitch, {vote}_trusted, {vote}_verdict > 0)) / {vote}.variance"
-    all_weights = f"int(NOT is_glitch) / {motion.position_variance} + {total('{vote}_weight')}"
-
-    def estimate(axis: str) -> str:
-        pulls = (
-            f"{'+' if way == 'lag' else '-'} coalesce({vote}_weight * {vote}.{axis}, 0)"
-            for vote, (way, _) in votes.items()
-        )
-        return f"fix.{axis} + (0 {' '.join(pulls)}) / all_weights AS {axis}"
-
+    earlier, later = ([_Voter(f, n + 1) for n in range(neighbours)] for f in ("lag", "lead"))
+    # Twice as many rows, because a neighbour's own neighbours decide whether it is trusted.
+    fixes = motion.with_fix(BY_TRACK.sliced(reports, before=2 * neighbours, after=2 * neighbours))
+    voted = _with_votes(fixes, earlier, later, reach, motion)
+    judged = _with_glitch_flag(voted, earlier + later, motion)
+    correction = great_circle_km("latitude", "longitude", "smoothed_latitude", "smoothed_longitude")
     return (
-        judged.selectExpr("*", *(f"{weight.format(vote=vote)} AS {vote}_weight" for vote in votes))
-        .selectExpr("*", f"{all_weights} AS all_weights")
-        .selectExpr("*", *map(estimate, AXES))
+        _with_estimate(judged, earlier + later, motion)
         .selectExpr(
             *TRACK_KEY,
             "time_position",
@@ -82,8 +66,63 @@ def smooth(
             "latitude",
             "is_glitch",
         )
-        .withColumn(
-            "correction_km",
-            great_circle_km("latitude", "longitude", "smoothed_latitude", "smoothed_longitude"),
-        )
+        .withColumn("correction_km", correction)
+    )
+
+
+def _with_votes(
+    fixes: DataFrame, earlier: Sequence[_Voter], later: Sequence[_Voter], reach: int, motion: Motion
+) -> DataFrame:
+    def vote(voter: _Voter) -> str:
+        its_fix = f"{voter.vote}_fix"
+        in_reach = f"fix.clock - {its_fix}.clock <= {reach * MICROS}"
+        return f"IF({in_reach}, {motion.miss(its_fix, 'fix')}, NULL) AS {voter.vote}"
+
+    # A later report's vote is the reverse of this report's vote on it, so it is only looked up.
+    mirrored = (f"{b.its(a.vote)} AS {b.vote}" for a, b in zip(earlier, later, strict=True))
+    return (
+        fixes.selectExpr("*", *(f"{voter.its('fix')} AS {voter.vote}_fix" for voter in earlier))
+        .selectExpr("*", *map(vote, earlier))
+        .selectExpr("*", *mirrored)
+    )
+
+
+def _with_glitch_flag(voted: DataFrame, voters: Sequence[_Voter], motion: Motion) -> DataFrame:
+    """A vote's verdict is 1 if it bears the report out, and -1 if it contradicts it."""
+    verdicts = (
+        f"2 * int({motion.surprise(v.vote)} <= {motion.gate}) - 1 AS {v.vote}_verdict" for v in voters
     )
+    by_all = _total(f"{v.vote}_verdict" for v in voters)
+    by_trusted = _total(f"{v.vote}_verdict * int({v.vote}_trusted)" for v in voters)
+    return (
+        voted.selectExpr("*", *verdicts)
+        .selectExpr("*", f"{by_all} >= 0 AS is_trusted")
+        .selectExpr("*", *(f"{v.its('is_trusted')} AS {v.vote}_trusted" for v in voters))
+        .where("_own")
+        .selectExpr("*", f"NOT is_trusted AND {by_trusted} <= -2 AS is_glitch")
+    )
+
+
+def _with_estimate(judged: DataFrame, voters: Sequence[_Voter], motion: Motion) -> DataFrame:
+    """Add x, y and z. Trusted voters alone place a glitch; other reports share with their backers."""
+
+    def weight(vote: str) -> str:
+        counts = f"IF(is_glitch, {vote}_trusted, {vote}_verdict > 0)"
+        return f"int({counts}) / {vote}.variance AS {vote}_weight"
+
+    def estimate(axis: str) -> str:
+        pull = _total(f"{v.sign} * {v.vote}_weight * {v.vote}.{axis}" for v in voters)
+        return f"fix.{axis} + {pull} / all_weights AS {axis}"
+
+    own_weight = f"int(NOT is_glitch) / {motion.position_variance}"
+    voters_weight = _total(f"{v.vote}_weight" for v in voters)
+    return (
+        judged.selectExpr("*", *(weight(v.vote) for v in voters))
+        .selectExpr("*", f"{own_weight} + {voters_weight} AS all_weights")
+        .selectExpr("*", *map(estimate, AXES))
+    )
+
+
+def _total(terms: Iterable[str]) -> str:
+    """The sum of SQL terms, in which a missing vote counts for nothing."""
+    return f"({' + '.join(f'coalesce({term}, 0)' for term in terms)})"
