@@ -14,15 +14,21 @@ from airtrace.functions.time import MICROS
 
 @dataclass(frozen=True)
 class Motion:
-    """How far reports and dead reckoning are typically off. Speeds are in m/s."""
+    """How far reports and dead reckoning are off. Speeds are in m/s.
+
+    The errors are typical ones, and a miss within `gate` times as much agrees closely. In climbs
+    and descents a reported speed can be much further off, by up to `speed_slack`. No aircraft is
+    believed to be faster than `max_speed`.
+    """
 
     position_metres: float = 50
     speed_error: float = 1.5
     speed_error_from_one_end: float = 25
     speed_error_blind: float = 100
     unseen_acceleration: float = 0.03
-    max_speed: float = 400
     gate: float = 5
+    speed_slack: float = 50
+    max_speed: float = 700
 
     def with_fix(self, reports: DataFrame, *more_fields: str) -> DataFrame:
         """Add the column `fix`."""
@@ -32,10 +38,11 @@ class Motion:
         return reports.withColumns(parts).selectExpr(*reports.columns, f"struct({fields}) AS fix")
 
     def miss(self, source: str, target: str) -> str:
-        """SQL for how far fix `source` puts the aircraft from fix `target`: x, y, z, `variance`.
+        """SQL for how far fix `source` puts the aircraft from fix `target`.
 
-        The aircraft is taken to move at the mean of the two velocities. The more they differ, the
-        less is known about the path between them. Swapping the fixes only reverses the direction.
+        That is a struct of x, y, z, their `variance` and the `seconds` between the fixes. The
+        aircraft is taken to move at the mean of the two velocities. The more they differ, the less
+        is known about the path between them. Swapping the fixes only reverses the direction.
         """
         seconds = f"(({target}.clock - {source}.clock) * {1 / MICROS}D)"
         offsets, changes = [], []
@@ -51,20 +58,41 @@ class Motion:
             f"{self.position_variance} + pow({seconds}, 2)"
             f" * ({speed_variance} + {_km2(self.unseen_acceleration / 2)} * pow({seconds}, 2))"
         )
-        return f"struct({', '.join(offsets)}, {variance} AS variance)"
+        return f"struct({', '.join(offsets)}, {variance} AS variance, abs({seconds}) AS seconds)"
 
     def surprise(self, miss: str) -> str:
         """SQL for the length of a miss in standard deviations."""
-        squared = " + ".join(f"pow({miss}.{axis}, 2)" for axis in AXES)
-        return f"sqrt(({squared}) / ({miss}.variance + {self.position_variance}))"
+        return f"{_length(miss)} / {self._deviation(miss)}"
+
+    def agrees(self, miss: str) -> str:
+        """SQL for whether a miss is within the typical errors."""
+        return f"({self.surprise(miss)} <= {self.gate})"
+
+    def is_possible(self, miss: str) -> str:
+        """SQL for whether a miss can come from wrong speeds, without a wrong position."""
+        slack = f"{self.speed_slack / 1000}D * {miss}.seconds"
+        return f"({_length(miss)} <= {self.gate} * {self._deviation(miss)} + {slack})"
+
+    def is_reachable(self, source: str, target: str) -> str:
+        """SQL for whether any aircraft could get from one fix to the other in time."""
+        squares = " + ".join(f"pow({target}.{axis} - {source}.{axis}, 2)" for axis in AXES)
+        flown = f"{self.max_speed / 1000 / MICROS}D * abs({target}.clock - {source}.clock)"
+        return f"(sqrt({squares}) <= {flown})"
 
     @property
     def position_variance(self) -> str:
         return _km2(self.position_metres)
 
+    def _deviation(self, miss: str) -> str:
+        return f"sqrt({miss}.variance + {self.position_variance})"
+
 
 DEFAULT_MOTION = Motion()
 
 
+def _length(vector: str) -> str:
+    return f"sqrt({' + '.join(f'pow({vector}.{axis}, 2)' for axis in AXES)})"
+
+
 def _km2(metres: float) -> str:
     return f"{(metres / 1000) ** 2!r}D"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.geo import AXES
-from airtrace.functions.time import MICROS, MINUTE, floor_time
+from airtrace.functions.time import HOUR, MICROS, MINUTE, floor_time
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import lookup_join
 from airtrace.operators.keyed import first_per_key
@@ -20,7 +20,6 @@ from airtrace.operators.proximity import Proximity
 from airtrace.operators.timeline import Timeline
 from airtrace.session import materialize
 from airtrace.tracks.alerts import position_jumps
-from airtrace.tracks.ordering import MAX_SILENCE
 from airtrace.tracks.reckoning import DEFAULT_MOTION, Motion
 
 # Reports are moved to the whole minutes within this many seconds, and compared there.
@@ -30,13 +29,22 @@ _NEARBY = Proximity(km=3, metres=2000, scope=("icao24", "instant"))
 # Reports closer in time than this belong to the same poll, and so to different airframes.
 _MIN_STEP_SECONDS = 5
 
+# A callsign vouches for a link across a loss of signal of up to this long.
+_MAX_STEP_SECONDS = HOUR
+
 # A step needs no search if dead reckoning bears it out with at most this standard deviation.
 _EVIDENT_KM = 0.5
 
+# Without a callsign, dead reckoning with a greater standard deviation than this proves nothing.
+_VAGUE_KM = 3
+
 
-def shared_addresses(reports: DataFrame, jumps: int = 8, within: int = 20 * MINUTE) -> DataFrame:
+def shared_addresses(
+    reports: DataFrame, motion: Motion = DEFAULT_MOTION, jumps: int = 8, within: int = 20 * MINUTE
+) -> DataFrame:
     """The addresses that jump at least `jumps` times in one window; a glitch gives only two."""
-    windows = position_jumps(reports).groupBy("icao24", floor_time("time_position", within))
+    impossible = position_jumps(reports, max_speed=motion.max_speed)
+    windows = impossible.groupBy("icao24", floor_time("time_position", within))
     return windows.count().where(f"count >= {jumps}").select("icao24").distinct()
 
 
@@ -44,10 +52,10 @@ def split_shared_addresses(reports: DataFrame, motion: Motion = DEFAULT_MOTION)
     """Every report with `is_shared` and the `track_id` of the airframe that likely sent it.
 
     An address that is not shared is one track, named after it. The tracks of a shared one also
-    carry the microsecond of their first report. Such a track ends with its callsign or at a long
-    silence, and a glitch is a track of its own.
+    carry the microsecond of their first report. Such a track ends with its callsign or after an
+    hour's silence, and a glitch is a track of its own.
     """
-    shared = materialize(shared_addresses(reports)).withColumn("is_shared", F.lit(True))
+    shared = materialize(shared_addresses(reports, motion)).withColumn("is_shared", F.lit(True))
     marked = lookup_join(reports, shared, ["icao24"], "left").fillna(False, ["is_shared"])
     fixes = materialize(
         motion.with_fix(marked.where("is_shared"), "squawk").selectExpr(
@@ -83,9 +91,10 @@ def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
     """
     sequence = Timeline(("icao24", "name"), "clock")
     window = sequence.in_slice
+    fits = f"""CASE previous.squawk = fix.squawk WHEN false THEN false
+        WHEN true THEN {motion.is_possible("miss")} ELSE {motion.agrees("miss")} END"""
     is_evident = (
-        f"{_can_follow('previous', 'fix', motion)} AND miss.variance <= {_EVIDENT_KM**2}"
-        " AND coalesce(previous.squawk = fix.squawk, true)"
+        f"miss.seconds >= {_MIN_STEP_SECONDS} AND miss.variance <= {_EVIDENT_KM**2} AND {fits}"
     )
     steps = materialize(
         sequence.sliced(fixes, before=1, after=1)
@@ -102,12 +111,12 @@ def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
         sequence.sliced(steps.where("is_head OR is_tail"), before=3)
         .selectExpr("*", f"array({', '.join(tails)}) AS tails")
         .where("_own AND is_head")
-        .selectExpr("icao24", "explode(tails) AS a", "fix AS b")
+        .selectExpr("icao24", "name", "explode(tails) AS a", "fix AS b")
     )
     nearby = (
         replace(_NEARBY, scope=(*_NEARBY.scope, "name"))
         .join(_projections(steps.where("is_tail")), _projections(steps.where("is_head")))
-        .selectExpr("icao24", "a.fix AS a", "b.fix AS b")
+        .selectExpr("icao24", "name", "a.fix AS a", "b.fix AS b")
         .where("a.clock < b.clock")
     )
     candidates = _plausible(successive.unionByName(nearby), motion)
@@ -124,11 +133,8 @@ def _adoptions(fixes: DataFrame, chains: DataFrame, motion: Motion) -> DataFrame
     """
     continuing = chains.selectExpr("icao24", "b AS clock")
     orphans = fixes.where("name = ''").join(continuing, ["icao24", "clock"], "left_anti")
-    candidates = (
-        _NEARBY.join(_projections(orphans), _projections(fixes.where("name <> ''")))
-        .selectExpr("icao24", "a.fix AS a", "b.fix AS b")
-        .where("coalesce(a.squawk = b.squawk, true)")
-    )
+    nearby = _NEARBY.join(_projections(orphans), _projections(fixes.where("name <> ''")))
+    candidates = nearby.selectExpr("icao24", "a.name", "a.fix AS a", "b.fix AS b")
     likeliest = first_per_key(_plausible(candidates, motion), ["icao24", "a"], ["cost", "b"])
     return likeliest.drop("cost")
 
@@ -147,17 +153,24 @@ def _projections(fixes: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, motion: Motion) -> DataFrame:
-    """The pairs of fixes that one airframe can have sent, by clock, with their unlikelihood."""
-    squawk_change = f"IF(a.squawk <> b.squawk, {motion.gate**2 / 2}, 0)"
-    cost = f"pow({motion.surprise('miss')}, 2) / 2 + ln(miss.variance) + {squawk_change}"
+    """The pairs of fixes that one airframe can have sent, by clock, with their unlikelihood.
+
+    That `cost` is the negative log of a heavy-tailed density of the miss, and grows with the
+    pause, since most polls do bring a report.
+    """
+    same_squawk = _may_share_squawk("a", "b")
+    cost = (
+        f"log1p(pow({motion.surprise('miss')}, 2)) + ln(miss.variance) / 2 + 8 * ln(miss.seconds)"
+        f" + IF({same_squawk}, 0, {motion.gate**2 / 2})"
+    )
     return (
         pairs.selectExpr("*", f"{motion.miss('a', 'b')} AS miss")
-        .where(_can_follow("a", "b", motion))
+        .where(f"miss.seconds BETWEEN {_MIN_STEP_SECONDS} AND {_MAX_STEP_SECONDS}")
+        .where(f"{motion.is_possible('miss')} AND {motion.is_reachable('a', 'b')}")
+        .where(f"name <> '' OR ({same_squawk} AND miss.variance <= {_VAGUE_KM**2})")
         .selectExpr("icao24", "a.clock AS a", "b.clock AS b", f"{cost} AS cost")
     )
 
 
-def _can_follow(a: str, b: str, motion: Motion) -> str:
-    """Whether two fixes, whose `miss` has been computed, can be successive ones of one airframe."""
-    pause = f"BETWEEN {_MIN_STEP_SECONDS * MICROS} AND {MAX_SILENCE * MICROS}"
-    return f"abs({b}.clock - {a}.clock) {pause} AND {motion.surprise('miss')} <= {motion.gate}"
+def _may_share_squawk(a: str, b: str) -> str:
+    return f"coalesce({a}.squawk = {b}.squawk, true)"

@@ -89,9 +89,7 @@ def _with_votes(
 
 def _with_glitch_flag(voted: DataFrame, voters: Sequence[_Voter], motion: Motion) -> DataFrame:
     """A vote's verdict is 1 if it bears the report out, and -1 if it contradicts it."""
-    verdicts = (
-        f"2 * int({motion.surprise(v.vote)} <= {motion.gate}) - 1 AS {v.vote}_verdict" for v in voters
-    )
+    verdicts = (f"2 * int({motion.is_possible(v.vote)}) - 1 AS {v.vote}_verdict" for v in voters)
     by_all = _total(f"{v.vote}_verdict" for v in voters)
     by_trusted = _total(f"{v.vote}_verdict * int({v.vote}_trusted)" for v in voters)
     return (
@@ -104,10 +102,10 @@ def _with_glitch_flag(voted: DataFrame, voters: Sequence[_Voter], motion: Motion
 
 
 def _with_estimate(judged: DataFrame, voters: Sequence[_Voter], motion: Motion) -> DataFrame:
-    """Add x, y and z. Trusted voters alone place a glitch; other reports share with their backers."""
+    """Add x, y and z: from trusted votes for a glitch, else from the report and close votes."""
 
     def weight(vote: str) -> str:
-        counts = f"IF(is_glitch, {vote}_trusted, {vote}_verdict > 0)"
+        counts = f"IF(is_glitch, {vote}_trusted, {motion.agrees(vote)})"
         return f"int({counts}) / {vote}.variance AS {vote}_weight"
 
     def estimate(axis: str) -> str:
