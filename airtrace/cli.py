@@ -18,9 +18,11 @@ from airtrace.plans import (
     models,
     silver,
     traffic,
+    validation,
     workflow,
 )
 from airtrace.quality.events import Origin
+from airtrace.schemas import RAW_STATE
 from airtrace.session import build_session
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.landing import FORMATS, Landing
@@ -37,6 +39,11 @@ _QUERY_PACKAGES = ("layers", "plans", "streaming", "quality", "products", "airsp
 _JOBS: dict[str, Callable[[Catalog, argparse.Namespace], object]] = {
     "workflow": lambda catalog, args: workflow.run_workflow(catalog, _landing(args)),
     "ingest": lambda catalog, args: ingestion.ingest(catalog, _landing(args).read(catalog.spark)),
+    "audit": lambda catalog, args: _audit(catalog, _landing(args)),
+    "merge": lambda catalog, args: workflow.merge_delivery(catalog, _delivery(catalog, args)),
+    "load-strictly": lambda catalog, args: validation.load_strictly(
+        catalog, _delivery(catalog, args)
+    ),
     "refresh": lambda catalog, _: workflow.refresh_layers(catalog),
     "current-flights": lambda catalog, _: flights.refresh_current_flights(catalog),
     "features": lambda catalog, _: features.refresh_features(catalog),
@@ -47,6 +54,8 @@ _JOBS: dict[str, Callable[[Catalog, argparse.Namespace], object]] = {
     "backfill-congestion": lambda catalog, _: traffic.backfill_congestion(catalog),
     "compact-raw": lambda catalog, _: compaction.compact_raw(catalog),
     "train": lambda catalog, args: models.train_models(catalog, _required(args, "cutoff")),
+    "score-features": lambda catalog, _: models.score_features(catalog),
+    "score-fleet": lambda catalog, _: models.score_fleet(catalog),
 }
 
 _STREAMS: dict[str, Callable[[argparse.Namespace], StreamJob]] = {
@@ -108,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", parents=[catalog, landing], help="run a job to its end")
     job.add_argument("name", choices=_JOBS)
+    job.add_argument("--raw", help="merge, load-strictly: Parquet files of raw rows")
     job.add_argument("--cutoff", type=_instant, help="train: the start of the held-out period")
     job.set_defaults(action=_run_job)
 
@@ -140,15 +150,15 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(named_queries()[args.name](spark, args.data), args.output)
+    _emit(named_queries()[args.name](spark, args.data), args.output)
 
 
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _catalog(spark, args).create_views()
-    _deliver(spark.sql(args.text), args.output)
+    _emit(spark.sql(args.text), args.output)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -163,6 +173,14 @@ def _landing(args: argparse.Namespace) -> Landing:
     return Landing(_required(args, "landing"), args.landing_format)
 
 
+def _delivery(catalog: Catalog, args: argparse.Namespace) -> DataFrame:
+    return catalog.spark.read.schema(RAW_STATE).parquet(_required(args, "raw"))
+
+
+def _audit(catalog: Catalog, landing: Landing) -> None:
+    ingestion.audit(catalog, landing.read(catalog.spark)).groupBy("status").count().show()
+
+
 def _required(args: argparse.Namespace, option: str):
     if getattr(args, option) is None:
         raise SystemExit(f"airtrace {args.command} {args.name} needs --{option}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Bins on a scale that is linear near zero and logarithmic beyond. All finite doubles together
 # fall into fewer than 400,000 of them.
-_BIN = "floor(256 * asinh(value))"
+_BIN = "floor(256 * sign(value) * log1p(abs(value)))"
 
 
 def histogram_medians(histogram: DataFrame, key: str, name: str) -> DataFrame:

@@ -1,9 +1,17 @@
 """The scheduled entry points. Each stops at a stage that fails, and resumes there when rerun."""
 
+from pyspark.sql import DataFrame
+
+from airtrace.layers.cleaning import usable
+from airtrace.plans.features import upsert_features
+from airtrace.plans.flights import upsert_current_flights
 from airtrace.plans.governance import publish_quality_results
+from airtrace.plans.silver import upsert_silver
 from airtrace.quality.events import Origin
+from airtrace.session import materialize
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.landing import Landing
+from airtrace.sources.tables import SILVER
 from airtrace.streaming.jobs import StreamJob, drain
 from airtrace.streaming.layers import bronze_stream, ingest_stream, silver_stream
 from airtrace.streaming.products import (
@@ -31,8 +39,23 @@ def refresh_layers(catalog: Catalog, *more_products: StreamJob) -> None:
 def run_workflow(catalog: Catalog, landing: Landing) -> None:
     """Take newly landed snapshots through every layer, to features and quality results.
 
-    No stage reads more history than the new rows touch, and without new snapshots none writes.
+    No stage reads more reports than the new rows touch, and without new snapshots none writes.
     """
     drain(catalog, ingest_stream(landing))
     refresh_layers(catalog, current_flights_stream(), touched_features_stream())
     publish_quality_results(catalog)
+
+
+def merge_delivery(catalog: Catalog, raw: DataFrame) -> int:
+    """Merge raw rows from elsewhere into silver, current flights and features, without streams.
+
+    Returns the number of new reports. The later stages take the delivery's keys from silver, so
+    that they agree with it where a stored report has won, and are completed by a rerun.
+    """
+    inserted = upsert_silver(catalog, raw)
+    keys = usable(raw).selectExpr("icao24", "time_position_ts AS time_position")
+    stored = catalog.read_period(SILVER, keys.select("time_position"))
+    reports = materialize(stored.join(keys, list(SILVER.key), "left_semi"))
+    upsert_current_flights(catalog, reports)
+    upsert_features(catalog, reports)
+    return inserted

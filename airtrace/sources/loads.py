@@ -9,6 +9,7 @@ catalog's `_replaced` folder. A table must have one writer at a time, unless all
 """
 
 import uuid
+from itertools import permutations
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -86,8 +87,17 @@ class Load:
         return self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
     def replace_dates(self, table: Table, rows: DataFrame, divert: Diversion | None = None) -> int:
-        """Replace each date of a dated table that occurs in `rows`; leave the others alone."""
-        return self._write("replace", table, rows, divert)
+        """Replace each date of a dated table that occurs in `rows`; leave the others alone.
+
+        With a diversion, such a date is replaced in both tables, even if one of them gets no row.
+        """
+        written = self._write("replace", table, rows, divert)
+        if divert:
+            folders = [self._staged_folder("replace", target) for target in (table, divert.table)]
+            for one, other in permutations(folders):
+                for date in self._files.children(one):
+                    self._files.make_folder(f"{other}/{date}")
+        return written
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Replace or insert rows by key. Only dates on which a row is replaced are rewritten."""
@@ -105,12 +115,14 @@ class Load:
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         """Write the next version of a table that is written whole."""
-        return self._write("overwrite", table, rows, None)
+        written = self._write("overwrite", table, rows, None)
+        # No rows give no folder, but an empty version is a version all the same.
+        self._files.make_folder(self._staged_folder("overwrite", table))
+        return written
 
     def staged(self, table: Table) -> DataFrame:
         """What this load has written to `table`. It can be read until the block ends."""
-        modes = self._files.children(self._staging)
-        folders = [f"{self._staging}/{mode}/table={table.name}" for mode in modes]
+        folders = [self._staged_folder(mode, table) for mode in self._files.children(self._staging)]
         return self.catalog.scan(table, *filter(self._files.exists, folders))
 
     def publish_sealed(self) -> None:
@@ -127,6 +139,9 @@ class Load:
                     publishers[mode](f"{sealed}/{mode}/{part}", part.removeprefix("table="))
             self._files.move(sealed, f"{self._folder}/published/{load}")
 
+    def _staged_folder(self, mode: str, table: Table) -> str:
+        return f"{self._staging}/{mode}/table={table.name}"
+
     def _write(self, mode: str, table: Table, rows: DataFrame, divert: Diversion | None) -> int:
         targets = [table, divert.table] if divert else [table]
         for target in targets:
@@ -148,9 +163,6 @@ class Load:
         output = output.observe(written, F.expr(f"count_if(`table` = '{table.name}') AS rows"))
         with session_defaults(rows.sparkSession, _WRITE_SETTINGS):
             output.write.mode("append").partitionBy(*folders).parquet(f"{self._staging}/{mode}")
-        if mode == "overwrite":
-            # No rows give no folder, but an empty version is a version all the same.
-            self._files.make_folder(f"{self._staging}/{mode}/table={table.name}")
         self._has_output = True
         return written.get["rows"]
 
