@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from airtrace import schemas
-from tests.rows import START_EPOCH, airport, arrow_table, at, raw_row, report
+from tests.rows import START_EPOCH, airport, arrow_table, at, raw_row, report, vector_of
 
 SCHEMAS = {
     "snapshots": schemas.SNAPSHOT,
@@ -175,7 +175,7 @@ def _snapshots(chance: random.Random, raw: list[dict]) -> list[dict]:
     for _ in range(40):
         vectors = []
         for row in chance.sample(raw, 20):
-            vector = [*(row.get(name) for name in schemas.STATE_VECTOR.fieldNames()), "extra"]
+            vector = [*vector_of(row), "extra"]
             vector[chance.choice([7, 9, 11, 17, 17, 17])] = chance.choice(["n/a", "", "250", 12])
             vectors.append(vector[: chance.choice([0, 9, 17, 17, 17, 18])])
         body = {"unknown": {"time": 3}, "states": vectors, "time": START_EPOCH}

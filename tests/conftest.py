@@ -6,15 +6,18 @@ from pathlib import Path
 import pytest
 
 from airtrace import Catalog, build_session
+from airtrace.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, session_defaults
 from tests.awkward import write_awkward_dataset, write_empty_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # 5:45 ahead of UTC, so that any use of the session's zone shows in hours and dates.
@@ -38,3 +41,10 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def catalog(spark, tmp_path) -> Catalog:
     return Catalog(spark, str(tmp_path / "catalog"))
+
+
+@pytest.fixture
+def tight_limits(spark):
+    """Makes small tables take the paths of huge ones: keys are cut, and lookups are shuffled."""
+    with session_defaults(spark, {TASK_ROWS_SETTING: "10", BROADCAST_ROWS_SETTING: "2"}):
+        yield

@@ -1,15 +1,19 @@
 """Builders for small tables. All aircraft, countries and positions in the tests are made up."""
 
+import json
+import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airtrace import Catalog
-from airtrace.schemas import REPORT
+from airtrace import Catalog, Landing
+from airtrace.schemas import REPORT, SNAPSHOT, STATE_VECTOR
 from airtrace.sources.loads import Load
 from airtrace.sources.tables import Table
 
@@ -59,6 +63,16 @@ def raw_row(icao24: str | None, seconds: float, arrives: int | None = None, /, *
     return report(icao24, seconds, **{**stamps, **changes})
 
 
+def vector_of(row: dict) -> list:
+    """A raw row as the feed sends it."""
+    return [row.get(name) for name in STATE_VECTOR.fieldNames()]
+
+
+def snapshot(number: int, fetched: float, *rows: dict) -> dict:
+    body = {"time": START_EPOCH + int(fetched), "states": [vector_of(row) for row in rows]}
+    return {"snapshot_id": number, "fetched_at": at(fetched), "body": json.dumps(body)}
+
+
 def airport(code: str, latitude: float, longitude: float, reach: float = 0.125) -> dict:
     return {
         "airport": code,
@@ -86,12 +100,23 @@ def append(catalog: Catalog, table: Table, rows: Iterable[dict]) -> None:
         load.append(table, frame(catalog.spark, rows, table.schema).coalesce(1))
 
 
+def land(folder: Path, *snapshots: dict) -> Landing:
+    """Leave a new file of snapshots in a landing folder, as a poller would."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(snapshots, SNAPSHOT), folder / f"{uuid.uuid4().hex}.parquet")
+    return Landing(str(folder))
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
 def values(rows: DataFrame, *columns: str) -> list:
-    """The sorted values of one column, or tuples of several; timestamps as seconds from the start."""
+    """The sorted values of a column, or tuples of several; timestamps as seconds from the start."""
     tuples = [
         tuple(offset(value) if isinstance(value, datetime) else value for value in row.values())
         for row in records(rows.select(*columns))

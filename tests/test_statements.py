@@ -13,7 +13,9 @@ STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | {
     "airport_congestion": "congestion_per_minute",
     "bronze_refresh": "bronze_states",
     "current_flights_refresh": "current_flights",
+    "dedup_states": "first_arrivals",
     "flight_features_refresh": "flight_features",
+    "near_airport": "near_major_airports",
     "silver_backfill": "cleaned_states",
     "silver_refresh": "cleaned_states",
     "stream_airport_congestion": "closed_congestion",
@@ -29,6 +31,33 @@ STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | {
     "stream_signal_loss": "signal_losses",
 }
 
+# The queries whose plan changes when a key is crowded or a lookup is too large to broadcast.
+SIZE_DEPENDENT = (
+    "aircraft_utilization",
+    "airport_movements",
+    "airport_visits",
+    "anomaly_episodes",
+    "congestion_peaks",
+    "country_check",
+    "discover_airfields",
+    "dq_regressions",
+    "emergency_squawks",
+    "features_upsert",
+    "flight_legs",
+    "holding_patterns",
+    "nearest_airport",
+    "position_jumps",
+    "route_matrix",
+    "silver_fail_fast",
+    "speed_outliers",
+    "stream_airport_crossings",
+    "stream_anomaly_context",
+    "stream_late_data_drop",
+    "track_resample",
+    "zone_congestion",
+    "zone_enrich",
+)
+
 ROWS_WITHOUT_INPUT = {
     "expectation_metrics": 7,
     "layer_row_counts": 3,
@@ -45,6 +74,13 @@ def test_query_matches_its_statement(spark, datasets, name, dataset):
     assert_same_rows(QUERIES[name](spark, datasets[dataset]), expected)
 
 
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_huge_tables_gives_the_same_rows(spark, datasets, name):
+    expected = run_sql(statement(STATEMENTS[name]), datasets["awkward"])
+    assert_same_rows(QUERIES[name](spark, datasets["awkward"]), expected)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_runs_on_empty_tables(spark, datasets, name):
     result = QUERIES[name](spark, datasets["empty"])
