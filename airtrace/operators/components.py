@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.operators.groups import map_sorted_groups
-from airtrace.session import materialize
+from airtrace.session import materialize, materialize_as_files
 
 TASK_EDGES = 500_000
 
@@ -27,7 +27,7 @@ def connected_components(
     contractions = []
     while not edges.groupBy(*scope).count().where(f"count > {task_edges}").isEmpty():
         merges = materialize(_choose_representatives(edges, scope, seed=len(contractions)))
-        edges = materialize(_contract(edges, merges, scope))
+        edges = materialize_as_files(_contract(edges, merges, scope))
         contractions.append(merges)
 
     labels = map_sorted_groups(

@@ -47,19 +47,23 @@ def page_rank(
 def _iterate_with_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     nodes = links.groupBy(F.col("source").alias("node")).agg(F.sum("share").alias("passes_on"))
     count = nodes.count()
-    scores = nodes.withColumns({"score": F.lit(1 / count), "change": F.lit(1.0)})
+    scores = nodes.withColumns({"score": F.lit(1 / count), "previous": F.lit(0.0)})
     while True:
-        passed_on, change = scores.selectExpr("sum(score * passes_on)", "sum(change)").first()
+        totals = scores.selectExpr("sum(score * passes_on)", "sum(abs(score - previous))")
+        passed_on, change = totals.first()
         if change < tolerance:
             return scores.select("node", "score")
-        received = (
-            links.join(scores, F.col("source") == F.col("node"))
+        spread_evenly = (1 - damping * passed_on) / count
+        # A node's own values reach it along its loop, which saves a second join.
+        scores = materialize(
+            links.join(scores.withColumnRenamed("node", "source"), "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * share) AS received"))
+            .agg(
+                (damping * F.expr("sum(score * share)") + spread_evenly).alias("score"),
+                F.expr("max(score) FILTER (WHERE source = target) AS previous"),
+                F.expr("max(passes_on) FILTER (WHERE source = target) AS passes_on"),
+            )
         )
-        score = damping * F.col("received") + (1 - damping * passed_on) / count
-        updates = {"score": score, "change": F.abs(score - F.col("score"))}
-        scores = materialize(scores.join(received, "node").withColumns(updates).drop("received"))
 
 
 def _iterate_in_task(links: pa.Table, _: np.ndarray, damping: float, tolerance: float) -> pa.Table:

@@ -44,12 +44,35 @@ class Timeline:
         """The SQL window over one slice of one key."""
         return self._window("_slice")
 
+    def cut(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """Add `_clock` and `_slice`, the slice's first tick. Also says whether any key was cut.
+
+        A crowded slice is cut into equal periods. Those that are still crowded, because the key's
+        rows come in bursts, are cut again.
+        """
+        rows = rows.withColumns({"_clock": F.expr(self.clock), "_slice": F.expr("bigint(NULL)")})
+        if self.slice_length:
+            start = F.expr(f"_clock - pmod(_clock, {self.slice_length})")
+            return rows.withColumn("_slice", start), True
+
+        span = (F.min("_clock").alias("_low"), F.max("_clock").alias("_high"))
+        key, limit = (*self.keys, "_slice"), task_rows(rows.sparkSession)
+        uncounted, is_cut = rows, False
+        while crowds := find_crowds(uncounted, key, limit, *span, having="_low < _high"):
+            limit = crowds.limit
+            # Periods that hold half the limit on average seldom need another cut.
+            period = f"(_high - _low) DIV ceil(2 * _size / {limit}) + 1"
+            start = f"greatest(_slice, _clock - pmod(_clock - _low, {period}))"
+            rows = crowds.mark(rows, "_slice", start)
+            uncounted, is_cut = rows.where("_slice IS NOT NULL"), True
+        return rows, is_cut
+
     def sliced(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """Slice `rows`, and lend each slice so many of the rows before and after it.
 
         Compute windows over `in_slice`, then keep the rows for which `_own` is true.
         """
-        own, is_cut = self._cut(rows)
+        own, is_cut = self.cut(rows)
         result = own.withColumn("_own", F.lit(True))
         for count, direction in ((before, "DESC"), (after, "ASC")):
             if is_cut and count:
@@ -71,7 +94,7 @@ class Timeline:
 
     def with_earlier_max(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the greatest value of `column` among all earlier rows."""
-        sliced, is_cut = self._cut(rows)
+        sliced, is_cut = self.cut(rows)
         if is_cut:
             carried = self._carried(sliced, "max", [column], "ASC")
             sliced = sliced.unionByName(carried, allowMissingColumns=True)
@@ -91,7 +114,7 @@ class Timeline:
         offset = f"pmod({self.clock}, {length})"
         blocks = Timeline((*self.keys, "_block"), clock=offset)
         beginnings, ends = ([f"_{part}_{name}" for name in values] for part in ("beginning", "end"))
-        sliced, is_cut = blocks._cut(
+        sliced, is_cut = blocks.cut(
             rows.selectExpr("*", "explode(array(true, false)) AS _own").selectExpr(
                 "*",
                 f"({self.clock} - {offset}) DIV {length} + IF(_own, 0, 1) AS _block",
@@ -136,7 +159,7 @@ class Timeline:
         window = self.in_slice
         is_outermost = f"lag(_clock) OVER ({window}) IS NULL OR lead(_clock) OVER ({window}) IS NULL"
         pieces = (
-            (rows if "_slice" in rows.columns else self._cut(rows)[0])
+            (rows if "_slice" in rows.columns else self.cut(rows)[0])
             .selectExpr("*", f"{label} AS label")
             .selectExpr(
                 "*",
@@ -167,29 +190,6 @@ class Timeline:
             .drop("_lane", "_run")
         )
 
-    def _cut(self, rows: DataFrame) -> tuple[DataFrame, bool]:
-        """Add `_clock` and `_slice`, the slice's first tick. Also says whether any key was cut.
-
-        A crowded slice is cut into equal periods. Those that are still crowded, because the key's
-        rows come in bursts, are cut again.
-        """
-        rows = rows.withColumns({"_clock": F.expr(self.clock), "_slice": F.expr("bigint(NULL)")})
-        if self.slice_length:
-            start = F.expr(f"_clock - pmod(_clock, {self.slice_length})")
-            return rows.withColumn("_slice", start), True
-
-        span = (F.min("_clock").alias("_low"), F.max("_clock").alias("_high"))
-        key, limit = (*self.keys, "_slice"), task_rows(rows.sparkSession)
-        uncounted, is_cut = rows, False
-        while crowds := find_crowds(uncounted, key, limit, *span, having="_low < _high"):
-            limit = crowds.limit
-            # Periods that hold half the limit on average seldom need another cut.
-            period = f"(_high - _low) DIV ceil(2 * _size / {limit}) + 1"
-            start = f"greatest(_slice, _clock - pmod(_clock - _low, {period}))"
-            rows = crowds.mark(rows, "_slice", start)
-            uncounted, is_cut = rows.where("_slice IS NOT NULL"), True
-        return rows, is_cut
-
     def _lent(self, sliced: DataFrame, count: int, direction: Direction) -> DataFrame:
         """Copy the first `count` rows of each slice into the slices that end that near to them."""
         order = [f"{term} {direction}" for term in ("_clock", *self.ties)]

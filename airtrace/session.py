@@ -79,3 +79,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them on shared storage, where they outlive any executor."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_files(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops that join their result with itself.
+
+    A checkpoint keeps the plan's size estimate. Each self-join squares that number, until just
+    multiplying it takes the planner hours. Parquet files start again from their true size.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,6 +2,12 @@
 
 A report's deviation is its distance, in degrees, from where the aircraft would have been at that
 moment on a straight and steady line between the kept reports around it.
+
+A crowded track is thinned in slices. Each slice runs the recursion on its own reports plus those
+that the other slices have proposed, and proposes the reports at which it splits a stretch that
+reaches beyond itself. Once nothing new is proposed, the result is exact: the farthest report of a
+stretch has won in its own slice, so every other slice has seen it win too. That takes a few passes
+even where the recursion is a thousand levels deep, as it is on a shared address.
 """
 
 import numpy as np
@@ -11,90 +17,88 @@ from pyspark.sql import functions as F
 
 from airtrace.operators.groups import map_sorted_groups
 from airtrace.operators.joins import lookup_join
-from airtrace.session import materialize
-from airtrace.tracks.ordering import TRACK_KEY, on_tracks
+from airtrace.session import materialize, shuffle_tasks
+from airtrace.tracks.ordering import BY_TRACK, TRACK_KEY, on_tracks
 
-TASK_REPORTS = 250_000
+_COLUMNS = (*TRACK_KEY, "time_position", "longitude", "latitude", "baro_altitude")
+_SLICE = (*TRACK_KEY, "_slice")
 
-# A piece is the stretch of a track between two kept reports, both included. It is named by the
-# clock of the report at which it was cut off, and a track's first piece by this value.
-_FIRST_PIECE = -(2**63) + 1
-_PIECE = [*TRACK_KEY, "piece"]
-_PLANE = ("longitude", "latitude")
 
+def simplify(reports: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """The reports that each track needs so that no other deviates by more than `tolerance`."""
+    points, is_cut = BY_TRACK.cut(on_tracks(reports).selectExpr(*_COLUMNS, "true AS _own"))
+    if is_cut:
+        crowded = materialize(points.where("_slice IS NOT NULL"))
+        points = points.unionByName(_settled_proposals(crowded, tolerance))
+    return _thinned(points, tolerance, proposals_only=False).select(*_COLUMNS)
 
-def simplify(
-    reports: DataFrame, tolerance: float = 0.02, task_reports: int = TASK_REPORTS
-) -> DataFrame:
-    """The reports that each track needs so that no other deviates by more than `tolerance`.
 
-    Tracks of up to `task_reports` are thinned inside tasks. Longer ones are first cut at their
-    greatest deviations with aggregations and joins, which gives the same result.
-    """
-    columns = [*TRACK_KEY, "time_position", "longitude", "latitude", "baro_altitude"]
-    uncut = on_tracks(reports).selectExpr(
-        *columns, "unix_micros(time_position) AS clock", f"{_FIRST_PIECE}L AS piece"
-    )
-    ready = uncut.limit(0)
-    while True:
-        too_long = uncut.groupBy(*_PIECE).count().where(f"count > {task_reports}").drop("count")
-        too_long = materialize(too_long)
-        if too_long.isEmpty():
-            break
-        ready = ready.unionByName(lookup_join(uncut, too_long, _PIECE, "left_anti"))
-        uncut = materialize(_cut(lookup_join(uncut, too_long, _PIECE, "left_semi"), tolerance))
-
-    pieces = ready.unionByName(uncut)
-    kept = map_sorted_groups(pieces, _PIECE, "clock", _thin, pieces.schema, tolerance=tolerance)
-    # The report at a cut is in both pieces; the earlier piece gives it.
-    return kept.where("clock <> piece").select(*columns)
-
-
-def _cut(points: DataFrame, tolerance: float) -> DataFrame:
-    """Cut each piece at its greatest deviation, or reduce it to its ends if that is tolerable."""
-    fix = "struct(clock, longitude, latitude)"
-    ends = points.groupBy(*_PIECE).agg(F.expr(f"min({fix}) AS head"), F.expr(f"max({fix}) AS tail"))
-    progress = "try_divide(clock - head.clock, tail.clock - head.clock)"
-    misses = (f"{c} - head.{c} - {progress} * (tail.{c} - head.{c})" for c in _PLANE)
-    measured = lookup_join(points, materialize(ends), _PIECE)
-    cuts = (
-        measured.selectExpr(*_PIECE, "clock", f"hypot({', '.join(misses)}) AS deviation")
-        .where(f"deviation > {tolerance}D")
-        .groupBy(*_PIECE)
-        .agg(F.expr("min_by(clock, (-deviation, clock)) AS cut"))
-    )
-    pieces = """CASE WHEN clock = cut THEN array(piece, cut)
-        WHEN clock > cut THEN array(cut)
-        WHEN clock < cut OR clock IN (head.clock, tail.clock) THEN array(piece) END"""
-    return (
-        lookup_join(measured, materialize(cuts), _PIECE, "left")
-        .withColumn("piece", F.explode(F.expr(pieces)))
-        .select(*points.columns)
-    )
+def _settled_proposals(points: DataFrame, tolerance: float) -> DataFrame:
+    """The reports that each slice must see of the other slices of its track."""
+    whole_row = F.struct(*points.columns)
+    ends = F.array(F.min_by(whole_row, "_clock"), F.max_by(whole_row, "_clock"))
+    slices = materialize(points.groupBy(*_SLICE).agg(ends.alias("ends")))
+
+    def lent(proposed: DataFrame) -> DataFrame:
+        homes = proposed.withColumnRenamed("_slice", "home").withColumn("_own", F.lit(False))
+        copies = lookup_join(homes, slices.select(*_SLICE), TRACK_KEY)
+        return copies.where("home <> _slice").drop("home")
+
+    proposed, known = slices.select(F.inline("ends")).distinct(), 0
+    while (count := proposed.count()) > known:
+        chosen = _thinned(points.unionByName(lent(proposed)), tolerance, proposals_only=True)
+        proposed, known = materialize(proposed.unionByName(chosen).distinct()), count
+    return lent(proposed)
 
 
-def _thin(points: pa.Table, starts: np.ndarray, tolerance: float) -> pa.Table:
-    """Thin all pieces of a batch together, one level of the recursion at a time."""
-    clock = points["clock"].to_numpy()
-    plane = [points[column].to_numpy() for column in _PLANE]
+def _thinned(points: DataFrame, tolerance: float, proposals_only: bool) -> DataFrame:
+    # With the number given, Spark won't merge tasks that are small in bytes but long in work.
+    spread = points.repartition(shuffle_tasks(points.sparkSession), *_SLICE)
+    options = {"tolerance": tolerance, "proposals_only": proposals_only}
+    return map_sorted_groups(spread, _SLICE, "_clock", _thin, points.schema, **options)
+
+
+def _thin(points: pa.Table, starts: np.ndarray, tolerance: float, proposals_only: bool) -> pa.Table:
+    """Thin all slices of a batch together, one level of the recursion at a time."""
+    clock = points["_clock"].to_numpy()
+    plane = [points[column].to_numpy() for column in ("longitude", "latitude")]
+    own = points["_own"].to_numpy()
+    own_so_far = np.cumsum(own)
     heads, tails = starts, np.append(starts[1:], len(points)) - 1
     keep = np.zeros(len(points), dtype=bool)
     keep[heads] = keep[tails] = True
 
-    while (is_open := tails - heads > 1).any():
+    while True:
+        is_open = (tails > heads + 1) & (own_so_far[tails - 1] > own_so_far[heads])
+        if proposals_only:
+            is_open &= ~(own[heads] & own[tails])
+        if not is_open.any():
+            return points.filter(keep & own)
         heads, tails = heads[is_open], tails[is_open]
-        sizes = tails - heads - 1
-        offsets = np.cumsum(sizes) - sizes
-        head, tail = np.repeat(heads, sizes), np.repeat(tails, sizes)
-        inner = head + 1 + np.arange(sizes.sum()) - np.repeat(offsets, sizes)
-
-        progress = (clock[inner] - clock[head]) / (clock[tail] - clock[head])
-        deviation = np.hypot(*(c[inner] - c[head] - progress * (c[tail] - c[head]) for c in plane))
-        greatest = np.maximum.reduceat(deviation, offsets)
-        at_greatest = np.where(deviation == np.repeat(greatest, sizes), inner, len(points))
-
-        splits = greatest > tolerance
-        cuts = np.minimum.reduceat(at_greatest, offsets)[splits]
+        farthest, deviation = _farthest_between(heads, tails, clock, plane)
+        splits = deviation > tolerance
+        cuts = farthest[splits]
         keep[cuts] = True
         heads, tails = np.append(heads[splits], cuts), np.append(cuts, tails[splits])
-    return points.filter(keep)
+
+
+def _farthest_between(
+    heads: np.ndarray, tails: np.ndarray, clock: np.ndarray, plane: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the deviation of each stretch's farthest report; the earliest on a tie."""
+    sizes = tails - heads - 1
+    offsets = np.cumsum(sizes) - sizes
+    inner = np.arange(sizes.sum()) + np.repeat(heads + 1 - offsets, sizes)
+    progress = (clock[inner] - np.repeat(clock[heads], sizes)) / np.repeat(
+        clock[tails] - clock[heads], sizes
+    )
+    squared = np.zeros(len(inner))
+    for axis in plane:
+        miss = progress * np.repeat(axis[tails] - axis[heads], sizes)
+        miss += np.repeat(axis[heads], sizes)
+        miss -= axis[inner]
+        squared += miss**2
+
+    greatest = np.maximum.reduceat(squared, offsets)
+    at_greatest = np.flatnonzero(squared == np.repeat(greatest, sizes))
+    return inner[at_greatest[np.searchsorted(at_greatest, offsets)]], np.sqrt(greatest)

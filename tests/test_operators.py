@@ -68,7 +68,7 @@ def test_narrowing_gives_up_when_the_keys_are_too_many(spark, lopsided):
     assert narrow_to(lopsided, spark.range(3).toDF("key")) is lopsided
 
 
-@pytest.mark.parametrize("task_edges", [1000, 20], ids=["in a task", "with joins"])
+@pytest.mark.parametrize("task_edges", [1000, 2], ids=["in a task", "with joins"])
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_edges):
     chance = random.Random(5)
     graphs = {
@@ -95,12 +95,10 @@ def test_page_rank_reaches_the_fixed_point(spark, task_edges):
     scores = page_rank(
         tuples(spark, zip(names), node=STRING),
         tuples(spark, edges, source=STRING, target=STRING, weight=LONG),
-        damping=0.5,
-        tolerance=1e-6,
         task_edges=task_edges,
     )
-    expected = brute_force.page_rank(names, edges, damping=0.5)
-    assert dict(values(scores, "node", "score")) == pytest.approx(expected, abs=1e-6)
+    expected = brute_force.page_rank(names, edges)
+    assert dict(values(scores, "node", "score")) == pytest.approx(expected, abs=1e-11)
 
 
 @FEW_EXAMPLES

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from airtrace.schemas import AIRPORT
+from airtrace.session import TASK_ROWS_SETTING, session_defaults
 from airtrace.sources.datasets import read_reports
 from airtrace.statements import statement
 from airtrace.tracks import queries
@@ -52,26 +53,31 @@ def noisy(rows, metres=40):
     return [displaced(row, chance.gauss(0, metres), chance.gauss(0, metres)) for row in rows]
 
 
-@pytest.mark.parametrize("task_reports", [250_000, 40], ids=["in tasks", "cut with joins"])
-def test_simplification_keeps_what_the_recursion_keeps(spark, task_reports):
+@pytest.mark.parametrize("task_rows", ["1000", "12"], ids=["whole", "cut"])
+def test_simplification_keeps_what_the_recursion_keeps(spark, task_rows):
     rows = noisy(
         [
             *fly("curved", 0, 0, 0, 90, count=150, turn=0.05),
             *fly("curved", 0.5, 10, 179, 90, callsign="ACROSS  "),
+            *(row for n in range(4) for row in fly("shared", n, 20 * n, -50 * n, 100 * n)),
             *fly("straight", 0, 0, 0, 0, count=90),
             *fly("pair", 0, 0, 0, 0, count=2, baro_altitude=None),
             *fly("lone", 0, 0, 0, 0, count=1),
         ]
     )
+    rows += [report("tied", n, latitude=0.03 if n in (9, 10, 40) else 0.0) for n in range(50)]
     tracks = defaultdict(list)
     for row in rows:
         point = (offset(row["time_position"]), row["longitude"], row["latitude"])
         tracks[row["icao24"], row["callsign"]].append(point)
     nameless = [report("blank", 0, callsign="   "), report("blank", 1, callsign=None)]
 
-    kept = simplify(frame(spark, rows + nameless), task_reports=task_reports)
+    with session_defaults(spark, {TASK_ROWS_SETTING: task_rows}):
+        kept = simplify(frame(spark, rows + nameless))
     assert values(kept, "icao24", "callsign", "time_position", "longitude", "latitude") == sorted(
-        (*key, *point) for key, track in tracks.items() for point in brute_force.simplified(track, 0.02)
+        (*key, *point)
+        for key, track in tracks.items()
+        for point in brute_force.simplified(sorted(track), tolerance=0.02)
     )
 
 
