@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.airspace.airports import in_airport_boxes
-from airtrace.functions.time import MINUTE, floor_time
+from airtrace.functions.time import MINUTE, floor_time, utc_date
 from airtrace.ml.linear import LinearModel
 from airtrace.ml.store import save_model
 from airtrace.operators.windows import with_instants
@@ -30,7 +30,7 @@ _INPUTS = (*_LOOK_BACKS, "usual_count")
 
 
 def slot_examples(reports: DataFrame, airports: DataFrame, cutoff: datetime) -> DataFrame:
-    """Every airport and slot of the reports' period: its `flight_count`, and the model's inputs.
+    """Every airport and slot in which the feed ran: its `flight_count`, and the model's inputs.
 
     Inputs come from earlier slots, except `usual_count`, the mean of all slots before `cutoff`.
     """
@@ -41,11 +41,9 @@ def slot_examples(reports: DataFrame, airports: DataFrame, cutoff: datetime) ->
         .groupBy("airport", slot_start)
         .agg(F.count("*").alias("flight_count"), F.expr(f"count_if({is_closing}) AS closing_count"))
     )
-    period = reports.select(slot_start).selectExpr(
-        "(min(slot_start) AS first, max(slot_start) AS last)"
-    )
-    spans = airports.select("airport", period.scalar().alias("period"))
-    slots = with_instants(spans, "period.first", "period.last", SLOT_SECONDS, "slot_start")
+    periods = _periods(reports.select(slot_start), cutoff).scalar().alias("periods")
+    spans = airports.select("airport", periods).select("airport", F.inline("periods"))
+    slots = with_instants(spans, "first", "last", SLOT_SECONDS, "slot_start")
     recent = (
         f"""coalesce(avg({count}) OVER (PARTITION BY airport ORDER BY slot_start
             ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING), 0) AS {name}"""
@@ -53,7 +51,7 @@ def slot_examples(reports: DataFrame, airports: DataFrame, cutoff: datetime) ->
     )
     usual = "coalesce(avg(IF(is_early, flight_count, NULL)) OVER (PARTITION BY airport), 0)"
     return (
-        slots.drop("period")
+        slots.drop("first", "last")
         .join(counts, ["airport", "slot_start"], "left")
         .fillna(0)
         .withColumn("is_early", F.col("slot_start") < cutoff)
@@ -85,3 +83,19 @@ def train_congestion_forecast(
     ).first()
     save_model(catalog, MODEL_NAME, model, quality.asDict())
     return forecasts.select("airport", "slot_start", "flight_count", "predicted_count")
+
+
+def _periods(slots: DataFrame, cutoff: datetime) -> DataFrame:
+    """One list of `first` and `last` slots: of each date before `cutoff`, and from then on.
+
+    Dates without a report are left out, so that one stray old report doesn't add years of zeros.
+    """
+    date_if_early = F.when(F.col("slot_start") < cutoff, utc_date("slot_start"))
+    return (
+        slots.groupBy(date_if_early)
+        .agg(
+            F.least(F.min("slot_start"), F.lit(cutoff)).alias("first"),
+            F.max("slot_start").alias("last"),
+        )
+        .agg(F.collect_list(F.struct("first", "last")))
+    )

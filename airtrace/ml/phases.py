@@ -20,6 +20,8 @@ _SCALED = tuple(f"scaled_{name}" for name in MEASURES)
 _CELLS_PER_UNIT = 4
 _GRID_UNITS = 5
 
+Centres = list[list[float]] | np.ndarray
+
 
 @dataclass(frozen=True)
 class PhaseModel:
@@ -40,10 +42,8 @@ class PhaseModel:
         )
         scaling = cls(*moments.first(), centres=[[0.0] * len(MEASURES)])
         points = scaling._scaled(reports).select(*_SCALED)
-        cell = (
-            F.expr(f"floor({_CELLS_PER_UNIT} * least(greatest({name}, -{_GRID_UNITS}), {_GRID_UNITS}))")
-            for name in _SCALED
-        )
+        capped = (f"least(greatest({name}, -{_GRID_UNITS}), {_GRID_UNITS})" for name in _SCALED)
+        cell = (F.expr(f"floor({_CELLS_PER_UNIT} * {value})") for value in capped)
         weights, means = _weighted_means(points, *cell)
         if not len(weights):
             return scaling
@@ -54,7 +54,7 @@ class PhaseModel:
     def assign(self, reports: DataFrame) -> DataFrame:
         """The `phase` of each airborne report that has all the measures; 0 is the slowest."""
         return self._scaled(reports).select(
-            "icao24", "time_position", *MEASURES, _nearest(self.centres)["phase"].alias("phase")
+            "icao24", "time_position", *MEASURES, _phase(self.centres).alias("phase")
         )
 
     def _scaled(self, reports: DataFrame) -> DataFrame:
@@ -68,13 +68,23 @@ def _airborne(reports: DataFrame) -> DataFrame:
     return reports.where(" AND ".join(["NOT on_ground", *(f"{m} IS NOT NULL" for m in MEASURES)]))
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    """The squared `distance` to the nearest centre, and its number as `phase`."""
-    options = []
-    for phase, centre in enumerate(centres):
-        squares = (f"pow({name} - {at!r}D, 2)" for name, at in zip(_SCALED, centre, strict=True))
-        options.append(f"({' + '.join(squares)} AS distance, {phase} AS phase)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _distances(centres: Centres) -> list[str]:
+    """SQL for the squared distance to each centre."""
+    return [
+        " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(_SCALED, centre))
+        for centre in centres
+    ]
+
+
+def _remoteness(centres: Centres) -> str:
+    """SQL for the squared distance to the nearest centre."""
+    return f"least(double('inf'), {', '.join(_distances(centres))})"
+
+
+def _phase(centres: Centres) -> Column:
+    """The number of the nearest centre."""
+    options = (f"WHEN {distance} THEN {n}" for n, distance in enumerate(_distances(centres)))
+    return F.expr(f"CASE {_remoteness(centres)} {' '.join(options)} END")
 
 
 def _weighted_means(points: DataFrame, *groups: Column) -> tuple[np.ndarray, np.ndarray]:
@@ -89,16 +99,15 @@ def _settle(
 ) -> np.ndarray:
     """Lloyd's iteration on all the points. A missing centre goes to the remotest point."""
     for _ in range(max_passes):
-        nearest = _nearest(centres.tolist())
-        sizes, means = _weighted_means(points, nearest["phase"])
+        sizes, means = _weighted_means(points, _phase(centres))
         if len(sizes) < phases:
-            distance = _nearest(means.tolist())["distance"]
-            remoteness, *remotest = points.agg(F.max(F.struct(distance, *_SCALED))).first()[0]
+            farthest = F.max(F.struct(F.expr(_remoteness(means)), *_SCALED))
+            remoteness, *remotest = points.agg(farthest).first()[0]
             if remoteness < 1e-24:
                 return means
             means = np.vstack([means, remotest])
         else:
-            moving = points.where(nearest["phase"] != _nearest(means.tolist())["phase"]).count()
+            moving = points.where(_phase(centres) != _phase(means)).count()
             if moving <= unsettled * sizes.sum():
                 break
         centres = means

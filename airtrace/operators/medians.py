@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bins on a scale that is linear near zero and logarithmic beyond. All finite doubles together
-# fall into fewer than 400,000 of them.
-_BIN = "floor(256 * sign(value) * log1p(abs(value)))"
+# Bins on a scale that is linear near zero and logarithmic beyond. Values from 0 to 1,000 fall into
+# about 113,000 of them, which leaves both the list of bins and any one bin small.
+_BIN = "floor(16384 * sign(value) * log1p(abs(value)))"
 
 
 def histogram_medians(histogram: DataFrame, key: str, name: str) -> DataFrame:

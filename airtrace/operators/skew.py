@@ -15,18 +15,18 @@ _SHARES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Crowds:
-    """The values of `key` that have more than `limit` rows, each with its `_size`."""
+    """A `table` of the keys that have more than `limit` rows, each with its `_size`."""
 
-    key: Sequence[str]
-    limit: int
     table: DataFrame
+    limit: int
+    key_hash: Column
 
     def mark(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Set column `name` to a SQL `value`, which may use `_size` and the other measures.
 
         Those are null for a row whose key is not crowded.
         """
-        hashed = rows.withColumn("_hash", F.xxhash64(*self.key))
+        hashed = rows.withColumn("_hash", self.key_hash)
         joined = hashed.join(F.broadcast(self.table), "_hash", "left")
         return joined.withColumn(name, F.expr(value)).drop(*self.table.columns)
 
@@ -42,8 +42,10 @@ def find_crowds(
     apart by their hashes, so that they may contain nulls.
     """
     shares = _SHARES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    # With the casts, the other side of a join gets the same hashes even if its types differ.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in rows.select(*key).dtypes))
     largest = (
-        rows.groupBy(F.xxhash64(*key).alias("_hash"))
+        rows.groupBy(key_hash.alias("_hash"))
         .agg(F.count("*").alias("_size"), *measures)
         .where(f"_size > {above} AND {having}")
         .orderBy(F.desc("_size"))
@@ -54,7 +56,7 @@ def find_crowds(
     crowded = largest.filter(pc.field("_size") > limit)
     if not crowded.num_rows:
         return None
-    return Crowds(key, limit, rows.sparkSession.createDataFrame(crowded))
+    return Crowds(rows.sparkSession.createDataFrame(crowded), limit, key_hash)
 
 
 def split_crowded_keys(
@@ -64,10 +66,8 @@ def split_crowded_keys(
 
     The rows of a crowded key in `dealt` are dealt out into parts, and its rows in `copied` are
     sent to every part. Spark's own skew handling goes by bytes, so it misses a key whose work
-    grows with the product of its two sides. The key must have the same types on both sides.
+    grows with the product of its two sides.
     """
-    if dealt.select(*on).dtypes != copied.select(*on).dtypes:
-        raise TypeError(f"The join key ({', '.join(on)}) has different types on the two sides")
     crowds = find_crowds(dealt, on, rows_per_part)
     if crowds is None:
         return dealt.withColumn("_part", F.lit(0)), copied.withColumn("_part", F.lit(0))

@@ -44,11 +44,11 @@ class Timeline:
         """The SQL window over one slice of one key."""
         return self._window("_slice")
 
-    def cut(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+    def cut(self, rows: DataFrame, above: int | None = None) -> tuple[DataFrame, bool]:
         """Add `_clock` and `_slice`, the slice's first tick. Also says whether any key was cut.
 
-        A crowded slice is cut into equal periods. Those that are still crowded, because the key's
-        rows come in bursts, are cut again.
+        A crowded key is cut into equal periods. Those that are still crowded, because its rows
+        come in bursts, are cut again. `above` overrides the size up to which a key stays whole.
         """
         rows = rows.withColumns({"_clock": F.expr(self.clock), "_slice": F.expr("bigint(NULL)")})
         if self.slice_length:
@@ -56,7 +56,7 @@ class Timeline:
             return rows.withColumn("_slice", start), True
 
         span = (F.min("_clock").alias("_low"), F.max("_clock").alias("_high"))
-        key, limit = (*self.keys, "_slice"), task_rows(rows.sparkSession)
+        key, limit = (*self.keys, "_slice"), above or task_rows(rows.sparkSession)
         uncounted, is_cut = rows, False
         while crowds := find_crowds(uncounted, key, limit, *span, having="_low < _high"):
             limit = crowds.limit

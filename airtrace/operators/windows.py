@@ -71,8 +71,9 @@ def with_instants(rows: DataFrame, first: str, last: str, step: int, name: str)
         rows.withColumns(bounds)
         .where("_from <= _to")
         .withColumn("_from", F.expr(f"explode(sequence(_from, _to, {block}))"))
-        .repartition("_from")
-        .selectExpr("*", f"explode(sequence(_from, least(_from + {block - 1}, _to), {step})) AS _at")
+        .repartition(*rows.columns, "_from")
+        .withColumn("_to", F.expr(f"least(_from + {block - 1}, _to)"))
+        .selectExpr("*", f"explode(sequence(_from, _to, {step})) AS _at")
         .withColumn(name, F.timestamp_seconds("_at"))
         .drop("_from", "_to", "_at")
     )

@@ -36,7 +36,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows up to which a window or a join always leaves a key in one task."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, "100000"))
+    return int(spark.conf.get(TASK_ROWS_SETTING, "25000"))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -77,24 +77,22 @@ class Catalog:
         the range of `times`. At most one row per date folder is collected to find the period.
         `margin_seconds` widens the range within those dates.
         """
-        if table in self.mounts:
-            return self.read(table)
-        stored_dates = self.partitions(table)
-        if not stored_dates:
+        if not self.exists(table):
             return self.empty(table)
-        touched = (
-            times.toDF("time")
-            .withColumn("micros", F.unix_micros("time"))
-            .groupBy(utc_date("time").cast("string").alias("date"))
-            .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-            .where(F.col("date").isin(stored_dates))
-            .collect()
-        )
+        times = times.toDF("time").withColumn("micros", F.unix_micros("time"))
+        span = (F.min("micros").alias("low"), F.max("micros").alias("high"))
+        if table in self.mounts:
+            touched = times.agg(*span).dropna().collect()
+            rows = self.read(table)
+        else:
+            dates = times.groupBy(utc_date("time").cast("string").alias("date")).agg(*span)
+            touched = dates.where(F.col("date").isin(self.partitions(table))).collect()
+            rows = self.read_dates(table, [row.date for row in touched])
         if not touched:
             return self.empty(table)
-        first = min(row.first for row in touched) - margin_seconds * MICROS
-        last = max(row.last for row in touched) + margin_seconds * MICROS
-        return self.read_dates(table, [row.date for row in touched]).where(
+        first = min(row.low for row in touched) - margin_seconds * MICROS
+        last = max(row.high for row in touched) + margin_seconds * MICROS
+        return rows.where(
             f"{table.dated_by} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         )
 

@@ -1,5 +1,6 @@
 """Running a stream into a catalog, with every batch published exactly once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from airtrace.sources.landing import Landing
 from airtrace.sources.loads import Load
 from airtrace.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _STREAM_SETTINGS = {
     # State stays off the heap, and only its changes are written to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,8 +86,18 @@ def drain(catalog: Catalog, *jobs: StreamJob) -> None:
     try:
         for job in jobs:
             running.append(job.start(catalog))
-        for query in running:
+        for job, query in zip(jobs, running, strict=True):
             query.awaitTermination()
+            _log_progress(job, query)
     finally:
         for query in running:
             query.stop()
+
+
+def _log_progress(job: StreamJob, query: StreamingQuery) -> None:
+    if log.isEnabledFor(logging.INFO):
+        batches = query.recentProgress
+        read = sum(batch.numInputRows for batch in batches)
+        states = (state for batch in batches for state in batch.stateOperators)
+        closed = sum(state.numRowsDroppedByWatermark for state in states)
+        log.info("%s scanned %d rows; %d updates came too late", job.name, read, closed)

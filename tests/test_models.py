@@ -17,7 +17,7 @@ from airtrace.sources import tables
 from airtrace.sources.datasets import export_path, read_export, read_reports
 from airtrace.statements import statement
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import airport, at, frame, report, values
+from tests.rows import START_EPOCH, airport, at, frame, report, values
 
 LABEL_MODELS = {
     "predicted_delay": delay.train_delay_model,
@@ -103,6 +103,13 @@ def test_a_forecast_knows_nothing_of_its_own_slot(spark, catalog):
     assert_same_rows(calm, surprised)
 
 
+def test_slots_start_at_the_cutoff_and_a_stray_old_report_adds_only_its_own(spark):
+    reports = frame(spark, [report("stray", -START_EPOCH), report("a", 600)])
+    examples = forecast.slot_examples(reports, frame(spark, [airport("A", 20, 10)], AIRPORT), at(0))
+    counts = values(examples, "slot_start", "flight_count")
+    assert counts == [(-START_EPOCH, 1), (0, 0), (300, 0), (600, 1)]
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
 def test_outlier_scores_are_squared_mahalanobis_distances(spark, datasets, dataset):
     features = run_sql(statement("flight_features"), datasets[dataset]).drop_null()

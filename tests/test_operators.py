@@ -21,7 +21,7 @@ from airtrace.operators.medians import histogram_medians
 from airtrace.operators.pagerank import page_rank
 from airtrace.operators.skew import find_crowds, split_crowded_keys
 from airtrace.operators.windows import time_windows, with_instants
-from airtrace.schemas import AIRPORT, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from airtrace.schemas import AIRPORT, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from airtrace.session import shuffle_tasks
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -44,7 +44,7 @@ def lopsided(spark):
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_that_is_too_large_to_broadcast_joins_the_same(spark, lopsided, how):
-    lookup = tuples(spark, [(0, "a"), (0, "b"), (5, "c"), (None, "d")], key=LONG, name=STRING)
+    lookup = tuples(spark, [(0, "a"), (0, "b"), (5, "c"), (None, "d")], key=INT, name=STRING)
     assert_same_rows(lookup_join(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 

@@ -116,12 +116,14 @@ def test_a_context_keeps_only_the_last_quarter_hour(streamed):
     assert times[-1] - times[0] <= 900
 
 
-def test_a_minute_takes_late_reports_until_it_is_closed(catalog):
+def test_a_minute_takes_late_reports_until_it_is_closed(catalog, caplog):
+    caplog.set_level("INFO", logger="airtrace")
     for batch in ([0, 659], [30], [660], [45, 61]):
         append(catalog, SILVER, [report("a", seconds, **AT_JFK) for seconds in batch])
         append(catalog, SILVER, [report("far from any box", 9000 + batch[0])])
         drain(catalog, products.congestion_stream())
     assert values(catalog.read(tables.CONGESTION), "window_start", "flight_count") == [(0, 2)]
+    assert caplog.messages[-1].endswith("1 updates came too late")
 
 
 def test_nothing_is_remembered_of_closed_windows_and_legs(catalog):

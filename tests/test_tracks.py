@@ -53,7 +53,7 @@ def noisy(rows, metres=40):
     return [displaced(row, chance.gauss(0, metres), chance.gauss(0, metres)) for row in rows]
 
 
-@pytest.mark.parametrize("task_rows", ["1000", "12"], ids=["whole", "cut"])
+@pytest.mark.parametrize("task_rows", ["1000", "2"], ids=["whole", "cut"])
 def test_simplification_keeps_what_the_recursion_keeps(spark, task_rows):
     rows = noisy(
         [
