@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from airtrace.airspace import airfields, encounters
 from airtrace.airspace.airports import with_nearest_airport
 from airtrace.airspace.zones import with_zone
-from airtrace.sources.datasets import read_export, read_reports
+from airtrace.sources.datasets import read_reports, read_table
 from airtrace.sources.tables import AIRPORTS, ZONES
 
 
 def zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the airport polygon that it lies in."""
-    return with_zone(read_reports(spark, data_dir), read_export(spark, data_dir, ZONES))
+    return with_zone(read_reports(spark, data_dir), read_table(spark, data_dir, ZONES))
 
 
 def nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's nearest known airport, and the distance to it."""
-    airports = read_export(spark, data_dir, AIRPORTS)
+    airports = read_table(spark, data_dir, AIRPORTS)
     located = with_nearest_airport(read_reports(spark, data_dir), airports)
     return located.select("icao24", "time_position", "airport", "distance_km")
 
@@ -33,5 +33,5 @@ def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected areas where aircraft are on the ground, listed as airports or not."""
-    airports = read_export(spark, data_dir, AIRPORTS)
+    airports = read_table(spark, data_dir, AIRPORTS)
     return airfields.discover_airfields(read_reports(spark, data_dir), airports)

@@ -1,4 +1,4 @@
-"""The command line: run a job or a stream on a catalog, or a query on a dataset folder."""
+"""The command line: run a job, a stream or SQL on a catalog, or a query on a folder of tables."""
 
 import argparse
 import importlib
@@ -14,6 +14,7 @@ from airtrace.plans import (
     features,
     flights,
     governance,
+    health,
     ingestion,
     models,
     silver,
@@ -22,58 +23,56 @@ from airtrace.plans import (
     workflow,
 )
 from airtrace.quality.events import Origin
-from airtrace.schemas import RAW_STATE
 from airtrace.session import build_session
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.landing import FORMATS, Landing
 from airtrace.sources.tables import TABLES, Table
 from airtrace.streaming import layers, products, tracks
-from airtrace.streaming.jobs import StreamJob
 
 log = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_QUERY_PACKAGES = ("layers", "plans", "streaming", "quality", "products", "airspace", "tracks", "ml")
-
-_JOBS: dict[str, Callable[[Catalog, argparse.Namespace], object]] = {
-    "workflow": lambda catalog, args: workflow.run_workflow(catalog, _landing(args)),
-    "ingest": lambda catalog, args: ingestion.ingest(catalog, _landing(args).read(catalog.spark)),
-    "audit": lambda catalog, args: _audit(catalog, _landing(args)),
-    "merge": lambda catalog, args: workflow.merge_delivery(catalog, _delivery(catalog, args)),
-    "load-strictly": lambda catalog, args: validation.load_strictly(
-        catalog, _delivery(catalog, args)
-    ),
-    "refresh": lambda catalog, _: workflow.refresh_layers(catalog),
-    "current-flights": lambda catalog, _: flights.refresh_current_flights(catalog),
-    "features": lambda catalog, _: features.refresh_features(catalog),
-    "aircraft-sketches": lambda catalog, _: traffic.refresh_aircraft_sketches(catalog),
-    "count-rules": lambda catalog, _: governance.log_rule_outcomes(catalog),
-    "publish-quality": lambda catalog, _: governance.publish_quality_results(catalog),
-    "backfill-silver": lambda catalog, _: silver.backfill_silver(catalog),
-    "backfill-congestion": lambda catalog, _: traffic.backfill_congestion(catalog),
-    "compact-raw": lambda catalog, _: compaction.compact_raw(catalog),
-    "train": lambda catalog, args: models.train_models(catalog, _required(args, "cutoff")),
-    "score-features": lambda catalog, _: models.score_features(catalog),
-    "score-fleet": lambda catalog, _: models.score_fleet(catalog),
+_QUERY_PACKAGES = "layers plans streaming quality products airspace tracks ml".split()
+
+# Each command's function, and the arguments that it takes from the command line.
+_JOBS = {
+    "workflow": (workflow.run_workflow, "landing"),
+    "refresh": (workflow.refresh_layers,),
+    "ingest": (ingestion.ingest, "snapshots"),
+    "audit": (ingestion.audit, "snapshots"),
+    "import": (ingestion.import_table, "table", "rows"),
+    "merge": (workflow.merge_delivery, "raw"),
+    "load-strictly": (validation.load_strictly, "raw"),
+    "current-flights": (flights.refresh_current_flights,),
+    "features": (features.refresh_features,),
+    "aircraft-sketches": (traffic.refresh_aircraft_sketches,),
+    "backfill-silver": (silver.backfill_silver,),
+    "backfill-congestion": (traffic.backfill_congestion,),
+    "count-rules": (governance.log_rule_outcomes,),
+    "publish-quality": (governance.publish_quality_results,),
+    "check": (health.check_tables, "strict"),
+    "compact-raw": (compaction.compact_raw,),
+    "train": (models.train_models, "cutoff"),
+    "score-features": (models.score_features,),
+    "score-fleet": (models.score_fleet,),
 }
-
-_STREAMS: dict[str, Callable[[argparse.Namespace], StreamJob]] = {
-    "ingest": lambda args: layers.ingest_stream(_landing(args)),
-    "bronze": lambda args: layers.bronze_stream(Origin(args.catalog), hourly_counts=args.hourly),
-    "silver": lambda args: layers.silver_stream(Origin(args.catalog)),
-    "dedup": lambda _: layers.dedup_stream(),
-    "punctual": lambda _: layers.punctual_stream(),
-    "last-seen": lambda _: products.last_seen_stream(),
-    "current-flights": lambda _: products.current_flights_stream(),
-    "congestion": lambda _: products.congestion_stream(),
-    "anomalies": lambda _: products.anomaly_stream(),
-    "closed-features": lambda _: products.closed_features_stream(),
-    "touched-features": lambda _: products.touched_features_stream(),
-    "legs": lambda _: tracks.legs_stream(),
-    "signal-loss": lambda _: tracks.signal_loss_stream(),
-    "crossings": lambda _: tracks.crossings_stream(),
-    "anomaly-context": lambda _: tracks.anomaly_context_stream(),
+_STREAMS = {
+    "ingest": (layers.ingest_stream, "landing"),
+    "bronze": (layers.bronze_stream, "origin", "hourly_counts"),
+    "silver": (layers.silver_stream, "origin"),
+    "dedup": (layers.dedup_stream,),
+    "punctual": (layers.punctual_stream,),
+    "last-seen": (products.last_seen_stream,),
+    "current-flights": (products.current_flights_stream,),
+    "congestion": (products.congestion_stream,),
+    "anomalies": (products.anomaly_stream,),
+    "closed-features": (products.closed_features_stream,),
+    "touched-features": (products.touched_features_stream,),
+    "legs": (tracks.legs_stream,),
+    "signal-loss": (tracks.signal_loss_stream,),
+    "crossings": (tracks.crossings_stream,),
+    "anomaly-context": (tracks.anomaly_context_stream,),
 }
 
 
@@ -92,11 +91,61 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("airtrace").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    result = _run(SparkSession.getActiveSession() or build_session(), args)
+    if not isinstance(result, DataFrame):
+        log.info("Finished %s%s", args.name, "" if result is None else f": {result}")
+    elif getattr(args, "output", None):
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> object:
+    if args.command == "query":
+        return args.function(spark, args.data)
+    catalog = Catalog(spark, args.catalog, dict(args.mount))
+    if args.command == "sql":
+        catalog.create_views()
+        return spark.sql(args.text)
+    arguments = {name: _argument(name, catalog, args) for name in args.takes}
+    if args.command == "job":
+        return args.function(catalog, **arguments)
+    return args.function(**arguments).start(catalog, args.every, args.batch_files).awaitTermination()
+
+
+def _argument(name: str, catalog: Catalog, args: argparse.Namespace) -> object:
+    match name:
+        case "landing":
+            return Landing(args.landing, args.landing_format)
+        case "snapshots":
+            return Landing(args.landing, args.landing_format).read(catalog.spark)
+        case "raw" | "rows":
+            return catalog.spark.read.parquet(args.source)
+        case "origin":
+            return Origin(catalog.root)
+    return getattr(args, name)
+
+
+def _add_options_for(name: str, parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    match name:
+        case "landing" | "snapshots":
+            add("--landing", required=True, help="the folder of landed snapshots")
+            add("--landing-format", choices=FORMATS, default="parquet")
+        case "raw" | "rows":
+            add("--source", required=True, help="a Parquet file or folder with the rows")
+        case "table":
+            add("--table", required=True, type=_table, help="a name such as lookup.airports")
+        case "cutoff":
+            add("--cutoff", required=True, type=_instant, help="the start of the held-out period")
+        case "strict":
+            add("--strict", action="store_true", help="end with an error if a check fails")
+        case "hourly_counts":
+            add("--hourly-counts", action="store_true", help="keep hourly totals per rule")
 
 
 def _parser() -> argparse.ArgumentParser:
-    catalog = argparse.ArgumentParser(add_help=False)
+    catalog, pace, data, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     catalog.add_argument("--catalog", required=True, help="the folder that holds the tables")
     catalog.add_argument(
         "--mount",
@@ -106,92 +155,47 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=PATH",
         help="read a table, such as lookup.airports, from Parquet elsewhere",
     )
-    landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("--landing", help="the folder of landed snapshots")
-    landing.add_argument("--landing-format", choices=FORMATS, default="parquet")
-    output = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--every", type=int, help="keep running, with so many seconds per batch")
+    pace.add_argument("--batch-files", type=int, help="read at most so many files per batch")
+    data.add_argument("--data", required=True, help="a catalog, or a folder of NAME.parquet tables")
     output.add_argument("--output", help="a new folder for the result; without it, rows are shown")
 
     parser = argparse.ArgumentParser(prog="airtrace", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="command")
-
-    job = commands.add_parser("job", parents=[catalog, landing], help="run a job to its end")
-    job.add_argument("name", choices=_JOBS)
-    job.add_argument("--raw", help="merge, load-strictly: Parquet files of raw rows")
-    job.add_argument("--cutoff", type=_instant, help="train: the start of the held-out period")
-    job.set_defaults(action=_run_job)
-
-    stream = commands.add_parser("stream", parents=[catalog, landing], help="run one stream")
-    stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--every", type=int, help="keep running, with so many seconds per batch")
-    stream.add_argument("--batch-files", type=int, help="read at most so many files per batch")
-    stream.add_argument("--hourly", action="store_true", help="bronze: keep hourly rule counts")
-    stream.set_defaults(action=_run_stream)
-
-    query = commands.add_parser("query", parents=[output], help="run a query on a dataset folder")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--data", required=True, help="the folder with the NAME.parquet tables")
-    query.set_defaults(action=_run_query)
+    queries = {name: (query,) for name, query in named_queries().items()}
+    for command, purpose, functions, shared_options in (
+        ("job", "run a job to its end", _JOBS, [catalog]),
+        ("stream", "run one stream", _STREAMS, [catalog, pace]),
+        ("query", "run a query, leaving its input as it is", queries, [data, output]),
+    ):
+        names = commands.add_parser(command, help=purpose).add_subparsers(
+            required=True, dest="name", metavar="NAME"
+        )
+        for name, (function, *takes) in functions.items():
+            text = inspect.getdoc(function)
+            named = names.add_parser(
+                name, parents=shared_options, help=text.partition("\n")[0], description=text
+            )
+            named.set_defaults(function=function, takes=takes)
+            for argument in takes:
+                _add_options_for(argument, named)
 
     sql = commands.add_parser("sql", parents=[catalog, output], help="run SQL on a catalog")
     sql.add_argument("text", help="Spark SQL, in which gold.last_seen is called gold_last_seen")
-    sql.set_defaults(action=_run_sql)
     return parser
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    outcome = _JOBS[args.name](_catalog(spark, args), args)
-    log.info("Finished %s%s", args.name, "" if outcome is None else f": {outcome}")
-
-
-def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = _STREAMS[args.name](args)
-    job.start(_catalog(spark, args), args.every, args.batch_files).awaitTermination()
-
-
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _emit(named_queries()[args.name](spark, args.data), args.output)
-
-
-def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    _catalog(spark, args).create_views()
-    _emit(spark.sql(args.text), args.output)
-
-
-def _emit(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
-
-
-def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
-    return Catalog(spark, args.catalog, dict(args.mount))
-
-
-def _landing(args: argparse.Namespace) -> Landing:
-    return Landing(_required(args, "landing"), args.landing_format)
-
-
-def _delivery(catalog: Catalog, args: argparse.Namespace) -> DataFrame:
-    return catalog.spark.read.schema(RAW_STATE).parquet(_required(args, "raw"))
-
-
-def _audit(catalog: Catalog, landing: Landing) -> None:
-    ingestion.audit(catalog, landing.read(catalog.spark)).groupBy("status").count().show()
-
-
-def _required(args: argparse.Namespace, option: str):
-    if getattr(args, option) is None:
-        raise SystemExit(f"airtrace {args.command} {args.name} needs --{option}")
-    return getattr(args, option)
+def _table(name: str) -> Table:
+    if name not in TABLES:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(TABLES)}")
+    return TABLES[name]
 
 
 def _mount(text: str) -> tuple[Table, str]:
     name, _, path = text.partition("=")
-    if name not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(TABLES)}")
-    return TABLES[name], path
+    if not path:
+        raise argparse.ArgumentTypeError("expected TABLE=PATH")
+    return _table(name), path
 
 
 def _instant(text: str) -> datetime:

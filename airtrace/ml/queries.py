@@ -11,7 +11,7 @@ from airtrace.ml.forecast import train_congestion_forecast
 from airtrace.ml.maintenance import train_maintenance_model
 from airtrace.ml.store import save_model
 from airtrace.session import materialize
-from airtrace.sources.datasets import read_export, read_reports, scratch_catalog
+from airtrace.sources.datasets import read_reports, read_table, scratch_catalog
 from airtrace.sources.tables import AIRPORTS, LABELS
 
 # Models learn from before this moment and are judged from it on, unless another is given.
@@ -26,7 +26,7 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label with the newest features that were complete at its moment."""
-    labels = read_export(spark, data_dir, LABELS)
+    labels = read_table(spark, data_dir, LABELS)
     return features.with_known_features(labels, _features(spark, data_dir))
 
 
@@ -37,7 +37,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The predicted delay of each label from the cutoff on."""
-    catalog, labels = scratch_catalog(spark, data_dir), read_export(spark, data_dir, LABELS)
+    catalog, labels = scratch_catalog(spark, data_dir), read_table(spark, data_dir, LABELS)
     return train_delay_model(catalog, labels, _features(spark, data_dir), cutoff)
 
 
@@ -45,7 +45,7 @@ def maintenance_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The maintenance risk of each label from the cutoff on."""
-    catalog, labels = scratch_catalog(spark, data_dir), read_export(spark, data_dir, LABELS)
+    catalog, labels = scratch_catalog(spark, data_dir), read_table(spark, data_dir, LABELS)
     return train_maintenance_model(catalog, labels, _features(spark, data_dir), cutoff)
 
 
@@ -53,7 +53,7 @@ def congestion_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Each airport's actual and forecast traffic per five minutes from the cutoff on."""
-    catalog, airports = scratch_catalog(spark, data_dir), read_export(spark, data_dir, AIRPORTS)
+    catalog, airports = scratch_catalog(spark, data_dir), read_table(spark, data_dir, AIRPORTS)
     return train_congestion_forecast(catalog, read_reports(spark, data_dir), airports, cutoff)
 
 

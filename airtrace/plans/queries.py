@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from airtrace.layers.cleaning import to_silver
 from airtrace.operators.keyed import change_feed
 from airtrace.plans import features, flights, governance, ingestion, silver, traffic, validation
+from airtrace.plans.health import check_tables
 from airtrace.plans.workflow import refresh_layers, run_workflow
 from airtrace.products.flights import current_flights
 from airtrace.products.traffic import active_aircraft
 from airtrace.schemas import RAW_STATE
 from airtrace.sources import tables
 from airtrace.sources.datasets import landed_snapshots, read_raw, read_reports, scratch_catalog
-from airtrace.sources.loads import Load
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, after the cleaned raw rows have been merged into the stored reports."""
     catalog = scratch_catalog(spark, data_dir)
-    with Load(catalog, "import") as load:
-        load.append(tables.SILVER, read_reports(spark, data_dir))
+    ingestion.import_table(catalog, tables.SILVER, read_reports(spark, data_dir))
     silver.upsert_silver(catalog, read_raw(spark, data_dir))
     return catalog.read_or_empty(tables.SILVER)
 
@@ -141,6 +140,13 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read(tables.LAYER_COUNTS)
 
 
+def table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations of every check on raw, silver and the current flights built from silver."""
+    catalog = scratch_catalog(spark, data_dir, tables.RAW, tables.SILVER, tables.COUNTRIES)
+    flights.refresh_current_flights(catalog)
+    return check_tables(catalog).drop("checked_ts")
+
+
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the newest event time of each table that a refresh from raw has written."""
     catalog = scratch_catalog(spark, data_dir, tables.RAW)

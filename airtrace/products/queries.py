@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtrace.functions.time import MINUTE
 from airtrace.products import anomalies, congestion, flights, traffic
-from airtrace.sources.datasets import read_export, read_reports
+from airtrace.sources.datasets import read_reports, read_table
 from airtrace.sources.tables import AIRPORTS, ZONES
 
 
@@ -36,13 +36,13 @@ def rolling_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute traffic, altitude and speed inside every airport polygon."""
-    zones = read_export(spark, data_dir, ZONES)
+    zones = read_table(spark, data_dir, ZONES)
     return congestion.zone_congestion(read_reports(spark, data_dir), zones)
 
 
 def congestion_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known airport's three busiest minutes of every day."""
-    airports = read_export(spark, data_dir, AIRPORTS)
+    airports = read_table(spark, data_dir, AIRPORTS)
     return congestion.busiest_minutes(read_reports(spark, data_dir), airports)
 
 

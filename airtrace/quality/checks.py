@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtrace.functions.time import MINUTE, floor_time
+from airtrace.functions.time import MINUTE, floor_time, seconds_between
 from airtrace.operators.joins import lookup_join
 from airtrace.operators.keyed import repeated_keys
 from airtrace.quality.rules import Rules, passes
 
+# How far the gold tables may be behind the feed.
+FRESHNESS_TARGET = 15 * MINUTE
+
 
 class CheckFailed(ValueError):
     """A table is not fit to be published."""
@@ -67,6 +70,17 @@ def misaligned_windows(windows: DataFrame, seconds: int = MINUTE) -> DataFrame:
     )
 
 
+def staleness(held: DataFrame, arrived: DataFrame, target: int = FRESHNESS_TARGET) -> DataFrame:
+    """One row if a table's newest time is over `target` seconds behind that of its source.
+
+    Both arguments have one column, of event times.
+    """
+    times = held.toDF("held").unionByName(arrived.toDF("arrived"), allowMissingColumns=True)
+    newest = times.selectExpr("max(held) AS held", "max(arrived) AS arrived")
+    is_behind = F.col("held").isNull() | (seconds_between("held", "arrived") > target)
+    return newest.where("arrived IS NOT NULL").where(is_behind)
+
+
 def schema_report(rows: DataFrame, declared: StructType, table_name: str) -> DataFrame:
     """One row per column of the table or of the declared schema, from a single pass.
 

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from airtrace.functions.time import from_epoch
 from airtrace.quality import checks, events, monitoring
 from airtrace.schemas import REPORT, REPORT_KEY
-from airtrace.sources.datasets import EXPORT_NAMES, export_path, read_export, read_raw, read_reports
+from airtrace.sources.datasets import EXPORT_NAMES, read_raw, read_reports, read_table, table_path
 from airtrace.sources.tables import COUNTRIES, EVENT_LOG, RAW, SILVER
 
 
 def country_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin countries of raw rows that are not on the list of valid ones."""
-    countries = read_export(spark, data_dir, COUNTRIES)
+    countries = read_table(spark, data_dir, COUNTRIES)
     return checks.unknown_countries(read_raw(spark, data_dir), countries)
 
 
@@ -30,7 +30,7 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows and the stored reports, as their files have them, against silver's schema."""
     raw, stored = (
         checks.schema_report(
-            spark.read.parquet(export_path(data_dir, table)), REPORT, EXPORT_NAMES[table]
+            spark.read.parquet(table_path(spark, data_dir, table)), REPORT, EXPORT_NAMES[table]
         )
         for table in (RAW, SILVER)
     )
@@ -73,15 +73,15 @@ def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that send 2% or more of an hour's raw rows."""
+    """The addresses that send two percent or more of an hour's raw rows."""
     return monitoring.heavy_addresses(read_raw(spark, data_dir))
 
 
 def dq_rule_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly failure rates per rule, from the event log."""
-    return events.rule_trend(read_export(spark, data_dir, EVENT_LOG))
+    return events.rule_trend(read_table(spark, data_dir, EVENT_LOG))
 
 
 def dq_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs in which a rule failed over three times as often as in the twelve before."""
-    return events.rule_regressions(read_export(spark, data_dir, EVENT_LOG))
+    return events.rule_regressions(read_table(spark, data_dir, EVENT_LOG))

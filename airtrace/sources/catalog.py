@@ -59,13 +59,19 @@ class Catalog:
         """The stored versions of a table that is written whole, oldest first."""
         return sorted(int(version) for version in self.partitions(table))
 
+    def newest_path(self, table: Table) -> str:
+        """The folder with an existing table's rows, which may be its newest version."""
+        if table.dated_by or table in self.mounts:
+            return self.path(table)
+        return self.partition_folder(table, self.versions(table)[-1])
+
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """The table's rows; of a table that is written whole, the newest or the given version."""
         if not self.exists(table):
             raise MissingTable(f"{table.name} does not exist at {self.path(table)}")
-        if table.dated_by or table in self.mounts:
-            return self.scan(table, self.path(table))
-        return self.scan(table, self.partition_folder(table, version or self.versions(table)[-1]))
+        if version is None:
+            return self.scan(table, self.newest_path(table))
+        return self.scan(table, self.partition_folder(table, version))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self.empty(table)

@@ -1,6 +1,7 @@
 """A dataset: a folder of exported tables, each a Parquet file or folder called `NAME.parquet`.
 
-The functions in the `queries` modules take such a folder, and never write to it.
+The functions in the `queries` modules take such a folder, and never write to it. A catalog's
+folder can stand in for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +28,25 @@ def export_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{EXPORT_NAMES[table]}.parquet"
 
 
-def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(export_path(data_dir, table))
+def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """Where the folder has the table: as a catalog keeps it, or else as an export."""
+    catalog = Catalog(spark, data_dir)
+    return catalog.newest_path(table) if catalog.exists(table) else export_path(data_dir, table)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    rows = spark.read.schema(table.schema).parquet(table_path(spark, data_dir, table))
+    return rows.drop(table.partition_column)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unchecked state vectors."""
-    return spark.read.schema(RAW_STATE).parquet(export_path(data_dir, tables.RAW))
+    return read_table(spark, data_dir, tables.RAW).selectExpr(*RAW_STATE.fieldNames())
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver reports."""
-    return read_export(spark, data_dir, tables.SILVER)
+    return read_table(spark, data_dir, tables.SILVER)
 
 
 def landed_snapshots(data_dir: str) -> Landing:
@@ -47,5 +55,5 @@ def landed_snapshots(data_dir: str) -> Landing:
 
 def scratch_catalog(spark: SparkSession, data_dir: str, *mounted: Table) -> Catalog:
     """A new catalog on shared storage, empty but for the dataset's `mounted` tables."""
-    mounts = {table: export_path(data_dir, table) for table in mounted}
+    mounts = {table: table_path(spark, data_dir, table) for table in mounted}
     return Catalog(spark, scratch_folder(spark), mounts)

@@ -190,6 +190,11 @@ LAYER_COUNTS = Table(
     struct(layer=STRING, row_count=LONG, published_ts=TIMESTAMP),
     dated_by="published_ts",
 )
+TABLE_CHECKS = Table(
+    "governance.table_checks",
+    struct(table_name=STRING, check_name=STRING, violations=LONG, checked_ts=TIMESTAMP),
+    dated_by="checked_ts",
+)
 HOURLY_RULE_COUNTS = Table(
     "governance.hourly_rule_counts",
     struct(ingest_hour=TIMESTAMP, name=STRING, passed=LONG, failed=LONG),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtrace.session import materialize
-from airtrace.sources.datasets import read_export, read_reports
+from airtrace.sources.datasets import read_reports, read_table
 from airtrace.sources.tables import AIRPORTS
 from airtrace.tracks import alerts, legs, movements
 from airtrace.tracks.corridors import Corridors
@@ -97,4 +97,4 @@ def shared_address_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reports_and_airports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_reports(spark, data_dir), read_export(spark, data_dir, AIRPORTS)
+    return read_reports(spark, data_dir), read_table(spark, data_dir, AIRPORTS)

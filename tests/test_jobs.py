@@ -9,6 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from airtrace.functions.time import DAY
 from airtrace.ml.features import flight_features
 from airtrace.plans import compaction, features, flights, governance, silver, traffic, validation
+from airtrace.plans.health import check_tables
+from airtrace.plans.ingestion import import_table
 from airtrace.plans.queries import dq_publish
 from airtrace.plans.workflow import refresh_silver
 from airtrace.quality.checks import CheckFailed
@@ -18,7 +20,7 @@ from airtrace.sources.loads import Load
 from airtrace.sources.tables import CURRENT_FLIGHTS, FEATURES, RAW, SILVER
 from tests.comparison import assert_same_rows, run_sql
 from tests.failures import Stopped, nth_move, stop_after_seal, stop_at_move, stop_before_seal
-from tests.rows import AT_JFK, append, data_files, frame, raw_row, report, values
+from tests.rows import AT_JFK, append, at, data_files, frame, raw_row, report, values
 
 
 def test_bronze_and_quarantine_together_are_the_input(spark, catalog):
@@ -135,7 +137,7 @@ def test_a_feature_merge_gives_what_a_rebuild_would(spark, catalog):
 
 def test_a_congestion_backfill_replaces_only_its_own_minutes(catalog):
     append(catalog, RAW, [raw_row("a", 0, **AT_JFK)])
-    other = {"window_start": report("a", 600)["time_position"], "airport": "JFK", "flight_count": 7}
+    other = {"window_start": at(600), "airport": "JFK", "flight_count": 7}
     append(catalog, tables.CONGESTION, [other])
     traffic.backfill_congestion(catalog)
     append(catalog, RAW, [raw_row("late", 59, DAY, **AT_JFK)])
@@ -181,6 +183,26 @@ def test_an_unreadable_layer_is_an_error_and_not_a_count(catalog):
         governance.publish_layer_counts(catalog)
 
 
+def test_each_table_check_finds_its_planted_violation(spark, catalog):
+    countries = frame(spark, [{"country_name": "Testland"}], tables.COUNTRIES.schema)
+    import_table(catalog, tables.COUNTRIES, countries)
+    append(catalog, RAW, [raw_row("a", 901), raw_row("b", 0, origin_country="TESTLAND")])
+    append(catalog, SILVER, [report("a", 0), report("a", 0, velocity=-1.0), report(None, 0)])
+    append(catalog, tables.CONGESTION, [{"window_start": at(seconds)} for seconds in (0, 30)])
+    import_table(catalog, CURRENT_FLIGHTS, frame(spark, [report("a", 0)]))
+    import_table(catalog, tables.LAST_SEEN, frame(spark, [report("a", 1)]))
+
+    broken = check_tables(catalog).where("violations > 0")
+    assert values(broken, "table_name", "check_name", "violations") == [
+        (RAW.name, "known_countries", 1),
+        (tables.CONGESTION.name, "aligned_windows", 1),
+        (CURRENT_FLIGHTS.name, "freshness", 1),
+        (SILVER.name, "ranges", 1),
+        (SILVER.name, "required_columns", 1),
+        (SILVER.name, "unique_key", 1),
+    ]
+
+
 @pytest.fixture
 def fragments(catalog):
     """The rows of a raw table that has three small files on each of two dates."""

@@ -14,7 +14,7 @@ from airtrace.plans.features import refresh_features
 from airtrace.plans.flights import refresh_current_flights
 from airtrace.schemas import AIRPORT
 from airtrace.sources import tables
-from airtrace.sources.datasets import export_path, read_export, read_reports
+from airtrace.sources.datasets import export_path, read_reports, read_table
 from airtrace.statements import statement
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import START_EPOCH, airport, at, frame, report, values
@@ -50,7 +50,7 @@ def test_worn_aircraft_get_higher_risks(spark, datasets):
 def test_neither_later_reports_nor_held_out_outcomes_change_a_score(spark, datasets, catalog, output):
     folder, cutoff, moment = datasets["awkward"], at(3000), at(7017)
     reports = read_reports(spark, folder)
-    labels = read_export(spark, folder, tables.LABELS).where(F.col("label_ts") <= moment)
+    labels = read_table(spark, folder, tables.LABELS).where(F.col("label_ts") <= moment)
     outcomes = ("delay_minutes", "needs_maintenance")
     unlabelled = labels.withColumns({o: F.when(labels.label_ts < cutoff, labels[o]) for o in outcomes})
     until_then = reports.where(F.col("time_position") < moment)

@@ -63,6 +63,7 @@ ROWS_WITHOUT_INPUT = {
     "layer_row_counts": 3,
     "medallion_refresh": 5,
     "schema_check": 37,
+    "table_checks": 5,
 }
 
 

@@ -4,13 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtrace import cli
+from airtrace.plans.health import check_tables
 from airtrace.plans.workflow import run_workflow
+from airtrace.quality.checks import CheckFailed
 from airtrace.sources import tables
 from airtrace.sources.datasets import export_path
 from airtrace.statements import statement
 from tests.comparison import assert_same_rows, run_sql
 from tests.failures import Stopped, stop_after_seal
-from tests.rows import AT_JFK, data_files, land, raw_row, snapshot, values
+from tests.rows import AT_JFK, append, data_files, land, raw_row, report, snapshot, values
 
 FIRST = snapshot(1, 60, raw_row("a", 10, **AT_JFK), raw_row("b", 20, velocity=-1), raw_row(None, 0))
 SECOND = snapshot(
@@ -53,6 +55,7 @@ def test_each_run_takes_up_the_new_snapshots_and_no_others(catalog, tmp_path):
     before = table_files(catalog)
     run_workflow(catalog, landing)
     assert table_files(catalog) == before
+    assert set(values(check_tables(catalog), "violations")) == {0}
 
 
 def test_a_run_ends_at_a_failed_stage_and_the_next_resumes_there(catalog, tmp_path):
@@ -89,7 +92,7 @@ def test_jobs_streams_and_sql_run_from_the_command_line(spark, catalog, tmp_path
 
 def test_a_delivery_is_merged_into_silver_and_what_follows_from_it(spark, catalog, datasets):
     delivery = export_path(datasets["sf0.001"], tables.RAW)
-    cli.main(["job", "merge", "--catalog", catalog.root, "--raw", delivery])
+    cli.main(["job", "merge", "--catalog", catalog.root, "--source", delivery])
     reports = catalog.read(tables.SILVER)
     assert_same_rows(reports, run_sql(statement("cleaned_states"), datasets["sf0.001"]))
     assert sum(values(catalog.read(tables.FEATURES), "position_count")) == reports.count()
@@ -97,12 +100,24 @@ def test_a_delivery_is_merged_into_silver_and_what_follows_from_it(spark, catalo
     assert values(catalog.read(tables.CURRENT_FLIGHTS), "icao24") == aircraft
 
 
-def test_a_query_is_written_to_a_new_folder(spark, datasets, tmp_path):
-    output = str(tmp_path / "result")
-    cli.main(["query", "last_seen", "--data", datasets["sf0.001"], "--output", output])
-    assert_same_rows(spark.read.parquet(output), run_sql(statement("last_seen"), datasets["sf0.001"]))
+def test_a_query_runs_on_the_tables_that_were_imported_into_a_catalog(spark, datasets, catalog):
+    folder, output = datasets["sf0.001"], f"{catalog.root}-result"
+    for table in (tables.SILVER, tables.AIRPORTS) * 2:
+        source = ["--table", table.name, "--source", export_path(folder, table)]
+        cli.main(["job", "import", "--catalog", catalog.root, *source])
+    cli.main(["query", "airport_visits", "--data", catalog.root, "--output", output])
+    assert_same_rows(spark.read.parquet(output), run_sql(statement("airport_visits"), folder))
 
 
-def test_a_missing_option_is_named(catalog):
-    with pytest.raises(SystemExit, match="--landing"):
-        cli.main(["job", "ingest", "--catalog", catalog.root])
+def test_a_strict_check_fails_on_a_violation_and_logs_it_all_the_same(catalog):
+    append(catalog, tables.SILVER, [report("a", 0)] * 2)
+    cli.main(["job", "check", "--catalog", catalog.root])
+    with pytest.raises(CheckFailed, match="unique_key"):
+        cli.main(["job", "check", "--catalog", catalog.root, "--strict"])
+    assert sum(values(catalog.read(tables.TABLE_CHECKS), "violations")) == 2
+
+
+def test_a_missing_option_is_named(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["job", "ingest", "--catalog", "anywhere"])
+    assert "required: --landing" in capsys.readouterr().err
