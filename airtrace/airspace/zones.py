@@ -68,14 +68,12 @@ def _zones_per_cell(zones: DataFrame) -> DataFrame:
     is_border = f"""exists(zone.edges,
         edge -> least(edge.south.lon, edge.north.lon) < longitude + {_GRID.degrees}D)"""
     corner = [f"{_GRID.start_of('_row')} AS latitude", f"{_GRID.start_of('_column')} AS longitude"]
+    entry = "struct(priority, zone_id, airport, IF(is_border, zone.edges, NULL) AS edges)"
     return (
         _GRID.cover(outlines)
         .selectExpr("*", *corner)
         .selectExpr("*", f"struct({in_the_way} AS edges) AS zone")
         .selectExpr("*", f"{is_border} AS is_border", f"{_ENCLOSED} AS is_inside")
-        .selectExpr(
-            *CELL,
-            """explode(IF(is_border OR is_inside, array(struct(
-                priority, zone_id, airport, IF(is_border, zone.edges, NULL) AS edges)), NULL)) AS zone""",
-        )
+        # A filter would be pushed below the projections, and compute the edges several times.
+        .selectExpr(*CELL, f"explode(IF(is_border OR is_inside, array({entry}), NULL)) AS zone")
     )

@@ -110,7 +110,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> object:
     arguments = {name: _argument(name, catalog, args) for name in args.takes}
     if args.command == "job":
         return args.function(catalog, **arguments)
-    return args.function(**arguments).start(catalog, args.every, args.batch_files).awaitTermination()
+    stream = args.function(**arguments)
+    return stream.start(catalog, args.every, args.batch_files).awaitTermination()
 
 
 def _argument(name: str, catalog: Catalog, args: argparse.Namespace) -> object:

@@ -157,14 +157,14 @@ class Timeline:
         has sliced already are not shuffled again.
         """
         window = self.in_slice
-        is_outermost = f"lag(_clock) OVER ({window}) IS NULL OR lead(_clock) OVER ({window}) IS NULL"
+        is_at_end = f"lag(_clock) OVER ({window}) IS NULL OR lead(_clock) OVER ({window}) IS NULL"
         pieces = (
             (rows if "_slice" in rows.columns else self.cut(rows)[0])
             .selectExpr("*", f"{label} AS label")
             .selectExpr(
                 "*",
                 f"{_continues(window, '_clock', '_clock', max_gap)} AS _continues",
-                f"_slice IS NOT NULL AND ({is_outermost}) AS _at_cut",
+                f"_slice IS NOT NULL AND ({is_at_end}) AS _at_cut",
             )
             .where("label IS NOT NULL OR _at_cut")
             .selectExpr("*", f"{_count_starts(window)} AS _piece")

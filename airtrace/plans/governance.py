@@ -50,6 +50,7 @@ def publish_layer_counts(catalog: Catalog) -> int:
         )
         for layer in COUNTED_LAYERS
     ]
-    stamped = reduce(DataFrame.unionByName, counts).withColumn("published_ts", F.current_timestamp())
+    layers = reduce(DataFrame.unionByName, counts)
+    stamped = layers.withColumn("published_ts", F.current_timestamp())
     with Load(catalog, "publish_layer_counts") as load:
         return load.append(tables.LAYER_COUNTS, stamped)

@@ -6,7 +6,7 @@ from airtrace.functions.time import from_epoch
 from airtrace.quality import checks, events, monitoring
 from airtrace.schemas import REPORT, REPORT_KEY
 from airtrace.sources.datasets import EXPORT_NAMES, read_raw, read_reports, read_table, table_path
-from airtrace.sources.tables import COUNTRIES, EVENT_LOG, RAW, SILVER
+from airtrace.sources.tables import COUNTRIES, EVENT_LOG, RAW, SILVER, Table
 
 
 def country_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +28,12 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows and the stored reports, as their files have them, against silver's schema."""
-    raw, stored = (
-        checks.schema_report(
-            spark.read.parquet(table_path(spark, data_dir, table)), REPORT, EXPORT_NAMES[table]
-        )
-        for table in (RAW, SILVER)
-    )
-    return raw.unionByName(stored)
+
+    def report_on(table: Table) -> DataFrame:
+        rows = spark.read.parquet(table_path(spark, data_dir, table)).drop(table.partition_column)
+        return checks.schema_report(rows, REPORT, EXPORT_NAMES[table])
+
+    return report_on(RAW).unionByName(report_on(SILVER))
 
 
 def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:

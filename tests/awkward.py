@@ -52,7 +52,7 @@ PLACES = [
 CHOICES = {
     "callsign": ["ONE1    "] * 8 + [" ONE1   ", "TWO2    ", "        ", "", None],
     "origin_country": ["Testland", "Testland", "TESTLAND", "Testland ", "", "Ré", "Ré"],
-    "baro_altitude": [None, -1000.0, -0.5, 3000.0, 3000.0, 3299.5, 3300.0, 3550.0, 15000.0, 15001.0],
+    "baro_altitude": [None, -1000, -0.5, 3000, 3000, 3299.5, 3300, 3550, 15000, 15001],
     "on_ground": [False, False, False, False, True, None],
     "velocity": [None, 0.0, 199.5, 200.0, 200.0, 200.25, 201.0, 400.0, 400.5],
     "true_track": [None, 0.0, 90.0, 180.0, 180.0, 270.0, 359.9],
@@ -88,8 +88,8 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> Path:
     return _write(
         folder,
         stored_states=[
-            report(address, seconds, **_state(chance), ingest_ts=at(seconds + chance.choice([1, 900])))
-            for address, seconds in _keys(chance)
+            report(address, time, **_state(chance), ingest_ts=at(time + chance.choice([1, 900])))
+            for address, time in _keys(chance)
         ],
         raw_states=raw,
         snapshots=_snapshots(chance, raw),

@@ -36,9 +36,9 @@ def simplified(track: list[tuple[float, float, float]], tolerance: float) -> lis
     """Recursive thinning of (seconds, longitude, latitude) points in time order."""
     if len(track) < 3:
         return track
-    first, last = np.array(track[0]), np.array(track[-1])
+    first, way = np.array(track[0]), np.subtract(track[-1], track[0])
     deviations = [
-        math.dist(point[1:], (first + (last - first) * (point[0] - first[0]) / (last - first)[0])[1:])
+        math.dist(point[1:], (first + way * (point[0] - first[0]) / way[0])[1:])
         for point in track[1:-1]
     ]
     if max(deviations) <= tolerance:

@@ -162,8 +162,9 @@ def test_published_results_are_the_distinct_events_with_outcomes(spark, datasets
             expectations
         FROM event_log WHERE event_type = 'flow_progress' AND expectations IS NOT NULL"""
     results = dq_publish(spark, datasets["awkward"])
-    assert_same_rows(results.drop("published_ts", "catalog"), run_sql(expected, datasets["awkward"]))
-    assert results.select("published_ts", "catalog").dropna().distinct().count() == 1
+    stamp = ("published_ts", "catalog")
+    assert_same_rows(results.drop(*stamp), run_sql(expected, datasets["awkward"]))
+    assert results.select(*stamp).dropna().distinct().count() == 1
 
 
 def test_layer_counts_are_published_if_there_is_no_event_log(catalog):

@@ -47,16 +47,17 @@ def test_worn_aircraft_get_higher_risks(spark, datasets):
 
 
 @pytest.mark.parametrize("output", LABEL_MODELS)
-def test_neither_later_reports_nor_held_out_outcomes_change_a_score(spark, datasets, catalog, output):
+def test_later_reports_and_held_out_outcomes_change_no_score(spark, datasets, catalog, output):
     folder, cutoff, moment = datasets["awkward"], at(3000), at(7017)
     reports = read_reports(spark, folder)
     labels = read_table(spark, folder, tables.LABELS).where(F.col("label_ts") <= moment)
-    outcomes = ("delay_minutes", "needs_maintenance")
-    unlabelled = labels.withColumns({o: F.when(labels.label_ts < cutoff, labels[o]) for o in outcomes})
+    is_early, outcomes = F.col("label_ts") < cutoff, ("delay_minutes", "needs_maintenance")
+    unlabelled = labels.withColumns({name: F.when(is_early, F.col(name)) for name in outcomes})
     until_then = reports.where(F.col("time_position") < moment)
 
+    train = LABEL_MODELS[output]
     knowing, blind = (
-        LABEL_MODELS[output](catalog, some, flight_features(seen), cutoff).select("label_id", output)
+        train(catalog, some, flight_features(seen), cutoff).select("label_id", output)
         for some, seen in ((labels, reports), (unlabelled, until_then))
     )
     assert_same_rows(knowing, blind)

@@ -57,8 +57,8 @@ def test_only_crowded_keys_are_split(spark, lopsided):
 def test_the_list_of_crowded_keys_is_bounded_however_many_keys_are_large(spark):
     rows = spark.range(100_000).selectExpr("IF(id % 3 = 0, -1, floor(sqrt(id))) AS key")
     crowds = find_crowds(rows, ["key"], above=1)
-    assert crowds.table.count() <= 4 * shuffle_tasks(spark)
-    assert crowds.table.count() == rows.groupBy("key").count().where(f"count > {crowds.limit}").count()
+    over_the_limit = rows.groupBy("key").count().where(f"count > {crowds.limit}")
+    assert crowds.table.count() == over_the_limit.count() <= 4 * shuffle_tasks(spark)
     assert crowds.limit <= rows.count() / (4 * shuffle_tasks(spark))
 
 
@@ -112,7 +112,7 @@ def test_histogram_medians_are_exact(spark, groups):
     histogram = [(n, *entry) for n, group in enumerate(groups) for entry in Counter(group).items()]
     rows = tuples(spark, histogram, key=LONG, value=DOUBLE, count=LONG)
     found = values(histogram_medians(rows, "key", "median"), "key", "median")
-    assert [median for _, median in found] == pytest.approx([*map(statistics.median, groups)], 1e-15)
+    assert dict(found) == pytest.approx(dict(enumerate(map(statistics.median, groups))), rel=1e-15)
 
 
 VERSIONS = st.dictionaries(st.integers(0, 12), st.none() | st.integers(0, 1), min_size=4)
@@ -167,7 +167,9 @@ def test_close_pairs_and_groups_at_the_poles_and_across_longitude_180(spark, cro
     assert [pair[:2] for pair in pairs] == list(expected)
     assert [pair[2] for pair in pairs] == pytest.approx(list(expected.values()), abs=1e-6)
     assert values(close_groups(reports, close), "icao24", "group_id", "group_size") == sorted(
-        (name, min(group), len(group)) for group in brute_force.components(expected) for name in group
+        (name, min(group), len(group))
+        for group in brute_force.components(expected)
+        for name in group
     )
 
 

@@ -63,7 +63,8 @@ def test_latency_percentiles_are_within_half_a_percent_in_rank(spark, folder):
         for percent in (50, 95, 99):
             lowest = max(math.floor((percent - 0.5) / 100 * len(latencies)), 1)
             highest = math.ceil((percent + 0.5) / 100 * len(latencies))
-            assert latencies[lowest - 1] - 1e-3 <= row[f"p{percent}"] <= latencies[highest - 1] + 1e-3
+            estimate = row[f"p{percent}"]
+            assert latencies[lowest - 1] - 1e-3 <= estimate <= latencies[highest - 1] + 1e-3
 
 
 def test_heavy_addresses_are_all_found_and_light_ones_never(spark, folder):

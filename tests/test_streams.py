@@ -27,7 +27,7 @@ MISHAPS = (stop_after_publishing, nullcontext, stop_before_seal, stop_after_seal
 
 
 def run_with_mishaps(spark, folder, data_dir, source, order, *stages) -> Catalog:
-    """Deliver a table in parts. After each, run the stages of streams, and restart those that fail."""
+    """Deliver a table in parts. After each, run the stages of streams, restarting stopped ones."""
     catalog = Catalog(spark, str(folder), {tables.AIRPORTS: export_path(data_dir, tables.AIRPORTS)})
     rows = pq.read_table(export_path(data_dir, source)).to_pylist()
     times = sorted({row[order] for row in rows})

@@ -1,4 +1,4 @@
-"""The track analyses that SQL can't state, against brute force or made-up flights of known truth."""
+"""The track analyses that SQL can't state, against brute force or made-up true flights."""
 
 import math
 import random
