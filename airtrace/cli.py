@@ -25,6 +25,7 @@ from airtrace.plans import (
 from airtrace.quality.events import Origin
 from airtrace.session import build_session
 from airtrace.sources.catalog import Catalog
+from airtrace.sources.dates import Dates
 from airtrace.sources.landing import FORMATS, Landing
 from airtrace.sources.tables import TABLES, Table
 from airtrace.streaming import layers, products, tracks
@@ -45,16 +46,16 @@ _JOBS = {
     "merge": (workflow.merge_delivery, "raw"),
     "load-strictly": (validation.load_strictly, "raw"),
     "current-flights": (flights.refresh_current_flights,),
-    "features": (features.refresh_features,),
-    "aircraft-sketches": (traffic.refresh_aircraft_sketches,),
-    "backfill-silver": (silver.backfill_silver,),
-    "backfill-congestion": (traffic.backfill_congestion,),
+    "features": (features.refresh_features, "dates"),
+    "aircraft-sketches": (traffic.refresh_aircraft_sketches, "dates"),
+    "backfill-silver": (silver.backfill_silver, "dates"),
+    "backfill-congestion": (traffic.backfill_congestion, "dates"),
     "count-rules": (governance.log_rule_outcomes,),
     "publish-quality": (governance.publish_quality_results,),
     "check": (health.check_tables, "strict"),
     "compact-raw": (compaction.compact_raw,),
     "train": (models.train_models, "cutoff"),
-    "score-features": (models.score_features,),
+    "score-features": (models.score_features, "dates"),
     "score-fleet": (models.score_fleet,),
 }
 _STREAMS = {
@@ -137,6 +138,8 @@ def _add_options_for(name: str, parser: argparse.ArgumentParser) -> None:
             add("--source", required=True, help="a Parquet file or folder with the rows")
         case "table":
             add("--table", required=True, type=_table, help="a name such as lookup.airports")
+        case "dates":
+            add("--dates", type=Dates.parse, metavar="FIRST..LAST", help="only these UTC dates")
         case "cutoff":
             add("--cutoff", required=True, type=_instant, help="the start of the held-out period")
         case "strict":

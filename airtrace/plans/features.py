@@ -7,14 +7,15 @@ from airtrace.functions.time import floor_time
 from airtrace.ml.features import REPORT_COLUMNS, WINDOW_SECONDS, flight_features
 from airtrace.session import materialize
 from airtrace.sources.catalog import Catalog
+from airtrace.sources.dates import Dates
 from airtrace.sources.loads import Load, clustered
 from airtrace.sources.tables import FEATURES, SILVER
 
 
-def refresh_features(catalog: Catalog) -> int:
-    """Rebuild the features from all of silver, replacing each date. Returns the number of rows."""
+def refresh_features(catalog: Catalog, dates: Dates | None = None) -> int:
+    """Rebuild the features of some dates of silver, or of all. Returns the number of rows."""
     with Load(catalog, "features") as load:
-        features = flight_features(catalog.read(SILVER))
+        features = flight_features(catalog.read_events(SILVER, dates))
         return load.replace_dates(FEATURES, clustered(features, FEATURES))
 
 

@@ -8,6 +8,7 @@ from airtrace.ml.linear import LinearModel
 from airtrace.ml.store import load_model, save_model
 from airtrace.sources import tables
 from airtrace.sources.catalog import Catalog
+from airtrace.sources.dates import Dates
 from airtrace.sources.loads import Load
 
 
@@ -24,11 +25,12 @@ def train_models(catalog: Catalog, cutoff: datetime) -> None:
         train_congestion_forecast(catalog, reports, catalog.read(tables.AIRPORTS), cutoff)
 
 
-def score_features(catalog: Catalog) -> int:
+def score_features(catalog: Catalog, dates: Dates | None = None) -> int:
     """Score every complete feature row with the saved outlier model. Returns their number."""
     model = load_model(catalog, outliers.MODEL_NAME, outliers.OutlierModel)
     with Load(catalog, "score_features") as load:
-        return load.replace_dates(tables.OUTLIER_SCORES, model.score(catalog.read(tables.FEATURES)))
+        scores = model.score(catalog.read_events(tables.FEATURES, dates))
+        return load.replace_dates(tables.OUTLIER_SCORES, scores)
 
 
 def score_fleet(catalog: Catalog) -> int:

@@ -7,19 +7,23 @@ from airtrace.products.congestion import MAJOR_AIRPORTS, Box, congestion, near_a
 from airtrace.products.traffic import aircraft_sketches
 from airtrace.quality.checks import misaligned_windows, require_none
 from airtrace.sources.catalog import Catalog
+from airtrace.sources.dates import Dates
 from airtrace.sources.loads import Load, clustered
 from airtrace.sources.tables import AIRCRAFT_SKETCHES, CONGESTION, RAW, SILVER
 
 
-def backfill_congestion(catalog: Catalog, boxes: Sequence[Box] = MAJOR_AIRPORTS) -> None:
+def backfill_congestion(
+    catalog: Catalog, dates: Dates | None = None, boxes: Sequence[Box] = MAJOR_AIRPORTS
+) -> None:
     """Recompute congestion from raw history, with the late rows that the stream had to drop."""
+    reports = to_silver(catalog.read_events(RAW, dates))
     with Load(catalog, "backfill_congestion") as load:
-        load.upsert(CONGESTION, congestion(near_airports(to_silver(catalog.read(RAW)), boxes)))
+        load.upsert(CONGESTION, congestion(near_airports(reports, boxes)))
         require_none(misaligned_windows(load.staged(CONGESTION)), "A window is off the minute")
 
 
-def refresh_aircraft_sketches(catalog: Catalog) -> int:
+def refresh_aircraft_sketches(catalog: Catalog, dates: Dates | None = None) -> int:
     """Store a sketch of the aircraft per country and hour. Returns the number of sketches."""
     with Load(catalog, "aircraft_sketches") as load:
-        sketches = aircraft_sketches(catalog.read(SILVER))
+        sketches = aircraft_sketches(catalog.read_events(SILVER, dates))
         return load.replace_dates(AIRCRAFT_SKETCHES, clustered(sketches, AIRCRAFT_SKETCHES))

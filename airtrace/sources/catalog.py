@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from airtrace.functions.time import MICROS, utc_date
 from airtrace.schemas import BOOLEAN, struct
+from airtrace.sources.dates import Dates
 from airtrace.sources.files import Files
-from airtrace.sources.tables import TABLES, Table
+from airtrace.sources.tables import RAW, TABLES, Table
 
 # Compacted files get one such column, followed by a job's name, per stream that has read them.
 READ_BY = "_read_by_"
@@ -76,6 +78,21 @@ class Catalog:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self.empty(table)
 
+    def read_events(self, table: Table, dates: Dates | None) -> DataFrame:
+        """The rows of a dated table whose event time falls on `dates`; without those, all rows."""
+        if dates is None:
+            return self.read(table)
+        start, end = dates.epoch_seconds
+        if table is RAW:
+            # Raw rows are filed by arrival, however late, so only file statistics can prune them.
+            return self.read(RAW).where(f"time_position >= {start}D AND time_position < {end}D")
+        if table in self.mounts or not self.exists(table):
+            time = table.dated_by
+            return self.read(table).where(
+                f"{time} >= timestamp_seconds({start}) AND {time} < timestamp_seconds({end})"
+            )
+        return self.read_dates(table, [date for date in self.partitions(table) if date in dates])
+
     def read_period(self, table: Table, times: DataFrame, margin_seconds: int = 0) -> DataFrame:
         """The rows of a dated table in the period that a one-column frame of timestamps covers.
 
@@ -126,10 +143,18 @@ class Catalog:
         )
 
     def create_views(self) -> list[str]:
-        """Make the existing tables available to SQL, `gold.last_seen` as `gold_last_seen`."""
+        """Make the existing tables available to SQL, `gold.last_seen` as `gold_last_seen`.
+
+        Dated tables also get their `event_date` or `ingest_date`, on which filters skip folders.
+        """
         views = {name.replace(".", "_"): t for name, t in TABLES.items() if self.exists(t)}
         for view, table in views.items():
-            self.read(table).createOrReplaceTempView(view)
+            if table.dated_by and table not in self.mounts:
+                schema = struct(table.schema, **{table.partition_column: DateType()})
+                rows = self.spark.read.schema(schema).parquet(self.path(table))
+            else:
+                rows = self.read(table)
+            rows.createOrReplaceTempView(view)
         return sorted(views)
 
     def scan(self, table: Table, *paths: str) -> DataFrame:

@@ -7,7 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airtrace.session import session_defaults
+from airtrace.session import (
+    SHUFFLE_TASKS_SETTING,
+    session_defaults,
+    session_settings,
+    shuffle_tasks,
+)
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.landing import Landing
 from airtrace.sources.loads import Load
@@ -31,13 +36,15 @@ class StreamJob:
     """A source, a streaming transformation, and what to do with each batch of its output.
 
     The job's `name` is that of its checkpoint. Batches reach `write` already computed, so
-    `transform` is the place to drop the rows and columns that are not needed.
+    `transform` is the place to drop the rows and columns that are not needed. Spark commits one
+    state store per shuffle task and batch, so a job with little state sets `max_state_stores`.
     """
 
     name: str
     source: Table | Landing
     write: Callable[[DataFrame, Load], object]
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    max_state_stores: int | None = None
 
     def start(
         self, catalog: Catalog, every_seconds: int | None = None, batch_files: int | None = None
@@ -60,7 +67,9 @@ class StreamJob:
         trigger = {"availableNow": True}
         if every_seconds is not None:
             trigger = {"processingTime": f"{every_seconds} seconds"}
-        with session_defaults(catalog.spark, _STREAM_SETTINGS):
+        spark, tasks = catalog.spark, shuffle_tasks(catalog.spark)
+        stores = {SHUFFLE_TASKS_SETTING: str(min(tasks, self.max_state_stores or tasks))}
+        with session_defaults(spark, _STREAM_SETTINGS), session_settings(spark, stores):
             return (
                 self.transform(self._read(catalog, batch_files))
                 .writeStream.foreachBatch(publish)
@@ -95,9 +104,8 @@ def drain(catalog: Catalog, *jobs: StreamJob) -> None:
 
 
 def _log_progress(job: StreamJob, query: StreamingQuery) -> None:
-    if log.isEnabledFor(logging.INFO):
-        batches = query.recentProgress
-        read = sum(batch.numInputRows for batch in batches)
-        states = (state for batch in batches for state in batch.stateOperators)
-        closed = sum(state.numRowsDroppedByWatermark for state in states)
-        log.info("%s scanned %d rows; %d updates came too late", job.name, read, closed)
+    batches = query.recentProgress
+    log.info("%s scanned %d rows", job.name, sum(batch.numInputRows for batch in batches))
+    states = (state for batch in batches for state in batch.stateOperators)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%s dropped %d updates that came too late", job.name, dropped)

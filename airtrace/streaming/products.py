@@ -62,7 +62,9 @@ def congestion_stream(boxes: Sequence[Box] = MAJOR_AIRPORTS, lateness: int = LAT
     def write(batch: DataFrame, load: Load) -> None:
         load.upsert(tables.CONGESTION, batch)
 
-    return StreamJob("congestion_stream", tables.SILVER, write, transform)
+    return StreamJob(
+        "congestion_stream", tables.SILVER, write, transform, max_state_stores=len(boxes)
+    )
 
 
 def closed_features_stream(lateness: int = LATENESS) -> StreamJob:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from airtrace import Catalog, build_session
-from airtrace.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, session_defaults
+from airtrace.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, session_settings
 from tests.awkward import write_awkward_dataset, write_empty_dataset
 
 
@@ -46,5 +46,5 @@ def catalog(spark, tmp_path) -> Catalog:
 @pytest.fixture
 def tight_limits(spark):
     """Makes small tables take the paths of huge ones: keys are cut, and lookups are shuffled."""
-    with session_defaults(spark, {TASK_ROWS_SETTING: "10", BROADCAST_ROWS_SETTING: "2"}):
+    with session_settings(spark, {TASK_ROWS_SETTING: "10", BROADCAST_ROWS_SETTING: "2"}):
         yield

@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
+from airtrace import Catalog
 from airtrace.functions.time import DAY
 from airtrace.ml.features import flight_features
 from airtrace.plans import compaction, features, flights, governance, silver, traffic, validation
@@ -16,6 +17,7 @@ from airtrace.plans.workflow import refresh_silver
 from airtrace.quality.checks import CheckFailed
 from airtrace.schemas import RAW_STATE
 from airtrace.sources import tables
+from airtrace.sources.dates import Dates
 from airtrace.sources.loads import Load
 from airtrace.sources.tables import CURRENT_FLIGHTS, FEATURES, RAW, SILVER
 from tests.comparison import assert_same_rows, run_sql
@@ -62,6 +64,18 @@ def test_a_backfill_replaces_the_dates_that_it_rebuilds(catalog):
         assert values(catalog.read(tables.REJECTED), "icao24") == ["b"]
 
 
+def test_a_rebuild_of_some_dates_takes_their_late_rows_and_leaves_other_dates_alone(catalog):
+    append(catalog, RAW, [raw_row("a", seconds, 3 * DAY) for seconds in (-1e-6, 0, DAY - 1, DAY)])
+    assert silver.backfill_silver(catalog, Dates.parse("2025-03-11")) == 2
+    assert silver.backfill_silver(catalog, Dates.parse("2025-03-01..2025-03-10")) == 1
+    assert values(catalog.read(SILVER), "time_position") == [-1e-6, 0, DAY - 1]
+
+    elsewhere = Catalog(catalog.spark, f"{catalog.root}-mounting", {SILVER: catalog.path(SILVER)})
+    for target in (catalog, elsewhere):
+        features.refresh_features(target, Dates.parse("2025-03-11..2025-03-31"))
+        assert values(target.read(FEATURES), "feature_ts") == [0, DAY - 300]
+
+
 def test_a_backfill_empties_a_date_on_which_nothing_is_left(catalog):
     append(catalog, SILVER, [report("a", 5)])
     append(catalog, tables.REJECTED, [report("b", -5)])

@@ -39,6 +39,16 @@ def test_reading_a_period_opens_no_other_date(spark, catalog):
     assert all("2025-03-11" in path for path in period.inputFiles())
 
 
+def test_sql_views_skip_folders_by_date(spark, catalog, capsys):
+    append(catalog, SILVER, [report("yesterday", -5), report("today", 5)])
+    catalog.files.make_folder(catalog.path(ANOMALY_FEED))
+    assert catalog.create_views() == ["gold_anomaly_feed", "silver_clean_states"]
+    today = spark.sql("SELECT icao24 FROM silver_clean_states WHERE event_date = '2025-03-11'")
+    assert values(today, "icao24") == ["today"]
+    today.explain("formatted")
+    assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
+
+
 def test_an_upsert_rewrites_only_the_dates_on_which_it_replaces_a_row(spark, catalog):
     append(catalog, SILVER, [report("a", -5), report("a", 5), report("b", 5)])
     day_before = data_files(catalog.partition_folder(SILVER, "2025-03-10"))

@@ -12,7 +12,7 @@ from airtrace.ml.store import load_model, load_quality
 from airtrace.plans import models
 from airtrace.plans.features import refresh_features
 from airtrace.plans.flights import refresh_current_flights
-from airtrace.schemas import AIRPORT
+from airtrace.schemas import AIRPORT, LABEL
 from airtrace.sources import tables
 from airtrace.sources.datasets import export_path, read_reports, read_table
 from airtrace.statements import statement
@@ -65,6 +65,18 @@ def test_later_reports_and_held_out_outcomes_change_no_score(spark, datasets, ca
     assert np.isfinite(values(blind, output)).all()
 
 
+@pytest.mark.parametrize(("output", "mean"), [("predicted_delay", 1.5), ("risk", 0.25)])
+def test_without_any_report_a_model_predicts_the_training_mean(spark, catalog, output, mean):
+    rows = [
+        {"label_id": n, "icao24": "silent", "label_ts": at(n)}
+        | {"delay_minutes": n % 4, "needs_maintenance": n % 4 == 0}
+        for n in range(42)
+    ]
+    labels, features = frame(spark, rows, LABEL), flight_features(frame(spark, []))
+    scores = values(LABEL_MODELS[output](catalog, labels, features, at(40)), output)
+    assert scores == pytest.approx([mean, mean], abs=1e-3)
+
+
 def test_congestion_is_forecast_better_than_by_each_airports_mean(spark, datasets):
     slots = run_sql(
         """

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from airtrace import Catalog, Landing
 from airtrace.quality.events import Origin
+from airtrace.session import SHUFFLE_TASKS_SETTING, session_settings, shuffle_tasks
 from airtrace.sources import tables
 from airtrace.sources.datasets import export_path
 from airtrace.sources.tables import RAW, SILVER
@@ -117,13 +118,12 @@ def test_a_context_keeps_only_the_last_quarter_hour(streamed):
 
 
 def test_a_minute_takes_late_reports_until_it_is_closed(catalog, caplog):
-    caplog.set_level("INFO", logger="airtrace")
     for batch in ([0, 659], [30], [660], [45, 61]):
         append(catalog, SILVER, [report("a", seconds, **AT_JFK) for seconds in batch])
         append(catalog, SILVER, [report("far from any box", 9000 + batch[0])])
         drain(catalog, products.congestion_stream())
     assert values(catalog.read(tables.CONGESTION), "window_start", "flight_count") == [(0, 2)]
-    assert caplog.messages[-1].endswith("1 updates came too late")
+    assert "congestion_stream dropped 1 updates that came too late" in caplog.messages
 
 
 def test_nothing_is_remembered_of_closed_windows_and_legs(catalog):
@@ -140,6 +140,15 @@ def test_nothing_is_remembered_of_closed_windows_and_legs(catalog):
         assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_congestion_needs_no_more_state_stores_than_airports(spark, catalog):
+    append(catalog, SILVER, [report("a", 0, **AT_JFK)])
+    with session_settings(spark, {SHUFFLE_TASKS_SETTING: "4000"}):
+        query = products.congestion_stream().start(catalog)
+        assert shuffle_tasks(spark) == 4000
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numStateStoreInstances == 4
+
+
 def test_a_leg_closes_at_twenty_minutes_and_an_alert_just_after(catalog):
     alerts = []
     for batch in ([report("a", 0), report("clock", 1200)], [report("clock", 1200.000001)]):

@@ -7,7 +7,7 @@ import pytest
 
 from airtrace.operators.timeline import Timeline
 from airtrace.schemas import LONG, STRING, TIMESTAMP, struct
-from airtrace.session import TASK_ROWS_SETTING, session_defaults
+from airtrace.session import TASK_ROWS_SETTING, session_settings
 from tests.rows import at, frame, values
 
 SCHEMA = struct(key=STRING, time_position=TIMESTAMP, value=LONG)
@@ -39,7 +39,7 @@ def rows(spark, request):
         for key, history in HISTORIES.items()
         for second, value in history
     ]
-    with session_defaults(spark, {TASK_ROWS_SETTING: request.param}):
+    with session_settings(spark, {TASK_ROWS_SETTING: request.param}):
         yield frame(spark, flat, SCHEMA)
 
 
@@ -119,7 +119,7 @@ def test_no_slice_stays_crowded_even_if_a_key_comes_in_a_burst(spark):
         "IF(id % 3 = 0, 'busy', string(id % 500)) AS key",
         "timestamp_micros(IF(id = 0, 0, 1700000000000000 + id)) AS time_position",
     )
-    with session_defaults(spark, {TASK_ROWS_SETTING: "1000"}):
+    with session_settings(spark, {TASK_ROWS_SETTING: "1000"}):
         sizes = BY_KEY.sliced(skewed).groupBy("key", "_slice").count()
     assert max(values(sizes, "count")) <= 1000
     assert set(values(sizes.where("_slice IS NOT NULL"), "key")) == {"busy"}

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from airtrace.schemas import AIRPORT
-from airtrace.session import TASK_ROWS_SETTING, session_defaults
+from airtrace.session import TASK_ROWS_SETTING, session_settings
 from airtrace.sources.datasets import read_reports
 from airtrace.statements import statement
 from airtrace.tracks import queries
@@ -72,7 +72,7 @@ def test_simplification_keeps_what_the_recursion_keeps(spark, task_rows):
         tracks[row["icao24"], row["callsign"]].append(point)
     nameless = [report("blank", 0, callsign="   "), report("blank", 1, callsign=None)]
 
-    with session_defaults(spark, {TASK_ROWS_SETTING: task_rows}):
+    with session_settings(spark, {TASK_ROWS_SETTING: task_rows}):
         kept = simplify(frame(spark, rows + nameless))
     assert values(kept, "icao24", "callsign", "time_position", "longitude", "latitude") == sorted(
         (*key, *point)
