@@ -14,8 +14,12 @@ from airtrace.sources.tables import HOURLY_RULE_COUNTS, RAW
 from airtrace.streaming.jobs import StreamJob, drain
 from airtrace.streaming.layers import bronze_stream, dedup_stream, punctual_stream
 
-MIN_FILE_BYTES = 16 * 1024 * 1024
-MAX_FILE_BYTES = 256 * 1024 * 1024
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+# A date that would fit into fewer files is still shared by so many tasks, if each gets a piece.
+_MIN_TASKS = 8
+_PIECE_BYTES = 4 * 1024 * 1024
 
 # A long history is published in several loads, so that a stop loses little work.
 _DATES_PER_LOAD = 31
@@ -53,13 +57,12 @@ def compact_raw(catalog: Catalog, readers: list[StreamJob] | None = None) -> lis
 
 
 def _target_file_counts(catalog: Catalog) -> dict[str, int]:
-    """For each fragmented date, one file per core, as far as the limits on file size allow."""
-    cores = catalog.spark.sparkContext.defaultParallelism
+    """How many files each fragmented date should have."""
     targets = {}
     for date in catalog.partitions(RAW):
         files, size = catalog.files.usage(catalog.partition_folder(RAW, date))
-        target = max(1, math.ceil(size / MAX_FILE_BYTES), min(cores, size // MIN_FILE_BYTES))
-        if files >= 2 * target and size < files * MIN_FILE_BYTES:
+        target = max(1, math.ceil(size / TARGET_FILE_BYTES), min(_MIN_TASKS, size // _PIECE_BYTES))
+        if files >= 2 * target and size < files * SMALL_FILE_BYTES:
             targets[date] = target
     return targets
 

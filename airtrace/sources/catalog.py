@@ -164,8 +164,9 @@ class Catalog:
         return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def empty(self, table: Table) -> DataFrame:
+        """No rows, in a form that lets Spark drop the joins and unions with them from its plans."""
         columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema]
-        return self.spark.range(0).selectExpr(*columns).limit(0)
+        return self.spark.range(1).selectExpr(*columns).where("false")
 
 
 def as_stream_source(spark: SparkSession, path: str) -> str:

@@ -104,7 +104,8 @@ def punctual_stream(lateness: int = LATENESS) -> StreamJob:
     """
 
     def write(batch: DataFrame, load: Load) -> None:
-        carried = load.catalog.read_or_empty(tables.NEWEST_POSITION).agg(F.max("newest")).scalar()
+        state = load.catalog.read_or_empty(tables.NEWEST_POSITION)
+        carried = state.agg(F.max("newest")).scalar()
         arrivals = batch.groupBy("ingest_ts").agg(F.max("time_position_ts").alias("newest"))
         arrivals = materialize(
             Timeline((), "unix_micros(ingest_ts)", slice_length=10 * MINUTE * MICROS)
@@ -122,7 +123,7 @@ def punctual_stream(lateness: int = LATENESS) -> StreamJob:
         )
         load.append(tables.PUNCTUAL_STATES, judged.where("NOT is_late"))
         load.append(tables.ARRIVALS, counts)
-        newest = arrivals.selectExpr("max(greatest(newest, newest_before)) AS newest")
+        newest = state.unionByName(arrivals.select("newest")).selectExpr("max(newest) AS newest")
         load.overwrite(tables.NEWEST_POSITION, newest)
 
     return StreamJob("punctual_stream", tables.RAW, write, usable)

@@ -21,39 +21,45 @@ _ROUTE = ["origin", "destination"]
 _FLIGHT = [*TRACK_KEY, "departure_ts"]
 _SHAPE = [*_ROUTE, "bow", "bend"]
 
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_NORMAL_QUARTILE_RANGE = 1.349
+
 
 @dataclass(frozen=True)
 class Corridors:
     """What makes a corridor.
 
-    Its half-width is a share of the route's length, but at least `min_half_width_km`. It needs
-    `min_flights`, and `min_share` of the route's flights, which bounds the corridors per route.
+    Flights have the same shape if they differ by no more than a leeway, which is a share of the
+    route's length. A corridor needs `min_flights` of one shape, and `min_share` of the route's
+    flights, which bounds the corridors per route. It reaches `spreads` standard deviations of its
+    own flights to either side, or the leeway if that is more.
     """
 
     stations: int = 8
-    half_width_share: float = 0.06
-    min_half_width_km: float = 15
+    leeway_share: float = 0.06
+    min_leeway_km: float = 15
     min_flights: int = 3
     min_share: float = 0.1
+    spreads: float = 3
 
     def profiles(self, reports: DataFrame, trips: DataFrame, airports: DataFrame) -> DataFrame:
         """Each flight's median `offset_km` to the right of the direct line, per `station`."""
         outward = ("origin_lat", "origin_lon", "latitude", "longitude")
         along = f"{EARTH_RADIUS_KM} * atan2(sin(arc) * cos(veer), cos(arc)) / length_km"
         station = f"int(least(greatest({self.stations} * {along}, 0), {self.stations - 1}))"
-        half_width = f"greatest({self.half_width_share} * length_km, {self.min_half_width_km})"
+        leeway = f"greatest({self.leeway_share} * length_km, {self.min_leeway_km})"
         offset = f"{EARTH_RADIUS_KM} * asin(sin(arc) * sin(veer))"
         return (
             _in_flight(reports, _with_direct_line(trips, airports))
             .withColumn("arc", great_circle_km(*outward) / EARTH_RADIUS_KM)
             .withColumn("veer", bearing(*outward) - F.col("course"))
-            .selectExpr("*", f"{half_width} AS half_width_km", f"{station} AS station")
-            .groupBy(*_FLIGHT, *_ROUTE, "half_width_km", "station")
+            .selectExpr("*", f"{leeway} AS leeway_km", f"{station} AS station")
+            .groupBy(*_FLIGHT, *_ROUTE, "leeway_km", "station")
             .agg(F.expr(f"percentile_approx({offset}, 0.5, 100) AS offset_km"))
         )
 
     def learn(self, profiles: DataFrame) -> DataFrame:
-        """Each corridor's `centre_km` per station. A route's busiest is `corridor` 1."""
+        """Each corridor's `centre_km` and `half_width_km` per station. The busiest is number 1."""
         shapes = materialize(self._shapes(profiles))
         counts = shapes.groupBy(*_SHAPE).count()
         totals = counts.selectExpr(
@@ -71,30 +77,32 @@ class Corridors:
             .select(*_SHAPE, "corridor_flights")
             .selectExpr("*", f"row_number() OVER ({busiest_first}) AS corridor")
         )
+        quartiles = "percentile_approx(offset_km, array(0.25, 0.5, 0.75))"
+        spread = f"({quartiles}[2] - {quartiles}[0]) / {_NORMAL_QUARTILE_RANGE}"
+        half_width = f"greatest({self.spreads} * {spread}, max(leeway_km))"
         return (
             lookup_join(shapes, materialize(_to_adjacent_shapes(peaks)), _SHAPE)
             .selectExpr("*", "inline(profile)")
             .groupBy(*_ROUTE, "corridor", "corridor_flights", "station")
-            .agg(F.percentile_approx("offset_km", 0.5).alias("centre_km"))
+            .agg(F.expr(f"{quartiles}[1] AS centre_km"), F.expr(f"{half_width} AS half_width_km"))
         )
 
     def assign(self, trips: DataFrame, profiles: DataFrame, corridors: DataFrame) -> DataFrame:
-        """Every flight with its nearest `corridor`, and whether it left it anywhere.
+        """Every flight with the nearest `corridor` that it stayed in; a stray with the nearest one.
 
-        These are null for a flight that can't be judged, as its route has no corridor.
+        These are null for a flight that has none to compare with on its route.
         """
         deviations = (
             lookup_join(profiles, materialize(corridors), [*_ROUTE, "station"])
-            .groupBy(*_FLIGHT, "half_width_km", "corridor", "corridor_flights")
-            .agg(F.expr("max(abs(offset_km - centre_km)) AS deviation_km"))
+            .groupBy(*_FLIGHT, "corridor", "corridor_flights")
+            .agg(
+                F.expr("max(abs(offset_km - centre_km)) AS deviation_km"),
+                F.expr("bool_or(abs(offset_km - centre_km) > half_width_km) AS is_stray"),
+            )
         )
-        nearest = first_per_key(deviations, _FLIGHT, ["deviation_km", "corridor"])
-        return trips.join(nearest, _FLIGHT, "left").selectExpr(
-            *trips.columns,
-            "corridor",
-            "corridor_flights",
-            "deviation_km",
-            "deviation_km > half_width_km AS is_stray",
+        best = first_per_key(deviations, _FLIGHT, ["is_stray", "deviation_km", "corridor"])
+        return trips.join(best, _FLIGHT, "left").select(
+            *trips.columns, "corridor", "corridor_flights", "deviation_km", "is_stray"
         )
 
     def _shapes(self, profiles: DataFrame) -> DataFrame:
@@ -113,18 +121,18 @@ class Corridors:
                 sum(offset_km * {wave}) * sum({other} * {other})
                     - sum(offset_km * {other}) * sum({wave} * {other}),
                 sum({wave} * {wave}) * sum({other} * {other}) - pow(sum({wave} * {other}), 2))"""
-            # A cell and its two neighbours together are as wide as a corridor.
-            return f"floor({weight} / (half_width_km * 2 / 3) + 0.5)"
+            # A cell and its two neighbours together span the leeway to either side.
+            return f"floor({weight} / (leeway_km * 2 / 3) + 0.5)"
 
         return (
-            waves.groupBy(*_FLIGHT, *_ROUTE, "half_width_km")
+            waves.groupBy(*_FLIGHT, *_ROUTE, "leeway_km")
             .agg(
                 F.expr(f"IF(count(*) > 1, {cell('half', 'whole')}, NULL) AS bow"),
                 F.expr(f"IF(count(*) > 1, {cell('whole', 'half')}, NULL) AS bend"),
                 F.expr("collect_list((station, offset_km)) AS profile"),
             )
             .where(f"2 * size(profile) >= {self.stations}")
-            .select(*_SHAPE, "profile")
+            .select(*_SHAPE, "leeway_km", "profile")
         )
 
 

@@ -54,7 +54,7 @@ def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centre lines of each route's usual corridors, as offsets from the direct line."""
+    """The centre line and width of each route's usual corridors, measured from the direct line."""
     reports, airports = _reports_and_airports(spark, data_dir)
     corridors = Corridors()
     trips = materialize(movements.flights(reports, airports))

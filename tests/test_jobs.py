@@ -1,10 +1,11 @@
 """What the batch jobs do to their tables: on reruns, on missing input and on bad input."""
 
+from contextlib import nullcontext, suppress
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from airtrace import Catalog
 from airtrace.functions.time import DAY
@@ -246,8 +247,10 @@ def test_a_compaction_that_changed_a_row_is_not_published(catalog, fragments, mo
     assert_same_rows(catalog.read(RAW), fragments)
 
 
-def test_bronze_gets_no_compacted_row_twice(catalog, fragments):
-    refresh_silver(catalog)
+@pytest.mark.parametrize("first_run", [nullcontext, stop_before_seal])
+def test_bronze_gets_no_compacted_row_twice(catalog, fragments, first_run):
+    with suppress(StreamingQueryException), first_run():
+        refresh_silver(catalog)
     append(catalog, RAW, [raw_row("before", 10)])
     compaction.compact_raw(catalog)
     append(catalog, RAW, [raw_row("after", 20)])

@@ -15,6 +15,7 @@ from airtrace.operators.joins import lookup_join
 from airtrace.products.flights import current_flights
 from airtrace.session import CHECKPOINT_SETTING, checkpoint_folder, scratch_folder
 from airtrace.sources.datasets import landed_snapshots, read_raw, read_reports
+from airtrace.sources.tables import SILVER
 
 QUERIES = named_queries()
 
@@ -100,6 +101,12 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark):
     assert "BroadcastExchange" not in large
 
 
+def test_a_table_that_is_not_there_yet_costs_no_join(spark, folder, catalog):
+    nothing = catalog.read_or_empty(SILVER)
+    merged = read_reports(spark, folder).join(nothing, "icao24", "left_anti").unionByName(nothing)
+    assert steps(merged) == steps(read_reports(spark, folder))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark)
 

@@ -159,6 +159,23 @@ def test_a_leg_closes_at_twenty_minutes_and_an_alert_just_after(catalog):
     assert alerts == [[], ["a"]]
 
 
+def test_the_cutoff_outlasts_a_batch_without_usable_rows(catalog):
+    for row in (raw_row("a", 1000, 1000), raw_row(None, 0, 1060), raw_row("late", 400, 1120)):
+        append(catalog, RAW, [row])
+        drain(catalog, layers.punctual_stream())
+    arrivals = values(catalog.read(tables.ARRIVALS), "ingest_ts", "cutoff_ts", "late_rows")
+    assert arrivals == [(1000, None, 0), (1120, 400, 1)]
+
+
+def test_batches_of_only_replays_or_only_bad_rows_add_nothing_to_silver(catalog):
+    for row in (raw_row("a", 0), raw_row("a", 0), raw_row("a", 0, time_position=1e300)):
+        append(catalog, RAW, [row])
+    for job in (layers.bronze_stream(ORIGIN), layers.silver_stream(ORIGIN)):
+        job.start(catalog, batch_files=1).awaitTermination()
+    assert values(catalog.read(SILVER), "icao24") == ["a"]
+    assert len(set(values(catalog.read(tables.EVENT_LOG), "event_id"))) == 2 * 3
+
+
 def test_dedup_emits_each_key_once_and_forgets_old_ones(catalog):
     for batch in ([0, 0, 100], [100, 700], [0, 50, 100, 101, 700]):
         append(catalog, RAW, [raw_row("a", seconds) for seconds in batch])

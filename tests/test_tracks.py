@@ -199,9 +199,11 @@ def test_corridors_are_learned_per_route_and_strays_are_flagged(spark):
         *(trip(f"southern{n}", 0, -1.5 - 0.03 * n) for n in range(4)),
         trip("stray", 0, 4.0),
         trip("only one on its route", 0, 0.0, north=5.0),
+        *(trip("widely scattered", 7200 * n, 0.1 * n - 0.8, north=-5.0) for n in range(17)),
     ]
     reports = frame(spark, noisy((row for rows in trips for row in rows), metres=500))
-    airports = frame(spark, [airport("A", 0, 0), airport("B", 0, 10), airport("C", 5, 10)], AIRPORT)
+    places = {"A": (0, 0), "B": (0, 10), "C": (5, 10), "D": (-5, 10)}
+    airports = frame(spark, (airport(code, *place) for code, place in places.items()), AIRPORT)
 
     corridors, flown = Corridors(), flights(reports, airports)
     profiles = corridors.profiles(reports, flown, airports)
@@ -212,6 +214,7 @@ def test_corridors_are_learned_per_route_and_strays_are_flagged(spark):
         ("only one on its route", None, None),
         *((f"southern{n}", 2, False) for n in range(4)),
         ("stray", 1, True),
+        *[("widely scattered", 1, False)] * 17,
     ]
-    widest = values(learned.where("station = 4"), "corridor", "centre_km")
+    widest = values(learned.where("destination = 'B' AND station = 4"), "corridor", "centre_km")
     assert widest == [(1, pytest.approx(-172, abs=10)), (2, pytest.approx(169, abs=10))]
