@@ -1,6 +1,8 @@
 """A latitude-longitude grid, which turns "lies in this shape" into an equi-join on cells."""
 
+import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,12 @@ class Grid:
 
     degrees: float
 
+    @classmethod
+    def fitting(cls, shapes: DataFrame, finest: float, cells: int = 50_000) -> Self:
+        """The finest grid on which the bounds of all `shapes` have an area of so many `cells`."""
+        area = shapes.selectExpr("sum((max_lat - min_lat) * (max_lon - min_lon))").first()[0]
+        return cls(2.0 ** math.ceil(math.log2(max(finest, math.sqrt((area or 0) / cells)))))
+
     def index_of(self, coordinate: str) -> str:
         return f"int(floor(({coordinate}) / {self.degrees}D))"
 

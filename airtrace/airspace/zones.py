@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from airtrace.airspace.grid import CELL, Grid
 from airtrace.session import materialize
 
-_GRID = Grid(0.125)
+# Cells are larger than this where the zones are, say, whole airspace sectors.
+_FINEST_DEGREES = 0.125
 
 # Edges run from south to north. This is positive if the report is to the west of an edge's line.
 _SIDE = """(edge.north.lon - edge.south.lon) * (latitude - edge.south.lat)
@@ -27,9 +28,9 @@ _WEIGHT = "coalesce(array_size(zone.edges), 1)"
 
 def in_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per report and zone that contains it, with `zone_id` and `airport`."""
-    index = materialize(_zones_per_cell(zones))
+    grid, index = _zones_per_cell(zones)
     return (
-        _GRID.look_up(reports, index, weight=_WEIGHT)
+        grid.look_up(reports, materialize(index), weight=_WEIGHT)
         .where(_IN_ZONE)
         .selectExpr("* EXCEPT (zone)", "zone.zone_id", "zone.airport")
     )
@@ -37,19 +38,18 @@ def in_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
 
 def with_zone(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the `zone_id` and `airport` of the containing zone with the lowest priority, then id."""
-    index = materialize(
-        _zones_per_cell(zones)
-        .groupBy(*CELL)
-        .agg(F.expr("sort_array(collect_list(zone)) AS zones"), F.expr(f"sum({_WEIGHT}) AS _edges"))
+    grid, entries = _zones_per_cell(zones)
+    index = entries.groupBy(*CELL).agg(
+        F.expr("sort_array(collect_list(zone)) AS zones"), F.expr(f"sum({_WEIGHT}) AS _edges")
     )
     return (
-        _GRID.look_up(reports, index, "left", weight="_edges")
+        grid.look_up(reports, materialize(index), "left", weight="_edges")
         .selectExpr(*reports.columns, f"get(filter(zones, zone -> {_IN_ZONE}), 0) AS strongest")
         .selectExpr("* EXCEPT (strongest)", "strongest.zone_id", "strongest.airport")
     )
 
 
-def _zones_per_cell(zones: DataFrame) -> DataFrame:
+def _zones_per_cell(zones: DataFrame) -> tuple[Grid, DataFrame]:
     """Each zone for each cell it may reach, with just the edges that a ray from there can meet.
 
     A cell that no edge comes near is decided by its corner: it is dropped if that is outside, and
@@ -62,15 +62,16 @@ def _zones_per_cell(zones: DataFrame) -> DataFrame:
     outlines = zones.selectExpr("*", f"{corners} AS corners").selectExpr(
         "zone_id", "airport", "priority", f"{edges} AS edges", *bounds
     )
+    grid = Grid.fitting(outlines, _FINEST_DEGREES)
     in_the_way = f"""filter(edges, edge -> edge.north.lat >= latitude
-        AND edge.south.lat < latitude + {_GRID.degrees}D
+        AND edge.south.lat < latitude + {grid.degrees}D
         AND greatest(edge.south.lon, edge.north.lon) >= longitude)"""
     is_border = f"""exists(zone.edges,
-        edge -> least(edge.south.lon, edge.north.lon) < longitude + {_GRID.degrees}D)"""
-    corner = [f"{_GRID.start_of('_row')} AS latitude", f"{_GRID.start_of('_column')} AS longitude"]
+        edge -> least(edge.south.lon, edge.north.lon) < longitude + {grid.degrees}D)"""
+    corner = [f"{grid.start_of('_row')} AS latitude", f"{grid.start_of('_column')} AS longitude"]
     entry = "struct(priority, zone_id, airport, IF(is_border, zone.edges, NULL) AS edges)"
-    return (
-        _GRID.cover(outlines)
+    return grid, (
+        grid.cover(outlines)
         .selectExpr("*", *corner)
         .selectExpr("*", f"struct({in_the_way} AS edges) AS zone")
         .selectExpr("*", f"{is_border} AS is_border", f"{_ENCLOSED} AS is_inside")

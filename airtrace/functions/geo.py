@@ -73,4 +73,4 @@ def chord_of_arc(arc_km: float) -> float:
 
 def wrap_degrees(angle: str) -> Column:
     """`angle`, brought into [-180, 180) by whole circles."""
-    return F.expr(f"({angle}) - 360 * floor((({angle}) + 180) / 360)")
+    return F.expr(f"pmod(({angle}) + 180, 360) - 180")

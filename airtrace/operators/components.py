@@ -7,14 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.operators.groups import map_sorted_groups
+from airtrace.operators.groups import kernel_rows, map_sorted_groups
 from airtrace.session import materialize, materialize_as_files
 
-TASK_EDGES = 500_000
-
 
 def connected_components(
-    edges: DataFrame, scope: Sequence[str] = (), task_edges: int = TASK_EDGES
+    edges: DataFrame, scope: Sequence[str] = (), task_edges: int | None = None
 ) -> DataFrame:
     """Label every node of the edges (`a`, `b`) with a `component`, one of its connected nodes.
 
@@ -23,6 +21,7 @@ def connected_components(
     Every contraction is expected to remove a quarter of the nodes or more, whatever the shape of
     the graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    task_edges = task_edges or kernel_rows(edges.sparkSession)
     edges = materialize(edges.select(*scope, "a", "b"))
     contractions = []
     while not edges.groupBy(*scope).count().where(f"count > {task_edges}").isEmpty():

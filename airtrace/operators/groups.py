@@ -7,12 +7,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airtrace.session import task_rows
+
 Kernel = Callable[..., pa.Table]
 
 
+def kernel_rows(spark: SparkSession) -> int:
+    """The largest group to give to a kernel whole.
+
+    That is more than a window gets, because splitting a kernel's work takes several passes.
+    """
+    return 8 * task_rows(spark)
+
+
 def map_sorted_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,8 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.operators.components import TASK_EDGES
-from airtrace.operators.groups import map_sorted_groups
+from airtrace.operators.groups import kernel_rows, map_sorted_groups
 from airtrace.session import materialize
 
 
@@ -16,7 +15,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    task_edges: int = TASK_EDGES,
+    task_edges: int | None = None,
 ) -> DataFrame:
     """The `score` of each `node`, from edges (`source`, `target`, `weight`) between the nodes.
 
@@ -31,7 +30,7 @@ def page_rank(
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
     links = materialize(shares.unionByName(loops))
 
-    if links.count() > task_edges:
+    if links.count() > (task_edges or kernel_rows(links.sparkSession)):
         return _iterate_with_joins(links, damping, tolerance)
     return map_sorted_groups(
         links.withColumn("_graph", F.lit(0)),

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.operators.groups import map_sorted_groups
+from airtrace.operators.groups import kernel_rows, map_sorted_groups
 from airtrace.operators.joins import lookup_join
-from airtrace.session import materialize, shuffle_tasks, task_rows
+from airtrace.session import materialize, shuffle_tasks
 from airtrace.tracks.ordering import BY_TRACK, TRACK_KEY, on_tracks
 
 _COLUMNS = (*TRACK_KEY, "time_position", "longitude", "latitude", "baro_altitude")
@@ -27,8 +27,7 @@ _SLICE = (*TRACK_KEY, "_slice")
 def simplify(reports: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """The reports that each track needs so that no other deviates by more than `tolerance`."""
     points = on_tracks(reports).selectExpr(*_COLUMNS, "true AS _own")
-    # Slices take several passes here, so they pay off only for much longer tracks than elsewhere.
-    points, is_cut = BY_TRACK.cut(points, above=8 * task_rows(reports.sparkSession))
+    points, is_cut = BY_TRACK.cut(points, above=kernel_rows(reports.sparkSession))
     if is_cut:
         crowded = materialize(points.where("_slice IS NOT NULL"))
         points = points.unionByName(_settled_proposals(crowded, tolerance))

@@ -153,6 +153,7 @@ def _raw_rows(chance: random.Random) -> list[dict]:
         {"time_position": 1e300},
         {"last_contact": 1e300},
         {"last_contact": -6.5},
+        {"source_time": 9 * 10**18},
         {"longitude": None},
         {"longitude": 180.5, "latitude": -90.5},
         {"baro_altitude": -1000.5},

@@ -7,15 +7,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from airtrace.airspace.zones import with_zone
 from airtrace.cli import named_queries
 from airtrace.layers.cleaning import to_silver
 from airtrace.layers.snapshots import state_vectors
 from airtrace.ml.features import flight_features
 from airtrace.operators.joins import lookup_join
 from airtrace.products.flights import current_flights
+from airtrace.schemas import ZONE
 from airtrace.session import CHECKPOINT_SETTING, checkpoint_folder, scratch_folder
 from airtrace.sources.datasets import landed_snapshots, read_raw, read_reports
 from airtrace.sources.tables import SILVER
+from tests.rows import frame, report, values
 
 QUERIES = named_queries()
 
@@ -101,6 +104,15 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark):
     assert "BroadcastExchange" not in large
 
 
+def test_a_zone_as_large_as_a_continent_needs_no_shuffle_either(spark):
+    ring = [{"lon": lon, "lat": lat} for lon, lat in [(-170, -60), (170, -60), (0, 80)]]
+    zones = frame(spark, [{"zone_id": 1, "airport": "ALL", "priority": 1, "ring": ring}], ZONE)
+    reports = frame(spark, (report("a", 0, longitude=85, latitude=north) for north in (9.9, 10.1)))
+    tagged = with_zone(reports, zones)
+    assert "Exchange" not in steps(tagged)
+    assert values(tagged, "latitude", "zone_id") == [(9.9, 1), (10.1, None)]
+
+
 def test_a_table_that_is_not_there_yet_costs_no_join(spark, folder, catalog):
     nothing = catalog.read_or_empty(SILVER)
     merged = read_reports(spark, folder).join(nothing, "icao24", "left_anti").unionByName(nothing)

@@ -1,12 +1,17 @@
 """Every query that SQL can state gives what DuckDB computes from that statement."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from airtrace.cli import named_queries
+from airtrace.schemas import RAW_STATE, REPORT
 from airtrace.statements import statement, statement_names
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = named_queries()
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 # A query's statement has the query's name, unless it is listed here.
 STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | {
@@ -82,7 +87,22 @@ def test_the_plan_for_huge_tables_gives_the_same_rows(spark, datasets, name):
     assert_same_rows(QUERIES[name](spark, datasets["awkward"]), expected)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_runs_on_empty_tables(spark, datasets, name):
-    result = QUERIES[name](spark, datasets["empty"])
+@pytest.fixture(scope="module", params=sorted(QUERIES))
+def run_on_empty_tables(spark, datasets, request):
+    """A query's name and its result."""
+    return request.param, QUERIES[request.param](spark, datasets["empty"])
+
+
+def test_query_runs_on_empty_tables(run_on_empty_tables):
+    name, result = run_on_empty_tables
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.skipif(not GUIDE.exists(), reason="the documentation is not part of this copy")
+def test_query_has_its_documented_columns(run_on_empty_tables):
+    name, result = run_on_empty_tables
+    entry = re.search(rf"^\| `{name}` \|.*\| (.*) \|$", GUIDE.read_text("utf-8"), re.MULTILINE)
+    documented = entry[1]
+    for shorthand, schema in {"*report*": REPORT, "*raw row*": RAW_STATE}.items():
+        documented = documented.replace(shorthand, ", ".join(schema.fieldNames()))
+    assert documented.split(", ") == result.columns

@@ -97,7 +97,8 @@ def test_only_a_full_circle_within_ten_minutes_is_a_holding_pattern(spark):
     weaving = [report("weaving", 60 * n, true_track=n % 2 * 170.0) for n in range(20)]
     circling = fly("circling", 0, 0, 0, 0, count=12, turn=-0.6)
     slow = fly("slow", 0, 0, 0, 0, count=30, turn=0.54)
-    found = holding_patterns(frame(spark, weaving + circling + slow))
+    garbled = [report("garbled", 0), report("garbled", 60, true_track=1e300)]
+    found = holding_patterns(frame(spark, weaving + circling + slow + garbled))
     # Both ends of the ten minutes count, so they hold eleven turns: 396 degrees, or 356.4.
     assert values(found, "icao24", "first_ts", "max_turn") == [("circling", 600, 396)]
 
