@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from airtrace.session import scratch_folder, session_settings
@@ -38,15 +38,15 @@ def stage_once(
     return spark.read.parquet(folder)
 
 
-def locate(location: str) -> tuple[pa.fs.FileSystem, str]:
+def locate(location: str) -> tuple[FileSystem, str]:
     """The file system of an absolute path or a URI, and the path within it."""
-    return pa.fs.FileSystem.from_uri(location)
+    return FileSystem.from_uri(location)
 
 
 def make_new_folder(folder: str) -> None:
     """Create `folder`, and refuse one that holds anything."""
     system, path = locate(folder)
-    if system.get_file_info(pa.fs.FileSelector(path, allow_not_found=True)):
+    if system.get_file_info(FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
     system.create_dir(path)
 

@@ -29,7 +29,7 @@ def library_count():
 
 @pytest.fixture(scope="session")
 def library_ids(ranks):
-    coder = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: coder.encode_ordinary(text or "")
 
 

@@ -14,7 +14,10 @@ from airtrace.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import bag, documents, insulting, junk, labels, odd_rows, prose
 
 # Each query, its label, and the modulus and remainder of its held-out rows.
-QUERIES = [(queries.neighbour_quality, "quality", 4, 2), (queries.compression_toxicity, "toxic", 5, 0)]
+QUERIES = [
+    (queries.neighbour_quality, "quality", 4, 2),
+    (queries.compression_toxicity, "toxic", 5, 0),
+]
 
 
 def training_set(spark, make_rare, rare_label):

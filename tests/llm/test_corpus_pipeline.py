@@ -23,7 +23,8 @@ UNLABELLED = [
 
 def write_corpus(folder, rows, labelled):
     ids = [number for number, _ in labelled]
-    marks = {"doc_id": ids, "quality": [n % 5 != 3 for n in ids], "toxic": [n in TOXIC for n in ids]}
+    good, toxic = [number % 5 != 3 for number in ids], [number in TOXIC for number in ids]
+    marks = {"doc_id": ids, "quality": good, "toxic": toxic}
     marks = {name: pa.array(map(int, values), pa.int64()) for name, values in marks.items()}
     pq.write_table(document_table(rows), folder / "documents.parquet")
     pq.write_table(pa.table(marks), folder / "labels.parquet")

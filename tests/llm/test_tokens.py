@@ -57,7 +57,7 @@ def test_characters_of_all_planes_are_classed_as_by_the_libraries(kernels, libra
 def test_both_kinds_of_tree_follow_any_ranking(tokens, words):
     spellings = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(spellings)}
-    coder = tiktoken.Encoding("toy", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = tiktoken.Encoding("ab", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = coder.encode_ordinary_batch(words + tokens, num_threads=1)
     assert [merge_one(word.encode(), ranks) for word in words] == expected[: len(words)]
     encoded = Encoder(ranks, unicode_splitter())(as_bytes(words + tokens))
