@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from airtrace.schemas import DOUBLE, STATE_VECTOR
+from airtrace.schemas import BOOLEAN, DOUBLE, STATE_VECTOR
 
 IS_MALFORMED = "status IN ('missing', 'corrupt')"
 
-# Spark's parser stops after the first JSON value and ignores what follows. Inside this envelope,
-# anything other than exactly one value shows. Vector values are of mixed type, so all are text.
-_ENVELOPE = """concat('{"bodies":[', body, '],"closed":true}')"""
-_ENVELOPE_SCHEMA = (
-    "bodies ARRAY<STRUCT<time BIGINT, states ARRAY<ARRAY<STRING>>>>, closed BOOLEAN, error STRING"
-)
+# Spark's parser stops after the first JSON value and ignores what follows. So a body is parsed as
+# the first of two list entries. The second holds the body's hash, which the body can't supply
+# itself, and is reached only after exactly one value. Vector values are of mixed type, so all text.
+_ENVELOPE = """concat('{"bodies":[', body, ',{"time":', xxhash64(body), '}]}')"""
+_ENVELOPE_SCHEMA = "bodies ARRAY<STRUCT<time BIGINT, states ARRAY<ARRAY<STRING>>>>, error STRING"
+_NUMBER = "^ *[+-]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
     "allowSingleQuotes": "false",
@@ -31,7 +31,8 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     The last two are null for a missing or corrupt body.
     """
     envelope = F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON)
-    is_sound = "envelope.error IS NULL AND envelope.closed AND array_size(envelope.bodies) = 1"
+    is_sound = """envelope.error IS NULL AND array_size(envelope.bodies) = 2
+        AND get(envelope.bodies, 1).time = xxhash64(body)"""
     return (
         snapshots.withColumn("envelope", envelope)
         .selectExpr(*snapshots.columns, f"IF({is_sound}, get(envelope.bodies, 0), NULL) AS parsed")
@@ -104,8 +105,10 @@ def _read_as(text: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         item = _read_as("item", kind.elementType)
         return f"transform(from_json({text}, 'ARRAY<STRING>'), item -> {item})"
+    if kind == BOOLEAN:
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
     value = f"try_cast({text} AS {kind.simpleString()})"
     if kind == DOUBLE:
-        # The cast would take the words NaN and Infinity for numbers.
-        return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+        # The cast alone would take "NaN", "12d" and "0x1p3" for numbers, and 1e999 for infinity.
+        return f"IF({text} RLIKE '{_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)"
     return value

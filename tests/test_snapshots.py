@@ -50,6 +50,14 @@ def test_values_are_read_as_their_type_or_become_null(spark):
         ("velocity", "n/a", None),
         ("velocity", "NaN", None),
         ("velocity", True, None),
+        ("velocity", "12d", None),
+        ("velocity", "1f", None),
+        ("velocity", "0x1p3", None),
+        ("velocity", "1e999", None),
+        ("velocity", "-.5E+1", -5.0),
+        ("on_ground", "n", None),
+        ("spi", "yes", None),
+        ("spi", "true", True),
         ("squawk", 1000, "1000"),
         ("on_ground", "perhaps", None),
         ("position_source", "2", 2),
@@ -78,6 +86,10 @@ def test_bodies_are_classified(spark):
         '{"time":1,"states":[["cut': "corrupt",
         '{"time":1,"states":[[]]} trailing': "corrupt",
         '{"time":1},{"time":2}': "corrupt",
+        '{"time":1,"states":[["a"]]}],"x":[1': "corrupt",
+        '{"time":1,"states":[["a"]]}],"closed":true} junk': "corrupt",
+        '{"time":1,"states":[["a"]]},{"time":2}]} junk': "corrupt",
+        '{"time":1,"states":[["a"]]},{}],"x":[1': "corrupt",
         '{"time":1.5,"states":[[]]}': "corrupt",
         '{"time":1,"states":[[],7]}': "corrupt",
         "{}": "empty",
