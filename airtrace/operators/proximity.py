@@ -66,7 +66,7 @@ class Proximity:
                 *(F.expr(f"{f}({d}) AS {f}_{d}") for d in _DIMENSIONS for f in ("min", "max")),
             )
         )
-        linked = connected_components(self._block_links(blocks, members), self.scope)
+        linked = connected_components(self._block_links(blocks, members, name), self.scope)
         grouped = materialize(
             blocks.join(linked.withColumnRenamed("node", "block"), key, "left")
             .where("component IS NOT NULL OR size > 1")
@@ -123,7 +123,7 @@ class Proximity:
         fields = [column for column in rows.columns if column not in self.scope]
         return rows.selectExpr(*self.scope, f"struct({', '.join(fields)}) AS {name}")
 
-    def _block_links(self, blocks: DataFrame, members: DataFrame) -> DataFrame:
+    def _block_links(self, blocks: DataFrame, members: DataFrame, name: str) -> DataFrame:
         """The pairs of blocks (`a`, `b`) that have a near pair of points."""
         gap = {
             d: f"greatest(a.min_{d} - b.max_{d}, b.min_{d} - a.max_{d}, 0)" for d in _DIMENSIONS
@@ -142,18 +142,18 @@ class Proximity:
         )
 
         # The larger block's points are streamed, and each stops at its first near partner.
-        def points_of(block: str, name: str) -> DataFrame:
-            point = f"struct({', '.join(_DIMENSIONS)}) AS {name}"
+        def points_of(block: str, side: str) -> DataFrame:
+            point = f"struct({name}, {', '.join(_DIMENSIONS)}) AS {side}"
             return members.selectExpr(*self.scope, f"block AS {block}", point)
 
         seekers = possible.where("NOT certain").join(
             points_of("larger", "a"), [*self.scope, "larger"]
         )
-        same_block = _all_equal("seekers", "partners", [*self.scope, "smaller"])
+        block, partners = [*self.scope, "smaller"], points_of("smaller", "b")
+        seekers, partners = split_crowded_keys(seekers, partners, block, self.crowd)
+        same_block = _all_equal("seekers", "partners", [*block, "_part"])
         found = seekers.alias("seekers").join(
-            points_of("smaller", "b").alias("partners"),
-            same_block & self._near("a", "b"),
-            "left_semi",
+            partners.alias("partners"), same_block & self._near("a", "b"), "left_semi"
         )
         link = [*self.scope, "larger AS a", "smaller AS b"]
         certain = possible.where("certain").selectExpr(*link)

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from airtrace.airspace.airports import with_nearest_airport
 from airtrace.airspace.encounters import CLOSE, close_groups, close_pairs
 from airtrace.functions.time import DAY
+from airtrace.operators import proximity
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import lookup_join, narrow_to
 from airtrace.operators.keyed import change_feed
@@ -187,3 +188,21 @@ def test_the_nearest_airport_is_found_anywhere_on_the_globe(spark):
 def test_without_airports_no_report_has_a_nearest_one(spark):
     located = with_nearest_airport(frame(spark, [report("a", 0)]), frame(spark, [], AIRPORT))
     assert values(located, "icao24", "airport", "distance_km") == [("a", None, None)]
+
+
+def test_two_dense_blocks_are_compared_in_several_tasks(spark, monkeypatch):
+    parts = []
+
+    def watched(dealt, copied, on, rows_per_part):
+        dealt, copied = split_crowded_keys(dealt, copied, on, rows_per_part)
+        if "smaller" in on:
+            parts.extend(set(values(dealt, "_part")))
+        return dealt, copied
+
+    monkeypatch.setattr(proximity, "split_crowded_keys", watched)
+    # Two crowds out of each other's reach, but for the last point of the first.
+    place = "double(IF(id < 99, 0.1, IF(id = 99, 2, 5.6))) AS x"
+    points = spark.range(200).selectExpr("id", "0 AS scope", place, "0D y", "0D z", "0D altitude")
+    groups = proximity.Proximity(5, 300, ("scope",), crowd=10).groups(points, "id")
+    assert values(groups, "group_size") == [200] * 200
+    assert len(parts) == 10
