@@ -1,9 +1,13 @@
 """Telling apart the airframes that send the same transponder address.
 
-An address is shared if its position keeps jumping. Its reports are then chained: each picks the
-later report that dead reckoning makes likeliest, and each picked report accepts its likeliest
-suitor. Candidates come from the callsign's own sequence and from a grid join, never from all
-pairs, so a factory-default address with a large share of the feed is spread over the cluster.
+The reports of every address whose position has ever jumped are chained. Most evidently continue
+the one before them with the same callsign. The loose ends are then matched in ever wider searches:
+each tail picks the later head that dead reckoning makes likeliest, and each head accepts its
+likeliest suitor. Candidates come from grid joins, never from all pairs, so a factory-default
+address with a large share of the feed is spread over the cluster.
+
+Reports that agree with two others are *confirmed*; a glitch agrees with none. An address is shared
+if its position jumps even between the confirmed reports of two tracks.
 """
 
 from dataclasses import replace
@@ -12,19 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.geo import AXES
-from airtrace.functions.time import HOUR, MICROS, MINUTE, floor_time
+from airtrace.functions.time import HOUR, MICROS, MINUTE
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import lookup_join
 from airtrace.operators.keyed import first_per_key
 from airtrace.operators.proximity import Proximity
 from airtrace.operators.timeline import Timeline
-from airtrace.session import materialize
+from airtrace.session import materialize, materialize_as_files
 from airtrace.tracks.alerts import position_jumps
 from airtrace.tracks.reckoning import DEFAULT_MOTION, Motion
 
+_CONFIRMING_REPORTS = 3
+
 # Reports are moved to the whole minutes within this many seconds, and compared there.
 _PROJECTION_SECONDS = 90
 _NEARBY = Proximity(km=3, metres=2000, scope=("icao24", "instant"))
+_NAMED_SCOPE = (*_NEARBY.scope, "name")
 
 # Reports closer in time than this belong to the same poll, and so to different airframes.
 _MIN_STEP_SECONDS = 5
@@ -35,43 +42,41 @@ _MAX_STEP_SECONDS = HOUR
 # A step needs no search if dead reckoning bears it out with at most this standard deviation.
 _EVIDENT_KM = 0.5
 
-# Without a callsign, dead reckoning with a greater standard deviation than this proves nothing.
+# Without a common callsign, dead reckoning with a greater standard deviation proves nothing. It
+# is that vague after twice these seconds.
 _VAGUE_KM = 3
+_VAGUE_SECONDS = 4 * MINUTE
 
+# An aircraft that went silent this slowly, in m/s, may be the next to start nearby.
+_LANDING_SPEED = 110
+_TURNAROUND_KM = 10
+_TURNAROUND_SECONDS = 6 * HOUR
 
-def shared_addresses(
-    reports: DataFrame, motion: Motion = DEFAULT_MOTION, jumps: int = 8, within: int = 20 * MINUTE
-) -> DataFrame:
-    """The addresses that jump at least `jumps` times in one window; a glitch gives only two."""
-    impossible = position_jumps(reports, max_speed=motion.max_speed)
-    windows = impossible.groupBy("icao24", floor_time("time_position", within))
-    return windows.count().where(f"count >= {jumps}").select("icao24").distinct()
+_SAME_SQUAWK = "coalesce(a.squawk = b.squawk, true)"
+_NAMED_OR_SHARP = f"name <> '' OR ({_SAME_SQUAWK} AND miss.variance <= {_VAGUE_KM**2})"
 
 
 def split_shared_addresses(reports: DataFrame, motion: Motion = DEFAULT_MOTION) -> DataFrame:
     """Every report with `is_shared` and the `track_id` of the airframe that likely sent it.
 
     An address that is not shared is one track, named after it. The tracks of a shared one also
-    carry the microsecond of their first report. Such a track ends with its callsign or after an
-    hour's silence, and a glitch is a track of its own.
+    carry the microsecond of their first report. Such a track goes on through changes of callsign
+    and through turnarounds, and a glitch is a track of its own.
     """
-    shared = materialize(shared_addresses(reports, motion)).withColumn("is_shared", F.lit(True))
-    marked = lookup_join(reports, shared, ["icao24"], "left").fillna(False, ["is_shared"])
+    jumping = position_jumps(reports, max_speed=motion.max_speed).select("icao24").distinct()
+    suspects = lookup_join(reports, materialize(jumping), ["icao24"], "left_semi")
+    is_slow = f"(on_ground OR velocity <= {_LANDING_SPEED}) IS TRUE AS is_slow"
     fixes = materialize(
-        motion.with_fix(marked.where("is_shared"), "squawk").selectExpr(
+        motion.with_fix(suspects, "squawk", is_slow).selectExpr(
             "icao24", "coalesce(trim(callsign), '') AS name", "fix.clock", "fix"
         )
     )
-    chains = materialize(_chain_links(fixes, motion))
-    links = chains.unionByName(_adoptions(fixes, chains, motion))
-    members = materialize(connected_components(links, ["icao24"]))
-    starts = members.groupBy("icao24", "component").agg(F.min("node").alias("start"))
-    tracks = members.join(starts, ["icao24", "component"]).selectExpr(
-        "icao24", "timestamp_micros(node) AS time_position", "start"
-    )
+    tracks = _tracks(fixes, _links(fixes, motion))
+    shared = materialize(_shared_addresses(tracks, motion)).withColumn("is_shared", F.lit(True))
+    marked = lookup_join(reports, shared, ["icao24"], "left").fillna(False, ["is_shared"])
 
-    split = marked.where("is_shared").join(tracks, ["icao24", "time_position"], "left")
-    start = "IF(is_shared, coalesce(start, unix_micros(time_position)), NULL)"
+    starts = tracks.selectExpr("icao24", "timestamp_micros(clock) AS time_position", "start")
+    split = marked.where("is_shared").join(starts, ["icao24", "time_position"])
     return split.unionByName(marked.where("NOT is_shared"), allowMissingColumns=True).selectExpr(
         "icao24",
         "time_position",
@@ -80,15 +85,48 @@ def split_shared_addresses(reports: DataFrame, motion: Motion = DEFAULT_MOTION)
         "latitude",
         "baro_altitude",
         "is_shared",
-        f"concat_ws('-', icao24, string({start})) AS track_id",
+        "concat_ws('-', icao24, string(start)) AS track_id",
     )
 
 
-def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
-    """Links between the clocks `a` and `b` of equally named reports, at most one in and one out.
+def _tracks(fixes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each fix with the clock at the `start` of its track, and that track's `size`."""
+    members = materialize(connected_components(links, ["icao24"]))
+    totals = members.groupBy("icao24", "component").agg(
+        F.min("node").alias("start"), F.count("*").alias("size")
+    )
+    labelled = members.join(totals, ["icao24", "component"]).withColumnRenamed("node", "clock")
+    return materialize(
+        fixes.join(labelled, ["icao24", "clock"], "left").selectExpr(
+            "icao24", "clock", "fix", "coalesce(start, clock) AS start", "coalesce(size, 1) AS size"
+        )
+    )
 
-    Most reports evidently continue the one before them. Only the loose ends are searched for.
-    """
+
+def _shared_addresses(tracks: DataFrame, motion: Motion) -> DataFrame:
+    confirmed = tracks.where(f"size >= {_CONFIRMING_REPORTS}")
+    steps = Timeline(("icao24",), "clock").with_previous(confirmed, ["fix", "start"])
+    is_jump = f"start <> previous_start AND NOT {motion.is_reachable('previous_fix', 'fix')}"
+    return steps.where(is_jump).select("icao24").distinct()
+
+
+def _links(fixes: DataFrame, motion: Motion) -> DataFrame:
+    """Links between the clocks `a` and `b` of reports that one airframe likely sent."""
+    steps = _evident_steps(fixes, motion)
+    links = steps.where("NOT is_head").selectExpr("icao24", "continues AS a", "clock AS b")
+    ends = steps.where("is_head OR is_tail").drop("continues")
+    # Several aircraft may wait at one airport, and those that are turned down get another try.
+    for search in (_nearby, _after_signal_loss, _renamed, _turnarounds, _turnarounds):
+        candidates = search(ends.where("is_tail"), ends.where("is_head"), motion)
+        proposals = first_per_key(candidates, ["icao24", "a"], ["cost", "b"])
+        accepted = materialize(first_per_key(proposals, ["icao24", "b"], ["cost", "a"]))
+        if not accepted.isEmpty():
+            links, ends = links.unionByName(accepted.drop("cost")), _still_loose(ends, accepted)
+    return links.unionByName(_adoptions(ends.where("is_head AND name = ''"), fixes, motion))
+
+
+def _evident_steps(fixes: DataFrame, motion: Motion) -> DataFrame:
+    """The fixes with the clock that each plainly `continues`, and which of them are loose ends."""
     sequence = Timeline(("icao24", "name"), "clock")
     window = sequence.in_slice
     fits = f"""CASE previous.squawk = fix.squawk WHEN false THEN false
@@ -96,7 +134,7 @@ def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
     is_evident = (
         f"miss.seconds >= {_MIN_STEP_SECONDS} AND miss.variance <= {_EVIDENT_KM**2} AND {fits}"
     )
-    steps = materialize(
+    return materialize(
         sequence.sliced(fixes, before=1, after=1)
         .selectExpr("*", f"lag(fix) OVER ({window}) AS previous")
         .selectExpr("*", f"{motion.miss('previous', 'fix')} AS miss")
@@ -106,42 +144,70 @@ def _chain_links(fixes: DataFrame, motion: Motion) -> DataFrame:
         .selectExpr(*fixes.columns, "continues", "continues IS NULL AS is_head", "is_tail")
     )
 
-    tails = (f"lag(IF(is_tail, fix, NULL), {back}) OVER ({window})" for back in (1, 2, 3))
-    successive = (
-        sequence.sliced(steps.where("is_head OR is_tail"), before=3)
-        .selectExpr("*", f"array({', '.join(tails)}) AS tails")
-        .where("_own AND is_head")
-        .selectExpr("icao24", "name", "explode(tails) AS a", "fix AS b")
+
+def _still_loose(ends: DataFrame, links: DataFrame) -> DataFrame:
+    tied = links.selectExpr(
+        "icao24", "stack(2, a, true, false, b, false, true) AS (clock, is_head, is_tail)"
+    )
+    return materialize_as_files(
+        ends.unionByName(tied, allowMissingColumns=True)
+        .groupBy("icao24", "clock")
+        .agg(*(F.min(name).alias(name) for name in ("name", "fix", "is_head", "is_tail")))
+        .where("is_head OR is_tail")
     )
-    nearby = (
-        replace(_NEARBY, scope=(*_NEARBY.scope, "name"))
-        .join(_projections(steps.where("is_tail")), _projections(steps.where("is_head")))
-        .selectExpr("icao24", "name", "a.fix AS a", "b.fix AS b")
-        .where("a.clock < b.clock")
+
+
+def _nearby(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
+    """Equally named ends, a few minutes apart, whose paths meet."""
+    grid = replace(_NEARBY, scope=_NAMED_SCOPE)
+    return _plausible(_in_order(grid, _projections(tails), _projections(heads)), motion)
+
+
+def _after_signal_loss(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
+    """All ends with the same callsign that an aircraft could have flown between."""
+    grid = replace(_NEARBY, km=motion.max_speed * _MAX_STEP_SECONDS / 1000, scope=_NAMED_SCOPE)
+    named = (ends.where("name <> ''") for ends in (tails, heads))
+    return _plausible(_in_order(grid, *_within(*named, _MAX_STEP_SECONDS)), motion)
+
+
+def _renamed(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
+    """Ends whose paths meet, whatever their callsigns and codes."""
+    grid = replace(_NEARBY, km=motion.gate * _VAGUE_KM)
+    pairs = _in_order(grid, *(_projections(ends, _VAGUE_SECONDS) for ends in (tails, heads)))
+    is_telling = f"miss.variance <= {_VAGUE_KM**2} AND ({_SAME_SQUAWK} OR {motion.agrees('miss')})"
+    return _plausible(pairs, motion, is_telling)
+
+
+def _turnarounds(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
+    """Slow ends at one place; the shorter the pause, the likelier."""
+    slow = (ends.where("fix.is_slow") for ends in (tails, heads))
+    pairs = _in_order(replace(_NEARBY, km=_TURNAROUND_KM), *_within(*slow, _TURNAROUND_SECONDS))
+    return (
+        pairs.where(motion.is_reachable("a", "b"))
+        .selectExpr("icao24", "a.clock AS a", "b.clock AS b", "b.clock - a.clock AS cost")
+        .where(f"cost BETWEEN {_MIN_STEP_SECONDS * MICROS} AND {_TURNAROUND_SECONDS * MICROS}")
     )
-    candidates = _plausible(successive.unionByName(nearby), motion)
-    proposals = first_per_key(candidates, ["icao24", "a"], ["cost", "b"])
-    accepted = first_per_key(proposals, ["icao24", "b"], ["cost", "a"]).drop("cost")
-    evident = steps.where("NOT is_head").selectExpr("icao24", "continues AS a", "clock AS b")
-    return evident.unionByName(accepted)
 
 
-def _adoptions(fixes: DataFrame, chains: DataFrame, motion: Motion) -> DataFrame:
-    """Links from chains without a callsign to the named report that they most likely go with.
+def _adoptions(orphans: DataFrame, fixes: DataFrame, motion: Motion) -> DataFrame:
+    """Links from the heads of nameless chains to the named report that they most likely go with.
 
     Only a chain's first report may link, so a nameless chain can't join two named ones.
     """
-    continuing = chains.selectExpr("icao24", "b AS clock")
-    orphans = fixes.where("name = ''").join(continuing, ["icao24", "clock"], "left_anti")
     nearby = _NEARBY.join(_projections(orphans), _projections(fixes.where("name <> ''")))
     candidates = nearby.selectExpr("icao24", "a.name", "a.fix AS a", "b.fix AS b")
     likeliest = first_per_key(_plausible(candidates, motion), ["icao24", "a"], ["cost", "b"])
     return likeliest.drop("cost")
 
 
-def _projections(fixes: DataFrame) -> DataFrame:
-    """Each fix, moved at its own velocity to every whole minute near its time."""
-    tick, reach = MINUTE * MICROS, _PROJECTION_SECONDS * MICROS
+def _in_order(grid: Proximity, tails: DataFrame, heads: DataFrame) -> DataFrame:
+    pairs = grid.join(tails, heads).selectExpr(*grid.scope, "a.fix AS a", "b.fix AS b")
+    return pairs.where("a.clock < b.clock")
+
+
+def _projections(fixes: DataFrame, seconds: int = _PROJECTION_SECONDS) -> DataFrame:
+    """Each fix, moved at its own velocity to every whole minute within `seconds` of its time."""
+    tick, reach = MINUTE * MICROS, seconds * MICROS
     instants = f"sequence(clock - {reach} + pmod({reach} - clock, {tick}), clock + {reach}, {tick})"
     moved = (
         f"fix.{axis} + coalesce(fix.v{axis}, 0) * (instant - clock) / {MICROS} AS {axis}"
@@ -152,25 +218,30 @@ def _projections(fixes: DataFrame) -> DataFrame:
     return timed.selectExpr("*", *moved, "0D AS altitude")
 
 
-def _plausible(pairs: DataFrame, motion: Motion) -> DataFrame:
+def _within(tails: DataFrame, heads: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The ends where they are, such that a tail shares an `instant` with heads `seconds` later."""
+    place = [*(f"fix.{axis}" for axis in AXES), "0D AS altitude"]
+    period = f"clock DIV {seconds * MICROS}"
+    return (
+        tails.selectExpr("*", *place, f"explode(array({period}, {period} + 1)) AS instant"),
+        heads.selectExpr("*", *place, f"{period} AS instant"),
+    )
+
+
+def _plausible(pairs: DataFrame, motion: Motion, is_telling: str = _NAMED_OR_SHARP) -> DataFrame:
     """The pairs of fixes that one airframe can have sent, by clock, with their unlikelihood.
 
     That `cost` is the negative log of a heavy-tailed density of the miss, and grows with the
     pause, since most polls do bring a report.
     """
-    same_squawk = _may_share_squawk("a", "b")
     cost = (
         f"log1p(pow({motion.surprise('miss')}, 2)) + ln(miss.variance) / 2 + 8 * ln(miss.seconds)"
-        f" + IF({same_squawk}, 0, {motion.gate**2 / 2})"
+        f" + IF({_SAME_SQUAWK}, 0, {motion.gate**2 / 2})"
     )
     return (
         pairs.selectExpr("*", f"{motion.miss('a', 'b')} AS miss")
         .where(f"miss.seconds BETWEEN {_MIN_STEP_SECONDS} AND {_MAX_STEP_SECONDS}")
         .where(f"{motion.is_possible('miss')} AND {motion.is_reachable('a', 'b')}")
-        .where(f"name <> '' OR ({same_squawk} AND miss.variance <= {_VAGUE_KM**2})")
+        .where(is_telling)
         .selectExpr("icao24", "a.clock AS a", "b.clock AS b", f"{cost} AS cost")
     )
-
-
-def _may_share_squawk(a: str, b: str) -> str:
-    return f"coalesce({a}.squawk = {b}.squawk, true)"

@@ -4,7 +4,11 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from airtrace.schemas import AIRPORT
@@ -171,6 +175,34 @@ def test_airframes_that_share_an_address_get_one_track_each(spark):
     assert {row["icao24"] for row in split if row["is_shared"]} == {"000000"}
 
 
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_a_track_follows_its_airframe_and_a_brief_visitor_gets_its_own(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    renamed, inbound = fly("000000", 0.1, 0, 0, 90), fly("000000", 0.2, 30, 30, 0, callsign="IN")
+    for row in renamed[20:]:
+        row |= {"callsign": "RENAMED "}
+    stand = inbound[-1]["latitude"] + 0.015, inbound[-1]["longitude"]
+    outbound = fly("000000", 5400.2, *stand, 180, callsign="OUT")
+    for row in (inbound[-1], outbound[0]):
+        row |= {"on_ground": True}
+    silent = fly("000000", 0.3, -30, 60, 45)
+    del silent[10:25]
+    airframes = {
+        "changes its callsign": renamed,
+        "turns round": inbound + outbound,
+        "loses its signal": silent,
+        **{f"meanwhile {n}": fly("000000", 700 + 9 * n, 60, -40 * n, 0, count=3) for n in range(4)},
+        "host": fly("abc123", 0, 10, 10, 90),
+        "brief visitor": fly("abc123", 630, -50, 100, 0, count=3),
+    }
+    sender = {(r["icao24"], r["time_position"]): name for name, rs in airframes.items() for r in rs}
+    split = records(split_shared_addresses(frame(spark, noisy(chain(*airframes.values())))))
+    matches = {(sender[row["icao24"], row["time_position"]], row["track_id"]) for row in split}
+    assert len(matches) == len({track for _, track in matches}) == len(airframes)
+    assert len(split) == len(sender) and all(row["is_shared"] for row in split)
+
+
 def test_split_tracks_are_long_and_hardly_jump(spark, datasets):
     split = queries.shared_address_split(spark, datasets["sf0.01"]).toArrow()
     assert split.num_rows == read_reports(spark, datasets["sf0.01"]).count()
@@ -219,3 +251,60 @@ def test_corridors_are_learned_per_route_and_strays_are_flagged(spark):
     ]
     widest = values(learned.where("destination = 'B' AND station = 4"), "corridor", "centre_km")
     assert widest == [(1, pytest.approx(-172, abs=10)), (2, pytest.approx(169, abs=10))]
+
+
+@pytest.fixture(scope="module")
+def tampered(spark, datasets, tmp_path_factory):
+    """The given reports with made-up detours and glitches, and the keys of both."""
+    given, folder = datasets["sf0.01"], tmp_path_factory.mktemp("tampered")
+    table = pq.read_table(f"{given}/stored_states.parquet")
+    rows = table.to_pandas()
+    judged = queries.route_clusters(spark, given).where("NOT is_stray AND icao24 <> '000000'")
+    busiest = records(judged.orderBy("corridor_flights", "departure_ts", "icao24"))
+    detours = list({(trip["origin"], trip["destination"]): trip for trip in busiest}.values())[-2:]
+    for trip in detours:
+        start, end = trip["departure_ts"], trip["arrival_ts"]
+        share = (rows.time_position - start) / (end - start)
+        flown = share[(rows.icao24 == trip["icao24"]) & share.between(0, 1)].sort_values()
+        path = rows.loc[flown.index, ["latitude", "longitude"]]
+        north, east = path.values[-1] - path.values[0]
+        swing = 0.3 * np.sin(np.pi * flown) ** 2
+        rows.loc[flown.index, path.columns] += np.outer(swing, [-east, north])
+    ordinary = ~rows.icao24.isin(["000000", *(trip["icao24"] for trip in detours)])
+    tracks = rows[ordinary & (rows.callsign.str.strip() > "")].groupby(["icao24", "callsign"])
+    glitches = tracks.nth(10).index[::5]
+    rows.loc[glitches, "latitude"] += 0.5
+    for name in ("latitude", "longitude"):
+        table = table.set_column(table.column_names.index(name), name, pa.array(rows[name]))
+    pq.write_table(table, folder / "stored_states.parquet")
+    pq.write_table(pq.read_table(f"{given}/airports.parquet"), folder / "airports.parquet")
+    return (
+        str(folder),
+        {(trip["icao24"], offset(trip["departure_ts"])) for trip in detours},
+        set(zip(rows.icao24[glitches], map(offset, rows.time_position[glitches]), strict=True)),
+    )
+
+
+def test_planted_detours_are_flagged(spark, tampered):
+    folder, detours, _ = tampered
+    flown = queries.route_clusters(spark, folder)
+    judged = values(flown.dropna(), "icao24", "departure_ts", "is_stray")
+    strays = {row[:2] for row in judged if row[2]}
+    assert len(detours) == 2 and detours <= strays
+    assert len(strays - detours) < 0.1 * len(judged)
+
+
+def test_planted_glitches_are_rejected(spark, tampered):
+    folder, _, glitches = tampered
+    smoothed = queries.track_smoothing(spark, folder)
+    found = set(values(smoothed.where("is_glitch"), "icao24", "time_position"))
+    assert len(glitches) > 10 and glitches <= found
+    assert len(found - glitches) < 0.005 * smoothed.count()
+
+
+@pytest.mark.parametrize("name", ["route_clusters", "route_corridors", "track_smoothing"])
+def test_the_plan_for_huge_tables_learns_the_same(spark, tampered, request, name):
+    expected = getattr(queries, name)(spark, tampered[0]).toArrow()
+    assert expected.num_rows > 0
+    request.getfixturevalue("tight_limits")
+    assert_same_rows(getattr(queries, name)(spark, tampered[0]), expected)
