@@ -28,14 +28,21 @@ def spark(tmp_path_factory):
     return session
 
 
+class Datasets(dict):
+    """Dataset folders by name. Those that the tests don't build lie in `$TEST_DATA_DIR`."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory) -> dict[str, str]:
-    """Dataset folders by name: three given ones, and two that the tests build."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    folders = {name: given / name for name in ("sf0.001", "sf0.01", "sf0.1")}
-    folders["awkward"] = write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
-    folders["empty"] = write_empty_dataset(tmp_path_factory.mktemp("empty"))
-    return {name: str(folder) for name, folder in folders.items()}
+def datasets(tmp_path_factory) -> Datasets:
+    return Datasets(
+        awkward=str(write_awkward_dataset(tmp_path_factory.mktemp("awkward"))),
+        empty=str(write_empty_dataset(tmp_path_factory.mktemp("empty"))),
+    )
 
 
 @pytest.fixture
