@@ -28,7 +28,9 @@ from airtrace.sources.catalog import Catalog
 from airtrace.sources.dates import Dates
 from airtrace.sources.landing import FORMATS, Landing
 from airtrace.sources.tables import TABLES, Table
-from airtrace.streaming import layers, products, tracks
+from airtrace.streaming import layers, products, tracks, zones
+from airtrace.streaming.jobs import drain, follow
+from airtrace.streaming.safeguards import Safeguards
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +40,17 @@ _QUERY_PACKAGES = "layers plans streaming quality products airspace tracks ml".s
 
 # Each command's function, and the arguments that it takes from the command line.
 _JOBS = {
-    "workflow": (workflow.run_workflow, "landing"),
-    "refresh": (workflow.refresh_layers,),
+    "workflow": (workflow.run_workflow, "landing", "safeguards", "zones"),
+    "refresh": (workflow.refresh_layers, "safeguards", "zones"),
     "ingest": (ingestion.ingest, "snapshots"),
     "audit": (ingestion.audit, "snapshots"),
     "import": (ingestion.import_table, "table", "rows"),
     "merge": (workflow.merge_delivery, "raw"),
     "load-strictly": (validation.load_strictly, "raw"),
     "current-flights": (flights.refresh_current_flights,),
+    "current-flights-changes": (flights.current_flights_changes, "since", "until"),
+    "enable-change-feed": (silver.enable_change_feed,),
+    "silver-changes": (silver.silver_changes, "since", "until"),
     "features": (features.refresh_features, "dates"),
     "aircraft-sketches": (traffic.refresh_aircraft_sketches, "dates"),
     "backfill-silver": (silver.backfill_silver, "dates"),
@@ -57,16 +62,19 @@ _JOBS = {
     "train": (models.train_models, "cutoff"),
     "score-features": (models.score_features, "dates"),
     "score-fleet": (models.score_fleet,),
+    "score-phases": (models.score_phases, "dates"),
+    "forecast": (models.forecast_congestion, "dates"),
 }
 _STREAMS = {
     "ingest": (layers.ingest_stream, "landing"),
-    "bronze": (layers.bronze_stream, "origin", "hourly_counts"),
-    "silver": (layers.silver_stream, "origin"),
+    "bronze": (layers.bronze_stream, "origin", "hourly_counts", "safeguards"),
+    "silver": (layers.silver_stream, "origin", "safeguards"),
     "dedup": (layers.dedup_stream,),
     "punctual": (layers.punctual_stream,),
     "last-seen": (products.last_seen_stream,),
     "current-flights": (products.current_flights_stream,),
     "congestion": (products.congestion_stream,),
+    "zones": (zones.zone_stream,),
     "anomalies": (products.anomaly_stream,),
     "closed-features": (products.closed_features_stream,),
     "touched-features": (products.touched_features_stream,),
@@ -112,7 +120,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> object:
     if args.command == "job":
         return args.function(catalog, **arguments)
     stream = args.function(**arguments)
-    return stream.start(catalog, args.every, args.batch_files).awaitTermination()
+    if args.every is None:
+        return drain(catalog, stream, batch_files=args.batch_files)
+    return follow(catalog, stream, args.every, args.batch_files)
 
 
 def _argument(name: str, catalog: Catalog, args: argparse.Namespace) -> object:
@@ -125,6 +135,8 @@ def _argument(name: str, catalog: Catalog, args: argparse.Namespace) -> object:
             return catalog.spark.read.parquet(args.source)
         case "origin":
             return Origin(catalog.root)
+        case "safeguards":
+            return Safeguards(args.drop_repeats, args.max_future, args.lateness, args.refuse_loads)
     return getattr(args, name)
 
 
@@ -146,6 +158,18 @@ def _add_options_for(name: str, parser: argparse.ArgumentParser) -> None:
             add("--strict", action="store_true", help="end with an error if a check fails")
         case "hourly_counts":
             add("--hourly-counts", action="store_true", help="keep hourly totals per rule")
+        case "safeguards":
+            add("--drop-repeats", action="store_true", help="drop a delivery's identical vectors")
+            add("--max-future", type=int, metavar="SECONDS", help="quarantine later positions")
+            add("--lateness", type=int, metavar="SECONDS", help="drop rows that lag so much")
+            add("--refuse-loads", action="store_true", help="refuse deliveries with a bad row")
+        case "zones":
+            add("--zones", action="store_true", help="keep the tables on airport zones too")
+        case "since":
+            add("--since", required=True, type=int, help="the last version already known")
+            add("--output", help="a new folder for the changes; without it, they are shown")
+        case "until":
+            add("--until", type=int, help="the last version wanted; without it, the newest")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         help="read a table, such as lookup.airports, from Parquet elsewhere",
     )
     pace.add_argument("--every", type=int, help="keep running, with so many seconds per batch")
-    pace.add_argument("--batch-files", type=int, help="read at most so many files per batch")
+    pace.add_argument("--batch-files", type=int, help="files per batch, if their order is free")
     data.add_argument("--data", required=True, help="a catalog, or a folder of NAME.parquet tables")
     output.add_argument("--output", help="a new folder for the result; without it, rows are shown")
 

@@ -1,5 +1,7 @@
 """From raw state vectors to silver reports: admit, choose one row per key, type, range-check."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from airtrace.functions.time import from_epoch
@@ -14,9 +16,9 @@ _ARRIVAL_ORDER = [
 ]
 
 
-def drop_exact_repeats(raw: DataFrame) -> DataFrame:
+def drop_exact_repeats(raw: DataFrame, load: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Keep the earliest of identical vectors within each load; other loads keep their own."""
-    key = [*STATE_VECTOR.fieldNames(), "batch_id"]
+    key = [*STATE_VECTOR.fieldNames(), *load]
     return first_per_key(raw, key, ["ingest_ts", "source_time"])
 
 

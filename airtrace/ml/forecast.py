@@ -1,101 +1,156 @@
-"""Forecasting each airport's traffic in the next five minutes from its recent and usual level."""
+"""Forecasting each airport's traffic in the next five minutes from its recent and usual level.
 
+Slots are numbered from the epoch. Every slot from the first to the last counts, empty or not. All
+of an airport's slots that come over an hour after its last report look alike, so training folds
+them into one example with their number as its weight. One stray old report thus adds no rows.
+"""
+
+import math
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.airspace.airports import in_airport_boxes
-from airtrace.functions.time import MINUTE, floor_time, utc_date
+from airtrace.functions.time import DAY, MINUTE
 from airtrace.ml.linear import LinearModel
-from airtrace.ml.store import save_model
+from airtrace.ml.store import Quality, load_model, save_model
 from airtrace.operators.windows import with_instants
 from airtrace.session import materialize
 from airtrace.sources.catalog import Catalog
+from airtrace.sources.tables import USUAL_TRAFFIC
 
 MODEL_NAME = "congestion"
 
 SLOT_SECONDS = 5 * MINUTE
+FORECAST_COLUMNS = ("airport", "slot_start", "flight_count", "predicted_count")
 
 # Each input is the mean of a count over so many earlier slots.
 _LOOK_BACKS = {
     "last_minute": ("closing_count", 1),
-    "last_slot": ("flight_count", 1),
-    "last_two_slots": ("flight_count", 2),
-    "last_quarter_hour": ("flight_count", 3),
-    "last_hour": ("flight_count", 12),
+    "last_slot": ("report_count", 1),
+    "last_two_slots": ("report_count", 2),
+    "last_quarter_hour": ("report_count", 3),
+    "last_hour": ("report_count", 12),
 }
 _INPUTS = (*_LOOK_BACKS, "usual_count")
 
 
-def slot_examples(reports: DataFrame, airports: DataFrame, cutoff: datetime) -> DataFrame:
-    """Every airport and slot in which the feed ran: its `flight_count`, and the model's inputs.
+def slot_of(time: str) -> Column:
+    return F.expr(f"floor(unix_seconds({time}) / {SLOT_SECONDS})")
+
 
-    Inputs come from earlier slots, except `usual_count`, the mean of all slots before `cutoff`.
+def busy_slots(reports: DataFrame, airports: DataFrame, as_ingested: bool = False) -> DataFrame:
+    """The `flight_count` and the look-backs of each `airport` and `slot` where any isn't zero.
+
+    With `as_ingested`, the look-backs count only reports that had arrived before the slot began.
     """
-    slot_start = floor_time("time_position", SLOT_SECONDS).alias("slot_start")
     is_closing = f"pmod(unix_seconds(time_position), {SLOT_SECONDS}) >= {SLOT_SECONDS - 90}"
-    counts = (
-        in_airport_boxes(reports, airports)
-        .groupBy("airport", slot_start)
-        .agg(F.count("*").alias("flight_count"), F.expr(f"count_if({is_closing}) AS closing_count"))
-    )
-    periods = _periods(reports.select(slot_start), cutoff).scalar().alias("periods")
-    spans = airports.select("airport", periods).select("airport", F.inline("periods"))
-    slots = with_instants(spans, "first", "last", SLOT_SECONDS, "slot_start")
-    recent = (
-        f"""coalesce(avg({count}) OVER (PARTITION BY airport ORDER BY slot_start
-            ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING), 0) AS {name}"""
+    arrival = slot_of("ingest_ts" if as_ingested else "time_position").alias("arrival")
+    longest = max(length for _, length in _LOOK_BACKS.values())
+    is_known = "lag > 0 AND arrival < own + lag"
+    look_backs = (
+        F.expr(f"sum(IF({is_known} AND lag <= {length}, {count}, 0)) / {length} AS {name}")
         for name, (count, length) in _LOOK_BACKS.items()
     )
-    usual = "coalesce(avg(IF(is_early, flight_count, NULL)) OVER (PARTITION BY airport), 0)"
     return (
-        slots.drop("first", "last")
-        .join(counts, ["airport", "slot_start"], "left")
-        .fillna(0)
-        .withColumn("is_early", F.col("slot_start") < cutoff)
-        .selectExpr("*", *recent, f"{usual} AS usual_count")
+        in_airport_boxes(reports, airports)
+        .groupBy("airport", slot_of("time_position").alias("own"), arrival)
+        .agg(F.count("*").alias("report_count"), F.expr(f"count_if({is_closing}) AS closing_count"))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(longest))))
+        .groupBy("airport", F.expr("own + lag AS slot"))
+        .agg(F.expr("sum(IF(lag = 0, report_count, 0)) AS flight_count"), *look_backs)
     )
 
 
+def training_examples(busy: DataFrame, airports: DataFrame, slots: range) -> DataFrame:
+    """Examples with a `weight` that stand for every airport in all the `slots`.
+
+    `usual_count` is the airport's mean over those. The example for its quiet ones has no `slot`.
+    """
+    busy = busy.where(f"slot < {slots.stop}")
+    totals = busy.groupBy("airport").agg(F.sum("flight_count"), F.count("*"))
+    quiet = airports.join(totals.toDF("airport", "total", "n"), "airport", "left").selectExpr(
+        "airport",
+        f"coalesce(total, 0) / {max(1, len(slots))} AS usual_count",
+        f"double({len(slots)} - coalesce(n, 0)) AS weight",
+    )
+    examples = busy.join(quiet.withColumn("weight", F.lit(1.0)), "airport")
+    return _zero_filled(examples.unionByName(quiet, allowMissingColumns=True))
+
+
 def train_congestion_forecast(
-    catalog: Catalog, reports: DataFrame, airports: DataFrame, cutoff: datetime
+    catalog: Catalog, reports: DataFrame, airports: DataFrame, cutoff: datetime | None
 ) -> DataFrame:
-    """Fit on the slots before `cutoff`, save the model, and return forecasts for the rest.
+    """Fit on the slots before `cutoff`, or on all; save the model and forecast the other slots.
 
     The saved quality is the held-out root mean squared error, beside that of the usual count.
     """
-    examples = materialize(slot_examples(reports, airports, cutoff))
-    training = examples.where("is_early")
+    first, last = reports.agg(*(f(slot_of("time_position")) for f in (F.min, F.max))).first()
+    if first is None:
+        first, last = 0, -1
+    held_out = last + 1 if cutoff is None else math.ceil(cutoff.timestamp() / SLOT_SECONDS)
+    busy = materialize(busy_slots(reports, airports))
+    examples = materialize(training_examples(busy, airports, range(first, min(held_out, last + 1))))
+    usual, training = examples.where("slot IS NULL"), examples.where("weight > 0")
 
     model = LinearModel(0.0, {"last_slot": 1.0})
     if training.selectExpr("min(flight_count) < max(flight_count)").first()[0]:
-        estimator = LinearRegression(labelCol="flight_count", solver="normal", regParam=0.001)
+        estimator = LinearRegression(
+            labelCol="flight_count", weightCol="weight", solver="normal", regParam=0.001
+        )
         model = LinearModel.fit(estimator, training, _INPUTS)
 
-    forecasts = examples.where("NOT is_early").withColumn(
-        "predicted_count", F.greatest(model.value(), F.lit(0.0))
+    spans = F.expr(f"array(struct({held_out}L AS first, {last}L AS last))")
+    forecasts = _forecast(model, usual, spans, busy)
+    save_model(catalog, MODEL_NAME, model, forecast_quality(forecasts), {USUAL_TRAFFIC: usual})
+    return forecasts.select(*FORECAST_COLUMNS)
+
+
+def forecast_slots(
+    catalog: Catalog, reports: DataFrame, airports: DataFrame, slots: DataFrame
+) -> DataFrame:
+    """Forecast each `slot` with the saved model, from the reports that had arrived by its start.
+
+    An airport that the model has never seen is taken to be usually idle.
+    """
+    usual = airports.join(catalog.read(USUAL_TRAFFIC), "airport", "left").fillna(0, ["usual_count"])
+    # Runs of consecutive slots. However many reports there are, the calendar bounds their number.
+    spans = (
+        slots.selectExpr("slot", f"slot DIV {DAY // SLOT_SECONDS} AS day")
+        .selectExpr("*", "slot - dense_rank() OVER (PARTITION BY day ORDER BY slot) AS run")
+        .groupBy("day", "run")
+        .agg(F.expr("struct(min(slot) AS first, max(slot) AS last) AS span"))
+        .agg(F.collect_list("span"))
     )
-    quality = forecasts.selectExpr(
+    model = load_model(catalog, MODEL_NAME, LinearModel)
+    return _forecast(model, usual, spans.scalar(), busy_slots(reports, airports, as_ingested=True))
+
+
+def forecast_quality(forecasts: DataFrame) -> Quality:
+    errors = forecasts.selectExpr(
         "sqrt(avg(pow(flight_count - predicted_count, 2))) AS root_mean_squared_error",
         "sqrt(avg(pow(flight_count - usual_count, 2))) AS baseline_root_mean_squared_error",
-    ).first()
-    save_model(catalog, MODEL_NAME, model, quality.asDict())
-    return forecasts.select("airport", "slot_start", "flight_count", "predicted_count")
-
+    )
+    return errors.first().asDict()
 
-def _periods(slots: DataFrame, cutoff: datetime) -> DataFrame:
-    """One list of `first` and `last` slots: of each date before `cutoff`, and from then on.
 
-    Dates without a report are left out, so that one stray old report doesn't add years of zeros.
-    """
-    date_if_early = F.when(F.col("slot_start") < cutoff, utc_date("slot_start"))
-    return (
-        slots.groupBy(date_if_early)
-        .agg(
-            F.least(F.min("slot_start"), F.lit(cutoff)).alias("first"),
-            F.max("slot_start").alias("last"),
-        )
-        .agg(F.collect_list(F.struct("first", "last")))
+def _forecast(model: LinearModel, usual: DataFrame, spans: Column, busy: DataFrame) -> DataFrame:
+    """A forecast for every airport in `usual` and every slot in a list of `spans`."""
+    ends = {end: F.timestamp_seconds(F.col(end) * SLOT_SECONDS) for end in ("first", "last")}
+    periods = (
+        usual.select("airport", "usual_count", spans.alias("spans"))
+        .select("airport", "usual_count", F.inline("spans"))
+        .withColumns(ends)
     )
+    slots = with_instants(periods, "first", "last", SLOT_SECONDS, "slot_start")
+    numbered = slots.withColumn("slot", slot_of("slot_start"))
+    examples = numbered.join(busy, ["airport", "slot"], "left")
+    predicted = F.greatest(model.value(), F.lit(0.0))
+    forecasts = _zero_filled(examples).withColumn("predicted_count", predicted)
+    return forecasts.select(*FORECAST_COLUMNS, "usual_count")
+
+
+def _zero_filled(examples: DataFrame) -> DataFrame:
+    return examples.fillna(0, ["flight_count", *_LOOK_BACKS])

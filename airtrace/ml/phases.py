@@ -15,6 +15,7 @@ MODEL_NAME = "phases"
 
 MEASURES = ("velocity", "baro_altitude", "vertical_rate")
 _SCALED = tuple(f"scaled_{name}" for name in MEASURES)
+_CENTRE_COLUMNS = ("centre_velocity", "centre_altitude", "centre_vertical_rate")
 
 # Four cells per standard deviation, out to five of them: at most 41^3 cells.
 _CELLS_PER_UNIT = 4
@@ -57,6 +58,20 @@ class PhaseModel:
             "icao24", "time_position", *MEASURES, _phase(self.centres).alias("phase")
         )
 
+    def score(self, reports: DataFrame) -> DataFrame:
+        """Like `assign`, with the phase's centre in original units and the scaled `distance`."""
+        units = [1 / scale if scale else 0.0 for scale in self.scales]
+        originals = (np.array(self.centres) * units + self.means).T.tolist()
+        centres = zip(_CENTRE_COLUMNS, originals, strict=True)
+        assigned = self._scaled(reports).withColumn("phase", _phase(self.centres))
+        return assigned.select(
+            "icao24",
+            "time_position",
+            "phase",
+            *(F.lit(values)[F.col("phase")].alias(name) for name, values in centres),
+            F.sqrt(F.expr(_remoteness(self.centres))).alias("distance"),
+        )
+
     def _scaled(self, reports: DataFrame) -> DataFrame:
         columns = zip(MEASURES, self.means, self.scales, _SCALED, strict=True)
         return _airborne(reports).selectExpr(

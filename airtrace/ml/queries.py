@@ -5,14 +5,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airtrace.functions.time import MINUTE
-from airtrace.ml import features, outliers, phases
-from airtrace.ml.delay import train_delay_model
-from airtrace.ml.forecast import train_congestion_forecast
-from airtrace.ml.maintenance import train_maintenance_model
+from airtrace.layers.cleaning import to_silver
+from airtrace.ml import delay, features, forecast, maintenance, outliers, phases
 from airtrace.ml.store import save_model
+from airtrace.plans import models
+from airtrace.plans.features import refresh_features
+from airtrace.plans.flights import upsert_current_flights
+from airtrace.plans.ingestion import import_table
+from airtrace.plans.silver import upsert_silver
 from airtrace.session import materialize
-from airtrace.sources.datasets import read_reports, read_table, scratch_catalog
-from airtrace.sources.tables import AIRPORTS, LABELS
+from airtrace.sources import tables
+from airtrace.sources.catalog import Catalog
+from airtrace.sources.datasets import read_raw, read_reports, read_table, scratch_catalog
+from airtrace.sources.tables import AIRPORTS, LABELS, RAW, SILVER
 
 # Models learn from before this moment and are judged from it on, unless another is given.
 DEFAULT_CUTOFF = datetime(2025, 3, 11, 3, tzinfo=UTC)
@@ -38,7 +43,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The predicted delay of each label from the cutoff on."""
     catalog, labels = scratch_catalog(spark, data_dir), read_table(spark, data_dir, LABELS)
-    return train_delay_model(catalog, labels, _features(spark, data_dir), cutoff)
+    return delay.train_delay_model(catalog, labels, _features(spark, data_dir), cutoff)
 
 
 def maintenance_model(
@@ -46,7 +51,7 @@ def maintenance_model(
 ) -> DataFrame:
     """The maintenance risk of each label from the cutoff on."""
     catalog, labels = scratch_catalog(spark, data_dir), read_table(spark, data_dir, LABELS)
-    return train_maintenance_model(catalog, labels, _features(spark, data_dir), cutoff)
+    return maintenance.train_maintenance_model(catalog, labels, _features(spark, data_dir), cutoff)
 
 
 def congestion_forecast(
@@ -54,7 +59,8 @@ def congestion_forecast(
 ) -> DataFrame:
     """Each airport's actual and forecast traffic per five minutes from the cutoff on."""
     catalog, airports = scratch_catalog(spark, data_dir), read_table(spark, data_dir, AIRPORTS)
-    return train_congestion_forecast(catalog, read_reports(spark, data_dir), airports, cutoff)
+    reports = read_reports(spark, data_dir)
+    return forecast.train_congestion_forecast(catalog, reports, airports, cutoff)
 
 
 def anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +79,38 @@ def flight_phase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.assign(reports)
 
 
+def fleet_outlook(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Each aircraft's predicted delay and maintenance risk as of its newest report."""
+    catalog = scratch_catalog(spark, data_dir, SILVER, LABELS)
+    catalog.create(tables.FEATURES)
+    refresh_features(catalog)
+    upsert_current_flights(catalog, catalog.read(SILVER))
+    models.ensure_models(catalog, [delay.MODEL_NAME, maintenance.MODEL_NAME], cutoff)
+    models.score_fleet(catalog)
+    return catalog.read(tables.FLEET_OUTLOOK)
+
+
+def congestion_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts that a model of the stored reports issues as the raw rows arrive."""
+    history = scratch_catalog(spark, data_dir, SILVER, RAW, AIRPORTS)
+    models.ensure_models(history, [forecast.MODEL_NAME])
+    mounts = {table: history.path(table) for table in (RAW, AIRPORTS)}
+    catalog = Catalog(spark, history.root, mounts)
+    import_table(catalog, SILVER, history.read(SILVER))
+    upsert_silver(catalog, read_raw(spark, data_dir))
+    models.forecast_congestion(catalog)
+    return catalog.read_or_empty(tables.CONGESTION_OUTLOOK).select(*forecast.FORECAST_COLUMNS)
+
+
+def flight_phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airborne reports among the raw rows, in the phases learned from the stored reports."""
+    catalog = scratch_catalog(spark, data_dir, SILVER)
+    models.ensure_models(catalog, [phases.MODEL_NAME])
+    models.store_phases(catalog, to_silver(read_raw(spark, data_dir)))
+    return catalog.read_or_empty(tables.FLIGHT_PHASES)
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.flight_features(read_reports(spark, data_dir))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.schemas import STRING, TIMESTAMP, struct
@@ -24,15 +25,27 @@ def model_table(name: str) -> Table:
     return Table(f"models.{name}", struct(parameters=STRING, quality=STRING, fitted_ts=TIMESTAMP))
 
 
-def save_model(catalog: Catalog, name: str, model: object, quality: Quality | None = None) -> None:
-    """Store a model, which is a dataclass, with what was measured about it."""
+def has_model(catalog: Catalog, name: str) -> bool:
+    Load(catalog, f"save_{name}").publish_sealed()
+    return catalog.exists(model_table(name))
+
+
+def save_model(
+    catalog: Catalog,
+    name: str,
+    model: object,
+    quality: Quality | None = None,
+    lookups: Mapping[Table, DataFrame] | None = None,
+) -> None:
+    """Store a model, which is a dataclass, with its measured quality and any tables it needs."""
     row = catalog.spark.range(1, numPartitions=1).select(
         F.lit(json.dumps(asdict(model))).alias("parameters"),
         F.lit(json.dumps(quality or {})).alias("quality"),
         F.current_timestamp().alias("fitted_ts"),
     )
     with Load(catalog, f"save_{name}") as load:
-        load.overwrite(model_table(name), row)
+        for table, rows in {model_table(name): row, **(lookups or {})}.items():
+            load.overwrite(table, rows)
     log.info("Saved the model %s; held-out quality: %s", name, quality or "not measured")
 
 

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.quality.checks import CheckFailed
-from airtrace.quality.events import Origin
-from airtrace.sources.catalog import READ_BY, Catalog
+from airtrace.sources.catalog import Catalog
 from airtrace.sources.loads import Load
-from airtrace.sources.tables import HOURLY_RULE_COUNTS, RAW
-from airtrace.streaming.jobs import StreamJob, drain
-from airtrace.streaming.layers import bronze_stream, dedup_stream, punctual_stream
+from airtrace.sources.readers import Reader, readers_of
+from airtrace.sources.tables import RAW
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -25,51 +23,57 @@ _PIECE_BYTES = 4 * 1024 * 1024
 _DATES_PER_LOAD = 31
 
 
-def compact_raw(catalog: Catalog, readers: list[StreamJob] | None = None) -> list[str]:
+def compact_raw(catalog: Catalog) -> list[str]:
     """Compact the ingest dates that would do with half their files, and return those dates.
 
-    The new files take the place of the old ones only if they hold the same rows, and the old ones
-    are kept. The streams among `readers` that have run before are brought up to date first, and
-    then skip the new files. By default these are the built-in readers of the raw table, with their
-    default options. Don't ingest into the catalog meanwhile.
+    Only files that every stream on the raw table has read are taken, and those streams skip the new
+    files. These take the place of just the files that they were made from, and only if they hold
+    the same rows, so ingestion may go on meanwhile and after a stop. The old files are kept.
     """
     # A run that stopped halfway is completed before the files are counted.
     Load(catalog, "compact_raw").publish_sealed()
-    targets = _target_file_counts(catalog)
-    if not targets:
-        return []
-
-    readers = _default_readers(catalog) if readers is None else readers
-    started = [job for job in readers if job.has_run(catalog)]
-    drain(catalog, *started)
-    marks = {f"{READ_BY}{job.name}": F.lit(True) for job in started}
-
-    dates = list(targets)
-    for first in range(0, len(dates), _DATES_PER_LOAD):
-        some_dates = dates[first : first + _DATES_PER_LOAD]
-        # Each task reads files of one date and writes one file, so no row is shuffled.
-        packed = (catalog.read_dates(RAW, [date]).coalesce(targets[date]) for date in some_dates)
+    readers = readers_of(catalog, RAW)
+    dates = [
+        date
+        for date in catalog.partitions(RAW)
+        if _target_count(*catalog.files.usage(catalog.partition_folder(RAW, date)))
+    ]
+    return [
+        date
+        for first in range(0, len(dates), _DATES_PER_LOAD)
+        for date in _compact(catalog, dates[first : first + _DATES_PER_LOAD], readers)
+    ]
+
+
+def _compact(catalog: Catalog, dates: list[str], readers: list[Reader]) -> list[str]:
+    sizes = {date: catalog.file_sizes(RAW, date) for date in dates}
+    settled = {file for of_date in sizes.values() for file in of_date}
+    for reader in readers:
+        settled = {file for file, is_done in reader.status(list(settled)).items() if is_done}
+
+    packed, replaced = {}, []
+    for date, of_date in sizes.items():
+        files = sorted(settled.intersection(of_date))
+        if count := _target_count(len(files), sum(map(of_date.get, files))):
+            # Each task reads files of one date and writes one file, so no row is shuffled.
+            packed[date] = catalog.read_files(RAW, files).coalesce(count)
+            replaced += files
+    if packed:
+        marks = {reader.mark: F.lit(True) for reader in readers}
         with Load(catalog, "compact_raw") as load:
-            load.replace_dates(RAW, reduce(DataFrame.unionByName, packed).withColumns(marks))
-            if _fingerprint(load.staged(RAW)) != _fingerprint(catalog.read_dates(RAW, some_dates)):
+            rows = reduce(DataFrame.unionByName, packed.values())
+            load.replace_files(RAW, replaced, rows.withColumns(marks))
+            if _fingerprint(load.staged(RAW)) != _fingerprint(catalog.read_files(RAW, replaced)):
                 raise CheckFailed("The compacted files don't hold the rows of the raw table")
-    return dates
+            if readers_of(catalog, RAW) != readers:
+                raise CheckFailed("A new stream has begun to read the raw table; compact again")
+    return list(packed)
 
 
-def _target_file_counts(catalog: Catalog) -> dict[str, int]:
-    """How many files each fragmented date should have."""
-    targets = {}
-    for date in catalog.partitions(RAW):
-        files, size = catalog.files.usage(catalog.partition_folder(RAW, date))
-        target = max(1, math.ceil(size / TARGET_FILE_BYTES), min(_MIN_TASKS, size // _PIECE_BYTES))
-        if files >= 2 * target and size < files * SMALL_FILE_BYTES:
-            targets[date] = target
-    return targets
-
-
-def _default_readers(catalog: Catalog) -> list[StreamJob]:
-    bronze = bronze_stream(Origin(catalog.root), hourly_counts=catalog.exists(HOURLY_RULE_COUNTS))
-    return [bronze, dedup_stream(), punctual_stream()]
+def _target_count(files: int, size: int) -> int | None:
+    """How many files should hold `size` bytes, if that is worth rewriting them."""
+    target = max(1, math.ceil(size / TARGET_FILE_BYTES), min(_MIN_TASKS, size // _PIECE_BYTES))
+    return target if files >= 2 * target and size < files * SMALL_FILE_BYTES else None
 
 
 def _fingerprint(rows: DataFrame) -> tuple:

@@ -1,19 +1,20 @@
 """Batch jobs on the feature table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airtrace.functions.time import floor_time
 from airtrace.ml.features import REPORT_COLUMNS, WINDOW_SECONDS, flight_features
+from airtrace.plans.silver import record_inserts
 from airtrace.session import materialize
-from airtrace.sources.catalog import Catalog
+from airtrace.sources.catalog import Catalog, Period
 from airtrace.sources.dates import Dates
-from airtrace.sources.loads import Load, clustered
+from airtrace.sources.loads import Load, clustered, complete_loads
 from airtrace.sources.tables import FEATURES, SILVER
 
 
 def refresh_features(catalog: Catalog, dates: Dates | None = None) -> int:
     """Rebuild the features of some dates of silver, or of all. Returns the number of rows."""
+    complete_loads(catalog, FEATURES)
     with Load(catalog, "features") as load:
         features = flight_features(catalog.read_events(SILVER, dates))
         return load.replace_dates(FEATURES, clustered(features, FEATURES))
@@ -22,18 +23,31 @@ def refresh_features(catalog: Catalog, dates: Dates | None = None) -> int:
 def upsert_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
     """Update just the windows that `reports` touch, to what a full rebuild would give.
 
-    Returns the key of each window that changed, with `merge_action` inserted or updated.
+    Reports that silver lacks are stored there in the same load, so that the window's next update
+    finds them. Returns the key of each window that changed, with `merge_action` inserted or
+    updated.
     """
     key = list(FEATURES.key)
+    # Means may differ in their last digits from one order of the rows to another.
+    is_same = " AND ".join(
+        f"({name} <=> old.{name} OR (abs({name} - old.{name}) < 1e-9) IS TRUE)"
+        for name in FEATURES.columns
+        if name not in key
+    )
+    for table in (SILVER, FEATURES):
+        complete_loads(catalog, table)
     with Load(catalog, "features") as load:
-        reports = materialize(reports.select(*REPORT_COLUMNS))
-        fresh = recomputed_features(catalog, reports)
-        stored = catalog.read_period(FEATURES, reports.select("time_position"), WINDOW_SECONDS)
-        # Reports are only ever added, so a window with as many as before is the same.
+        reports = materialize(reports.select(*SILVER.columns))
+        period = Period.of(reports.select("time_position"))
+        known = catalog.read_period(SILVER, period)
+        if load.append(SILVER, reports.join(known, list(SILVER.key), "left_anti")):
+            record_inserts(load)
+        stored = catalog.read_period(FEATURES, period, WINDOW_SECONDS)
         changed = materialize(
-            fresh.join(stored.selectExpr(*key, "position_count AS stored_count"), key, "left")
-            .where("NOT (position_count <=> stored_count)")
-            .withColumn("merge_action", F.expr("nvl2(stored_count, 'updated', 'inserted')"))
+            recomputed_features(catalog, reports)
+            .join(stored.selectExpr(*key, "struct(*) AS old"), key, "left")
+            .where(f"NOT ({is_same})")
+            .selectExpr(*FEATURES.columns, "nvl2(old, 'updated', 'inserted') AS merge_action")
         )
         load.upsert(FEATURES, changed)
     return changed.select(*key, "merge_action")
@@ -42,7 +56,7 @@ def upsert_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
 def recomputed_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
     """The features of the windows that `reports` touch, from those and from the stored reports.
 
-    It doesn't matter whether `reports` have been merged into silver yet: a stored report wins.
+    Of a report that is among both, the stored one wins.
     """
     window = floor_time("time_position", WINDOW_SECONDS)
     touched = reports.select("icao24", window.alias("feature_ts")).distinct()

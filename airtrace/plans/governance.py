@@ -1,16 +1,18 @@
 """Batch jobs that record and publish data-quality results."""
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.layers.cleaning import first_arrivals, to_bronze
-from airtrace.quality.events import Origin, outcome_events, progress_events
+from airtrace.quality.events import Origin, outcome_events, progress_events, with_outcomes
 from airtrace.quality.rules import BRONZE_RULES, SILVER_RULES, Rules, outcomes
 from airtrace.sources import tables
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.loads import Load
+from airtrace.streaming.jobs import StreamJob, drain
 
 COUNTED_LAYERS = (tables.RAW, tables.SILVER, tables.CURRENT_FLIGHTS)
 
@@ -32,14 +34,21 @@ def log_rule_outcomes(
 def publish_quality_results(catalog: Catalog) -> int:
     """Append the rule outcomes that are not in the results yet, and return their number.
 
-    Without an event log, the layers' row counts are published instead.
+    Only log files that are new since the last run are read. Without an event log, the layers' row
+    counts are published instead.
     """
     if not catalog.exists(tables.EVENT_LOG):
         return publish_layer_counts(catalog)
-    stamp = {"published_ts": F.current_timestamp(), "catalog": F.lit(catalog.root)}
-    with Load(catalog, "publish_quality_results") as load:
-        events = outcome_events(catalog.read(tables.EVENT_LOG))
-        return load.insert_new(tables.DQ_RESULTS, events.withColumns(stamp))
+    stamp = {"published_ts": F.lit(datetime.now(UTC)), "catalog": F.lit(catalog.root)}
+    published = []
+
+    def write(events: DataFrame, load: Load) -> None:
+        results = outcome_events(events).withColumns(stamp)
+        published.append(load.insert_new(tables.DQ_RESULTS, results))
+
+    name = "publish_quality_results"
+    drain(catalog, StreamJob(name, tables.EVENT_LOG, write, with_outcomes, in_any_order=True))
+    return sum(published)
 
 
 def publish_layer_counts(catalog: Catalog) -> int:

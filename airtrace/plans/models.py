@@ -1,28 +1,82 @@
 """Batch jobs that fit the models on a catalog's tables, save them there, and score with them."""
 
+import logging
+from collections.abc import Iterable
 from datetime import datetime
 
-from airtrace.ml import delay, maintenance, outliers, phases
-from airtrace.ml.forecast import train_congestion_forecast
+from pyspark.sql import DataFrame
+
+from airtrace.functions.time import HOUR
+from airtrace.ml import delay, forecast, maintenance, outliers, phases
 from airtrace.ml.linear import LinearModel
-from airtrace.ml.store import load_model, save_model
+from airtrace.ml.store import Quality, has_model, load_model, save_model
+from airtrace.session import materialize
 from airtrace.sources import tables
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.dates import Dates
 from airtrace.sources.loads import Load
 
+log = logging.getLogger(__name__)
+
+# The tables that each model learns from.
+_INPUTS = {
+    outliers.MODEL_NAME: (tables.FEATURES,),
+    phases.MODEL_NAME: (tables.SILVER,),
+    delay.MODEL_NAME: (tables.LABELS, tables.FEATURES),
+    maintenance.MODEL_NAME: (tables.LABELS, tables.FEATURES),
+    forecast.MODEL_NAME: (tables.SILVER, tables.AIRPORTS),
+}
+
+
+def train_models(catalog: Catalog, cutoff: datetime) -> list[str]:
+    """Fit every model whose input tables exist. Predictive ones are judged from `cutoff` on.
+
+    Returns the names of those models.
+    """
+    names = [name for name, inputs in _INPUTS.items() if all(map(catalog.exists, inputs))]
+    for name in names:
+        _train(catalog, name, cutoff)
+    return names
+
+
+def ensure_models(catalog: Catalog, names: Iterable[str], cutoff: datetime | None = None) -> None:
+    """Fit those of the named models that have never been saved."""
+    for name in names:
+        if not has_model(catalog, name):
+            _train(catalog, name, cutoff)
+
 
-def train_models(catalog: Catalog, cutoff: datetime) -> None:
-    """Fit every model whose input tables exist. Predictive ones are judged from `cutoff` on."""
-    reports, features = catalog.read(tables.SILVER), catalog.read(tables.FEATURES)
-    save_model(catalog, outliers.MODEL_NAME, outliers.OutlierModel.fit(features))
-    save_model(catalog, phases.MODEL_NAME, phases.PhaseModel.fit(reports))
-    if catalog.exists(tables.LABELS):
-        labels = catalog.read(tables.LABELS)
-        delay.train_delay_model(catalog, labels, features, cutoff)
-        maintenance.train_maintenance_model(catalog, labels, features, cutoff)
-    if catalog.exists(tables.AIRPORTS):
-        train_congestion_forecast(catalog, reports, catalog.read(tables.AIRPORTS), cutoff)
+def score_phases(catalog: Catalog, dates: Dates | None = None) -> int:
+    """Store the phase of flight of the airborne reports in silver that have none yet."""
+    return store_phases(catalog, catalog.read_events(tables.SILVER, dates))
+
+
+def store_phases(catalog: Catalog, reports: DataFrame) -> int:
+    """Score reports with the saved phase model, and return how many were new to the table."""
+    model = load_model(catalog, phases.MODEL_NAME, phases.PhaseModel)
+    with Load(catalog, "score_phases") as load:
+        return load.insert_new(tables.FLIGHT_PHASES, model.score(reports))
+
+
+def forecast_congestion(catalog: Catalog, dates: Dates | None = None) -> Quality:
+    """Store every airport's forecast for the slot after each arrival of raw rows.
+
+    The saved model sees only what had arrived by then. Beside each forecast stands the count that
+    silver has now, which a rerun brings up to date. Returns the error and that of the usual count.
+    """
+    next_slot = (forecast.slot_of("ingest_ts") + 1).alias("slot")
+    slots = materialize(catalog.read_events(tables.RAW, dates).select(next_slot).distinct())
+    edges = f"explode(array(-{HOUR}, {forecast.SLOT_SECONDS})) AS edge"
+    needed = slots.selectExpr("slot", edges).selectExpr(
+        f"timestamp_seconds(slot * {forecast.SLOT_SECONDS} + edge)"
+    )
+    reports, airports = catalog.read_period(tables.SILVER, needed), catalog.read(tables.AIRPORTS)
+    forecasts = materialize(forecast.forecast_slots(catalog, reports, airports, slots))
+    with Load(catalog, "forecast_congestion") as load:
+        load.upsert(tables.CONGESTION_OUTLOOK, forecasts)
+    quality = forecast.forecast_quality(forecasts)
+    log.info("The congestion forecasts on new data: %s", quality)
+    return quality
 
 
 def score_features(catalog: Catalog, dates: Dates | None = None) -> int:
@@ -48,3 +102,18 @@ def score_fleet(catalog: Catalog) -> int:
     )
     with Load(catalog, "score_fleet") as load:
         return load.overwrite(tables.FLEET_OUTLOOK, outlook.withColumnRenamed("label_ts", "as_of"))
+
+
+def _train(catalog: Catalog, name: str, cutoff: datetime | None) -> None:
+    inputs = [catalog.read(table) for table in _INPUTS[name]]
+    match name:
+        case outliers.MODEL_NAME:
+            save_model(catalog, name, outliers.OutlierModel.fit(*inputs))
+        case phases.MODEL_NAME:
+            save_model(catalog, name, phases.PhaseModel.fit(*inputs))
+        case delay.MODEL_NAME:
+            delay.train_delay_model(catalog, *inputs, cutoff)
+        case maintenance.MODEL_NAME:
+            maintenance.train_maintenance_model(catalog, *inputs, cutoff)
+        case forecast.MODEL_NAME:
+            forecast.train_congestion_forecast(catalog, *inputs, cutoff)

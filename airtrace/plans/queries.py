@@ -17,6 +17,7 @@ from airtrace.products.traffic import active_aircraft
 from airtrace.schemas import RAW_STATE
 from airtrace.sources import tables
 from airtrace.sources.datasets import landed_snapshots, read_raw, read_reports, scratch_catalog
+from airtrace.streaming.safeguards import STRICT
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,16 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_or_empty(tables.SILVER)
 
 
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a merge of the raw rows, and then a rebuild from them, change in the stored reports."""
+    catalog = scratch_catalog(spark, data_dir, tables.RAW)
+    ingestion.import_table(catalog, tables.SILVER, read_reports(spark, data_dir))
+    silver.enable_change_feed(catalog)
+    silver.upsert_silver(catalog, read_raw(spark, data_dir))
+    silver.backfill_silver(catalog)
+    return silver.silver_changes(catalog, since=0)
+
+
 def current_flights_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flights, rebuilt from the stored reports."""
     catalog = scratch_catalog(spark, data_dir, tables.SILVER)
@@ -98,7 +109,9 @@ def flight_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the cleaned raw rows, with each row's `merge_action`."""
-    catalog = scratch_catalog(spark, data_dir, tables.SILVER)
+    catalog = scratch_catalog(spark, data_dir)
+    catalog.create(tables.SILVER)
+    ingestion.import_table(catalog, tables.SILVER, read_reports(spark, data_dir))
     features.refresh_features(catalog)
     changes = features.upsert_features(catalog, to_silver(read_raw(spark, data_dir)))
     merged = catalog.read_or_empty(tables.FEATURES).join(changes, list(tables.FEATURES.key), "left")
@@ -167,6 +180,13 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, figures)
 
 
+def strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver, after the workflow has run on the raw rows with all its safeguards on."""
+    catalog = scratch_catalog(spark, data_dir, tables.RAW)
+    run_workflow(catalog, safeguards=STRICT)
+    return catalog.read_or_empty(tables.SILVER)
+
+
 def snapshots_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flights, after the whole workflow has run on the landed snapshots."""
     catalog = scratch_catalog(spark, data_dir)

@@ -2,7 +2,11 @@
 
 from collections.abc import Sequence
 
-from airtrace.layers.cleaning import to_silver
+from pyspark.sql import DataFrame
+
+from airtrace.functions.time import HOUR, floor_time
+from airtrace.layers.cleaning import to_silver, usable
+from airtrace.operators.joins import narrow_to
 from airtrace.products.congestion import MAJOR_AIRPORTS, Box, congestion, near_airports
 from airtrace.products.traffic import aircraft_sketches
 from airtrace.quality.checks import misaligned_windows, require_none
@@ -16,12 +20,26 @@ def backfill_congestion(
     catalog: Catalog, dates: Dates | None = None, boxes: Sequence[Box] = MAJOR_AIRPORTS
 ) -> None:
     """Recompute congestion from raw history, with the late rows that the stream had to drop."""
-    reports = to_silver(catalog.read_events(RAW, dates))
+    reports = to_silver(possibly_near(catalog.read_events(RAW, dates), boxes))
     with Load(catalog, "backfill_congestion") as load:
         load.upsert(CONGESTION, congestion(near_airports(reports, boxes)))
         require_none(misaligned_windows(load.staged(CONGESTION)), "A window is off the minute")
 
 
+def possibly_near(raw: DataFrame, boxes: Sequence[Box]) -> DataFrame:
+    """Drop, before the shuffle, raw rows whose key has no copy inside a box.
+
+    The other copies of such a key stay, as one of them may have arrived first. If the keys are too
+    many to broadcast, whole hours of an aircraft are kept or dropped instead.
+    """
+    timed = usable(raw).withColumn("hour", floor_time("time_position_ts", HOUR))
+    for time in ("time_position_ts", "hour"):
+        narrowed = narrow_to(timed, near_airports(timed, boxes).select("icao24", time))
+        if narrowed is not timed:
+            break
+    return narrowed.select(*raw.columns)
+
+
 def refresh_aircraft_sketches(catalog: Catalog, dates: Dates | None = None) -> int:
     """Store a sketch of the aircraft per country and hour. Returns the number of sketches."""
     with Load(catalog, "aircraft_sketches") as load:

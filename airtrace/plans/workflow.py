@@ -11,7 +11,7 @@ from airtrace.quality.events import Origin
 from airtrace.session import materialize
 from airtrace.sources.catalog import Catalog
 from airtrace.sources.landing import Landing
-from airtrace.sources.tables import SILVER
+from airtrace.sources.tables import RAW, SILVER
 from airtrace.streaming.jobs import StreamJob, drain
 from airtrace.streaming.layers import bronze_stream, ingest_stream, silver_stream
 from airtrace.streaming.products import (
@@ -21,37 +21,57 @@ from airtrace.streaming.products import (
     last_seen_stream,
     touched_features_stream,
 )
+from airtrace.streaming.safeguards import NO_SAFEGUARDS, Safeguards
+from airtrace.streaming.zones import zone_stream
 
 
-def refresh_silver(catalog: Catalog) -> None:
+def refresh_silver(catalog: Catalog, safeguards: Safeguards = NO_SAFEGUARDS) -> None:
     """Carry new raw rows through bronze into silver, logging the rule outcomes as one run."""
     origin = Origin(catalog.root)
-    drain(catalog, bronze_stream(origin))
-    drain(catalog, silver_stream(origin))
+    drain(catalog, bronze_stream(origin, safeguards=safeguards))
+    drain(catalog, silver_stream(origin, safeguards=safeguards))
 
 
-def refresh_layers(catalog: Catalog, *more_products: StreamJob) -> None:
-    """Bring bronze, silver, last-seen, congestion and the anomaly feed up to date."""
-    refresh_silver(catalog)
-    drain(catalog, congestion_stream(), last_seen_stream(), anomaly_stream(), *more_products)
+def refresh_layers(
+    catalog: Catalog,
+    *more_products: StreamJob,
+    safeguards: Safeguards = NO_SAFEGUARDS,
+    zones: bool = False,
+) -> None:
+    """Bring bronze, silver, last-seen, congestion and the anomaly feed up to date.
+
+    With `zones`, also the two tables that follow from the catalog's airport zones.
+    """
+    refresh_silver(catalog, safeguards)
+    products = [congestion_stream(), last_seen_stream(), anomaly_stream(), *more_products]
+    drain(catalog, *products, *([zone_stream()] if zones else []))
 
 
-def run_workflow(catalog: Catalog, landing: Landing) -> None:
+def run_workflow(
+    catalog: Catalog,
+    landing: Landing | None = None,
+    safeguards: Safeguards = NO_SAFEGUARDS,
+    zones: bool = False,
+) -> None:
     """Take newly landed snapshots through every layer, to features and quality results.
 
     No stage reads more reports than the new rows touch, and without new snapshots none writes.
+    Without a `landing` folder, the run starts from the raw table.
     """
-    drain(catalog, ingest_stream(landing))
-    refresh_layers(catalog, current_flights_stream(), touched_features_stream())
+    if landing:
+        drain(catalog, ingest_stream(landing))
+    products = (current_flights_stream(), touched_features_stream())
+    refresh_layers(catalog, *products, safeguards=safeguards, zones=zones)
     publish_quality_results(catalog)
 
 
 def merge_delivery(catalog: Catalog, raw: DataFrame) -> int:
-    """Merge raw rows from elsewhere into silver, current flights and features, without streams.
+    """Merge raw rows from elsewhere into raw, silver, current flights and features.
 
     Returns the number of new reports. The later stages take the delivery's keys from silver, so
     that they agree with it where a stored report has won, and are completed by a rerun.
     """
+    catalog.create(RAW)
     inserted = upsert_silver(catalog, raw)
     keys = usable(raw).selectExpr("icao24", "time_position_ts AS time_position")
     stored = catalog.read_period(SILVER, keys.select("time_position"))

@@ -64,16 +64,17 @@ def congestion(tagged: DataFrame, length: int = MINUTE, slide: int | None = None
 
 def zone_congestion(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Congestion per zone and minute. A report counts in every zone that contains it."""
+    return zone_minutes(in_zones(reports, zones))
+
+
+def zone_minutes(in_zone: DataFrame) -> DataFrame:
+    """Congestion per minute, from reports that are paired with each `zone_id` that they lie in."""
     minute = floor_time("time_position", MINUTE).alias("window_start")
-    return (
-        in_zones(reports, zones)
-        .groupBy("zone_id", "airport", minute)
-        .agg(
-            F.count("*").alias("flight_count"),
-            F.count_distinct("icao24").alias("aircraft_count"),
-            F.avg("baro_altitude").alias("avg_altitude"),
-            F.max("velocity").alias("max_velocity"),
-        )
+    return in_zone.groupBy("zone_id", "airport", minute).agg(
+        F.count("*").alias("flight_count"),
+        F.count_distinct("icao24").alias("aircraft_count"),
+        F.avg("baro_altitude").alias("avg_altitude"),
+        F.max("velocity").alias("max_velocity"),
     )
 
 

@@ -48,9 +48,14 @@ def observed_outcomes(spark: SparkSession, entries: Sequence[Row]) -> DataFrame:
     return one_row.select(F.from_json(F.lit(text), RULE_OUTCOMES).alias("expectations"))
 
 
+def with_outcomes(log: DataFrame) -> DataFrame:
+    """The deliveries of events that carry rule outcomes, without their text. Works on streams."""
+    return log.where(_HAS_OUTCOMES).drop("message")
+
+
 def outcome_events(log: DataFrame) -> DataFrame:
     """The events that carry rule outcomes, each once however often it was delivered."""
-    events = log.where(_HAS_OUTCOMES).selectExpr(
+    events = with_outcomes(log).selectExpr(
         "event_id",
         "origin.update_id",
         "origin.pipeline_id",

@@ -11,6 +11,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS_SETTING = "spark.airtrace.broadcastRows"
 TASK_ROWS_SETTING = "spark.airtrace.taskRows"
+BATCH_BYTES_SETTING = "spark.airtrace.batchBytes"
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +41,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "25000"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of the batches in which a stream works off a backlog."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(64 * 2**30)))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_TASKS_SETTING))
 

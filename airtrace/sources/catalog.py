@@ -1,8 +1,9 @@
 """A catalog: one folder that holds the tables of a deployment and the progress of its jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -12,7 +13,7 @@ from airtrace.sources.dates import Dates
 from airtrace.sources.files import Files
 from airtrace.sources.tables import RAW, TABLES, Table
 
-# Compacted files get one such column, followed by a job's name, per stream that has read them.
+# Rewritten files get one such column, followed by a job's name, per stream that has read them.
 READ_BY = "_read_by_"
 
 
@@ -20,6 +21,19 @@ class MissingTable(LookupError):
     """A job needs a table that nothing has written yet."""
 
 
+class Period(NamedTuple):
+    """For each UTC date that some timestamps fall on, their range in epoch microseconds."""
+
+    spans: Mapping[str, tuple[int, int]]
+
+    @classmethod
+    def of(cls, times: DataFrame) -> Self:
+        """The period of a one-column frame. One row per date is collected."""
+        micros, date = F.unix_micros("time"), utc_date("time").cast("string")
+        dates = times.toDF("time").dropna().groupBy(date).agg(F.min(micros), F.max(micros))
+        return cls({day: (first, last) for day, first, last in dates.collect()})
+
+
 class Catalog:
     """Reads the tables under `root`. They are written through `airtrace.sources.loads.Load`.
 
@@ -52,6 +66,11 @@ class Catalog:
             return bool(self.versions(table))
         return self.files.exists(self.path(table))
 
+    def create(self, table: Table) -> None:
+        """Let a dated table exist, with or without rows."""
+        if table not in self.mounts:
+            self.files.make_folder(self.path(table))
+
     def partitions(self, table: Table) -> list[str]:
         """The dates or versions that the table has a folder for."""
         prefix = f"{table.partition_column}="
@@ -93,28 +112,23 @@ class Catalog:
             )
         return self.read_dates(table, [date for date in self.partitions(table) if date in dates])
 
-    def read_period(self, table: Table, times: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    def read_period(
+        self, table: Table, times: DataFrame | Period, margin_seconds: int = 0
+    ) -> DataFrame:
         """The rows of a dated table in the period that a one-column frame of timestamps covers.
 
         Merges use this to leave history unread: other dates are pruned, and so are files outside
-        the range of `times`. At most one row per date folder is collected to find the period.
-        `margin_seconds` widens the range within those dates.
+        the range of `times`. `margin_seconds` widens the range within those dates.
         """
         if not self.exists(table):
             return self.empty(table)
-        times = times.toDF("time").withColumn("micros", F.unix_micros("time"))
-        span = (F.min("micros").alias("low"), F.max("micros").alias("high"))
-        if table in self.mounts:
-            touched = times.agg(*span).dropna().collect()
-            rows = self.read(table)
-        else:
-            dates = times.groupBy(utc_date("time").cast("string").alias("date")).agg(*span)
-            touched = dates.where(F.col("date").isin(self.partitions(table))).collect()
-            rows = self.read_dates(table, [row.date for row in touched])
-        if not touched:
+        spans = (times if isinstance(times, Period) else Period.of(times)).spans
+        dates = spans if table in self.mounts else sorted(spans.keys() & self.partitions(table))
+        if not dates:
             return self.empty(table)
-        first = min(row.low for row in touched) - margin_seconds * MICROS
-        last = max(row.high for row in touched) + margin_seconds * MICROS
+        rows = self.read(table) if table in self.mounts else self.read_dates(table, dates)
+        first = min(spans[date][0] for date in dates) - margin_seconds * MICROS
+        last = max(spans[date][1] for date in dates) + margin_seconds * MICROS
         return rows.where(
             f"{table.dated_by} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         )
@@ -123,21 +137,31 @@ class Catalog:
         """The rows of a dated table on the given stored dates, written as YYYY-MM-DD."""
         return self.scan(table, *(self.partition_folder(table, date) for date in dates))
 
+    def file_sizes(self, table: Table, date: str) -> dict[str, int]:
+        """The bytes of a date's files, which are named as by `file_in_table`."""
+        sizes = self.files.sizes(self.partition_folder(table, date), "part-")
+        return {f"{table.partition_column}={date}/{name}": size for name, size in sizes.items()}
+
+    def read_files(
+        self, table: Table, files: Iterable[str], marks: Iterable[str] = ()
+    ) -> DataFrame:
+        """The rows of some files of a dated table, with the `READ_BY` columns named in `marks`."""
+        marked = Table(table.name, struct(table.schema, **dict.fromkeys(marks, BOOLEAN)))
+        return self.scan(marked, *(f"{self.path(table)}/{file}" for file in files))
+
     def stream(
         self, table: Table, resuming: str | None = None, options: Mapping[str, object] | None = None
     ) -> DataFrame:
         """The rows of a dated table as a stream, which takes up files as they are appended.
 
-        A job that is `resuming` gives its name, and is spared the compacted rows that it has read.
+        A job that is `resuming` gives its name, and is spared the rewritten rows that it has read.
         """
-        path = self.path(table)
-        if table not in self.mounts:
-            self.files.make_folder(path)
+        self.create(table)
         seen = f"{READ_BY}{resuming or ''}"
         return (
             self.spark.readStream.schema(struct(table.schema, **{seen: BOOLEAN}))
             .options(recursiveFileLookup=True, **(options or {}))
-            .parquet(as_stream_source(self.spark, path))
+            .parquet(as_stream_source(self.spark, self.path(table)))
             .where(f"{seen} IS NULL")
             .drop(seen)
         )
@@ -169,6 +193,11 @@ class Catalog:
         return self.spark.range(1).selectExpr(*columns).where("false")
 
 
+def file_in_table(path: Column | str) -> Column:
+    """The part of a file's path that names it within its table: its date's folder and its name."""
+    return F.substring_index(path, "/", -2)
+
+
 def as_stream_source(spark: SparkSession, path: str) -> str:
     """`path` as Spark's file streams take it: they refuse a lone file, but accept a pattern."""
     if not Files(spark, path).is_file(path):

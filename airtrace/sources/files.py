@@ -1,5 +1,7 @@
 """The few folder operations that tables need, on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -24,6 +27,16 @@ class Files:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def sizes(self, folder: str, prefix: str) -> dict[str, int]:
+        """The bytes of each file in `folder` whose name starts with `prefix`."""
+        listing = self._system.globStatus(self._path(f"{folder}/{prefix}*"))
+        return {status.getPath().getName(): status.getLen() for status in listing}
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths that match a pattern with wildcards."""
+        listing = self._system.globStatus(self._path(pattern))
+        return sorted(status.getPath().toString() for status in listing)
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of files under `folder`, and their total size in bytes."""
         summary = self._system.getContentSummary(self._path(folder))
@@ -32,6 +45,15 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return self._streams.readFullyToByteArray(stream).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, which must not exist yet."""
         destination = self._path(target)

@@ -4,11 +4,12 @@ A load writes all its output to a staging folder, where the job can still read a
 rename then seals the load, and further renames move its files into the tables. A job that stops
 before the seal has changed nothing; one that stops after it is completed by the job's next load.
 
-Nothing is deleted. Earlier versions stay in their table, and replaced dates are kept under the
+Nothing is deleted. Earlier versions stay in their table, and replaced files are kept under the
 catalog's `_replaced` folder. A table must have one writer at a time, unless all only append.
 """
 
 import uuid
+from collections.abc import Sequence
 from itertools import permutations
 from typing import NamedTuple, Self
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from airtrace.functions.time import MINUTE, floor_time, utc_date
 from airtrace.operators.joins import lookup_join
 from airtrace.session import materialize, session_defaults
-from airtrace.sources.catalog import READ_BY, Catalog
+from airtrace.sources.catalog import READ_BY, Catalog, file_in_table
 from airtrace.sources.tables import Table
 
 _WRITE_SETTINGS = {
@@ -48,6 +49,20 @@ def clustered(rows: DataFrame, table: Table, seconds: int = 10 * MINUTE) -> Data
     return periods.hint("rebalance", "_period").drop("_period")
 
 
+def files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
+    """The files behind a scan of a table that have a row with one of the `keys`."""
+    located = stored.select(*keys.columns, file_in_table(F.input_file_name()).alias("file"))
+    hits = lookup_join(located, keys, keys.columns, "left_semi")
+    return [row.file for row in hits.select("file").distinct().collect()]
+
+
+def complete_loads(catalog: Catalog, table: Table, mode: str = "*") -> None:
+    """Complete the loads of all jobs that stopped while changing `table`, or in just one `mode`."""
+    sealed = f"{catalog.job_folder('*')}/sealed/*/{mode}/table={table.name}"
+    for job in sorted({path.split("/")[-5] for path in catalog.files.matching(sealed)}):
+        Load(catalog, job).publish_sealed()
+
+
 class Load:
     """One change to one or more tables, published when its `with` block ends without an error.
 
@@ -56,6 +71,7 @@ class Load:
 
     def __init__(self, catalog: Catalog, job: str, batch_id: int | None = None):
         self.catalog = catalog
+        self.job = job
         self.batch_id = batch_id
         self._files = catalog.files
         self._folder = catalog.job_folder(job)
@@ -83,15 +99,26 @@ class Load:
 
     def insert_new(self, table: Table, rows: DataFrame) -> int:
         """Add those rows to a dated table whose keys it doesn't hold yet."""
+        if self.catalog.exists(table):
+            rows = materialize(rows)
         stored = self.catalog.read_period(table, rows.select(table.dated_by))
         return self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
-    def replace_dates(self, table: Table, rows: DataFrame, divert: Diversion | None = None) -> int:
-        """Replace each date of a dated table that occurs in `rows`; leave the others alone.
+    def replace_dates(
+        self,
+        table: Table,
+        rows: DataFrame,
+        divert: Diversion | None = None,
+        also: Sequence[str] = (),
+    ) -> int:
+        """Replace each date of a dated table that occurs in `rows` or in `also`, and no other.
 
         With a diversion, such a date is replaced in both tables, even if one of them gets no row.
         """
         written = self._write("replace", table, rows, divert)
+        for date in also:
+            folder = self._staged_folder("replace", table)
+            self._files.make_folder(f"{folder}/{table.partition_column}={date}")
         if divert:
             folders = [self._staged_folder("replace", target) for target in (table, divert.table)]
             for one, other in permutations(folders):
@@ -99,19 +126,28 @@ class Load:
                     self._files.make_folder(f"{other}/{date}")
         return written
 
+    def replace_files(self, table: Table, files: Sequence[str], rows: DataFrame) -> int:
+        """Add rows to a dated table, and then take out `files`. All its other files stay."""
+        if files:
+            listing = f"{self._staged_folder('retire', table)}/_{uuid.uuid4().hex}"
+            self._files.write_text(listing, "\n".join(files))
+        return self.append(table, rows)
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Replace or insert rows by key. Only dates on which a row is replaced are rewritten."""
-        rows = rows.selectExpr(*table.columns)
+        """Replace or insert rows by key. Only files in which a row is replaced are rewritten.
+
+        Their other rows are written apart from the new ones, which the next change is likelier to
+        touch, so a row that is left alone is seldom copied twice.
+        """
+        rows, files = rows.selectExpr(*table.columns), []
         if self.catalog.partitions(table):
-            rows, key = materialize(rows), list(table.key)
-            date = utc_date(table.dated_by).cast("string")
+            rows = materialize(rows)
+            keys = rows.select(*table.key)
             nearby = self.catalog.read_period(table, rows.select(table.dated_by))
-            hits = lookup_join(nearby, rows, key, "left_semi").select(date).distinct().collect()
-            if dates := [hit[0] for hit in hits]:
-                kept = lookup_join(self.catalog.read_dates(table, dates), rows, key, "left_anti")
-                self.replace_dates(table, kept.unionByName(rows.where(date.isin(dates))))
-                rows = rows.where(~date.isin(dates))
-        self.append(table, rows)
+            if files := files_holding(nearby, keys):
+                stored = self.catalog.read_files(table, files)
+                rows = rows.unionByName(lookup_join(stored, keys, table.key, "left_anti"))
+        self.replace_files(table, files, rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         """Write the next version of a table that is written whole."""
@@ -131,6 +167,7 @@ class Load:
             "append": self._add_files,
             "replace": self._swap_dates,
             "overwrite": self._add_version,
+            "retire": self._retire_files,
         }
         for load in self._files.children(f"{self._folder}/sealed"):
             sealed = f"{self._folder}/sealed/{load}"
@@ -182,6 +219,14 @@ class Load:
                 self._files.move(f"{target}/{date}", f"{keep}/{date}")
             self._files.move(f"{source}/{date}", f"{target}/{date}")
 
+    def _retire_files(self, source: str, table_name: str) -> None:
+        target = self.catalog.folder(table_name)
+        for listing in self._files.children(source, "_"):
+            keep = f"{self.catalog.root}/_replaced/{table_name}/{listing.removeprefix('_')}"
+            for file in self._files.read_text(f"{source}/{listing}").splitlines():
+                if self._files.exists(f"{target}/{file}"):
+                    self._files.move(f"{target}/{file}", f"{keep}/{file}")
+
     def _add_version(self, source: str, table_name: str) -> None:
         target = self.catalog.folder(table_name)
         versions = self._files.children(target, "version=")

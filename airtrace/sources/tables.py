@@ -57,6 +57,19 @@ SILVER = Table("silver.clean_states", REPORT, REPORT_KEY, "time_position")
 REJECTED = Table(
     "silver.rejected_states", struct(REPORT, _FAILED_RULES), REPORT_KEY, "time_position"
 )
+SILVER_CHANGES = Table(
+    "silver.changes",
+    struct(REPORT, change_type=STRING, commit_version=LONG, committed_ts=TIMESTAMP),
+    ("commit_version", *REPORT_KEY, "change_type"),
+    "committed_ts",
+)
+SILVER_COMMITS = Table(
+    "silver.commits",
+    struct(commit_version=LONG, committed_ts=TIMESTAMP, job=STRING, change_count=LONG),
+)
+ZONED_REPORTS = Table(
+    "silver.zoned_states", struct(REPORT, zone_id=LONG, airport=STRING), REPORT_KEY, "time_position"
+)
 ACCEPTED_LOADS = Table("silver.accepted_loads", schemas.RAW_STATE, dated_by="ingest_ts")
 DISTINCT_POSITIONS = Table(
     "silver.distinct_positions",
@@ -83,6 +96,20 @@ CONGESTION = Table(
     ("window_start", "airport"),
     "window_start",
 )
+ZONE_CONGESTION = Table(
+    "gold.zone_congestion",
+    struct(
+        zone_id=LONG,
+        airport=STRING,
+        window_start=TIMESTAMP,
+        flight_count=LONG,
+        aircraft_count=LONG,
+        avg_altitude=DOUBLE,
+        max_velocity=DOUBLE,
+    ),
+    ("zone_id", "window_start"),
+    "window_start",
+)
 ANOMALY_FEED = Table(
     "gold.anomaly_feed",
     struct(
@@ -169,6 +196,32 @@ FLEET_OUTLOOK = Table(
     struct(icao24=STRING, as_of=TIMESTAMP, predicted_delay=DOUBLE, risk=DOUBLE),
     _AIRCRAFT,
 )
+CONGESTION_OUTLOOK = Table(
+    "ml_features.congestion_outlook",
+    struct(
+        airport=STRING,
+        slot_start=TIMESTAMP,
+        flight_count=LONG,
+        predicted_count=DOUBLE,
+        usual_count=DOUBLE,
+    ),
+    ("airport", "slot_start"),
+    "slot_start",
+)
+FLIGHT_PHASES = Table(
+    "ml_features.flight_phases",
+    struct(
+        pick(REPORT, *REPORT_KEY),
+        phase=INT,
+        centre_velocity=DOUBLE,
+        centre_altitude=DOUBLE,
+        centre_vertical_rate=DOUBLE,
+        distance=DOUBLE,
+    ),
+    REPORT_KEY,
+    "time_position",
+)
+USUAL_TRAFFIC = Table("models.usual_traffic", struct(airport=STRING, usual_count=DOUBLE))
 
 EVENT_LOG = Table("governance.event_log", schemas.EVENT, ("event_id",), "event_time")
 DQ_RESULTS = Table(
@@ -207,6 +260,17 @@ ARRIVALS = Table(
     ("ingest_ts",),
     "ingest_ts",
 )
+REFUSED_LOADS = Table(
+    "governance.refused_loads",
+    struct(struct(ingest_ts=TIMESTAMP, batch_id=LONG, row_count=LONG), _FAILED_RULES),
+    dated_by="ingest_ts",
+)
+STREAM_COUNTS = Table(
+    "governance.stream_row_counts",
+    struct(job=STRING, batch_id=LONG, outcome=STRING, row_count=LONG, counted_ts=TIMESTAMP),
+    ("job", "batch_id", "outcome"),
+    "counted_ts",
+)
 
 AIRPORTS = Table("lookup.airports", schemas.AIRPORT, ("airport",))
 ZONES = Table("lookup.airport_zones", schemas.ZONE, ("zone_id",))
@@ -214,7 +278,23 @@ COUNTRIES = Table("lookup.countries", schemas.COUNTRY, ("country_code",))
 
 # What streams carry from one batch to the next, where Spark's state store would put all the
 # rows of a busy address into one task.
-NEWEST_POSITION = Table("state.newest_position", struct(newest=TIMESTAMP))
+LAST_ARRIVALS = Table("state.last_arrivals", struct(ingest_ts=TIMESTAMP, newest=TIMESTAMP))
+LAST_SILVER_ARRIVALS = Table("state.last_silver_arrivals", LAST_ARRIVALS.schema)
+OPEN_LEGS = Table("state.open_legs", FLIGHT_LEGS.schema)
+PENDING_ALERTS = Table(
+    "state.pending_alerts",
+    struct(
+        pick(FLIGHT_LEGS.schema, "icao24", "start_ts", "end_ts"),
+        last=pick(
+            REPORT.toNullable(),
+            *("time_position", "callsign", "longitude", "latitude", "baro_altitude", "on_ground"),
+        ),
+    ),
+)
+OPEN_ZONE_REPORTS = Table(
+    "state.open_zone_reports",
+    pick(ZONED_REPORTS.schema, "zone_id", "airport", *REPORT_KEY, "baro_altitude", "velocity"),
+)
 RECENT_KEYS = Table("state.recent_keys", pick(REPORT, *REPORT_KEY))
 LAST_AIRPORT = Table("state.last_airport", struct(pick(REPORT, *REPORT_KEY), airport=STRING))
 RECENT_REPORTS = Table("state.recent_reports", struct(pick(REPORT, *REPORT_KEY), _MEASURES))

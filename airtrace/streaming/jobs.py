@@ -3,19 +3,24 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from airtrace.session import (
     SHUFFLE_TASKS_SETTING,
+    batch_bytes,
     session_defaults,
     session_settings,
     shuffle_tasks,
 )
 from airtrace.sources.catalog import Catalog
+from airtrace.sources.files import Files
 from airtrace.sources.landing import Landing
-from airtrace.sources.loads import Load
+from airtrace.sources.loads import Load, complete_loads
+from airtrace.sources.readers import Reader
 from airtrace.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -26,8 +31,6 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are merged before the shuffle, so a busy address sends sessions and not rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -35,9 +38,10 @@ _STREAM_SETTINGS = {
 class StreamJob:
     """A source, a streaming transformation, and what to do with each batch of its output.
 
-    The job's `name` is that of its checkpoint. Batches reach `write` already computed, so
-    `transform` is the place to drop the rows and columns that are not needed. Spark commits one
-    state store per shuffle task and batch, so a job with little state sets `max_state_stores`.
+    The job's `name` is that of its checkpoint. Every action on a batch reads its files again, so a
+    `write` that needs it more than once holds it first. Spark commits one state store per shuffle
+    task and batch, so a job with little state sets `max_state_stores`. `in_any_order` says that
+    the result is the same however the rows are cut into batches.
     """
 
     name: str
@@ -45,15 +49,25 @@ class StreamJob:
     write: Callable[[DataFrame, Load], object]
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_state_stores: int | None = None
+    in_any_order: bool = False
 
     def start(
-        self, catalog: Catalog, every_seconds: int | None = None, batch_files: int | None = None
+        self,
+        catalog: Catalog,
+        every_seconds: int | None = None,
+        batch_files: int | None = None,
+        step: str | None = None,
     ) -> StreamingQuery:
         """Start the stream. Without `every_seconds`, it stops when it has caught up.
 
-        `batch_files` cuts a large backlog into batches of so many files. The files of one load are
-        not in time order, so leave it unset for jobs that depend on the order of their rows.
+        `step` is one of `steps`, and limits it to that part of its backlog. `batch_files` cuts
+        after so many files instead. The files of one load are not in time order, so that is
+        refused unless the job takes its rows in any order.
         """
+        if batch_files and not self.in_any_order:
+            raise ValueError(f"{self.name} depends on order, and can only be cut between loads")
+        options = {"maxFilesPerTrigger": batch_files, "pathGlobFilter": step}
+        options = {name: value for name, value in options.items() if value}
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             own_catalog = Catalog(batch.sparkSession, catalog.root, catalog.mounts)
@@ -71,7 +85,7 @@ class StreamJob:
         stores = {SHUFFLE_TASKS_SETTING: str(min(tasks, self.max_state_stores or tasks))}
         with session_defaults(spark, _STREAM_SETTINGS), session_settings(spark, stores):
             return (
-                self.transform(self._read(catalog, batch_files))
+                self.transform(self._read(catalog, options))
                 .writeStream.foreachBatch(publish)
                 .option("checkpointLocation", catalog.job_folder(self.name))
                 .trigger(**trigger)
@@ -82,29 +96,62 @@ class StreamJob:
         """Whether the job has completed a batch in this catalog."""
         return bool(catalog.files.children(f"{catalog.job_folder(self.name)}/commits"))
 
-    def _read(self, catalog: Catalog, batch_files: int | None) -> DataFrame:
-        options = {"maxFilesPerTrigger": batch_files} if batch_files else {}
+    def steps(self, catalog: Catalog) -> list[str | None]:
+        """The parts of the backlog that have to be started one after the other.
+
+        Each is whole loads of about the batch size. Spark itself cuts for jobs that allow any cut.
+        """
+        if self.in_any_order:
+            return [None]
+        complete_loads(catalog, self.source, "retire")
+        limit, path = batch_bytes(catalog.spark), catalog.path(self.source)
+        if not catalog.exists(self.source) or Files(catalog.spark, path).usage(path)[1] <= limit:
+            return [None]
+        return Reader(catalog, self.source, self.name).backlog(limit)
+
+    def _read(self, catalog: Catalog, options: dict[str, object]) -> DataFrame:
+        if self.in_any_order and not options:
+            options = {"maxBytesPerTrigger": batch_bytes(catalog.spark)}
         if isinstance(self.source, Landing):
             return self.source.stream(catalog.spark, options)
+        Reader(catalog, self.source, self.name).register()
+        # A rewrite that stopped halfway would show its rows in both the old and the new files.
+        complete_loads(catalog, self.source, "retire")
         return catalog.stream(self.source, self.name if self.has_run(catalog) else None, options)
 
 
-def drain(catalog: Catalog, *jobs: StreamJob) -> None:
-    """Run the jobs side by side until all have caught up. If one fails, stop the rest and raise."""
-    running = []
-    try:
-        for job in jobs:
-            running.append(job.start(catalog))
-        for job, query in zip(jobs, running, strict=True):
-            query.awaitTermination()
-            _log_progress(job, query)
-    finally:
-        for query in running:
-            query.stop()
+def drain(catalog: Catalog, *jobs: StreamJob, batch_files: int | None = None) -> None:
+    """Run the jobs side by side until all have caught up. If one fails, stop the rest and raise.
 
-
-def _log_progress(job: StreamJob, query: StreamingQuery) -> None:
-    batches = query.recentProgress
+    A large backlog is committed batch by batch, so a failure loses the work of only one.
+    """
+    backlogs = ([(job, step) for step in job.steps(catalog)] for job in jobs)
+    for due in zip_longest(*backlogs):
+        running = []
+        try:
+            for job, step in filter(None, due):
+                running.append((job, job.start(catalog, batch_files=batch_files, step=step)))
+            for job, query in running:
+                query.awaitTermination()
+                _log_progress(job, query.recentProgress)
+        finally:
+            for _, query in running:
+                query.stop()
+
+
+def follow(
+    catalog: Catalog, job: StreamJob, every_seconds: int, batch_files: int | None = None
+) -> None:
+    """Catch up, and then run a batch every so many seconds until the stream is stopped."""
+    drain(catalog, job, batch_files=batch_files)
+    query, logged = job.start(catalog, every_seconds, batch_files), ""
+    while not query.awaitTermination(max(1, every_seconds)):
+        if batches := [batch for batch in query.recentProgress if batch.timestamp > logged]:
+            _log_progress(job, batches)
+            logged = batches[-1].timestamp
+
+
+def _log_progress(job: StreamJob, batches: list[StreamingQueryProgress]) -> None:
     log.info("%s scanned %d rows", job.name, sum(batch.numInputRows for batch in batches))
     states = (state for batch in batches for state in batch.stateOperators)
     if dropped := sum(state.numRowsDroppedByWatermark for state in states):

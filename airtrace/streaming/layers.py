@@ -1,14 +1,14 @@
 """The streams that carry rows from the landing folder through raw and bronze to silver."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from airtrace.functions.time import MICROS, MINUTE, shift_time
-from airtrace.layers.cleaning import first_arrivals, usable, with_event_time
-from airtrace.operators.joins import lookup_join
+from airtrace.functions.time import MICROS, MINUTE
+from airtrace.layers.cleaning import drop_exact_repeats, first_arrivals, usable, with_event_time
+from airtrace.operators.joins import narrow_to
 from airtrace.operators.keyed import first_per_key
-from airtrace.operators.timeline import Timeline
 from airtrace.plans.ingestion import write_snapshots
+from airtrace.plans.silver import record_inserts
 from airtrace.plans.validation import write_checked
 from airtrace.quality.events import Origin, observed_outcomes, progress_events
 from airtrace.quality.monitoring import ingest_hour
@@ -16,10 +16,20 @@ from airtrace.quality.rules import BRONZE_RULES, SILVER_RULES, Rules, outcomes,
 from airtrace.schemas import RAW_STATE, REPORT_KEY
 from airtrace.session import materialize
 from airtrace.sources import tables
+from airtrace.sources.catalog import Catalog, Period
 from airtrace.sources.landing import Landing
-from airtrace.sources.loads import Load
+from airtrace.sources.loads import Load, complete_loads
 from airtrace.sources.tables import Table
 from airtrace.streaming.jobs import StreamJob
+from airtrace.streaming.safeguards import (
+    DELIVERY,
+    NO_SAFEGUARDS,
+    Safeguards,
+    record_counts,
+    record_late,
+    with_lateness,
+    without_bad_loads,
+)
 
 # How far behind the newest position a row may be and still be waited for.
 LATENESS = 10 * MINUTE
@@ -27,23 +37,35 @@ LATENESS = 10 * MINUTE
 
 def ingest_stream(landing: Landing) -> StreamJob:
     """Append newly landed snapshots to the raw table, stamped with the number of their batch."""
-    return StreamJob(
-        "ingest_stream", landing, lambda batch, load: write_snapshots(load, batch, load.batch_id)
-    )
+
+    def write(batch: DataFrame, load: Load) -> None:
+        write_snapshots(load, batch, load.batch_id)
+
+    return StreamJob("ingest_stream", landing, write, in_any_order=True)
 
 
 def bronze_stream(
-    origin: Origin, rules: Rules = BRONZE_RULES, hourly_counts: bool = False
+    origin: Origin,
+    rules: Rules = BRONZE_RULES,
+    hourly_counts: bool = False,
+    safeguards: Safeguards = NO_SAFEGUARDS,
 ) -> StreamJob:
     """Append new raw rows to bronze, or to the quarantine if they break a rule.
 
     Each batch logs its rule outcomes, and with `hourly_counts` adds them to running totals.
     """
+    rules = {**rules, **safeguards.bronze_rules}
 
     def write(batch: DataFrame, load: Load) -> None:
-        _write_and_log(load, batch, rules, tables.BRONZE, tables.QUARANTINE, origin)
+        if hourly_counts or safeguards.drop_repeats:
+            batch = materialize(batch)
+        rows = drop_exact_repeats(batch, DELIVERY) if safeguards.drop_repeats else batch
+        passed, failed = _write_and_log(load, rows, rules, tables.BRONZE, tables.QUARANTINE, origin)
         if hourly_counts:
-            _add_hourly_counts(load, rule_counts(batch, rules, "bronze", ingest_hour()))
+            _add_hourly_counts(load, rule_counts(rows, rules, "bronze", ingest_hour()))
+        if safeguards.is_on:
+            repeated = batch.count() - passed - failed if safeguards.drop_repeats else 0
+            record_counts(load, repeated=repeated, quarantined=failed)
 
     def transform(raw: DataFrame) -> DataFrame:
         return with_event_time(raw.selectExpr(*RAW_STATE.fieldNames()))
@@ -51,19 +73,29 @@ def bronze_stream(
     return StreamJob("bronze_stream", tables.RAW, write, transform)
 
 
-def silver_stream(origin: Origin, rules: Rules = SILVER_RULES) -> StreamJob:
+def silver_stream(
+    origin: Origin, rules: Rules = SILVER_RULES, safeguards: Safeguards = NO_SAFEGUARDS
+) -> StreamJob:
     """Append the first arrival of each new key to silver, or to the rejects if out of range.
 
     The two tables are the stream's memory: a key that is in either has been decided. So no row is
     too late, no state grows, and a batch reads only the keys of the period that it touches.
+    Rows that a safeguard removes decide nothing, so a later copy of them may still enter.
     """
 
     def write(batch: DataFrame, load: Load) -> None:
-        firsts = first_arrivals(batch)
-        for table in (tables.SILVER, tables.REJECTED):
-            decided = load.catalog.read_period(table, batch.select("time_position_ts"))
-            firsts = firsts.join(decided, list(REPORT_KEY), "left_anti")
-        _write_and_log(load, firsts, rules, tables.SILVER, tables.REJECTED, origin)
+        complete_loads(load.catalog, tables.SILVER)
+        rows, late, refused = materialize(batch) if safeguards.is_on else batch, 0, 0
+        if safeguards.lateness is not None:
+            judged = with_lateness(load, rows, tables.LAST_SILVER_ARRIVALS, safeguards.lateness)
+            rows, late = judged.where("NOT is_late"), judged.where("is_late").count()
+        if safeguards.refuse_loads:
+            rows, refused = without_bad_loads(load, rows, rules)
+        firsts = _undecided(load.catalog, first_arrivals(rows))
+        written, _ = _write_and_log(load, firsts, rules, tables.SILVER, tables.REJECTED, origin)
+        record_inserts(load)
+        if safeguards.is_on:
+            record_counts(load, late=late, refused=refused, written=written)
 
     return StreamJob("silver_stream", tables.BRONZE, write, lambda rows: rows.drop("sensors"))
 
@@ -71,23 +103,24 @@ def silver_stream(origin: Origin, rules: Rules = SILVER_RULES) -> StreamJob:
 def dedup_stream(lateness: int = LATENESS) -> StreamJob:
     """Emit each position once, remembering keys for only `lateness` seconds of event time.
 
-    Rows that far or further behind the earlier batches are dropped. A watermarked
+    Rows that far or further behind the earlier batches are dropped and counted. A watermarked
     `dropDuplicates` would send all copies of a key to one task, and pass every key of a backlog
     through the state store. Here copies are thinned before the shuffle, and only recent keys are
     carried on.
     """
     output, state, key = tables.DISTINCT_POSITIONS, tables.RECENT_KEYS, list(REPORT_KEY)
 
-    def recent(rows: DataFrame, known: DataFrame) -> DataFrame:
-        cutoff = newest_micros(known) - lateness * MICROS
-        return rows.where(f"time_position > timestamp_micros({cutoff})")
+    def is_recent(known: DataFrame) -> Column:
+        return F.unix_micros("time_position") > newest_micros(known) - lateness * MICROS
 
     def write(batch: DataFrame, load: Load) -> None:
-        carried = load.catalog.read_or_empty(state)
-        firsts = first_per_key(recent(batch, carried), key, ["ingest_ts"])
+        batch, carried = materialize(batch), load.catalog.read_or_empty(state)
+        is_punctual = is_recent(carried)
+        record_late(load, batch.where(~is_punctual).count())
+        firsts = first_per_key(batch.where(is_punctual), key, ["ingest_ts"])
         load.append(output, firsts.join(carried, key, "left_anti"))
         known = carried.unionByName(load.staged(output).select(*key))
-        load.overwrite(state, recent(known, known))
+        load.overwrite(state, known.where(is_recent(known)))
 
     def transform(raw: DataFrame) -> DataFrame:
         timed = usable(raw).withColumn("time_position", F.col("time_position_ts"))
@@ -97,34 +130,15 @@ def dedup_stream(lateness: int = LATENESS) -> StreamJob:
 
 
 def punctual_stream(lateness: int = LATENESS) -> StreamJob:
-    """Drop rows `lateness` seconds or more behind all earlier arrivals, and count them.
-
-    An arrival is the rows of one `ingest_ts`. Spark's watermark moves only between batches, which
-    would make the outcome depend on where they are cut; this cutoff moves with every arrival.
-    """
+    """Drop rows `lateness` seconds or more behind all earlier arrivals, and count them."""
 
     def write(batch: DataFrame, load: Load) -> None:
-        state = load.catalog.read_or_empty(tables.NEWEST_POSITION)
-        carried = state.agg(F.max("newest")).scalar()
-        arrivals = batch.groupBy("ingest_ts").agg(F.max("time_position_ts").alias("newest"))
-        arrivals = materialize(
-            Timeline((), "unix_micros(ingest_ts)", slice_length=10 * MINUTE * MICROS)
-            .with_earlier_max(arrivals, "newest", "newest_before")
-            .withColumn("newest_before", F.greatest("newest_before", carried))
-        )
-        cutoffs = arrivals.select(
-            "ingest_ts", shift_time("newest_before", -lateness).alias("cutoff_ts")
-        )
-        judged = lookup_join(batch, cutoffs, ["ingest_ts"]).selectExpr(
-            "*", "coalesce(time_position_ts <= cutoff_ts, false) AS is_late"
-        )
+        judged = with_lateness(load, materialize(batch), tables.LAST_ARRIVALS, lateness)
         counts = judged.groupBy("ingest_ts", "cutoff_ts").agg(
             F.expr("count_if(NOT is_late) AS kept_rows"), F.expr("count_if(is_late) AS late_rows")
         )
         load.append(tables.PUNCTUAL_STATES, judged.where("NOT is_late"))
         load.append(tables.ARRIVALS, counts)
-        newest = state.unionByName(arrivals.select("newest")).selectExpr("max(newest) AS newest")
-        load.overwrite(tables.NEWEST_POSITION, newest)
 
     return StreamJob("punctual_stream", tables.RAW, write, usable)
 
@@ -134,16 +148,32 @@ def newest_micros(reports: DataFrame) -> int:
     return reports.selectExpr("coalesce(unix_micros(max(time_position)), 0)").first()[0]
 
 
+def _undecided(catalog: Catalog, firsts: DataFrame) -> DataFrame:
+    """The first arrivals whose keys are neither in silver nor among the rejects."""
+    memory, key = (tables.SILVER, tables.REJECTED), list(REPORT_KEY)
+    if not any(map(catalog.partitions, memory)):
+        return firsts
+    firsts = materialize(firsts)
+    period = Period.of(firsts.select("time_position"))
+    accepted, rejected = (catalog.read_period(table, period).select(*key) for table in memory)
+    return firsts.join(narrow_to(accepted.union(rejected), firsts.select(*key)), key, "left_anti")
+
+
 def _write_and_log(
     load: Load, rows: DataFrame, rules: Rules, table: Table, rejects: Table, origin: Origin
-) -> None:
-    """Write checked rows, counting the rule outcomes on the way, and log those in the same load."""
+) -> tuple[int, int]:
+    """Write checked rows, counting the rule outcomes on the way, and log those in the same load.
+
+    Returns how many rows passed, and how many were set aside.
+    """
     layer = table.name.partition(".")[0]
     counted = Observation()
-    write_checked(load, rows.observe(counted, outcomes(rules, layer)), rules, table, rejects)
+    observed = rows.observe(counted, outcomes(rules, layer), F.count("*").alias("rows"))
+    passed = write_checked(load, observed, rules, table, rejects)
     entries = observed_outcomes(rows.sparkSession, counted.get["expectations"])
     message = f"Batch {load.batch_id} of {table.name}"
     load.append(tables.EVENT_LOG, progress_events(entries, origin, message))
+    return passed, counted.get["rows"] - passed
 
 
 def _add_hourly_counts(load: Load, counts: DataFrame) -> None:

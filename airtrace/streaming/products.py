@@ -10,8 +10,9 @@ from airtrace.plans.flights import write_current_flights
 from airtrace.products.anomalies import DEFAULT_LIMITS, Limits, anomalies
 from airtrace.products.congestion import MAJOR_AIRPORTS, Box, congestion, near_airports
 from airtrace.products.flights import last_seen, merge_current_flights
+from airtrace.session import materialize
 from airtrace.sources import tables
-from airtrace.sources.loads import Load
+from airtrace.sources.loads import Load, complete_loads
 from airtrace.streaming.jobs import StreamJob
 from airtrace.streaming.layers import LATENESS
 
@@ -23,9 +24,10 @@ def last_seen_stream() -> StreamJob:
     def write(batch: DataFrame, load: Load) -> None:
         load.overwrite(table, last_seen(batch.unionByName(load.catalog.read_or_empty(table))))
 
-    return StreamJob(
-        "last_seen_stream", tables.SILVER, write, lambda reports: reports.select(*table.columns)
-    )
+    def transform(reports: DataFrame) -> DataFrame:
+        return reports.select(*table.columns)
+
+    return StreamJob("last_seen_stream", tables.SILVER, write, transform, in_any_order=True)
 
 
 def current_flights_stream() -> StreamJob:
@@ -35,16 +37,17 @@ def current_flights_stream() -> StreamJob:
         stored = load.catalog.read_or_empty(tables.CURRENT_FLIGHTS)
         write_current_flights(load, merge_current_flights(stored, batch))
 
-    return StreamJob("current_flights_stream", tables.SILVER, write)
+    return StreamJob("current_flights_stream", tables.SILVER, write, in_any_order=True)
 
 
 def anomaly_stream(limits: Limits = DEFAULT_LIMITS) -> StreamJob:
-    """Append extreme reports to the feed; one that a silver backfill brings again stays single."""
+    """Append extreme reports to the feed, each once."""
     return StreamJob(
         "anomaly_stream",
         tables.SILVER,
         lambda batch, load: load.insert_new(tables.ANOMALY_FEED, batch),
         lambda reports: anomalies(reports, limits),
+        in_any_order=True,
     )
 
 
@@ -83,11 +86,15 @@ def touched_features_stream() -> StreamJob:
     """Recompute the feature windows that each batch touches, however new or late they are."""
 
     def write(batch: DataFrame, load: Load) -> None:
-        # Whatever the first batch lacks is still to come, so there is nothing to look up.
-        is_first = load.batch_id == 0
-        features = flight_features(batch) if is_first else recomputed_features(load.catalog, batch)
+        complete_loads(load.catalog, tables.FEATURES)
+        if load.batch_id == 0:
+            # Whatever the first batch lacks is still to come, so there is nothing to look up.
+            features = flight_features(batch)
+        else:
+            features = recomputed_features(load.catalog, materialize(batch))
         load.upsert(tables.FEATURES, features)
 
-    return StreamJob(
-        "touched_features_stream", tables.SILVER, write, lambda rows: rows.select(*REPORT_COLUMNS)
-    )
+    def transform(reports: DataFrame) -> DataFrame:
+        return reports.select(*REPORT_COLUMNS)
+
+    return StreamJob("touched_features_stream", tables.SILVER, write, transform, in_any_order=True)

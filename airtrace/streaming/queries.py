@@ -10,7 +10,7 @@ from airtrace.quality.events import Origin
 from airtrace.sources import tables
 from airtrace.sources.datasets import landed_snapshots, scratch_catalog
 from airtrace.sources.tables import Table
-from airtrace.streaming import layers, products, tracks
+from airtrace.streaming import layers, products, tracks, zones
 from airtrace.streaming.jobs import StreamJob, drain
 
 
@@ -64,6 +64,11 @@ def stream_airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, products.congestion_stream(), tables.CONGESTION)
 
 
+def stream_zone_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed minutes of congestion in every airport zone."""
+    return _caught_up(spark, data_dir, zones.zone_stream(), tables.ZONE_CONGESTION)
+
+
 def stream_anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports with an extreme altitude, speed or vertical rate."""
     return _caught_up(spark, data_dir, products.anomaly_stream(), tables.ANOMALY_FEED)
@@ -95,6 +100,6 @@ def stream_anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(spark: SparkSession, data_dir: str, job: StreamJob, output: Table) -> DataFrame:
-    catalog = scratch_catalog(spark, data_dir, job.source, tables.AIRPORTS)
+    catalog = scratch_catalog(spark, data_dir, job.source, tables.AIRPORTS, tables.ZONES)
     drain(catalog, job)
     return catalog.read_or_empty(output)

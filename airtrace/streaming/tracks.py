@@ -1,77 +1,81 @@
 """The streams that follow each aircraft through time: legs, silences, crossings and context."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.airspace.airports import with_airport
-from airtrace.functions.time import MICROS, MINUTE
+from airtrace.functions.time import MICROS, MINUTE, floor_time
 from airtrace.operators.joins import lookup_join
 from airtrace.products.anomalies import DEFAULT_LIMITS, Limits, anomalies_in_context
 from airtrace.products.flights import current_flights
+from airtrace.session import materialize
 from airtrace.sources import tables
 from airtrace.sources.loads import Load
+from airtrace.sources.tables import Table
 from airtrace.streaming.jobs import StreamJob
 from airtrace.streaming.layers import LATENESS, newest_micros
+from airtrace.streaming.safeguards import record_late
 from airtrace.tracks.ordering import BY_AIRCRAFT, MAX_SILENCE
 
-# In the year 2255. The session clock below would overflow not long after.
-_LAST_MICROSECOND = 9 * 10**15
-
 
 def legs_stream(max_silence: int = MAX_SILENCE, lateness: int = LATENESS) -> StreamJob:
     """Append a summary of each leg once the silence after it has outlasted the lateness too."""
-
-    def transform(reports: DataFrame) -> DataFrame:
-        return _closed_legs(
-            reports,
-            max_silence * MICROS,
-            lateness * MICROS,
-            F.min("time_position").alias("start_ts"),
-            F.max("time_position").alias("end_ts"),
-            F.count("*").alias("position_count"),
-            F.max("baro_altitude").alias("max_altitude"),
-            F.max("velocity").alias("max_velocity"),
-        )
+    measures = {
+        "position_count": ("sum", "1"),
+        "max_altitude": ("max", "baro_altitude"),
+        "max_velocity": ("max", "velocity"),
+    }
 
     def write(batch: DataFrame, load: Load) -> None:
-        load.append(tables.FLIGHT_LEGS, batch)
+        legs = _extended_legs(load, batch, tables.OPEN_LEGS, measures, max_silence, lateness)
+        is_closed = F.col("silence") >= (max_silence + lateness) * MICROS
+        load.append(tables.FLIGHT_LEGS, legs.where(is_closed))
+        load.overwrite(tables.OPEN_LEGS, legs.where(~is_closed))
+
+    def transform(reports: DataFrame) -> DataFrame:
+        return reports.select("icao24", "time_position", "baro_altitude", "velocity")
 
     return StreamJob("legs_stream", tables.SILVER, write, transform)
 
 
 def signal_loss_stream(max_silence: int = MAX_SILENCE, lateness: int = LATENESS) -> StreamJob:
     """Alert once for each leg that ends in the air, without waiting for the aircraft's return."""
-    shown = ["callsign", "longitude", "latitude", "baro_altitude", "on_ground"]
-
-    def transform(reports: DataFrame) -> DataFrame:
-        # One microsecond more, because an alert needs the allowance to be exceeded, not just met.
-        last_report = F.max(F.struct(F.col("time_position").alias("last_seen_ts"), *shown))
-        legs = _closed_legs(
-            reports, max_silence * MICROS, lateness * MICROS + 1, last_report.alias("last")
-        )
-        return legs.select("icao24", "last.*").where("NOT on_ground")
+    state = tables.PENDING_ALERTS
+    shown = state.schema["last"].dataType.names
+    measures = {"last": ("max", f"struct({', '.join(shown)})")}
 
     def write(batch: DataFrame, load: Load) -> None:
-        load.append(tables.SIGNAL_LOSSES, batch)
+        legs = _extended_legs(load, batch, state, measures, max_silence, lateness)
+        is_overdue = F.col("silence") > (max_silence + lateness) * MICROS
+        silent = legs.where(is_overdue).selectExpr("icao24", "end_ts AS last_seen_ts", "last.*")
+        load.append(tables.SIGNAL_LOSSES, silent.where("NOT on_ground"))
+        load.overwrite(state, legs.where(~is_overdue))
 
-    return StreamJob("signal_loss_stream", tables.SILVER, write, transform)
+    return StreamJob(
+        "signal_loss_stream", tables.SILVER, write, lambda rows: rows.select("icao24", *shown)
+    )
 
 
 def crossings_stream() -> StreamJob:
     """Append an event whenever an aircraft enters or leaves a box of the catalog's airports.
 
     Each aircraft's last airport is carried in a table. A report that is older than the carried
-    one is skipped, since the events around it have been published.
+    one is only counted as late, since the events around it have been published.
     """
 
     def write(batch: DataFrame, load: Load) -> None:
         carried = load.catalog.read_or_empty(tables.LAST_AIRPORT)
         known_until = carried.selectExpr("icao24", "time_position AS known_until")
-        fresh = lookup_join(batch, known_until, ["icao24"], "left").where(
-            "known_until IS NULL OR time_position > known_until"
+        judged = materialize(
+            lookup_join(batch, known_until, ["icao24"], "left").selectExpr(
+                *batch.columns, "coalesce(time_position <= known_until, false) AS is_late"
+            )
         )
+        record_late(load, judged.where("is_late").count())
         located = (
-            with_airport(fresh, load.catalog.read(tables.AIRPORTS))
+            with_airport(judged.where("NOT is_late"), load.catalog.read(tables.AIRPORTS))
             .selectExpr(*carried.columns, "true AS is_fresh")
             .unionByName(carried, allowMissingColumns=True)
         )
@@ -94,16 +98,18 @@ def anomaly_context_stream(
 ) -> StreamJob:
     """Append each anomaly with its aircraft's recent history, once late reports have had time.
 
-    Only the reports of the last `lateness + look_back` seconds are carried to the next batch.
+    Only the reports of the last `lateness + look_back` seconds are carried to the next batch. A
+    report that comes after its time has been settled is counted as late, and raises no anomaly.
     """
     state = tables.RECENT_REPORTS
 
     def write(batch: DataFrame, load: Load) -> None:
-        carried = load.catalog.read_or_empty(state)
+        batch, carried = materialize(batch), load.catalog.read_or_empty(state)
         reports = carried.unionByName(batch)
         settled_before = newest_micros(carried) - lateness * MICROS
         settled = newest_micros(reports) - lateness * MICROS
         clock = F.unix_micros("time_position")
+        record_late(load, batch.where(clock < settled_before).count())
         due = anomalies_in_context(reports, limits, look_back).where(
             (clock >= settled_before) & (clock < settled)
         )
@@ -115,18 +121,46 @@ def anomaly_context_stream(
     )
 
 
-def _closed_legs(
-    reports: DataFrame, silence_micros: int, lateness_micros: int, *measures: Column
+def _extended_legs(
+    load: Load,
+    reports: DataFrame,
+    state: Table,
+    measures: Mapping[str, tuple[str, str]],
+    max_silence: int,
+    lateness: int,
 ) -> DataFrame:
-    """Aggregate each aircraft's sessions, emitting and forgetting each when it is closed.
+    """The open legs of `state` merged with new reports, and the microseconds of `silence` since.
 
-    Watermarks count milliseconds and reports are timed to the microsecond. So that no boundary is
-    blurred, sessions run on a clock that counts each microsecond as a millisecond.
+    Reports `lateness` seconds or more behind the earlier batches are dropped and counted. The
+    others are first summed up in pieces too short to hold a silence, so the calendar bounds what
+    even the busiest address has to sort. The newest leg is always open, and so carries the clock.
     """
-    clock = f"timestamp_millis(least(unix_micros(time_position), {_LAST_MICROSECOND}))"
-    return (
-        reports.withColumn("clock", F.expr(clock))
-        .withWatermark("clock", f"{lateness_micros} milliseconds")
-        .groupBy("icao24", F.session_window("clock", f"{silence_micros} milliseconds"))
-        .agg(*measures)
+    span = {"start_ts": ("min", "time_position"), "end_ts": ("max", "time_position")}
+    measures = {**span, **measures}
+
+    def newest(legs: DataFrame) -> int:
+        return newest_micros(legs.withColumnRenamed("end_ts", "time_position"))
+
+    carried = load.catalog.read_or_empty(state)
+    is_late = F.unix_micros("time_position") <= newest(carried) - lateness * MICROS
+    piece = floor_time("time_position", max_silence).alias("piece")
+    pieces = materialize(
+        reports.groupBy("icao24", piece, is_late.alias("is_late")).agg(
+            F.count("*").alias("reports"),
+            *(F.expr(f"{merge}({of}) AS {name}") for name, (merge, of) in measures.items()),
+        )
+    )
+    record_late(load, pieces.where("is_late").agg(F.sum("reports")).first()[0])
+
+    so_far = "PARTITION BY icao24 ORDER BY start_ts, end_ts ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    pause = f"unix_micros(start_ts) - unix_micros(max(end_ts) OVER ({so_far} 1 PRECEDING))"
+    legs = materialize(
+        pieces.where("NOT is_late")
+        .select(*state.columns)
+        .unionByName(carried)
+        .selectExpr("*", f"IF({pause} <= {max_silence * MICROS}, 0, 1) AS starts_leg")
+        .selectExpr("*", f"sum(starts_leg) OVER ({so_far} CURRENT ROW) AS leg")
+        .groupBy("icao24", "leg")
+        .agg(*(F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in measures.items()))
     )
+    return legs.withColumn("silence", newest(legs) - F.unix_micros("end_ts"))

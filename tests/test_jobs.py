@@ -1,6 +1,7 @@
 """What the batch jobs do to their tables: on reruns, on missing input and on bad input."""
 
 from contextlib import nullcontext, suppress
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -15,12 +16,16 @@ from airtrace.plans.health import check_tables
 from airtrace.plans.ingestion import import_table
 from airtrace.plans.queries import dq_publish
 from airtrace.plans.workflow import refresh_silver
+from airtrace.products.congestion import MAJOR_AIRPORTS
 from airtrace.quality.checks import CheckFailed
+from airtrace.quality.events import Origin
 from airtrace.schemas import RAW_STATE
 from airtrace.sources import tables
 from airtrace.sources.dates import Dates
 from airtrace.sources.loads import Load
 from airtrace.sources.tables import CURRENT_FLIGHTS, FEATURES, RAW, SILVER
+from airtrace.streaming.jobs import drain
+from airtrace.streaming.layers import bronze_stream
 from tests.comparison import assert_same_rows, run_sql
 from tests.failures import Stopped, nth_move, stop_after_seal, stop_at_move, stop_before_seal
 from tests.rows import AT_JFK, append, at, data_files, frame, raw_row, report, values
@@ -161,6 +166,18 @@ def test_a_congestion_backfill_replaces_only_its_own_minutes(catalog):
     assert minutes == [(0, 2), (600, 7)]
 
 
+@pytest.mark.parametrize(("limits", "shuffled"), [(None, 4), ("tight_limits", 5)])
+def test_a_congestion_backfill_shuffles_only_keys_seen_in_a_box(catalog, request, limits, shuffled):
+    if limits:
+        request.getfixturevalue(limits)
+    inside = [raw_row("a", seconds, 60, **AT_JFK) for seconds in range(3)]
+    outside = [raw_row("a", 0, 10), raw_row("a", 9), *(raw_row("far", n) for n in range(50))]
+    append(catalog, RAW, inside + outside)
+    assert traffic.possibly_near(catalog.read(RAW), MAJOR_AIRPORTS).count() == shuffled
+    traffic.backfill_congestion(catalog)
+    assert values(catalog.read(tables.CONGESTION), "flight_count") == [2]
+
+
 def test_logged_rule_outcomes_are_published_once(catalog):
     append(catalog, RAW, [raw_row("a", 0), raw_row(None, 0)])
     for _ in range(2):
@@ -231,16 +248,39 @@ def fragments(catalog):
 def test_a_compaction_that_stops_halfway_loses_no_row(catalog, fragments, move):
     with pytest.raises(Stopped), stop_at_move(nth_move(move)):
         compaction.compact_raw(catalog)
+    append(catalog, RAW, [raw_row("new", 9)])
     compaction.compact_raw(catalog)
-    assert_same_rows(catalog.read(RAW), fragments)
+    assert_same_rows(catalog.read(RAW).where("NOT (icao24 <=> 'new')"), fragments)
+    assert catalog.read(RAW).count() == len(fragments) + 1
     assert len(data_files(catalog.path(RAW))) == 2
     assert compaction.compact_raw(catalog) == []
 
 
+def test_rows_that_arrive_after_a_stopped_compaction_are_in_raw_and_bronze_once(spark, tmp_path):
+    bronze = bronze_stream(Origin("tests"))
+    for move in count():
+        catalog = Catalog(spark, str(tmp_path / str(move)))
+        for name in ("a", "b"):
+            append(catalog, RAW, [raw_row(name, 0)])
+        if move % 2:
+            drain(catalog, bronze)
+        with suppress(Stopped), stop_at_move(nth_move(move)):
+            compaction.compact_raw(catalog)
+            break
+        append(catalog, RAW, [raw_row("new", 1)])
+        drain(catalog, bronze)
+        compaction.compact_raw(catalog)
+        drain(catalog, bronze)
+        for table in (RAW, tables.BRONZE):
+            assert values(catalog.read(table), "icao24") == ["a", "b", "new"]
+        assert len(data_files(catalog.path(RAW))) == 1
+    assert move == 5
+
+
 def test_a_compaction_that_changed_a_row_is_not_published(catalog, fragments, monkeypatch):
-    write = Load.replace_dates
+    write = Load.append
     monkeypatch.setattr(
-        Load, "replace_dates", lambda load, table, rows: write(load, table, rows.fillna("filled"))
+        Load, "append", lambda load, table, rows: write(load, table, rows.fillna("filled"))
     )
     with pytest.raises(CheckFailed):
         compaction.compact_raw(catalog)

@@ -49,18 +49,20 @@ def test_sql_views_skip_folders_by_date(spark, catalog, capsys):
     assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
 
 
-def test_an_upsert_rewrites_only_the_dates_on_which_it_replaces_a_row(spark, catalog):
-    append(catalog, SILVER, [report("a", -5), report("a", 5), report("b", 5)])
-    day_before = data_files(catalog.partition_folder(SILVER, "2025-03-10"))
+def test_an_upsert_rewrites_only_the_files_in_which_it_replaces_a_row(spark, catalog):
+    append(catalog, SILVER, [report("a", -5), report("b", 6)])
+    untouched = data_files(catalog.path(SILVER))
+    append(catalog, SILVER, [report("a", 5), report("b", 5)])
     with Load(catalog, "merge") as load:
         load.upsert(SILVER, frame(spark, [report("a", 5, velocity=1.0), report("c", -5)]))
     assert values(catalog.read(SILVER), "icao24", "time_position", "velocity") == [
         ("a", -5, 200.0),
         ("a", 5, 1.0),
         ("b", 5, 200.0),
+        ("b", 6, 200.0),
         ("c", -5, 200.0),
     ]
-    assert day_before < data_files(catalog.partition_folder(SILVER, "2025-03-10"))
+    assert untouched < data_files(catalog.path(SILVER))
 
 
 def test_each_overwrite_is_a_version_even_without_rows(spark, catalog):

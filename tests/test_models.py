@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrace import Catalog
+from airtrace.functions.time import DAY
 from airtrace.ml import delay, forecast, maintenance, outliers, phases, queries
 from airtrace.ml.features import flight_features
 from airtrace.ml.queries import DEFAULT_CUTOFF
@@ -12,12 +13,13 @@ from airtrace.ml.store import load_model, load_quality
 from airtrace.plans import models
 from airtrace.plans.features import refresh_features
 from airtrace.plans.flights import refresh_current_flights
+from airtrace.plans.ingestion import import_table
 from airtrace.schemas import AIRPORT, LABEL
 from airtrace.sources import tables
 from airtrace.sources.datasets import export_path, read_reports, read_table
 from airtrace.statements import statement
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import START_EPOCH, airport, at, frame, report, values
+from tests.rows import START_EPOCH, airport, append, at, frame, raw_row, report, values
 
 LABEL_MODELS = {
     "predicted_delay": delay.train_delay_model,
@@ -116,11 +118,98 @@ def test_a_forecast_knows_nothing_of_its_own_slot(spark, catalog):
     assert_same_rows(calm, surprised)
 
 
-def test_slots_start_at_the_cutoff_and_a_stray_old_report_adds_only_its_own(spark):
-    reports = frame(spark, [report("stray", -START_EPOCH), report("a", 600)])
-    examples = forecast.slot_examples(reports, frame(spark, [airport("A", 20, 10)], AIRPORT), at(0))
-    counts = values(examples, "slot_start", "flight_count")
-    assert counts == [(-START_EPOCH, 1), (0, 0), (300, 0), (600, 1)]
+@pytest.mark.parametrize("hole", [3 * DAY, START_EPOCH])
+def test_the_baseline_counts_every_empty_slot_since_the_first_report(spark, catalog, hole):
+    reports = frame(spark, [report("stray", -hole), report("a", -1), report("a", 600)])
+    airports = frame(spark, [airport("A", 20, 10)], AIRPORT)
+    forecasts = forecast.train_congestion_forecast(catalog, reports, airports, at(0))
+    assert values(forecasts, "slot_start", "flight_count") == [(0, 0), (300, 0), (600, 1)]
+    misses = np.array([0, 0, 1]) - 2 / (hole / 300)
+    baseline = load_quality(catalog, forecast.MODEL_NAME)["baseline_root_mean_squared_error"]
+    assert baseline == pytest.approx(np.sqrt(np.mean(misses**2)), rel=1e-12)
+
+
+def test_slots_on_both_sides_of_a_hole_are_not_neighbours(spark):
+    reports = frame(spark, [report("a", 0), report("a", 3 * DAY)])
+    busy = forecast.busy_slots(reports, frame(spark, [airport("A", 20, 10)], AIRPORT))
+    assert values(busy.where("flight_count > 0"), "last_hour") == [0, 0]
+
+
+def test_the_outlook_on_new_arrivals_beats_the_usual_count(spark, datasets):
+    expected = run_sql(
+        f"""WITH counts AS (
+            SELECT airport, time_bucket(INTERVAL 5 MINUTE, time_position) AS slot_start, count(*) n
+            FROM ({statement("silver_upsert")}) r JOIN airports
+            ON r.latitude BETWEEN min_lat AND max_lat AND r.longitude BETWEEN min_lon AND max_lon
+            GROUP BY ALL),
+        slots AS (SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, ingest_ts) + INTERVAL 5 MINUTE
+            AS slot_start FROM raw_states),
+        history AS (SELECT floor(epoch(time_position) / 300) AS slot FROM stored_states),
+        usual AS (SELECT airport, count(*) / (SELECT max(slot) - min(slot) + 1 FROM history) AS mean
+            FROM ({statement("reports_in_boxes")}) GROUP BY ALL)
+        SELECT coalesce(n, 0) AS flight_count, coalesce(mean, 0) AS usual
+        FROM airports CROSS JOIN slots LEFT JOIN counts USING (airport, slot_start)
+            LEFT JOIN usual USING (airport)
+        ORDER BY airport, slot_start""",
+        datasets["sf0.1"],
+    ).to_pandas()
+    outlook = queries.congestion_outlook(spark, datasets["sf0.1"])
+    scored = as_pandas(outlook.orderBy("airport", "slot_start"))
+    assert scored.flight_count.tolist() == expected.flight_count.tolist()
+    error = np.linalg.norm(scored.flight_count - scored.predicted_count)
+    assert error <= 0.9 * np.linalg.norm(expected.flight_count - expected.usual)
+
+
+def test_an_outlook_sees_only_what_had_arrived_and_a_rerun_updates_its_counts(spark, catalog):
+    import_table(catalog, tables.AIRPORTS, frame(spark, [airport("A", 20, 10)], AIRPORT))
+    history = [report(f"a{n}", n - 300 * slot) for slot in range(20) for n in range(slot % 7 + 1)]
+    append(catalog, tables.SILVER, history)
+    append(catalog, tables.RAW, [raw_row("a0", 0)])
+    models.ensure_models(catalog, [forecast.MODEL_NAME])
+    models.forecast_congestion(catalog)
+    columns = ("slot_start", "flight_count", "predicted_count")
+    [(_, _, predicted)] = values(catalog.read(tables.CONGESTION_OUTLOOK), *columns)
+
+    append(catalog, tables.SILVER, [report("late", 295), report("in the slot", 400)])
+    models.ensure_models(catalog, [forecast.MODEL_NAME])
+    models.forecast_congestion(catalog)
+    assert values(catalog.read(tables.CONGESTION_OUTLOOK), *columns) == [(300, 1, predicted)]
+
+
+def test_the_fleet_outlook_foretells_later_labels(spark, datasets):
+    outlook = as_pandas(queries.fleet_outlook(spark, datasets["sf0.1"])).set_index("icao24")
+    newest = run_sql(statement("last_seen"), datasets["sf0.1"]).to_pandas().set_index("icao24")
+    assert outlook.as_of.to_dict() == newest.time_position.to_dict()
+    labels = run_sql("FROM flight_labels", datasets["sf0.1"]).to_pandas()
+    later = labels[labels.label_ts >= DEFAULT_CUTOFF].join(outlook, "icao24", "inner")
+
+    known = later.dropna(subset="needs_maintenance")
+    is_worn = known.needs_maintenance.astype(bool)
+    assert (known.risk.rank()[is_worn].mean() - (is_worn.sum() + 1) / 2) / (~is_worn).sum() >= 0.65
+    near = later[(later.label_ts - later.as_of).dt.total_seconds().abs() <= 120]
+    usual = labels.delay_minutes[labels.label_ts < DEFAULT_CUTOFF].mean()
+    error = (near.delay_minutes - near.predicted_delay).abs().mean()
+    assert error <= 0.9 * (near.delay_minutes - usual).abs().mean()
+
+
+def test_new_reports_get_the_nearest_of_the_stored_phases(spark, datasets):
+    folder, measures = datasets["sf0.01"], list(phases.MEASURES)
+    stored, new = (
+        run_sql(f"FROM ({rows}) WHERE NOT on_ground", folder).to_pandas().dropna(subset=measures)
+        for rows in ("FROM stored_states", statement("cleaned_states"))
+    )
+    key = ["icao24", "time_position"]
+    scored = as_pandas(queries.flight_phase_scoring(spark, folder)).sort_values(key)
+    centres = scored.groupby("phase").first().filter(like="centre_").values
+
+    def distances(reports):
+        offsets = reports[measures].values[:, None] - centres
+        return np.linalg.norm(offsets / stored[measures].values.std(axis=0), axis=2)
+
+    expected = distances(new.sort_values(key))
+    assert scored.phase.tolist() == expected.argmin(axis=1).tolist()
+    assert np.allclose(scored.distance, expected.min(axis=1))
+    assert np.mean(distances(stored).min(axis=1) ** 2) <= 1.5
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])

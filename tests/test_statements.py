@@ -34,11 +34,13 @@ STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | {
     "stream_last_seen": "last_seen",
     "stream_late_data_drop": "late_rows_per_arrival",
     "stream_signal_loss": "signal_losses",
+    "stream_zone_congestion": "closed_zone_congestion",
 }
 
 # The queries whose plan changes when a key is crowded or a lookup is too large to broadcast.
 SIZE_DEPENDENT = (
     "aircraft_utilization",
+    "airport_congestion_backfill",
     "airport_movements",
     "airport_visits",
     "anomaly_episodes",
@@ -58,6 +60,7 @@ SIZE_DEPENDENT = (
     "stream_airport_crossings",
     "stream_anomaly_context",
     "stream_late_data_drop",
+    "strict_refresh",
     "track_resample",
     "zone_congestion",
     "zone_enrich",

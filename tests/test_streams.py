@@ -8,8 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtrace import Catalog, Landing
+from airtrace.functions.time import DAY
 from airtrace.quality.events import Origin
-from airtrace.session import SHUFFLE_TASKS_SETTING, session_settings, shuffle_tasks
+from airtrace.session import (
+    BATCH_BYTES_SETTING,
+    SHUFFLE_TASKS_SETTING,
+    session_settings,
+    shuffle_tasks,
+)
 from airtrace.sources import tables
 from airtrace.sources.datasets import export_path
 from airtrace.sources.tables import RAW, SILVER
@@ -129,15 +135,30 @@ def test_a_minute_takes_late_reports_until_it_is_closed(catalog, caplog):
 def test_nothing_is_remembered_of_closed_windows_and_legs(catalog):
     fleet = [report(f"a{number}", 60 * number, **AT_JFK) for number in range(20)]
     append(catalog, SILVER, [*fleet, report("last", 9000, **AT_JFK)])
-    streams = (
-        products.congestion_stream,
-        products.closed_features_stream,
-        tracks.legs_stream,
-        tracks.signal_loss_stream,
-    )
-    for query in [stream().start(catalog) for stream in streams]:
+    for job in (products.congestion_stream(), products.closed_features_stream()):
+        query = job.start(catalog)
         query.awaitTermination()
         assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    drain(catalog, tracks.legs_stream(), tracks.signal_loss_stream())
+    for state in (tables.OPEN_LEGS, tables.PENDING_ALERTS):
+        assert values(catalog.read(state), "icao24") == ["last"]
+
+
+def test_legs_and_alerts_are_right_in_the_far_future(catalog):
+    ahead = 300 * 365 * DAY
+    append(catalog, SILVER, [report("a", ahead + seconds) for seconds in (0, 60, 2000, 9000)])
+    drain(catalog, tracks.legs_stream(), tracks.signal_loss_stream())
+    ends = [ahead + 60, ahead + 2000]
+    assert values(catalog.read(tables.FLIGHT_LEGS), "end_ts") == ends
+    assert values(catalog.read(tables.SIGNAL_LOSSES), "last_seen_ts") == ends
+
+
+def test_a_report_that_is_not_too_late_joins_two_open_legs(catalog):
+    for batch in ([0, 1000], [500], [9000]):
+        append(catalog, SILVER, [report("a", seconds) for seconds in batch])
+        drain(catalog, tracks.legs_stream())
+    legs = values(catalog.read(tables.FLIGHT_LEGS), "start_ts", "end_ts", "position_count")
+    assert legs == [(0, 1000, 3)]
 
 
 def test_congestion_needs_no_more_state_stores_than_airports(spark, catalog):
@@ -171,7 +192,8 @@ def test_batches_of_only_replays_or_only_bad_rows_add_nothing_to_silver(catalog)
     for row in (raw_row("a", 0), raw_row("a", 0), raw_row("a", 0, time_position=1e300)):
         append(catalog, RAW, [row])
     for job in (layers.bronze_stream(ORIGIN), layers.silver_stream(ORIGIN)):
-        job.start(catalog, batch_files=1).awaitTermination()
+        with session_settings(catalog.spark, {BATCH_BYTES_SETTING: "1"}):
+            drain(catalog, job)
     assert values(catalog.read(SILVER), "icao24") == ["a"]
     assert len(set(values(catalog.read(tables.EVENT_LOG), "event_id"))) == 2 * 3
 
