@@ -35,7 +35,7 @@ from airtrace.llm.pretokens import BATCH_BYTES, unicode_splitter
 from airtrace.llm.running_totals import with_total_before
 from airtrace.llm.storage import locate, make_new_folder, publish, stage
 from airtrace.llm.token_shards import Manifest, shard_folder, shard_name
-from airtrace.session import scratch_folder, session_defaults
+from airtrace.session import scratch_folder, session_defaults, shuffle_tasks
 
 # `monotonically_increasing_id` holds the partition's number above so many bits.
 _ROW_BITS = 33
@@ -85,7 +85,7 @@ def write_training_order(
 
         index = stage(
             rows.mapInArrow(partial(_cut_into_pieces, encoder, starts_folder, manifest), _PIECES)
-            .repartitionById(max(1, manifest.n_shards), "shard")
+            .repartitionById(max(1, min(manifest.n_shards, shuffle_tasks(spark))), "shard")
             .groupBy("shard")
             .applyInArrow(write, _INDEX),
             f"{folder}/index",
