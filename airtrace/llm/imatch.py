@@ -4,13 +4,16 @@ The *lexicon* holds the terms of middling inverse document frequency: commoner o
 rarer ones are mostly names, numbers and typos. A text's distinct lexicon terms are sorted and
 hashed, so texts that differ only in order, repeats or other terms get the same hash (Chowdhury and
 others, 2002). Hashes over random subsets of the lexicon survive edits that touch none of a
-subset's terms (Kołcz, Chowdhury and Alspector, 2004). The subsets form chains in which each is
-half of the one before, so that texts of any length have some that are small enough to survive.
+subset's terms (Kołcz, Chowdhury and Alspector, 2004). The subsets form chains, in which each takes
+half of the terms that the earlier ones left. Texts of any length thus have some that are small
+enough to survive, and one changed term spoils at most one subset of a chain.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,18 +107,21 @@ def _terms() -> Column:
 
 
 def _with_subsets(texts: DataFrame, subsets: Subsets) -> DataFrame:
-    def half(chain: int, depth: int) -> Column:
+    def halves(chain: int, depth: int) -> dict[str, Column]:
+        left = f"left_{chain}_{depth - 1}" if depth > 1 else "kept"
         draw = F.xxhash64(F.lit(subsets.seed), F.lit(chain), F.lit(depth))
-        return F.filter(_subset_name(chain, depth - 1), lambda term: F.xxhash64(draw, term) < 0)
+        return {
+            _subset_name(chain, depth): F.filter(left, lambda term: F.xxhash64(draw, term) < 0),
+            f"left_{chain}_{depth}": F.filter(left, lambda term: F.xxhash64(draw, term) >= 0),
+        }
 
     for depth in range(1, subsets.halvings + 1):
-        halves = {_subset_name(chain, depth): half(chain, depth) for chain in range(subsets.chains)}
-        texts = texts.withColumns(halves)
+        texts = texts.withColumns(reduce(or_, (halves(n, depth) for n in range(subsets.chains))))
     return texts
 
 
 def _subset_name(chain: int, depth: int) -> str:
-    return f"kept_{chain}_{depth}" if depth else "kept"
+    return f"subset_{chain}_{depth}"
 
 
 def _hex(number: Column) -> Column:
