@@ -16,6 +16,7 @@ from airtrace.sources.tables import Table
 EXPORT_NAMES = {
     tables.RAW: "raw_states",
     tables.SILVER: "stored_states",
+    tables.AIRWAY_HISTORY: "airway_states",
     tables.EVENT_LOG: "event_log",
     tables.LABELS: "flight_labels",
     tables.AIRPORTS: "airports",

@@ -54,6 +54,7 @@ QUARANTINE = Table(
 PUNCTUAL_STATES = Table("bronze.punctual_states", schemas.BRONZE_STATE, dated_by="ingest_ts")
 
 SILVER = Table("silver.clean_states", REPORT, REPORT_KEY, "time_position")
+AIRWAY_HISTORY = Table("silver.airway_states", REPORT, REPORT_KEY, "time_position")
 REJECTED = Table(
     "silver.rejected_states", struct(REPORT, _FAILED_RULES), REPORT_KEY, "time_position"
 )

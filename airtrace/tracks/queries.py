@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtrace.session import materialize
 from airtrace.sources.datasets import read_reports, read_table
-from airtrace.sources.tables import AIRPORTS
+from airtrace.sources.tables import AIRPORTS, AIRWAY_HISTORY
 from airtrace.tracks import alerts, legs, movements
 from airtrace.tracks.corridors import Corridors
 from airtrace.tracks.resampling import resample
@@ -46,11 +46,13 @@ def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the usual corridor of its route that it took, and whether it strayed."""
+    return _in_corridors(*_reports_and_airports(spark, data_dir))
+
+
+def airway_strays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `route_clusters`, but learning from and judging the older flights on busy routes too."""
     reports, airports = _reports_and_airports(spark, data_dir)
-    corridors = Corridors()
-    trips = materialize(movements.flights(reports, airports))
-    profiles = materialize(corridors.profiles(reports, trips, airports))
-    return corridors.assign(trips, profiles, corridors.learn(profiles))
+    return _in_corridors(reports.unionByName(read_table(spark, data_dir, AIRWAY_HISTORY)), airports)
 
 
 def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +98,12 @@ def shared_address_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_shared_addresses(read_reports(spark, data_dir))
 
 
+def _in_corridors(reports: DataFrame, airports: DataFrame) -> DataFrame:
+    corridors = Corridors()
+    trips = materialize(movements.flights(reports, airports))
+    profiles = materialize(corridors.profiles(reports, trips, airports))
+    return corridors.assign(trips, profiles, corridors.learn(profiles))
+
+
 def _reports_and_airports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_reports(spark, data_dir), read_table(spark, data_dir, AIRPORTS)

@@ -17,6 +17,7 @@ SCHEMAS = {
     "snapshots": schemas.SNAPSHOT,
     "raw_states": schemas.RAW_STATE,
     "stored_states": schemas.REPORT,
+    "airway_states": schemas.REPORT,
     "event_log": schemas.EVENT,
     "flight_labels": schemas.LABEL,
     "airports": schemas.AIRPORT,

@@ -294,6 +294,18 @@ def test_planted_detours_are_flagged(spark, tampered):
     assert len(strays - detours) < 0.1 * len(judged)
 
 
+def test_older_flights_let_more_of_the_stored_ones_be_judged(spark, datasets):
+    alone, with_history = (
+        {row[:2]: row[2] for row in values(flown, "icao24", "departure_ts", "is_stray")}
+        for query in (queries.route_clusters, queries.airway_strays)
+        for flown in [query(spark, datasets["sf0.01"])]
+    )
+    unjudged = [sum(found.get(key) is None for key in alone) for found in (alone, with_history)]
+    assert unjudged[1] < unjudged[0]
+    verdicts = [verdict for verdict in with_history.values() if verdict is not None]
+    assert 0 < statistics.mean(verdicts) < 0.15
+
+
 def test_planted_glitches_are_rejected(spark, tampered):
     folder, _, glitches = tampered
     smoothed = queries.track_smoothing(spark, folder)
