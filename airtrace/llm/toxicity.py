@@ -43,7 +43,7 @@ DICTIONARY_BYTES = 16 << 10
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WIDE_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN\p{So}]"
-_GRAM_BYTES = 6
+_GRAM_BYTES = (5, 7)
 # A marker is at least so many times as frequent in toxic text as in ordinary text.
 _LEAST_LIFT = 15
 _CALIBRATION_FOLDS = 4
@@ -210,11 +210,14 @@ def _contexts(words: Words, chosen: np.ndarray) -> np.ndarray:
 def _grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A number for each run of `_GRAM_BYTES` in the words between blanks, and the word it is in."""
     data, word_bounds = flatten(pc.binary_join_element_wise(b" ", spellings, b" ", b""))
-    bounds = bounds_of(np.maximum(np.diff(word_bounds) - _GRAM_BYTES + 1, 0))
-    owners = row_of_each(bounds)
-    starts = word_bounds[owners] + place_of_each(bounds)
-    grams = sum(data[starts + step].astype(np.int64) << 8 * step for step in range(_GRAM_BYTES))
-    return pa.array(grams).dictionary_encode().indices.to_numpy(), owners
+    grams, owners = [], []
+    for size in _GRAM_BYTES:
+        bounds = bounds_of(np.maximum(np.diff(word_bounds) - size + 1, 0))
+        owners.append(row_of_each(bounds))
+        starts = word_bounds[owners[-1]] + place_of_each(bounds)
+        grams.append(sum(data[starts + at].astype(np.int64) << 8 * at for at in range(size)))
+    numbered = pa.array(np.concatenate(grams)).dictionary_encode()
+    return numbered.indices.to_numpy(), np.concatenate(owners)
 
 
 def _is_lifted(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
