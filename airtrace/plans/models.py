@@ -66,11 +66,11 @@ def forecast_congestion(catalog: Catalog, dates: Dates | None = None) -> Quality
     """
     next_slot = (forecast.slot_of("ingest_ts") + 1).alias("slot")
     slots = materialize(catalog.read_events(tables.RAW, dates).select(next_slot).distinct())
-    edges = f"explode(array(-{HOUR}, {forecast.SLOT_SECONDS})) AS edge"
-    needed = slots.selectExpr("slot", edges).selectExpr(
-        f"timestamp_seconds(slot * {forecast.SLOT_SECONDS} + edge)"
-    )
-    reports, airports = catalog.read_period(tables.SILVER, needed), catalog.read(tables.AIRPORTS)
+    starts = slots.selectExpr(f"slot * {forecast.SLOT_SECONDS} AS start")
+    needed = starts.selectExpr(f"explode(sequence(start - {HOUR}, start, {forecast.SLOT_SECONDS}))")
+    period = needed.selectExpr("timestamp_seconds(col)")
+    reports = catalog.read_period(tables.SILVER, period, forecast.SLOT_SECONDS)
+    airports = catalog.read(tables.AIRPORTS)
     forecasts = materialize(forecast.forecast_slots(catalog, reports, airports, slots))
     with Load(catalog, "forecast_congestion") as load:
         load.upsert(tables.CONGESTION_OUTLOOK, forecasts)

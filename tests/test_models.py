@@ -176,6 +176,16 @@ def test_an_outlook_sees_only_what_had_arrived_and_a_rerun_updates_its_counts(sp
     assert values(catalog.read(tables.CONGESTION_OUTLOOK), *columns) == [(300, 1, predicted)]
 
 
+def test_the_forecast_for_midnight_sees_the_end_of_the_day_before(spark, catalog):
+    import_table(catalog, tables.AIRPORTS, frame(spark, [airport("A", 20, 10)], AIRPORT))
+    append(catalog, tables.SILVER, [report(name, -100) for name in "abc"])
+    append(catalog, tables.RAW, [raw_row("a", -100)])
+    models.ensure_models(catalog, [forecast.MODEL_NAME])
+    models.forecast_congestion(catalog)
+    outlook = catalog.read(tables.CONGESTION_OUTLOOK)
+    assert values(outlook, "slot_start", "predicted_count") == [(0, 3.0)]
+
+
 def test_the_fleet_outlook_foretells_later_labels(spark, datasets):
     outlook = as_pandas(queries.fleet_outlook(spark, datasets["sf0.1"])).set_index("icao24")
     newest = run_sql(statement("last_seen"), datasets["sf0.1"]).to_pandas().set_index("icao24")
