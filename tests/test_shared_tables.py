@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from airtrace.ml.features import flight_features
 from airtrace.plans import silver
 from airtrace.plans.features import upsert_features
+from airtrace.plans.ingestion import import_table
 from airtrace.plans.workflow import merge_delivery, refresh_silver
 from airtrace.schemas import RAW_STATE
 from airtrace.sources import tables
@@ -54,6 +55,17 @@ def test_a_file_is_not_rewritten_under_a_batch_that_is_to_be_retried(catalog):
     assert silver.backfill_silver(catalog) == 1
 
 
+def test_an_import_shows_streams_only_its_new_reports_and_mends_repeated_keys(spark, catalog):
+    first, repeated = report("a", 0, **AT_JFK), report("repeated", 0)
+    append(catalog, SILVER, [first, repeated, repeated])
+    drain(catalog, congestion_stream())
+    imported = frame(spark, [first, repeated, *(report("a", s, **AT_JFK) for s in (1, 900))])
+    assert import_table(catalog, SILVER, imported) == 4
+    drain(catalog, congestion_stream())
+    assert_same_rows(catalog.read(SILVER), imported)
+    assert values(catalog.read(tables.CONGESTION), "flight_count") == [2]
+
+
 def test_two_deliveries_to_one_window_both_count(spark, catalog):
     append(catalog, SILVER, [report("a", 0)])
     for delivered in (report("a", 10, velocity=390.0), report("a", 20)):

@@ -20,7 +20,7 @@ from airtrace.sources import tables
 from airtrace.sources.datasets import export_path
 from airtrace.sources.tables import RAW, SILVER
 from airtrace.statements import statement
-from airtrace.streaming import layers, products, tracks
+from airtrace.streaming import layers, products, tracks, zones
 from airtrace.streaming.jobs import drain
 from airtrace.streaming.queries import stream_dedup, stream_ingest
 from tests.comparison import assert_same_rows, run_sql
@@ -35,7 +35,8 @@ MISHAPS = (stop_after_publishing, nullcontext, stop_before_seal, stop_after_seal
 
 def run_with_mishaps(spark, folder, data_dir, source, order, *stages) -> Catalog:
     """Deliver a table in parts. After each, run the stages of streams, restarting stopped ones."""
-    catalog = Catalog(spark, str(folder), {tables.AIRPORTS: export_path(data_dir, tables.AIRPORTS)})
+    mounts = {table: export_path(data_dir, table) for table in (tables.AIRPORTS, tables.ZONES)}
+    catalog = Catalog(spark, str(folder), mounts)
     rows = pq.read_table(export_path(data_dir, source)).to_pylist()
     times = sorted({row[order] for row in rows})
     cuts = [len(times) * part // len(MISHAPS) for part in range(len(MISHAPS) + 1)]
@@ -73,6 +74,7 @@ def streamed(spark, datasets, tmp_path_factory):
         tracks.signal_loss_stream(),
         tracks.crossings_stream(),
         tracks.anomaly_context_stream(),
+        zones.zone_stream(),
     ]
     return {
         "raw": run(RAW, "ingest_ts", from_raw, [layers.silver_stream(ORIGIN)]),
@@ -100,6 +102,7 @@ def streamed(spark, datasets, tmp_path_factory):
         ("by_time", tables.SIGNAL_LOSSES, "signal_losses"),
         ("by_time", tables.AIRPORT_CROSSINGS, "airport_crossings"),
         ("by_time", tables.ANOMALY_CONTEXT, "anomaly_context"),
+        ("by_time", tables.ZONE_CONGESTION, "closed_zone_congestion"),
     ],
 )
 def test_cuts_stops_and_retries_change_no_result(streamed, datasets, order, table, expected):
