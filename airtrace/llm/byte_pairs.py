@@ -5,7 +5,7 @@ Ids travel *packed*: a binary value of little-endian unsigned 32-bit integers, w
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -47,15 +47,29 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     return apply_kernel(kernel, F.coalesce(ids, F.lit(b"")), "binary")
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Ranks, round_trip: bool = False) -> DataFrame:
     """Per row its `doc_id`, `n_tokens` and packed `ids`, in one pass without a shuffle.
 
-    Of pairs with the same rank the leftmost merges first. A null or empty text has no ids, and a
-    long one is encoded whole. Repeated rows are repeated, other columns are ignored, and no rows
-    give no rows.
+    With `round_trip`, also the bytes that the ids are `decoded` to. Of pairs with the same rank the
+    leftmost merges first. A null or empty text has no ids, and a long one is encoded whole.
+    Repeated rows are repeated, other columns are ignored, and no rows give no rows.
     """
-    encoded = docs.select("doc_id", encode("text", ranks).alias("ids"))
-    return encoded.selectExpr("doc_id", f"length(ids) DIV {ID_TYPE.itemsize} AS n_tokens", "ids")
+    encoder = Encoder(ranks, unicode_splitter())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], BATCH_BYTES):
+                doc_ids, ids = batch["doc_id"][rows], encoder(batch["text"][rows])
+                n_tokens = np.diff(flatten(ids)[1]) // ID_TYPE.itemsize
+                for few in slices(ids):
+                    found = {"doc_id": doc_ids[few], "n_tokens": n_tokens[few], "ids": ids[few]}
+                    if round_trip:
+                        found["decoded"] = encoder.decode(ids[few])
+                    yield pa.record_batch(found)
+
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    columns = "doc_id long, n_tokens long, ids binary"
+    return texts.mapInArrow(run, f"{columns}, decoded binary" if round_trip else columns)
 
 
 class Encoder:
@@ -83,6 +97,9 @@ class Encoder:
         sizes = pc.binary_length(self._encode(pretokens.spellings)).to_numpy()
         return pa.array(row_sums(sizes[pretokens.codes], pretokens.bounds) // ID_TYPE.itemsize)
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        return _decode(self._tokens, ids)
+
     def _encode(self, spellings: pa.Array) -> pa.Array:
         """The packed ids of each pre-token. One that is a token itself needs no tree."""
         own_ids = pc.index_in(spellings, self._tokens).fill_null(-1).to_numpy()

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.llm.byte_pairs import decode, encode_documents, load_ranks
+from airtrace.llm.byte_pairs import encode_documents, load_ranks
 from airtrace.llm.compression_bands import judge_documents
 from airtrace.llm.corpus import (
     counting_rules,
@@ -69,11 +69,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of its ids and of the decoded bytes."""
     ranks = load_ranks(tokenizer_file(ENCODING_VOCABULARY))
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), ranks).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_documents(docs, ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
