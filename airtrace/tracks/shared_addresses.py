@@ -10,13 +10,14 @@ Reports that agree with two others are *confirmed*; a glitch agrees with none. A
 if its position jumps even between the confirmed reports of two tracks.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.geo import AXES
-from airtrace.functions.time import HOUR, MICROS, MINUTE
+from airtrace.functions.time import DAY, HOUR, MICROS, MINUTE
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import lookup_join
 from airtrace.operators.keyed import first_per_key
@@ -47,10 +48,11 @@ _EVIDENT_KM = 0.5
 _VAGUE_KM = 3
 _VAGUE_SECONDS = 4 * MINUTE
 
-# An aircraft that went silent this slowly, in m/s, may be the next to start nearby.
+# An aircraft that went silent this slowly, in m/s, may start again nearby after a pause.
 _LANDING_SPEED = 110
 _TURNAROUND_KM = 10
-_TURNAROUND_SECONDS = 6 * HOUR
+_MIN_TURNAROUND_SECONDS = 10 * MINUTE
+_USUAL_TURNAROUND_SECONDS = 45 * MINUTE
 
 _SAME_SQUAWK = "coalesce(a.squawk = b.squawk, true)"
 _NAMED_OR_SHARP = f"name <> '' OR ({_SAME_SQUAWK} AND miss.variance <= {_VAGUE_KM**2})"
@@ -115,14 +117,27 @@ def _links(fixes: DataFrame, motion: Motion) -> DataFrame:
     steps = _evident_steps(fixes, motion)
     links = steps.where("NOT is_head").selectExpr("icao24", "continues AS a", "clock AS b")
     ends = steps.where("is_head OR is_tail").drop("continues")
+    for search in (_nearby, _after_signal_loss):
+        links, ends = _match(search, links, ends, motion)
+    adopted = materialize(_adoptions(ends.where("is_head AND name = ''"), fixes, motion))
+    links = links.unionByName(adopted)
+    ends = _still_loose(ends, adopted.withColumn("b", F.col("a")))
     # Several aircraft may wait at one airport, and those that are turned down get another try.
-    for search in (_nearby, _after_signal_loss, _renamed, _turnarounds, _turnarounds):
-        candidates = search(ends.where("is_tail"), ends.where("is_head"), motion)
-        proposals = first_per_key(candidates, ["icao24", "a"], ["cost", "b"])
-        accepted = materialize(first_per_key(proposals, ["icao24", "b"], ["cost", "a"]))
-        if not accepted.isEmpty():
-            links, ends = links.unionByName(accepted.drop("cost")), _still_loose(ends, accepted)
-    return links.unionByName(_adoptions(ends.where("is_head AND name = ''"), fixes, motion))
+    for search in (_renamed, _same_airline, _same_airline, _only_one_waiting):
+        links, ends = _match(search, links, ends, motion)
+    return links
+
+
+def _match(
+    search: Callable[..., DataFrame], links: DataFrame, ends: DataFrame, motion: Motion
+) -> tuple[DataFrame, DataFrame]:
+    """Tie the loose `ends` that `search` brings together; return all links and the other ends."""
+    candidates = search(ends.where("is_tail"), ends.where("is_head"), motion)
+    proposals = first_per_key(candidates, ["icao24", "a"], ["cost", "b"])
+    accepted = materialize(first_per_key(proposals, ["icao24", "b"], ["cost", "a"]).drop("cost"))
+    if accepted.isEmpty():
+        return links, ends
+    return links.unionByName(accepted), _still_loose(ends, accepted)
 
 
 def _evident_steps(fixes: DataFrame, motion: Motion) -> DataFrame:
@@ -178,14 +193,28 @@ def _renamed(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
     return _plausible(pairs, motion, is_telling)
 
 
-def _turnarounds(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
-    """Slow ends at one place; the shorter the pause, the likelier."""
+def _same_airline(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
+    """Turnarounds of up to a day between callsigns that begin with the same airline's letters."""
+    by_airline = (ends.withColumn("name", F.left("name", F.lit(3))) for ends in (tails, heads))
+    return _turnarounds(*by_airline, _NAMED_SCOPE, DAY)
+
+
+def _only_one_waiting(tails: DataFrame, heads: DataFrame, motion: Motion) -> DataFrame:
+    """Short turnarounds between any callsigns, if neither end has another choice."""
+    choices = " * ".join(f"count(*) OVER (PARTITION BY icao24, {end})" for end in ("a", "b"))
+    pairs = _turnarounds(tails, heads, _NEARBY.scope, 2 * HOUR)
+    return pairs.withColumn("choices", F.expr(choices)).where("choices = 1").drop("choices")
+
+
+def _turnarounds(tails: DataFrame, heads: DataFrame, scope: tuple, seconds: int) -> DataFrame:
+    """Slow ends at one place and at most `seconds` apart; a usual pause is the likeliest."""
     slow = (ends.where("fix.is_slow") for ends in (tails, heads))
-    pairs = _in_order(replace(_NEARBY, km=_TURNAROUND_KM), *_within(*slow, _TURNAROUND_SECONDS))
+    pairs = _in_order(replace(_NEARBY, km=_TURNAROUND_KM, scope=scope), *_within(*slow, seconds))
     return (
-        pairs.where(motion.is_reachable("a", "b"))
-        .selectExpr("icao24", "a.clock AS a", "b.clock AS b", "b.clock - a.clock AS cost")
-        .where(f"cost BETWEEN {_MIN_STEP_SECONDS * MICROS} AND {_TURNAROUND_SECONDS * MICROS}")
+        pairs.withColumn("pause", F.expr(f"(b.clock - a.clock) / {MICROS}"))
+        .where(f"pause BETWEEN {_MIN_TURNAROUND_SECONDS} AND {seconds}")
+        .withColumn("cost", F.expr(f"abs(ln(pause / {_USUAL_TURNAROUND_SECONDS}))"))
+        .selectExpr("icao24", "a.clock AS a", "b.clock AS b", "cost")
     )
 
 

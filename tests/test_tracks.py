@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airtrace.schemas import AIRPORT
 from airtrace.session import TASK_ROWS_SETTING, session_settings
@@ -203,6 +204,19 @@ def test_a_track_follows_its_airframe_and_a_brief_visitor_gets_its_own(spark, re
     assert len(split) == len(sender) and all(row["is_shared"] for row in split)
 
 
+def test_known_airframes_under_one_address_are_mostly_told_apart(spark, datasets):
+    apart = "timestamp_micros(unix_micros(time_position) + pmod(hash(icao24), 9973))"
+    fleet = read_reports(spark, datasets["sf0.01"]).where("icao24 <> '000000'")
+    fleet = fleet.withColumn("time_position", F.expr(apart))
+    split = split_shared_addresses(fleet.withColumn("icao24", F.lit("000000")))
+    senders = dict(values(fleet, "time_position", "icao24"))
+    tracks = defaultdict(Counter)
+    for time, track in values(split, "time_position", "track_id"):
+        tracks[track][senders[time]] += 1
+    assert sum(max(counts.values()) for counts in tracks.values()) > 0.9 * len(senders)
+    assert sum(counts.total() > 2 for counts in tracks.values()) < 1.3 * len(set(senders.values()))
+
+
 def test_split_tracks_are_long_and_hardly_jump(spark, datasets):
     split = queries.shared_address_split(spark, datasets["sf0.01"]).toArrow()
     assert split.num_rows == read_reports(spark, datasets["sf0.01"]).count()
