@@ -12,7 +12,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from airtrace.llm import queries
-from airtrace.llm.byte_pairs import ID_TYPE, Encoder, decode, encode_documents
+from airtrace.llm.__main__ import main
+from airtrace.llm.byte_pairs import ID_TYPE, Encoder, decode, encode, encode_documents
 from airtrace.llm.merge_trees import merge_one
 from airtrace.llm.pretokens import SPLIT_PATTERN, tokenizer_file, unicode_splitter
 from airtrace.llm.token_counts import TokenCounter, count_tokens, load_merge_rules
@@ -87,7 +88,7 @@ def test_no_rows_give_no_rows(spark, rules, ranks):
 def test_broken_utf8_is_read_as_replacement_characters(spark, ranks):
     # A text that is corrupted on purpose.
     docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF62' AS STRING) AS text")
-    decoded = encode_documents(docs, ranks).select(decode("ids", ranks))
+    decoded = docs.select(decode(encode("text", ranks), ranks))
     assert bag(decoded) == [("a�b".encode(),)]
 
 
@@ -101,9 +102,10 @@ def test_another_kind_of_tokenizer_is_refused():
         load_merge_rules(tokenizer_file("word_bpe_49k.json"))
 
 
-def test_the_corpus_is_counted(spark, corpus, corpus_rows, library_count):
+def test_the_corpus_is_counted(spark, corpus, corpus_rows, library_count, tmp_path):
+    main(["token_counts", "--data", corpus, "--output", f"{tmp_path}/counts"])
     counts = ((i, len(text.encode()), library_count(text)) for i, text in corpus_rows)
-    assert bag(queries.token_counts(spark, corpus)) == bag((*c, c[2] > 512) for c in counts)
+    assert bag(spark.read.parquet(f"{tmp_path}/counts")) == bag((*c, c[2] > 512) for c in counts)
 
 
 def test_the_corpus_is_encoded(spark, corpus, corpus_rows, library_ids):
