@@ -14,6 +14,7 @@ chance far more than by the few words that matter. Three things bring those out:
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from airtrace.llm.arrays import (
     utf8,
 )
 from airtrace.llm.examples import Examples, SampleSize, collect_examples
-from airtrace.llm.words import Words, hash_strings, split_words
+from airtrace.llm.words import Words, concat_words, hash_strings, split_words
 
 TOXIC_FROM = 0.5
 
@@ -116,9 +117,11 @@ def fit_examples(examples: Examples) -> ToxicityModel:
     if len(np.unique(examples.labels)) < 2:
         return ToxicityModel()
     folds = hash_strings(examples.texts) % _CALIBRATION_FOLDS
+    words = concat_words([_words(examples.texts[rows]) for rows in slices(examples.texts)])
+    train = partial(_train_dictionaries, words, [_Grams.of(words, size) for size in _GRAM_BYTES])
     margins, lengths = [], []
     for fold in np.unique(folds):
-        dictionaries = train_dictionaries(examples.where(folds != fold))
+        dictionaries = train(np.where(folds == fold, -1, examples.labels))
         unseen = examples.texts.filter(folds == fold)
         for rows in slices(unseen):
             found, bounds = dictionaries.margins(unseen[rows])
@@ -131,31 +134,54 @@ def fit_examples(examples: Examples) -> ToxicityModel:
         (*_fit_logistic(_evidence(margins, bounds, least), labels, weights), least)
         for least in _MARGINS_TRIED
     )
-    return ToxicityModel(train_dictionaries(examples), least_margin, coefficients)
+    return ToxicityModel(train(examples.labels), least_margin, coefficients)
 
 
-def train_dictionaries(examples: Examples) -> Dictionaries:
-    """A word is a *marker* if it, or a run of its bytes, is tied to the toxic label."""
-    words = _words(examples.texts)
-    in_toxic = np.repeat(examples.labels == 1, np.diff(words.bounds))
-    if in_toxic.all() or not in_toxic.any():
-        return Dictionaries()
-    toxic, ordinary = _contexts(words, in_toxic), _contexts(words, ~in_toxic)
-    share = toxic.sum() / (toxic.sum() + ordinary.sum())
-    grams, owners = _grams(words.spellings)
+@dataclass(frozen=True)
+class _Grams:
+    """Every run of some bytes in the words between blanks: its number, and the word it is in."""
+
+    numbers: np.ndarray
+    owners: np.ndarray
+    n_words: int
+
+    @classmethod
+    def of(cls, words: Words, size: int) -> "_Grams":
+        data, word_bounds = flatten(pc.binary_join_element_wise(b" ", words.spellings, b" ", b""))
+        owners = row_of_each(word_bounds).astype(np.int32)
+        starts = np.flatnonzero(owners[: 1 - size] == owners[size - 1 :]).astype(np.int32)
+        runs = np.zeros(len(starts), np.int64)
+        for step in range(size):
+            runs <<= 8
+            runs |= data[step:][starts]
+        numbers = pc.rank(pa.array(runs), tiebreaker="dense").cast("int32").to_numpy() - 1
+        return cls(numbers, owners[starts], len(words.spellings))
+
+    def totals(self, per_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self.numbers, per_word.astype(float)[self.owners])
 
-    def per_gram(values: np.ndarray) -> np.ndarray:
-        return np.bincount(grams, values[owners])
+    def words_with(self, flagged: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners[flagged[self.numbers]], minlength=self.n_words) > 0
 
-    def has_any(flagged_grams: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, flagged_grams[grams], len(toxic)) > 0
 
-    has_tied_gram = has_any(_is_tied(per_gram(toxic), per_gram(ordinary), share))
-    markers = _is_tied(toxic, ordinary, share) | has_tied_gram & _is_lifted(toxic, ordinary, share)
-    alike = has_any(per_gram(markers) > 0) & ~markers
+def _train_dictionaries(words: Words, all_grams: list[_Grams], labels: np.ndarray) -> Dictionaries:
+    """Train on the texts that have one of the `labels` 0 and 1.
+
+    A word is a *marker* if it, or a run of its bytes, is tied to the toxic label.
+    """
+    in_ordinary, in_toxic = (np.repeat(labels == label, np.diff(words.bounds)) for label in (0, 1))
+    if not (in_toxic.any() and in_ordinary.any()):
+        return Dictionaries()
+    toxic, ordinary = _contexts(words, in_toxic), _contexts(words, in_ordinary)
+    share = toxic.sum() / (toxic.sum() + ordinary.sum())
+    markers = _is_tied(toxic, ordinary, share)
+    for grams in all_grams:
+        tied = _is_tied(grams.totals(toxic), grams.totals(ordinary), share)
+        markers |= grams.words_with(tied) & _is_lifted(toxic, ordinary, share)
+    alike = np.any([grams.words_with(grams.totals(markers) > 0) for grams in all_grams], axis=0)
     return Dictionaries(
         _train(words, in_toxic & markers[words.codes]),
-        _train(words, ~in_toxic & alike[words.codes]),
+        _train(words, in_ordinary & (alike & ~markers)[words.codes]),
     )
 
 
@@ -204,20 +230,8 @@ def _contexts(words: Words, chosen: np.ndarray) -> np.ndarray:
     size = len(words.spellings)
     pairs = words.codes[chosen].astype(np.int64) * size + np.roll(words.codes, 1)[chosen]
     pairs.sort()
-    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // size, minlength=size)
-
-
-def _grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each run of `_GRAM_BYTES` in the words between blanks, and the word it is in."""
-    data, word_bounds = flatten(pc.binary_join_element_wise(b" ", spellings, b" ", b""))
-    grams, owners = [], []
-    for size in _GRAM_BYTES:
-        bounds = bounds_of(np.maximum(np.diff(word_bounds) - size + 1, 0))
-        owners.append(row_of_each(bounds))
-        starts = word_bounds[owners[-1]] + place_of_each(bounds)
-        grams.append(sum(data[starts + at].astype(np.int64) << 8 * at for at in range(size)))
-    numbered = pa.array(np.concatenate(grams)).dictionary_encode()
-    return numbered.indices.to_numpy(), np.concatenate(owners)
+    distinct = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+    return np.diff(np.searchsorted(distinct, np.arange(size + 1) * size))
 
 
 def _is_lifted(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
@@ -229,7 +243,7 @@ def _is_tied(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarra
 
     By the Chernoff bound, less than one of the terms that are as frequent would lean as far.
     """
-    total = toxic + ordinary
+    total = np.maximum(toxic + ordinary, 1)
     surprise = sum(
         count * np.log(np.maximum(count, 1) / (total * expected))
         for count, expected in ((toxic, share), (ordinary, 1 - share))

@@ -1,5 +1,6 @@
 """Cutting a batch of texts into words."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,16 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     return Words(coded.indices.to_numpy(), np.searchsorted(starts, text_bounds), coded.dictionary)
 
 
+def concat_words(parts: Sequence[Words]) -> Words:
+    """The words of several batches of texts, as if those had been split together."""
+    coded = pa.concat_arrays([part.spellings for part in parts]).dictionary_encode()
+    firsts = bounds_of([len(part.spellings) for part in parts])[:-1]
+    new_codes = coded.indices.to_numpy()
+    codes = [new_codes[first:][part.codes] for first, part in zip(firsts, parts, strict=True)]
+    lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+    return Words(np.concatenate(codes), bounds_of(lengths), coded.dictionary)
+
+
 def lower_case(texts: pa.Array) -> pa.Array:
     """The texts with A to Z in lower case; all other characters stay."""
     data, bounds = flatten(texts)
