@@ -27,9 +27,6 @@ class Examples:
     labels: np.ndarray
     weights: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Examples":
-        return Examples(self.texts.filter(chosen), self.labels[chosen], self.weights[chosen])
-
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves the remainder `fold`; false for a null."""

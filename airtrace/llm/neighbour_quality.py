@@ -109,17 +109,18 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = GOOD_FROM) ->
 
 
 def fit_examples(examples: Examples, dimensions: int, neighbours: int) -> QualityModel:
-    terms = np.zeros((len(examples.labels), _TERM_SLOTS))
-    for rows in slices(examples.texts):
-        terms[rows] = term_vectors(examples.texts[rows])
-    has_words = terms.any(axis=1)
-    terms, examples = terms[has_words], examples.where(has_words)
-    idf = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit(terms * idf)
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
-    projection = idf[:, None] * axes[:, ::-1][:, : min(dimensions, len(terms))]
-    vectors = _snap(_unit(terms @ projection))
-    return QualityModel(projection, vectors, examples.labels, examples.weights, neighbours)
+    blocks = [np.zeros((0, _TERM_SLOTS), np.float32)] + [
+        term_vectors(examples.texts[rows]).astype(np.float32) for rows in slices(examples.texts)
+    ]
+    has_words = np.concatenate([terms.any(axis=1) for terms in blocks])
+    holders = sum(np.count_nonzero(terms, axis=0) for terms in blocks)
+    idf = 1 + np.log((1 + has_words.sum()) / (1 + holders))
+    weighted = (_unit(terms * idf) for terms in blocks)
+    _, axes = np.linalg.eigh(sum(terms.T @ terms for terms in weighted))
+    projection = idf[:, None] * axes[:, ::-1][:, : min(dimensions, has_words.sum())]
+    vectors = np.concatenate([_snap(_unit(terms @ projection)) for terms in blocks])
+    voters = (values[has_words] for values in (vectors, examples.labels, examples.weights))
+    return QualityModel(projection, *voters, neighbours)
 
 
 def term_vectors(texts: pa.Array) -> np.ndarray:
