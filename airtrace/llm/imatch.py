@@ -4,16 +4,13 @@ The *lexicon* holds the terms of middling inverse document frequency: commoner o
 rarer ones are mostly names, numbers and typos. A text's distinct lexicon terms are sorted and
 hashed, so texts that differ only in order, repeats or other terms get the same hash (Chowdhury and
 others, 2002). Hashes over random subsets of the lexicon survive edits that touch none of a
-subset's terms (Kołcz, Chowdhury and Alspector, 2004). The subsets form chains, in which each takes
-half of the terms that the earlier ones left. Texts of any length thus have some that are small
-enough to survive, and one changed term spoils at most one subset of a chain.
+subset's terms (Kołcz, Chowdhury and Alspector, 2004). The lexicon is dealt at random into chains
+of subsets, in which each takes half of the terms that the earlier ones left. Texts of any length
+thus have some that are small enough to survive, and one changed term spoils just one subset.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +19,9 @@ from airtrace.llm.storage import stage
 from airtrace.operators.joins import lookup_join
 
 _SEPARATOR = "-"
+# A fingerprint names a subset by two hex digits, and follows them with six of its hash.
+_SUBSET_BITS, _HASH_BITS = 8, 24
+_TERM_BITS = 63 - _SUBSET_BITS
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,15 @@ class Subsets:
     would otherwise match any other such text.
     """
 
-    chains: int = 4
-    halvings: int = 9
+    chains: int = 20
+    halvings: int = 12
     min_terms: int = 5
     seed: int = 0
 
+    def __post_init__(self):
+        if self.chains < 1 or not 0 < self.chains * self.halvings <= 1 << _SUBSET_BITS:
+            raise ValueError(f"There must be from 1 to {1 << _SUBSET_BITS} subsets")
+
 
 def build_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 8.0) -> DataFrame:
     """The hashes (`term`) of the terms with an `idf` in the band, limits included, as a table.
@@ -58,8 +62,8 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Per row its `keys`, `n_lexicon_terms` and `fingerprint`.
 
-    A fingerprint is the main hash and one for each subset, in hex and joined by hyphens; a subset
-    without terms of the text leaves a gap. Equal texts have equal fingerprints, and all terms of a
+    A fingerprint is the main hash, and the number and hash of each subset that has terms of the
+    text, in hex and joined by hyphens. Equal texts have equal fingerprints, and all terms of a
     long text count. Null texts and those without terms share one fingerprint. Repeated rows are
     repeated, null keys are allowed, other columns are ignored, and no rows give no rows.
 
@@ -72,19 +76,16 @@ def fingerprint_documents(
     identity = ["all_terms", *names, "source"]
     terms = rows.select(*identity, F.posexplode_outer("terms").alias("place", "term"))
     is_first = F.coalesce("place", F.lit(0)) == 0
+    dealt = lexicon.select("term", _with_subset(F.col("term"), subsets).alias("kept"))
     texts = (
-        lookup_join(terms, lexicon.selectExpr("term", "term AS kept"), ["term"], "left")
+        lookup_join(terms, dealt, ["term"], "left")
         .where(F.col("kept").isNotNull() | is_first)
         .groupBy(*identity)
         .agg(F.sort_array(F.collect_set("kept")).alias("kept"), F.count_if(is_first).alias("rows"))
     )
-    texts = _with_subsets(texts, subsets)
+    texts = texts.withColumn("bounds", _subset_bounds(F.col("kept")))
     main = F.when(F.size("kept") >= subsets.min_terms, F.xxhash64("kept"))
-    hashes = [_hex(F.coalesce(main, "all_terms"))] + [
-        F.when(F.size(subset) > 0, _hex(F.xxhash64(subset))).otherwise("")
-        for chain, depth in product(range(subsets.chains), range(1, subsets.halvings + 1))
-        for subset in [_subset_name(chain, depth)]
-    ]
+    hashes = _hex(F.coalesce(main, "all_terms"), 64), _subset_hashes(F.col("kept"), F.col("bounds"))
     found = texts.select(*names, F.size("kept"), F.concat_ws(_SEPARATOR, *hashes), "rows")
     copies = found.withColumn("rows", F.explode_outer(F.sequence(F.lit(1), "rows"))).drop("rows")
     return copies.toDF(*keys, "n_lexicon_terms", "fingerprint")
@@ -92,12 +93,10 @@ def fingerprint_documents(
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of equal hashes in two fingerprints, among those that either has; 0 to 1."""
-    agreements = F.zip_with(
-        F.split(one, _SEPARATOR),
-        F.split(other, _SEPARATOR),
-        lambda a, b: F.when((a != "") | (b != ""), a == b),
-    )
-    return F.size(F.filter(agreements, lambda equal: equal)) / F.size(F.array_compact(agreements))
+    hashes = [F.split(fingerprint, _SEPARATOR) for fingerprint in (one, other)]
+    number = F.lit(f"{_SEPARATOR}.{{{_SUBSET_BITS // 4}}}")
+    subsets = [F.regexp_extract_all(fingerprint, number, 0) for fingerprint in (one, other)]
+    return F.size(F.array_intersect(*hashes)) / (1 + F.size(F.array_union(*subsets)))
 
 
 def _terms() -> Column:
@@ -106,23 +105,38 @@ def _terms() -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _with_subsets(texts: DataFrame, subsets: Subsets) -> DataFrame:
-    def halves(chain: int, depth: int) -> dict[str, Column]:
-        left = f"left_{chain}_{depth - 1}" if depth > 1 else "kept"
-        draw = F.xxhash64(F.lit(subsets.seed), F.lit(chain), F.lit(depth))
-        return {
-            _subset_name(chain, depth): F.filter(left, lambda term: F.xxhash64(draw, term) < 0),
-            f"left_{chain}_{depth}": F.filter(left, lambda term: F.xxhash64(draw, term) >= 0),
-        }
+def _with_subset(term: Column, subsets: Subsets) -> Column:
+    """A term with its subset in the leading bits, so that sorting brings each subset together."""
+    chain, lot = (F.xxhash64(F.lit(subsets.seed), F.lit(draw), term) for draw in range(2))
+    halvings = F.length(F.regexp_extract(F.bin(lot), "0*$", 0))
+    subset = F.pmod(chain, subsets.chains) * subsets.halvings
+    subset += F.least(halvings, F.lit(subsets.halvings - 1))
+    return F.shiftleft(subset, _TERM_BITS) + F.shiftrightunsigned(term, 64 - _TERM_BITS)
+
+
+def _subset_at(terms: Column, place: Column) -> Column:
+    return F.shiftright(F.get(terms, place), _TERM_BITS)
+
+
+def _subset_bounds(terms: Column) -> Column:
+    """Where each subset starts among the sorted `terms`, and where the last one ends."""
+    return F.filter(
+        F.sequence(F.lit(0), F.size(terms)),
+        lambda place: ~_subset_at(terms, place).eqNullSafe(_subset_at(terms, place - 1)),
+    )
+
 
-    for depth in range(1, subsets.halvings + 1):
-        texts = texts.withColumns(reduce(or_, (halves(n, depth) for n in range(subsets.chains))))
-    return texts
+def _subset_hashes(terms: Column, bounds: Column) -> Column:
+    """The number and hash of the subset that starts at each of the `bounds`; null for the last."""
 
+    def digest(start: Column, number: Column) -> Column:
+        members = F.slice(terms, start + 1, F.get(bounds, number + 1) - start)
+        hashed = F.shiftrightunsigned(F.xxhash64(members), 64 - _HASH_BITS)
+        named = F.shiftleft(_subset_at(terms, start), _HASH_BITS) + hashed
+        return _hex(named, _SUBSET_BITS + _HASH_BITS)
 
-def _subset_name(chain: int, depth: int) -> str:
-    return f"subset_{chain}_{depth}"
+    return F.transform(bounds, digest)
 
 
-def _hex(number: Column) -> Column:
-    return F.lower(F.lpad(F.hex(number), 16, "0"))
+def _hex(number: Column, bits: int) -> Column:
+    return F.lower(F.lpad(F.hex(number), bits // 4, "0"))
