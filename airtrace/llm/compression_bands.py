@@ -2,14 +2,16 @@
 
 Prose shrinks to a ratio that falls with its length. A text far below that band repeats itself,
 and one above it is noise, such as Base64. Fixed chunks are judged too, because a text that is half
-of each can have a sound ratio as a whole.
+of each can have a sound ratio as a whole. `band_fitting` narrows the bands to a given corpus.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 
@@ -22,7 +24,10 @@ from airtrace.llm.arrays import (
     row_sums,
     utf8,
 )
-from airtrace.llm.text_statistics import STATISTICS, text_statistics
+from airtrace.llm.text_statistics import STATISTICS, repeated_line_bytes, text_statistics
+
+Bands = tuple[tuple[int, float, float], ...]
+Floors = tuple[tuple[int, float], ...]
 
 # A length in bytes, and the lowest and highest ratio that prose of that length may have.
 PROSE_BANDS = (
@@ -50,18 +55,30 @@ class Rules:
 
     Between the lengths in `bands` the limits are interpolated, and beyond them they stay the same.
     A text fails if more than `max_bad_chunk_percent` of its chunks lie outside their band.
+
+    `floors` maps a width of characters to further lower limits by length, which whole texts of
+    that width must meet as well. They hold only from their first length to their last, and don't
+    count repeated lines, such as a header that returns as a footer, against a text.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     chunk_bytes: int = 1024
     max_bad_chunk_percent: int = 30
     min_words: int = 50
     max_repeated_word_percent: int = 50
+    floors: Mapping[int, Floors] = field(default_factory=dict)
 
     def limits(self, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths, lowest, highest = np.array(self.bands).T
-        at, known = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
-        return np.interp(at, known, lowest), np.interp(at, known, highest)
+        return _interpolate(self.bands, n_bytes)
+
+    def text_limits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        n_bytes, widths = np.diff(flatten(texts)[1]), character_widths(texts)
+        lowest, highest = self.limits(n_bytes)
+        n_new = n_bytes - repeated_line_bytes(texts)
+        for width, floors in self.floors.items():
+            floor = _interpolate(floors, n_new, beyond=0.0)[0] * n_new / np.maximum(n_bytes, 1)
+            np.maximum(lowest, floor, out=lowest, where=widths == width)
+        return lowest, highest
 
 
 def verdict(text: Column | str, rules: Rules = Rules()) -> Column:
@@ -86,20 +103,38 @@ def keep_prose(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return docs.where(verdict("text", rules)["kept"])
 
 
+def ratios(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The compressed size of each span of `data` over its length; 1 for an empty span."""
+    compress, view = zstandard.ZstdCompressor(3, write_content_size=False).compress, data.data
+    spans = zip(starts.tolist(), ends.tolist(), strict=True)
+    sizes = np.array([len(compress(view[start:end])) for start, end in spans]) - _HEADER_BYTES
+    lengths = ends - starts
+    return np.divide(sizes, lengths, out=np.ones(len(lengths)), where=lengths > 0)
+
+
+def character_widths(texts: pa.Array) -> np.ndarray:
+    """Each text's rounded bytes per character, which parts scripts that compress differently."""
+    n_characters = pc.utf8_length(texts.cast("string")).to_numpy()
+    n_bytes = pc.binary_length(texts).to_numpy()
+    return np.rint(n_bytes / np.maximum(n_characters, 1)).astype(np.int64)
+
+
 def _judge(rules: Rules, texts: pa.Array) -> pa.Array:
     counts = text_statistics(texts)
     data, bounds = flatten(texts)
-    ratio, repetitive, incompressible = _place_in_band(rules, data, bounds[:-1], bounds[1:])
+    ratio = ratios(data, bounds[:-1], bounds[1:])
+    lowest, highest = rules.text_limits(texts)
     starts, ends, chunk_bounds = _chunks(bounds, rules.chunk_bytes)
-    _, *outside = _place_in_band(rules, data, starts, ends)
+    chunk_ratios, (low, high) = ratios(data, starts, ends), rules.limits(ends - starts)
+    outside = chunk_ratios < low, chunk_ratios > high
     n_below, n_above = (row_sums(flags, chunk_bounds) for flags in outside)
     n_chunks = np.diff(chunk_bounds)
     n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
     broken = {
         "few_words": n_words < rules.min_words,
         "repeated_words": 100 * n_repeated > rules.max_repeated_word_percent * n_words,
-        "repetitive": repetitive,
-        "incompressible": incompressible,
+        "repetitive": ratio < lowest,
+        "incompressible": ratio > highest,
         "bad_chunks": 100 * (n_below + n_above) > rules.max_bad_chunk_percent * n_chunks,
     }
     reason = np.select(list(broken.values()), list(broken), "")
@@ -124,14 +159,9 @@ def _chunks(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     return np.maximum(ends - size, bounds[rows]), ends, chunk_bounds
 
 
-def _place_in_band(
-    rules: Rules, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ratio of each span of `data`, whether it is below its band, and whether above."""
-    compress, view = zstandard.ZstdCompressor(3, write_content_size=False).compress, data.data
-    spans = zip(starts.tolist(), ends.tolist(), strict=True)
-    sizes = np.array([len(compress(view[start:end])) for start, end in spans]) - _HEADER_BYTES
-    lengths = ends - starts
-    ratio = np.divide(sizes, lengths, out=np.ones(len(lengths)), where=lengths > 0)
-    lowest, highest = rules.limits(lengths)
-    return ratio, ratio < lowest, ratio > highest
+def _interpolate(
+    bands: Bands | Floors, n_bytes: np.ndarray, beyond: float | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    lengths, *limits = np.array(bands).T
+    at, known = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
+    return tuple(np.interp(at, known, limit, beyond, beyond) for limit in limits)

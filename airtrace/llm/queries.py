@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrace.llm.band_fitting import fit_bands
 from airtrace.llm.byte_pairs import encode_documents, load_ranks
 from airtrace.llm.compression_bands import judge_documents
 from airtrace.llm.corpus import (
@@ -98,7 +99,8 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compression_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition counts and compression ratios, and whether it is kept."""
-    return judge_documents(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_documents(docs, fit_bands(docs))
 
 
 def _predictions(scores: DataFrame, held_out: Column, positive_from: float) -> DataFrame:

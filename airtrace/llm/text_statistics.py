@@ -19,30 +19,37 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     counts the lines that have a word and equal an earlier line. `n_repeat_words` counts the words
     in runs of three that occur more than once, their first occurrence included.
     """
-    words = split_words(texts)
+    words, lines = split_words(texts), split_words(texts, b"\n")
     uncounted = _count_bytes(texts, WHITE_SPACE + _CONTINUATION_BYTES)
     return {
         "n_words": np.diff(words.bounds),
         "word_chars": np.diff(flatten(texts)[1]) - uncounted,
         "n_symbols": _count_bytes(texts, SYMBOLS),
-        "n_dup_lines": _repeated_lines(split_words(texts, b"\n")),
+        "n_dup_lines": row_sums(_is_repeat(lines), lines.bounds),
         "n_repeat_words": _repeated_words(words),
     }
 
 
+def repeated_line_bytes(texts: pa.Array) -> np.ndarray:
+    """The bytes of the lines that `n_dup_lines` counts, each with a line break."""
+    lines = split_words(texts, b"\n")
+    sizes = np.diff(flatten(lines.spellings)[1]) + 1
+    return row_sums(sizes[lines.codes] * _is_repeat(lines), lines.bounds)
+
+
 def _count_bytes(strings: pa.Array, wanted: bytes) -> np.ndarray:
     data, bounds = flatten(strings)
     flags = bytes(byte in wanted for byte in range(256))
     return row_sums(np.frombuffer(data.tobytes().translate(flags), np.uint8), bounds)
 
 
-def _repeated_lines(lines: Words) -> np.ndarray:
+def _is_repeat(lines: Words) -> np.ndarray:
     blanks = _count_bytes(lines.spellings, WHITE_SPACE)
     has_word = blanks < np.diff(flatten(lines.spellings)[1])
     repeats = has_word[lines.codes]
     _, firsts = np.unique(row_of_each(lines.bounds) << 32 | lines.codes, return_index=True)
     repeats[firsts] = False
-    return row_sums(repeats, lines.bounds)
+    return repeats
 
 
 def _repeated_words(words: Words) -> np.ndarray:

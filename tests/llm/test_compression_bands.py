@@ -11,12 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airtrace.llm import queries
-from airtrace.llm.compression_bands import judge_documents, keep_prose
+from airtrace.llm.band_fitting import fit_bands, ratio_histogram
+from airtrace.llm.compression_bands import Rules, judge_documents, keep_prose
 from airtrace.llm.text_statistics import STATISTICS, text_statistics
 from airtrace.statements import statement
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
+CORPUS = [(number, prose(number, round(100 * 1.008**number))) for number in range(400)]
+
 
 def plain_statistics(text):
     split = re.compile(r"[^\x20\x09-\x0D]+").findall
@@ -33,6 +36,11 @@ def noise(n_bytes):
     return base64.encodebytes(random.Random(0).randbytes(n_bytes)).decode()
 
 
+def padded(seed, n_words):
+    """Prose with filler after its words, made up for the test."""
+    return "#### ".join(prose(seed, n_words).split())
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("aab   \n\n\r\v#é 😀", max_size=80) | st.text(), min_size=1))
 def test_statistics_of_any_batch(texts):
@@ -72,6 +80,32 @@ def test_odd_rows_are_judged(spark):
     assert bag(judge_documents(documents(spark, []))) == []
 
 
+def test_fitted_bands_reject_padding_that_the_general_ones_admit(spark):
+    junk = [(-number, padded(number, 150 + 20 * number)) for number in range(1, 31)]
+    docs = documents(spark, CORPUS + junk)
+    assert keep_prose(docs).count() == len(CORPUS + junk)
+    assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(CORPUS)
+
+
+def test_a_crowd_of_copies_does_not_move_the_bands(spark):
+    docs = documents(spark, CORPUS + [(-1, padded(1, 400))] * 1000)
+    assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(CORPUS)
+
+
+def test_a_rare_script_is_not_held_to_the_bands_of_a_common_one(spark):
+    to_cyrillic = {ord("a") + place: 0x430 + place for place in range(26)}
+    foreign = [(-n, prose(n, 100 * n).lower().translate(to_cyrillic)) for n in range(1, 9)]
+    docs = documents(spark, CORPUS + foreign)
+    assert keep_prose(docs, fit_bands(docs)).count() == len(CORPUS + foreign)
+
+
+def test_fitting_counts_odd_rows_and_does_not_depend_on_partitions(spark):
+    rows = CORPUS + odd_rows()
+    assert ratio_histogram(documents(spark, rows)).groupBy().sum("count").first()[0] == len(rows)
+    assert fit_bands(documents(spark, rows, 1)) == fit_bands(documents(spark, rows, 5)) != Rules()
+    assert fit_bands(documents(spark, odd_rows())) == fit_bands(documents(spark, [])) == Rules()
+
+
 def test_the_corpus_has_the_statistics_that_sql_finds_and_keeps_its_good_texts(spark, corpus):
     found = queries.compression_bands(spark, corpus)
     expected = run_sql(statement("text_statistics"), corpus)
