@@ -1,9 +1,14 @@
 """The few folder operations that tables need, on any file system that Spark can write to."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# A rename mostly waits for the file system's answer, so several are sent at a time.
+_CONCURRENT_MOVES = 16
+
 
 class Files:
     """The Hadoop file system that holds `location`."""
@@ -62,3 +67,11 @@ class Files:
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
+
+    def move_each(self, names: Iterable[str], source: str, target: str) -> None:
+        """Move the named files from one folder to another, in no set order.
+
+        If a move fails, its error is raised once no other is under way.
+        """
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{target}/{name}"), names))

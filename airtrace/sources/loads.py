@@ -208,8 +208,8 @@ class Load:
         for date in self._files.children(source):
             if not self._files.exists(f"{target}/{date}"):
                 self._files.move(f"{source}/{date}", f"{target}/{date}")
-            for file in self._files.children(f"{source}/{date}", "part-"):
-                self._files.move(f"{source}/{date}/{file}", f"{target}/{date}/{file}")
+            files = self._files.children(f"{source}/{date}", "part-")
+            self._files.move_each(files, f"{source}/{date}", f"{target}/{date}")
 
     def _swap_dates(self, source: str, table_name: str) -> None:
         target = self.catalog.folder(table_name)
@@ -223,9 +223,9 @@ class Load:
         target = self.catalog.folder(table_name)
         for listing in self._files.children(source, "_"):
             keep = f"{self.catalog.root}/_replaced/{table_name}/{listing.removeprefix('_')}"
-            for file in self._files.read_text(f"{source}/{listing}").splitlines():
-                if self._files.exists(f"{target}/{file}"):
-                    self._files.move(f"{target}/{file}", f"{keep}/{file}")
+            listed = self._files.read_text(f"{source}/{listing}").splitlines()
+            left = {file for file in listed if self._files.exists(f"{target}/{file}")}
+            self._files.move_each(left, target, keep)
 
     def _add_version(self, source: str, table_name: str) -> None:
         target = self.catalog.folder(table_name)
