@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from airtrace.functions.time import from_epoch
+from airtrace.functions.time import MINUTE, floor_time, from_epoch
 from airtrace.operators.keyed import first_per_key
+from airtrace.operators.skew import find_crowds, partition_evenly
 from airtrace.quality.rules import BRONZE_RULES, SILVER_RULES, Rules, drop_failing, passes
 from airtrace.schemas import REPORT, REPORT_KEY, STATE_VECTOR
+from airtrace.session import task_rows
 
 # The earliest arrival wins. Comparing the values as well makes the choice repeatable.
 _ARRIVAL_ORDER = [
@@ -44,14 +46,21 @@ def is_usable() -> Column:
 
 def first_arrivals(bronze: DataFrame) -> DataFrame:
     """The first bronze row of each aircraft and event time, in the silver schema."""
-    timed = bronze.where("time_position_ts IS NOT NULL").selectExpr(
-        "time_position_ts AS time_position", "icao24", *_ARRIVAL_ORDER
-    )
-    # With time leading the key, rows come out in time order, and readers can skip by time.
-    firsts = first_per_key(timed, ["time_position", "icao24"], _ARRIVAL_ORDER)
-    return firsts.withColumn("last_contact", from_epoch("last_contact")).selectExpr(
-        *REPORT.fieldNames()
-    )
+    return _choose_firsts(_timed(bronze))
+
+
+def first_arrivals_by_period(bronze: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
+    """`first_arrivals` for a write that spans many dates, with the rows of a period together.
+
+    One shuffle serves both ends. A crowded period is dealt out over several tasks by report key.
+    Only if a single instant is crowded, perhaps by copies of one report, is it thinned beforehand.
+    """
+    timed = _timed(bronze).withColumn("_period", floor_time("time_position", seconds))
+    if crowds := find_crowds(timed, ["time_position"], task_rows(bronze.sparkSession)):
+        marked = crowds.mark(timed, "_crowded", "_size IS NOT NULL")
+        thinned = first_per_key(marked.where("_crowded"), REPORT_KEY, _ARRIVAL_ORDER)
+        timed = marked.where("NOT _crowded").union(thinned).drop("_crowded")
+    return _choose_firsts(partition_evenly(timed, ["_period"], REPORT_KEY), "_period", "_part")
 
 
 def to_silver(raw: DataFrame, rules: Rules = SILVER_RULES) -> DataFrame:
@@ -61,3 +70,17 @@ def to_silver(raw: DataFrame, rules: Rules = SILVER_RULES) -> DataFrame:
     if a valid copy follows. That is what a stream does too, which can't wait for a better copy.
     """
     return drop_failing(first_arrivals(to_bronze(raw)), rules)
+
+
+def _timed(bronze: DataFrame) -> DataFrame:
+    return bronze.where("time_position_ts IS NOT NULL").selectExpr(
+        "time_position_ts AS time_position", "icao24", *_ARRIVAL_ORDER
+    )
+
+
+def _choose_firsts(timed: DataFrame, *partitioned_by: str) -> DataFrame:
+    # With time leading the key, rows come out in time order, and readers can skip by time.
+    firsts = first_per_key(timed, [*partitioned_by, "time_position", "icao24"], _ARRIVAL_ORDER)
+    return firsts.withColumn("last_contact", from_epoch("last_contact")).selectExpr(
+        *REPORT.fieldNames()
+    )

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.session import shuffle_tasks
+from airtrace.session import shuffle_tasks, task_rows
 
 # No key is left whole that holds more than a quarter of an average task's rows.
 _SHARES_PER_TASK = 4
@@ -59,6 +59,18 @@ def find_crowds(
     return Crowds(rows.sparkSession.createDataFrame(crowded), limit, key_hash)
 
 
+def partition_evenly(rows: DataFrame, key: Sequence[str], split_by: Sequence[str]) -> DataFrame:
+    """Shuffle by `key` and a new `_part`, which splits each crowded key by the `split_by` columns.
+
+    A window or aggregate over these columns and any further ones needs no shuffle of its own.
+    """
+    if crowds := find_crowds(rows, key, task_rows(rows.sparkSession)):
+        parts = f"coalesce(ceil(_size / {crowds.limit}), 1)"
+        rows = crowds.mark(rows, "_part", f"pmod(xxhash64({', '.join(split_by)}), {parts})")
+        return rows.repartition(*key, "_part")
+    return rows.withColumn("_part", F.lit(0)).repartition(*key)
+
+
 def split_crowded_keys(
     dealt: DataFrame, copied: DataFrame, on: Sequence[str], rows_per_part: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,18 +6,20 @@ from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtrace.airspace.zones import with_zone
 from airtrace.cli import named_queries
-from airtrace.layers.cleaning import to_silver
+from airtrace.layers.cleaning import first_arrivals, first_arrivals_by_period, to_bronze, to_silver
 from airtrace.layers.snapshots import state_vectors
 from airtrace.ml.features import flight_features
 from airtrace.operators.joins import lookup_join
 from airtrace.products.flights import current_flights
 from airtrace.schemas import ZONE
-from airtrace.session import CHECKPOINT_SETTING, checkpoint_folder, scratch_folder
+from airtrace.session import CHECKPOINT_SETTING, checkpoint_folder, scratch_folder, session_settings
 from airtrace.sources.datasets import landed_snapshots, read_raw, read_reports
 from airtrace.sources.tables import SILVER
+from tests.comparison import assert_same_rows
 from tests.rows import frame, report, values
 
 QUERIES = named_queries()
@@ -68,6 +70,25 @@ def test_queries_shuffle_no_more_than_they_must(spark, folder, name):
     assert not any(re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", step) for step in found)
 
 
+def test_a_backfill_chooses_and_clusters_its_reports_in_one_shuffle(spark, folder):
+    firsts = first_arrivals_by_period(to_bronze(read_raw(spark, folder)))
+    assert steps(firsts).count("Exchange") == 1
+
+
+def test_a_backfill_splits_a_crowded_period_and_thins_a_crowded_report(spark, folder, tight_limits):
+    bronze = to_bronze(read_raw(spark, folder))
+    copies = bronze.orderBy("time_position_ts", "icao24", "ingest_ts").limit(1).withColumn(
+        "velocity", F.explode(F.sequence(F.lit(1), F.lit(1000)))
+    )
+    crowded = spark.createDataFrame(bronze.union(copies).toArrow())
+    firsts = first_arrivals_by_period(crowded, seconds=10**9)
+    assert_same_rows(firsts, first_arrivals(crowded).toArrow())
+    assert "Partial" in plan_of(firsts)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [size for _, size in firsts.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_decoding_parses_each_body_once_and_never_shuffles(spark, folder):
     vectors = state_vectors(landed_snapshots(folder).read(spark))
     assert "Exchange" not in steps(vectors)
