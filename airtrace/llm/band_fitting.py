@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.llm.arrays import apply_kernel, flatten, utf8
-from airtrace.llm.compression_bands import Floors, Rules, character_widths, ratios
+from airtrace.llm.arrays import apply_kernel, utf8
+from airtrace.llm.compression_bands import Floors, Rules, character_widths, ratios, sizes
 
 _STEPS_PER_DOUBLING = 16
 _RATIO_RESOLUTION = 0.004
-# A floor rests on the steps from half to twice its length, of which so many must hold texts.
+# A floor rests on the steps from half to twice its length, or further until so many hold texts.
 _LEAST_STEPS = 12
 
 
@@ -42,8 +42,8 @@ def fit_bands(docs: DataFrame, rules: Rules = Rules(), tolerance: Tolerance = To
     """`rules` with floors fitted on all whole texts of `docs`, for each width of characters.
 
     Null and empty texts say nothing, nor do those outside the general bands. Repeated rows count
-    like other copies, and other columns are ignored. Lengths with too few texts near them keep the
-    general bands, as all do if there are no rows.
+    like other copies, and other columns are ignored. The floors hold at every length. Only a width
+    with too few steps of length altogether keeps the general bands, as all do if there are no rows.
     """
     histograms = ratio_histogram(docs, rules).toArrow().to_pandas().dropna().groupby("width")
     fitted = {int(width): _fit(cells, tolerance) for width, cells in histograms}
@@ -67,29 +67,33 @@ def ratio_histogram(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def _measure(rules: Rules, texts: pa.Array) -> pa.Array:
-    data, bounds = flatten(texts)
-    ratio, (lowest, highest) = ratios(data, bounds[:-1], bounds[1:]), rules.limits(np.diff(bounds))
+    ratio, (lowest, highest) = ratios(texts), rules.limits(sizes(texts))
     found = {
         "width": character_widths(texts),
-        "n_bytes": np.diff(bounds),
+        "n_bytes": sizes(texts),
         "ratio": pa.array(ratio, mask=(ratio < lowest) | (ratio > highest)),
     }
     return pa.record_batch(found).to_struct_array()
 
 
 def _fit(cells: pd.DataFrame, tolerance: Tolerance) -> Floors:
-    """A floor at every step that holds texts and has enough such steps around it."""
+    """A floor at every step that holds texts, up to the thin tail of the longest ones.
+
+    Those could set their own limit, so they are held to the last floor piece by piece instead.
+    """
     by_step = {
         step: (rows["log_ratio"].to_numpy(), rows["count"].to_numpy())
         for step, rows in cells.groupby("step")
     }
     steps = np.array(list(by_step))
+    if len(steps) < _LEAST_STEPS:
+        return ()
     medians = np.array([_median(*counted) for counted in by_step.values()])
+    reaches = np.sort(np.abs(steps[:, None] - steps))[:, _LEAST_STEPS - 1]
+    fitted = steps <= max([np.median(steps), *steps[reaches <= _STEPS_PER_DOUBLING]])
     floors = []
-    for step in steps:
-        near = np.abs(steps - step) <= _STEPS_PER_DOUBLING
-        if near.sum() < _LEAST_STEPS:
-            continue
+    for step, reach in zip(steps[fitted], reaches[fitted], strict=True):
+        near = np.abs(steps - step) <= max(reach, _STEPS_PER_DOUBLING)
         usual, slope = _robust_line(steps[near] - step, medians[near])
         deviations = [
             _median(np.abs(values - usual - slope * (other - step)), counts)

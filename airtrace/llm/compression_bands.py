@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 
 from airtrace.llm.arrays import (
     apply_kernel,
+    as_list,
     bounds_of,
     flatten,
     place_of_each,
@@ -57,8 +58,9 @@ class Rules:
     A text fails if more than `max_bad_chunk_percent` of its chunks lie outside their band.
 
     `floors` maps a width of characters to further lower limits by length, which whole texts of
-    that width must meet as well. They hold only from their first length to their last, and don't
-    count repeated lines, such as a header that returns as a footer, against a text.
+    that width must meet as well. A text beyond their last length is measured in pieces of that
+    length, which must meet the last floor on average. Floors don't count repeated lines, such as a
+    header that returns as a footer, against a text.
     """
 
     bands: Bands = PROSE_BANDS
@@ -71,15 +73,6 @@ class Rules:
     def limits(self, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _interpolate(self.bands, n_bytes)
 
-    def text_limits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        n_bytes, widths = np.diff(flatten(texts)[1]), character_widths(texts)
-        lowest, highest = self.limits(n_bytes)
-        n_new = n_bytes - repeated_line_bytes(texts)
-        for width, floors in self.floors.items():
-            floor = _interpolate(floors, n_new, beyond=0.0)[0] * n_new / np.maximum(n_bytes, 1)
-            np.maximum(lowest, floor, out=lowest, where=widths == width)
-        return lowest, highest
-
 
 def verdict(text: Column | str, rules: Rules = Rules()) -> Column:
     """The columns of `judge_documents` for a text, as a struct."""
@@ -103,13 +96,15 @@ def keep_prose(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return docs.where(verdict("text", rules)["kept"])
 
 
-def ratios(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The compressed size of each span of `data` over its length; 1 for an empty span."""
-    compress, view = zstandard.ZstdCompressor(3, write_content_size=False).compress, data.data
-    spans = zip(starts.tolist(), ends.tolist(), strict=True)
-    sizes = np.array([len(compress(view[start:end])) for start, end in spans]) - _HEADER_BYTES
-    lengths = ends - starts
-    return np.divide(sizes, lengths, out=np.ones(len(lengths)), where=lengths > 0)
+def ratios(texts: pa.Array) -> np.ndarray:
+    """The compressed size of each text over its length; 1 for an empty text."""
+    compress, lengths = zstandard.ZstdCompressor(3, write_content_size=False).compress, sizes(texts)
+    compressed = np.array([len(compress(text)) for text in as_list(texts)]) - _HEADER_BYTES
+    return np.divide(compressed, lengths, out=np.ones(len(lengths)), where=lengths > 0)
+
+
+def sizes(texts: pa.Array) -> np.ndarray:
+    return np.diff(flatten(texts)[1])
 
 
 def character_widths(texts: pa.Array) -> np.ndarray:
@@ -119,13 +114,21 @@ def character_widths(texts: pa.Array) -> np.ndarray:
     return np.rint(n_bytes / np.maximum(n_characters, 1)).astype(np.int64)
 
 
+def cut(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """All chunks of `size` bytes, and the bounds of each text among them."""
+    data, bounds = flatten(texts)
+    chunk_bounds = bounds_of(-(-np.diff(bounds) // size))
+    rows = row_of_each(chunk_bounds)
+    ends = np.minimum(bounds[rows] + (place_of_each(chunk_bounds) + 1) * size, bounds[rows + 1])
+    spans = zip(np.maximum(ends - size, bounds[rows]).tolist(), ends.tolist(), strict=True)
+    return pa.array([data[start:end].tobytes() for start, end in spans], texts.type), chunk_bounds
+
+
 def _judge(rules: Rules, texts: pa.Array) -> pa.Array:
     counts = text_statistics(texts)
-    data, bounds = flatten(texts)
-    ratio = ratios(data, bounds[:-1], bounds[1:])
-    lowest, highest = rules.text_limits(texts)
-    starts, ends, chunk_bounds = _chunks(bounds, rules.chunk_bytes)
-    chunk_ratios, (low, high) = ratios(data, starts, ends), rules.limits(ends - starts)
+    ratio, (lowest, highest) = ratios(texts), rules.limits(sizes(texts))
+    chunks, chunk_bounds = cut(texts, rules.chunk_bytes)
+    chunk_ratios, (low, high) = ratios(chunks), rules.limits(sizes(chunks))
     outside = chunk_ratios < low, chunk_ratios > high
     n_below, n_above = (row_sums(flags, chunk_bounds) for flags in outside)
     n_chunks = np.diff(chunk_bounds)
@@ -133,7 +136,7 @@ def _judge(rules: Rules, texts: pa.Array) -> pa.Array:
     broken = {
         "few_words": n_words < rules.min_words,
         "repeated_words": 100 * n_repeated > rules.max_repeated_word_percent * n_words,
-        "repetitive": ratio < lowest,
+        "repetitive": (ratio < lowest) | _below_floors(texts, ratio, rules.floors),
         "incompressible": ratio > highest,
         "bad_chunks": 100 * (n_below + n_above) > rules.max_bad_chunk_percent * n_chunks,
     }
@@ -151,17 +154,28 @@ def _judge(rules: Rules, texts: pa.Array) -> pa.Array:
     return pa.record_batch(found).to_struct_array()
 
 
-def _chunks(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where all chunks start and end, and the bounds of each text among them."""
-    chunk_bounds = bounds_of(-(-np.diff(bounds) // size))
-    rows = row_of_each(chunk_bounds)
-    ends = np.minimum(bounds[rows] + (place_of_each(chunk_bounds) + 1) * size, bounds[rows + 1])
-    return np.maximum(ends - size, bounds[rows]), ends, chunk_bounds
+def _below_floors(texts: pa.Array, ratio: np.ndarray, by_width: Mapping[int, Floors]) -> np.ndarray:
+    below, widths = np.zeros(len(texts), bool), character_widths(texts)
+    for width, floors in by_width.items():
+        longest = floors[-1][0]
+        within = sizes(texts) <= longest
+        if (rows := (widths == width) & within).any():
+            below[rows] = _margins(texts.filter(rows), ratio[rows], floors) < 0
+        # How far ratios go on falling past the last floor is unknown, so it isn't extrapolated.
+        if (rows := (widths == width) & ~within).any():
+            pieces, bounds = cut(texts.filter(rows), longest)
+            below[rows] = np.add.reduceat(_margins(pieces, ratios(pieces), floors), bounds[:-1]) < 0
+    return below
+
+
+def _margins(texts: pa.Array, ratio: np.ndarray, floors: Floors) -> np.ndarray:
+    """How far each `ratio` lies above the floor of its text without the repeated lines."""
+    n_bytes = sizes(texts)
+    n_new = n_bytes - repeated_line_bytes(texts)
+    return ratio - _interpolate(floors, n_new)[0] * n_new / np.maximum(n_bytes, 1)
 
 
-def _interpolate(
-    bands: Bands | Floors, n_bytes: np.ndarray, beyond: float | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+def _interpolate(bands: Bands | Floors, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths, *limits = np.array(bands).T
     at, known = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
-    return tuple(np.interp(at, known, limit, beyond, beyond) for limit in limits)
+    return tuple(np.interp(at, known, limit) for limit in limits)

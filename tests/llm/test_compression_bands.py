@@ -87,6 +87,26 @@ def test_fitted_bands_reject_padding_that_the_general_ones_admit(spark):
     assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(CORPUS)
 
 
+def test_texts_far_longer_than_the_rest_have_a_floor(spark):
+    sizes = (10_000, 60_000, 400_000)
+    long = documents(spark, [row for n in sizes for row in [(n, prose(n, n)), (-n, padded(n, n))]])
+    expected = bag(row for n in sizes for row in [(n, None), (-n, "repetitive")])
+    for docs in (documents(spark, CORPUS), documents(spark, CORPUS).union(long)):
+        assert bag(judge_documents(long, fit_bands(docs)).select("doc_id", "reason")) == expected
+
+
+def test_texts_far_shorter_than_the_rest_have_a_floor(spark):
+    good = [*CORPUS[250:], (-1, prose(1, 200))]
+    docs = documents(spark, [*good, (-2, padded(2, 150))])
+    assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(good)
+
+
+def test_lengths_that_lie_far_apart_have_a_floor(spark):
+    good = CORPUS[::22]
+    docs = documents(spark, [*good, (-1, padded(1, 300)), (-2, padded(2, 20_000))])
+    assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(good)
+
+
 def test_a_crowd_of_copies_does_not_move_the_bands(spark):
     docs = documents(spark, CORPUS + [(-1, padded(1, 400))] * 1000)
     assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(CORPUS)
