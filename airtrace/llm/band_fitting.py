@@ -1,8 +1,8 @@
 """Narrowing the compression bands to the ratios that a corpus usually has at each length.
 
 General bands must admit prose of any kind, and so also admit texts that are padded with markup or
-filler. Those stand out only against their own corpus. One pass counts all texts by length and
-ratio, and the bands are read off that histogram, whose size doesn't depend on the corpus.
+filler. Those stand out only against their own corpus. One pass counts all texts and chunks by
+length and ratio, and the bands are read off that histogram, whose size doesn't grow with the rows.
 
 Every narrow step of length has one vote, however many texts it holds. A group of copies sits in a
 step or two, so it can't move a band even if it is most of the corpus. Only lower limits are
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.llm.arrays import apply_kernel, utf8
-from airtrace.llm.compression_bands import Floors, Rules, character_widths, ratios, sizes
+from airtrace.llm.arrays import apply_kernel, bounds_of, row_of_each, utf8
+from airtrace.llm.compression_bands import Floors, Rules, character_widths, cut, ratios, sizes
 
 _STEPS_PER_DOUBLING = 16
 _RATIO_RESOLUTION = 0.004
@@ -37,43 +37,60 @@ class Tolerance:
     deviations: float = 5.0
     at_least: float = 0.08
 
+    def floor(self, usual: float, deviations: list[float]) -> float:
+        """The lowest ratio, from the `usual` logarithm and each step's median deviation from it."""
+        return float(np.exp(usual - max(self.deviations * np.median(deviations), self.at_least)))
+
 
 def fit_bands(docs: DataFrame, rules: Rules = Rules(), tolerance: Tolerance = Tolerance()) -> Rules:
-    """`rules` with floors fitted on all whole texts of `docs`, for each width of characters.
+    """`rules` with floors fitted on all texts and chunks of `docs`, for each width of characters.
 
     Null and empty texts say nothing, nor do those outside the general bands. Repeated rows count
     like other copies, and other columns are ignored. The floors hold at every length. Only a width
     with too few steps of length altogether keeps the general bands, as all do if there are no rows.
     """
-    histograms = ratio_histogram(docs, rules).toArrow().to_pandas().dropna().groupby("width")
-    fitted = {int(width): _fit(cells, tolerance) for width, cells in histograms}
-    return replace(rules, floors={width: floors for width, floors in fitted.items() if floors})
+    cells = ratio_histogram(docs, rules).toArrow().to_pandas().dropna()
+    floors, chunk_floors = {}, {}
+    for width, rows in cells.groupby("width"):
+        if fitted := _fit(rows, tolerance):
+            floors[int(width)] = fitted
+        if fitted := _fit_chunks(rows, tolerance, rules.chunk_bytes):
+            chunk_floors[int(width)] = fitted
+    return replace(rules, floors=floors, chunk_floors=chunk_floors)
 
 
 def ratio_histogram(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The `count` of texts per character `width`, `step` of length and rounded `log_ratio`.
+    """The `count` of texts and `n_chunks` per character `width`, `step` and rounded `log_ratio`.
 
-    The step is null for an empty text, and the ratio for one outside the general bands.
+    The step is that of the text's length, for its chunks too, and is null for an empty text. The
+    ratio is null outside the general bands. A text shorter than a chunk counts only as a text.
     """
-    measures = "width long, n_bytes long, ratio double"
+    measures = "array<struct<is_chunk boolean, width long, n_bytes long, ratio double>>"
     measured = apply_kernel(partial(_measure, rules), utf8("text"), measures)
-    step = F.round(F.log2("text.n_bytes") * _STEPS_PER_DOUBLING).cast("int")
-    log_ratio = F.round(F.ln("text.ratio") / _RATIO_RESOLUTION) * _RATIO_RESOLUTION
+    step = F.round(F.log2("n_bytes") * _STEPS_PER_DOUBLING).cast("int")
+    log_ratio = F.round(F.ln("ratio") / _RATIO_RESOLUTION) * _RATIO_RESOLUTION
     return (
-        docs.select(measured.alias("text"))
-        .groupBy("text.width", step.alias("step"), log_ratio.alias("log_ratio"))
-        .count()
+        docs.select(F.inline(measured))
+        .groupBy("width", step.alias("step"), log_ratio.alias("log_ratio"))
+        .agg(F.expr("count_if(NOT is_chunk) AS count"), F.expr("count_if(is_chunk) AS n_chunks"))
     )
 
 
 def _measure(rules: Rules, texts: pa.Array) -> pa.Array:
-    ratio, (lowest, highest) = ratios(texts), rules.limits(sizes(texts))
+    """For each text, a list of the measures of itself and of its full chunks."""
+    chunks, chunk_bounds = cut(texts, rules.chunk_bytes)
+    is_full = sizes(chunks) == rules.chunk_bytes
+    parts = pa.concat_arrays([texts, chunks.filter(is_full)])
+    rows = np.concatenate([np.arange(len(texts)), row_of_each(chunk_bounds)[is_full]])
+    ratio, (lowest, highest) = ratios(parts), rules.limits(sizes(parts))
     found = {
-        "width": character_widths(texts),
-        "n_bytes": sizes(texts),
+        "is_chunk": np.arange(len(parts)) >= len(texts),
+        "width": character_widths(parts),
+        "n_bytes": sizes(texts)[rows],
         "ratio": pa.array(ratio, mask=(ratio < lowest) | (ratio > highest)),
     }
-    return pa.record_batch(found).to_struct_array()
+    by_text = pa.record_batch(found).to_struct_array().take(np.argsort(rows, kind="stable"))
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(rows)), by_text)
 
 
 def _fit(cells: pd.DataFrame, tolerance: Tolerance) -> Floors:
@@ -81,10 +98,7 @@ def _fit(cells: pd.DataFrame, tolerance: Tolerance) -> Floors:
 
     Those could set their own limit, so they are held to the last floor piece by piece instead.
     """
-    by_step = {
-        step: (rows["log_ratio"].to_numpy(), rows["count"].to_numpy())
-        for step, rows in cells.groupby("step")
-    }
+    by_step = _by_step(cells, "count")
     steps = np.array(list(by_step))
     if len(steps) < _LEAST_STEPS:
         return ()
@@ -100,11 +114,28 @@ def _fit(cells: pd.DataFrame, tolerance: Tolerance) -> Floors:
             for other in steps[near]
             for values, counts in [by_step[other]]
         ]
-        room = max(tolerance.deviations * np.median(deviations), tolerance.at_least)
-        floors.append((round(2 ** (step / _STEPS_PER_DOUBLING)), float(np.exp(usual - room))))
+        length = round(2 ** (step / _STEPS_PER_DOUBLING))
+        floors.append((length, tolerance.floor(usual, deviations)))
     return tuple(floors)
 
 
+def _fit_chunks(cells: pd.DataFrame, tolerance: Tolerance, chunk_bytes: int) -> Floors:
+    """One floor for the chunks of all texts. However long a text, it has only its step's vote."""
+    votes = _by_step(cells, "n_chunks").values()
+    if len(votes) < _LEAST_STEPS:
+        return ()
+    usual = np.median([_median(values, counts) for values, counts in votes])
+    deviations = [_median(np.abs(values - usual), counts) for values, counts in votes]
+    return ((chunk_bytes, tolerance.floor(usual, deviations)),)
+
+
+def _by_step(cells: pd.DataFrame, counted: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    return {
+        step: (rows["log_ratio"].to_numpy(), rows[counted].to_numpy())
+        for step, rows in cells[cells[counted] > 0].groupby("step")
+    }
+
+
 def _robust_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Intercept and slope by repeated medians (Siegel, 1982); just under half may be outliers."""
     run = (x[:, None] - x).astype(float)

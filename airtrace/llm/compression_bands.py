@@ -60,7 +60,7 @@ class Rules:
     `floors` maps a width of characters to further lower limits by length, which whole texts of
     that width must meet as well. A text beyond their last length is measured in pieces of that
     length, which must meet the last floor on average. Floors don't count repeated lines, such as a
-    header that returns as a footer, against a text.
+    header that returns as a footer, against a text. `chunk_floors` does the same for every chunk.
     """
 
     bands: Bands = PROSE_BANDS
@@ -69,6 +69,7 @@ class Rules:
     min_words: int = 50
     max_repeated_word_percent: int = 50
     floors: Mapping[int, Floors] = field(default_factory=dict)
+    chunk_floors: Mapping[int, Floors] = field(default_factory=dict)
 
     def limits(self, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _interpolate(self.bands, n_bytes)
@@ -109,7 +110,8 @@ def sizes(texts: pa.Array) -> np.ndarray:
 
 def character_widths(texts: pa.Array) -> np.ndarray:
     """Each text's rounded bytes per character, which parts scripts that compress differently."""
-    n_characters = pc.utf8_length(texts.cast("string")).to_numpy()
+    # A chunk may begin or end within a character.
+    n_characters = pc.utf8_length(texts.cast("string", safe=False)).to_numpy()
     n_bytes = pc.binary_length(texts).to_numpy()
     return np.rint(n_bytes / np.maximum(n_characters, 1)).astype(np.int64)
 
@@ -129,8 +131,8 @@ def _judge(rules: Rules, texts: pa.Array) -> pa.Array:
     ratio, (lowest, highest) = ratios(texts), rules.limits(sizes(texts))
     chunks, chunk_bounds = cut(texts, rules.chunk_bytes)
     chunk_ratios, (low, high) = ratios(chunks), rules.limits(sizes(chunks))
-    outside = chunk_ratios < low, chunk_ratios > high
-    n_below, n_above = (row_sums(flags, chunk_bounds) for flags in outside)
+    below = (chunk_ratios < low) | _below_floors(chunks, chunk_ratios, rules.chunk_floors)
+    n_below, n_above = (row_sums(flags, chunk_bounds) for flags in (below, chunk_ratios > high))
     n_chunks = np.diff(chunk_bounds)
     n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
     broken = {

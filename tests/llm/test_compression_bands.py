@@ -107,6 +107,26 @@ def test_lengths_that_lie_far_apart_have_a_floor(spark):
     assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(good)
 
 
+def test_fitted_chunks_reject_padding_that_the_whole_ratio_hides(spark):
+    mixed = [(-n, f"{padded(n, n)} {noise(2 * n)} {prose(n + 1, 2 * n)}") for n in (300, 20_000)]
+    docs = documents(spark, CORPUS + mixed)
+    rejected = judge_documents(docs, fit_bands(docs)).where("NOT kept")
+    assert bag(rejected.select("doc_id", "reason")) == bag((n, "bad_chunks") for n, _ in mixed)
+
+
+def test_copies_and_giants_do_not_move_the_floor_of_chunks(spark):
+    docs = documents(spark, [*CORPUS, *[(-1, padded(1, 400))] * 1000, (-2, padded(2, 400_000))])
+    found = judge_documents(docs, fit_bands(docs))
+    assert found.where("doc_id < 0 AND n_repetitive_chunks < n_chunks").isEmpty()
+    assert found.where("doc_id >= 0 AND n_repetitive_chunks > 0").isEmpty()
+
+
+def test_a_repeated_line_does_not_count_against_a_chunk(spark):
+    header = prose(1000, 22).replace("\n", " ")
+    docs = documents(spark, [*CORPUS, (-1, f"{header}\n{prose(1, 30)}\n{header}\n{prose(2, 150)}")])
+    assert keep_prose(docs, fit_bands(docs)).count() == len(CORPUS) + 1
+
+
 def test_a_crowd_of_copies_does_not_move_the_bands(spark):
     docs = documents(spark, CORPUS + [(-1, padded(1, 400))] * 1000)
     assert bag(keep_prose(docs, fit_bands(docs)).select("doc_id", "text")) == bag(CORPUS)
