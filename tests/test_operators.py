@@ -10,6 +10,7 @@ from itertools import combinations, pairwise
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airtrace.airspace.airports import with_nearest_airport
 from airtrace.airspace.encounters import CLOSE, close_groups, close_pairs
@@ -17,7 +18,7 @@ from airtrace.functions.time import DAY
 from airtrace.operators import proximity
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import lookup_join, narrow_to
-from airtrace.operators.keyed import change_feed
+from airtrace.operators.keyed import change_feed, differing_slices
 from airtrace.operators.medians import histogram_medians
 from airtrace.operators.pagerank import page_rank
 from airtrace.operators.skew import find_crowds, split_crowded_keys
@@ -130,6 +131,23 @@ def test_applying_a_change_feed_to_the_old_version_gives_the_new(spark, before,
     assert len(changes) == len(before.items() ^ after.items())
 
 
+def test_a_slice_differs_unless_it_holds_the_same_rows_as_often(spark):
+    versions = {
+        "reordered": ([(1, None), (2, 3)], [(2, 3), (1, None)]),
+        "added": ([], [(1, 2)]),
+        "removed": ([(1, 2)], []),
+        "repeated": ([(1, 2)], [(1, 2)] * 3),
+        "other twins": ([(1, 2)] * 2, [(3, 4)] * 2),
+        "swapped between rows": ([(1, 2), (3, 4)], [(1, 4), (3, 2)]),
+        "moved to an empty column": ([(1, None)], [(None, 1)]),
+        None: ([(1, 2)], [(1, 3)]),
+    }
+    sides = ([(name, *row) for name in versions for row in versions[name][n]] for n in (0, 1))
+    old, new = (tuples(spark, rows, name=STRING, a=LONG, b=LONG) for rows in sides)
+    found = values(differing_slices(old, new, F.col("name")), "name")
+    assert Counter(found) == Counter(versions.keys() - {"reordered"})
+
+
 def test_instants_fill_a_range_of_several_blocks(spark):
     span = tuples(spark, [(at(-0.5), at(15 * DAY)), (at(1), at(59))], a=TIMESTAMP, b=TIMESTAMP)
     instants = with_instants(span, "a", "b", 60, "instant")

@@ -1,14 +1,19 @@
 """Refreshes, merges and backfills on one catalog, and the change feed that follows them."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airtrace.layers.cleaning import to_silver
 from airtrace.ml.features import flight_features
+from airtrace.operators.keyed import change_feed
 from airtrace.plans import silver
 from airtrace.plans.features import upsert_features
 from airtrace.plans.ingestion import import_table
 from airtrace.plans.workflow import merge_delivery, refresh_silver
 from airtrace.schemas import RAW_STATE
+from airtrace.session import BROADCAST_ROWS_SETTING, session_settings
 from airtrace.sources import tables
 from airtrace.sources.readers import UnfinishedBatch
 from airtrace.sources.tables import FEATURES, RAW, SILVER
@@ -96,6 +101,35 @@ def test_the_change_feed_has_each_change_once_despite_stops(spark, catalog, stop
     ]
 
 
+@pytest.mark.parametrize(("broadcast_rows", "compared"), [(4, [6, 5]), (3, [103, 102])])
+def test_a_rebuild_compares_only_the_times_that_differ(spark, catalog, broadcast_rows, compared):
+    times = range(0, 6000, 60)
+    outdated = [report("stale", 60), report("updated", 120, velocity=1.0), report("stale", 9000)]
+    append(catalog, SILVER, [*(report("kept", time) for time in times), *outdated])
+    delivered = [raw_row("updated", 120), raw_row("new", 180)]
+    append(catalog, RAW, [*(raw_row("kept", time) for time in times), *delivered])
+    silver.enable_change_feed(catalog)
+    sizes = []
+
+    def counting_feed(before, after, key):
+        sizes.extend([before.count(), after.count()])
+        return change_feed(before, after, key)
+
+    limit = session_settings(spark, {BROADCAST_ROWS_SETTING: str(broadcast_rows)})
+    with limit, mock.patch.object(silver, "change_feed", counting_feed):
+        assert silver.backfill_silver(catalog) == 102
+
+    assert sizes == compared
+    assert_same_rows(catalog.read(SILVER), to_silver(catalog.read(RAW)))
+    assert values(silver.silver_changes(catalog, 0), "time_position", "change_type") == [
+        (60, "delete"),
+        (120, "update_postimage"),
+        (120, "update_preimage"),
+        (180, "insert"),
+        (9000, "delete"),
+    ]
+
+
 def test_the_silver_stream_feeds_the_change_feed_too(catalog):
     silver.enable_change_feed(catalog)
     for name in ("a", "b"):
