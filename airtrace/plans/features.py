@@ -1,9 +1,11 @@
 """Batch jobs on the feature table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airtrace.functions.time import floor_time
 from airtrace.ml.features import REPORT_COLUMNS, WINDOW_SECONDS, flight_features
+from airtrace.operators.joins import lookup_join, narrow_to
 from airtrace.plans.silver import record_inserts
 from airtrace.session import materialize
 from airtrace.sources.catalog import Catalog, Period
@@ -26,6 +28,9 @@ def upsert_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
     Reports that silver lacks are stored there in the same load, so that the window's next update
     finds them. Returns the key of each window that changed, with `merge_action` inserted or
     updated.
+
+    A slot is the five minutes of a window, for all aircraft. Rows of different slots never match,
+    so only the slots that have both delivered and stored rows are shuffled to be compared.
     """
     key = list(FEATURES.key)
     # Means may differ in their last digits from one order of the rows to another.
@@ -38,33 +43,62 @@ def upsert_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
         complete_loads(catalog, table)
     with Load(catalog, "features") as load:
         reports = materialize(reports.select(*SILVER.columns))
-        period = Period.of(reports.select("time_position"))
-        known = catalog.read_period(SILVER, period)
-        if load.append(SILVER, reports.join(known, list(SILVER.key), "left_anti")):
-            record_inserts(load)
+        slots = materialize(reports.select(_slot()).distinct())
+        period = Period.of(slots.select(F.timestamp_seconds("_slot")))
+        known = catalog.read_period(SILVER, period, WINDOW_SECONDS)
         stored = catalog.read_period(FEATURES, period, WINDOW_SECONDS)
-        changed = materialize(
-            recomputed_features(catalog, reports)
-            .join(stored.selectExpr(*key, "struct(*) AS old"), key, "left")
+        occupied = known.select(_slot()).union(stored.select(_slot("feature_ts"))).distinct()
+        shared = materialize(slots.join(occupied, "_slot", "left_semi"))
+
+        overlapping, fresh = _within(reports, shared), _outside(reports, shared)
+        unknown = overlapping.join(_within(known, shared), list(SILVER.key), "left_anti")
+        if load.append(SILVER, fresh.unionByName(unknown)):
+            record_inserts(load)
+
+        old = _within(stored, shared, "feature_ts").selectExpr(*key, "struct(*) AS old")
+        revised = (
+            recomputed_features(catalog, overlapping, new=_within(load.staged(SILVER), shared))
+            .join(old, key, "left")
             .where(f"NOT ({is_same})")
             .selectExpr(*FEATURES.columns, "nvl2(old, 'updated', 'inserted') AS merge_action")
         )
-        load.upsert(FEATURES, changed)
+        added = flight_features(fresh).withColumn("merge_action", F.lit("inserted"))
+        changed = materialize(revised.unionByName(added))
+        load.upsert(FEATURES, changed.where("merge_action = 'updated'"))
+        load.append(FEATURES, changed.where("merge_action = 'inserted'"))
     return changed.select(*key, "merge_action")
 
 
-def recomputed_features(catalog: Catalog, reports: DataFrame) -> DataFrame:
+def recomputed_features(
+    catalog: Catalog, reports: DataFrame, new: DataFrame | None = None
+) -> DataFrame:
     """The features of the windows that `reports` touch, from those and from the stored reports.
 
-    Of a report that is among both, the stored one wins.
+    Of a report that is among both, the stored one wins. A caller that has already found the
+    reports that silver lacks passes them as `new`.
     """
-    window = floor_time("time_position", WINDOW_SECONDS)
-    touched = reports.select("icao24", window.alias("feature_ts")).distinct()
+    window = floor_time("time_position", WINDOW_SECONDS).alias("feature_ts")
+    touched = reports.select("icao24", window).distinct()
+    starts = materialize(reports.select(window).distinct())
+    nearby = catalog.read_period(SILVER, starts, WINDOW_SECONDS).select("*", window)
     stored = (
-        catalog.read_period(SILVER, reports.select("time_position"), WINDOW_SECONDS)
-        .withColumn("feature_ts", window)
+        narrow_to(nearby, starts)
         .join(touched, list(FEATURES.key), "left_semi")
         .select(*REPORT_COLUMNS)
     )
-    new = reports.select(*REPORT_COLUMNS).join(stored, list(SILVER.key), "left_anti")
-    return flight_features(stored.unionByName(new))
+    if new is None:
+        new = reports.join(stored, list(SILVER.key), "left_anti")
+    return flight_features(stored.unionByName(new.select(*REPORT_COLUMNS)))
+
+
+def _slot(time: str = "time_position") -> Column:
+    """The epoch second at which a row's slot starts. A day has 288, however many rows it holds."""
+    return F.unix_seconds(floor_time(time, WINDOW_SECONDS)).alias("_slot")
+
+
+def _within(rows: DataFrame, slots: DataFrame, time: str = "time_position") -> DataFrame:
+    return lookup_join(rows.select("*", _slot(time)), slots, ["_slot"], "left_semi").drop("_slot")
+
+
+def _outside(reports: DataFrame, slots: DataFrame) -> DataFrame:
+    return lookup_join(reports.select("*", _slot()), slots, ["_slot"], "left_anti").drop("_slot")
