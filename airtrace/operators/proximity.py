close_encounters: copy fewer positions between grid cells

Symptom: Finding close pairs of aircraft shuffled over five times the bytes that it read.
Evidence: On 0.032 GB it wrote 169 MB to shuffles and read 169 MB. The self-join took 147 MB of that: one side sent each position to about five small cells, and the other side was shuffled separately.
Fix: Pair points in cells ten reaches wide, let both sides reach forward only so that they share one shuffle, and keep each pair in the first cell that both points reach. Crowded cells are split as before, and nothing new is broadcast.
Effect: at 1 GB of input CPU 382 -> 300 s, shuffle 1.89 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 172 -> 168 MB; at 6 GB of input CPU 1280 -> 973 s, shuffle 11.54 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 362 -> 318 s, shuffle 1.89 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 172 -> 168 MB.

@@ -4,7 +4,7 @@ Points have Earth-centred `x`, `y` and `z` in kilometres and an `altitude` in me
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,10 @@ _CELL = [f"_cell_{dimension}" for dimension in _DIMENSIONS]
 # Blocks per cell. Powers of two, so that rounding can't put one block into two cells.
 _BLOCKS_PER_CELL = {"x": 8, "y": 8, "z": 8, "altitude": 2}
 
+# The width of a cell in which points are paired. Wider cells leave fewer points near an edge to be
+# copied to the next cell, but give each more candidates. At ten, a point makes about 1.5 rows.
+_REACHES_PER_CELL = 10
+
 # The prefixes of the columns that hold a shape's least and greatest coordinates.
 _POINT = ("", "")
 _BOX = ("min_", "max_")
@@ -41,11 +45,12 @@ class Proximity:
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Each left point `a` with each right point `b` near it, as structs beside the scope."""
-        return self._candidates(left, right, _POINT).where(self._near("a", "b"))
+        return self._candidates(left, right, _POINT, self._cell_sizes).where(self._near("a", "b"))
 
     def pairs(self, points: DataFrame, name: str) -> DataFrame:
         """Like `join` within one set, giving each pair once. Column `name` tells points apart."""
-        return self._candidate_pairs(points, name, _POINT).where(self._near("a", "b"))
+        sizes = {d: reach * _REACHES_PER_CELL for d, reach in self._reach.items()}
+        return self._candidate_pairs(points, name, _POINT, sizes).where(self._near("a", "b"))
 
     def groups(self, points: DataFrame, name: str) -> DataFrame:
         """The points that are near another, with their `group_id` and `group_size`.
@@ -86,38 +91,60 @@ class Proximity:
     def _block_sizes(self) -> dict[str, float]:
         return {d: reach / math.sqrt(3) if d in AXES else reach for d, reach in self._reach.items()}
 
+    @property
+    def _cell_sizes(self) -> dict[str, float]:
+        return {d: size * _BLOCKS_PER_CELL[d] for d, size in self._block_sizes.items()}
+
     def _near(self, a: str, b: str) -> Column:
         level = F.expr(f"abs({a}.altitude - {b}.altitude) < {self.metres}")
         return level & (chord_km(a, b) < chord_of_arc(self.km))
 
-    def _candidate_pairs(self, shapes: DataFrame, name: str, bounds: tuple[str, str]) -> DataFrame:
+    def _candidate_pairs(
+        self, shapes: DataFrame, name: str, bounds: tuple[str, str], sizes: Mapping[str, float]
+    ) -> DataFrame:
         x = f"{bounds[0]}x"
         in_order = f"a.{x} < b.{x} OR (a.{x} = b.{x} AND a.{name} < b.{name})"
-        return self._candidates(shapes, shapes, bounds, forward_only=True).where(in_order)
+        return self._candidates(shapes, shapes, bounds, sizes, forward_only=True).where(in_order)
 
     def _candidates(
-        self, left: DataFrame, right: DataFrame, bounds: tuple[str, str], forward_only: bool = False
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        bounds: tuple[str, str],
+        sizes: Mapping[str, float],
+        forward_only: bool = False,
     ) -> DataFrame:
         """Join each left shape `a` to the right shapes `b` in the cells within its reach.
 
-        A right shape must lie in one cell. `forward_only` skips the cells towards smaller x.
+        Left shapes reach out both ways, and a right shape must lie in one cell. With
+        `forward_only`, both sides reach only towards larger coordinates, and two shapes are joined
+        in the first cell that they share. The sides of a self-join are then alike, and can share
+        one shuffle.
         """
         low, high = bounds
+
+        def reached(side: str, dimension: str) -> str:
+            reach, size = self._reach[dimension], sizes[dimension]
+            back = 0.0 if forward_only else reach
+            first = f"floor(({side}.{low}{dimension} - {back!r}D) / {size!r}D)"
+            last = f"floor(({side}.{high}{dimension} + {reach!r}D) / {size!r}D)"
+            return f"explode(sequence({first}, {last})) AS _cell_{dimension}"
+
         visitors, residents = self._packed(left, "a"), self._packed(right, "b")
-        homes = []
-        for dimension, reach in self._reach.items():
-            size = self._block_sizes[dimension] * _BLOCKS_PER_CELL[dimension]
-            back = 0.0 if forward_only and dimension == "x" else reach
-            first = f"floor((a.{low}{dimension} - {back!r}D) / {size!r}D)"
-            last = f"floor((a.{high}{dimension} + {reach!r}D) / {size!r}D)"
-            cells = f"explode(sequence({first}, {last})) AS _cell_{dimension}"
-            visitors = visitors.selectExpr("*", cells)
-            homes.append(f"floor(b.{low}{dimension} / {size!r}D) AS _cell_{dimension}")
+        is_first_meeting = F.lit(True)
+        for dimension, size in sizes.items():
+            start, cell = f"{low}{dimension}", f"_cell_{dimension}"
+            visitors = visitors.selectExpr("*", reached("a", dimension))
+            if forward_only:
+                residents = residents.selectExpr("*", reached("b", dimension))
+                first_shared = f"floor(greatest(a.{start}, b.{start}) / {size!r}D)"
+                is_first_meeting &= F.expr(f"{cell} = {first_shared}")
+            else:
+                residents = residents.selectExpr("*", f"floor(b.{start} / {size!r}D) AS {cell}")
         on = [*self.scope, *_CELL]
-        residents, visitors = split_crowded_keys(
-            residents.selectExpr("*", *homes), visitors, on, self.crowd
-        )
-        return visitors.join(residents, [*on, "_part"]).select(*self.scope, "a", "b")
+        residents, visitors = split_crowded_keys(residents, visitors, on, self.crowd)
+        met = visitors.join(residents, [*on, "_part"])
+        return met.where(is_first_meeting).select(*self.scope, "a", "b")
 
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         fields = [column for column in rows.columns if column not in self.scope]
@@ -130,7 +157,7 @@ class Proximity:
         }
         ground_gap = " + ".join(f"pow({gap[axis]}, 2)" for axis in AXES)
         possible = materialize(
-            self._candidate_pairs(blocks, "block", _BOX)
+            self._candidate_pairs(blocks, "block", _BOX, self._cell_sizes)
             .where(f"sqrt({ground_gap}) < {self.km} AND {gap['altitude']} < {self.metres}")
             .withColumn("certain", self._near("a.first", "b.first"))
             .selectExpr(
